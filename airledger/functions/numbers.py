@@ -42,6 +42,13 @@ def clamp(value: Column, low: Column, high: Column) -> Column:
     return F.least(F.greatest(value, low), high)
 
 
+def pearson(a: Column, b: Column, min_pairs: int = 3) -> Column:
+    """Aggregate non-null pairs to their correlation; null if they are too few or either side is constant."""
+    ratio = F.try_divide(F.covar_pop(a, b), F.stddev_pop(a) * F.stddev_pop(b))
+    is_defined = (F.count(a) >= min_pairs) & (F.min(a) < F.max(a)) & (F.min(b) < F.max(b)) & ratio.isNotNull()
+    return F.when(is_defined, clamp(ratio, F.lit(-1.0), F.lit(1.0)))
+
+
 def trend_label(value: Column, previous: Column, flat_within: float, without_value: str = DECREASING) -> Column:
     """Name the step from `previous` to `value`. `without_value` labels a null that follows a known value."""
     step = value - previous

@@ -44,7 +44,7 @@ def silver_cleaned(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def forecast_as_of(spark: SparkSession, data_dir: str, moment: datetime = PAST_MOMENT) -> DataFrame:
     """Return the forecasts exactly as the store knew them at a past moment."""
-    known = silver.value_history(read_bronze(spark, data_dir)).where(valid_at(instant(moment)))
+    known = silver.chain_readings(silver.value_versions(read_bronze(spark, data_dir))).where(valid_at(instant(moment)))
     return known.select(*READING_KEY, "valid_from", "valid_to", "value_double", "ingested_at_utc")
 
 

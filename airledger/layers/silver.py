@@ -110,9 +110,14 @@ def reading_history(bronze: DataFrame) -> DataFrame:
     return _with_key_columns(chain_readings(reading_versions(accepted_readings(bronze))))
 
 
-def value_history(bronze: DataFrame) -> DataFrame:
-    """Return the history's raw keys, values, runs and validity only."""
-    return chain_readings(reading_versions(accepted_readings(values_only(bronze))))
+def current_values(bronze: DataFrame) -> DataFrame:
+    """Return the current table without the station descriptions."""
+    return current_readings(values_only(bronze))
+
+
+def value_versions(bronze: DataFrame) -> DataFrame:
+    """Return the raw key, run and value of each version, that is, one row per key and load."""
+    return reading_versions(accepted_readings(values_only(bronze)))
 
 
 def value_history_by_run(bronze: DataFrame) -> DataFrame:

@@ -63,7 +63,7 @@ def _with_typed_value(rows: DataFrame) -> DataFrame:
 
 
 def _current_values(spark: SparkSession, data_dir: str) -> DataFrame:
-    return silver.current_readings(silver.values_only(read_bronze(spark, data_dir)))
+    return silver.current_values(read_bronze(spark, data_dir))
 
 
 def _store_with(definition: gold.DatedTable, source_rows: DataFrame) -> Store:
