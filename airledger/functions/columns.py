@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Sequence
-from functools import reduce
+from collections.abc import Callable, Sequence
+from functools import lru_cache, reduce, wraps
 from operator import and_
 
+from pyspark import SparkContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -18,6 +19,17 @@ def as_column(column: ColumnOrName) -> Column:
     return F.col(column) if isinstance(column, str) else column
 
 
+def built_once_per_name(build: Callable[[ColumnOrName], Column]) -> Callable[[ColumnOrName], Column]:
+    """Remember the expression built for a column name. Building one takes several calls into the JVM per node."""
+    remembered = lru_cache(lambda _context, name: build(name))
+
+    @wraps(build)
+    def build_or_recall(column: ColumnOrName) -> Column:
+        return remembered(SparkContext.getOrCreate(), column) if isinstance(column, str) else build(column)
+
+    return build_or_recall
+
+
 def exact_column(name: str) -> Column:
     """Return the top-level column called `name`, which may hold dots or backticks because it came from data."""
     return F.col("`" + name.replace("`", "``") + "`")

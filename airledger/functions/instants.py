@@ -10,7 +10,7 @@ from datetime import datetime, timezone
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from airledger.functions.columns import ColumnOrName, as_column
+from airledger.functions.columns import ColumnOrName, as_column, built_once_per_name
 
 HOUR_SECONDS = 3600
 DAY_SECONDS = 24 * HOUR_SECONDS
@@ -27,6 +27,7 @@ _COMPLETIONS = (
 )
 
 
+@built_once_per_name
 def parse_instant(text: ColumnOrName) -> Column:
     """Read ISO 8601 text as an instant; null if it is unreadable or names an impossible time.
 
@@ -57,6 +58,7 @@ def _epoch_seconds(ts: ColumnOrName) -> Column:
     return F.unix_seconds(as_column(ts).cast("timestamp"))
 
 
+@built_once_per_name
 def epoch_hour(ts: ColumnOrName) -> Column:
     """Return the number of whole hours from 1970-01-01 00:00 UTC to `ts`."""
     return F.floor(_epoch_seconds(ts) / HOUR_SECONDS)
@@ -67,6 +69,7 @@ def from_epoch_hour(hour: ColumnOrName) -> Column:
     return F.timestamp_seconds(as_column(hour) * HOUR_SECONDS)
 
 
+@built_once_per_name
 def hour_start(ts: ColumnOrName) -> Column:
     """Return the start of the UTC hour that holds `ts`."""
     return from_epoch_hour(epoch_hour(ts))
@@ -77,6 +80,7 @@ def hour_of_day(ts: ColumnOrName) -> Column:
     return F.pmod(epoch_hour(ts), F.lit(24)).cast("int")
 
 
+@built_once_per_name
 def utc_date(ts: ColumnOrName) -> Column:
     """Return the UTC calendar date of `ts`."""
     return F.date_from_unix_date(F.floor(_epoch_seconds(ts) / DAY_SECONDS).cast("int"))
@@ -105,6 +109,7 @@ def elapsed_units(start: ColumnOrName, end: ColumnOrName, unit_seconds: int) ->
     return F.call_function("div", micros - F.pmod(micros, unit), unit)
 
 
+@built_once_per_name
 def format_instant(ts: ColumnOrName) -> Column:
     """Print `ts` in whole UTC seconds, like `2026-04-01T04:05:17Z`."""
     wall_clock = F.timestamp_add("SECOND", _epoch_seconds(ts), F.lit("1970-01-01").cast("timestamp_ntz"))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from airledger.functions.columns import ColumnOrName, as_column
+from airledger.functions.columns import ColumnOrName, as_column, built_once_per_name
 
 _NUMBER = r"(?i)^\s*[+-]?(?:(?:\d+\.?\d*|\.\d+)(?:e[+-]?\d+)?|nan|inf|infinity)\s*\z"
 
@@ -16,6 +16,7 @@ INCREASING = "Increasing"
 DECREASING = "Decreasing"
 
 
+@built_once_per_name
 def parse_number(text: ColumnOrName) -> Column:
     """Read text as a double; null if it is no number. Outer spaces, exponents, NaN and Infinity are accepted.
 

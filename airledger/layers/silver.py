@@ -95,9 +95,9 @@ def reading_versions(accepted: DataFrame) -> DataFrame:
     return newest_readings(accepted, [*READING_KEY, LOAD_TIME])
 
 
-def chain_readings(versions: DataFrame) -> DataFrame:
+def chain_readings(versions: DataFrame, keys: Sequence[str] = READING_KEY) -> DataFrame:
     """Make each version valid from its load until the key's next one."""
-    return chain_versions(versions, READING_KEY, LOAD_TIME, _ties(versions))
+    return chain_versions(versions, keys, LOAD_TIME, _ties(versions))
 
 
 def current_readings(bronze: DataFrame) -> DataFrame:

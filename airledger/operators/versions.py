@@ -27,16 +27,10 @@ def _total_order(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
     ]
 
 
-def _with_key_hash(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Add a hash to lead the window's key: the sort then compares one number and rarely the key's texts."""
-    return rows.withColumn("_key_hash", F.xxhash64(*keys))
-
-
 def latest_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Keep the whole row that is greatest by `order` for each key. Copies are dropped before the shuffle."""
     greatest_first = [column.desc() for column in _total_order(rows, keys, order)]
-    winners = top_per_group(_with_key_hash(rows, keys), ["_key_hash", *keys], greatest_first, 1, "_place")
-    return winners.drop("_key_hash", "_place")
+    return top_per_group(rows, keys, greatest_first, 1, "_place").drop("_place")
 
 
 def chain_versions(versions: DataFrame, keys: Sequence[str], sequence: str, ties: Sequence[str] = ()) -> DataFrame:
@@ -45,11 +39,9 @@ def chain_versions(versions: DataFrame, keys: Sequence[str], sequence: str, ties
     Of several rows with the same key and sequence, the greatest by `ties` stays. All rows of a key meet in
     one task, so reduce raw input with `latest_rows` first, as `version_history` does.
     """
-    in_order = Window.partitionBy("_key_hash", *keys).orderBy(*_total_order(versions, keys, [sequence, *ties]))
-    chained = _with_key_hash(versions, keys).withColumns(
-        {"valid_from": F.col(sequence), "valid_to": F.lead(sequence).over(in_order)}
-    )
-    return chained.where(~F.col("valid_from").eqNullSafe(F.col("valid_to"))).drop("_key_hash")
+    in_order = Window.partitionBy(*keys).orderBy(*_total_order(versions, keys, [sequence, *ties]))
+    chained = versions.withColumns({"valid_from": F.col(sequence), "valid_to": F.lead(sequence).over(in_order)})
+    return chained.where(~F.col("valid_from").eqNullSafe(F.col("valid_to")))
 
 
 def version_history(rows: DataFrame, keys: Sequence[str], sequence: str, ties: Sequence[str] = ()) -> DataFrame:

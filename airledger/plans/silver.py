@@ -11,7 +11,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from airledger.domain import LOAD_TIME
+from airledger.domain import LOAD_TIME, READING_KEY
 from airledger.functions.instants import parse_instant, utc_date
 from airledger.layers import silver
 from airledger.operators.rules import failing_rows, rule_counts
@@ -22,6 +22,9 @@ from airledger.sources.table import Partitions, Table
 
 _VALIDITY = ("valid_from", "valid_to")
 
+# The date adds nothing to the key, but leading with it leaves the rows sorted as the partitioned write needs them.
+_DATED_KEY = (TARGET_DATE, *READING_KEY)
+
 
 def with_target_date(readings: DataFrame) -> DataFrame:
     """Add the partition column: the UTC date of the raw `time_from`, null if that is unreadable."""
@@ -34,19 +37,26 @@ def merge_current(table: Table, bronze: DataFrame, derived: Mapping[str, Column]
     `derived` are the columns to store beside each winning row; by default its parsed times and its hash.
     """
     derived = silver.key_columns() if derived is None else derived
+
+    def combine(readings: DataFrame) -> DataFrame:
+        return silver.newest_readings(readings, _DATED_KEY).withColumns(derived)
+
     changes = with_target_date(silver.accepted_readings(bronze))
     dates = table.partitions_of(changes)
-    table.merge(changes, dates, lambda rows: silver.newest_readings(rows).withColumns(derived), list(derived))
+    table.merge(changes, dates, combine, list(derived))
     return dates
 
 
 def merge_history(table: Table, bronze: DataFrame, derived: Mapping[str, Column] | None = None) -> Partitions:
     """Merge raw rows into a history table, closing or splitting versions, and return the dates they touch."""
     derived = silver.key_columns() if derived is None else derived
+
+    def combine(versions: DataFrame) -> DataFrame:
+        return silver.chain_readings(versions, _DATED_KEY).withColumns(derived)
+
     changes = with_target_date(silver.accepted_readings(bronze))
     dates = table.partitions_of(changes)
-    versions = silver.reading_versions(changes)
-    table.merge(versions, dates, lambda rows: silver.chain_readings(rows).withColumns(derived), [*derived, *_VALIDITY])
+    table.merge(silver.reading_versions(changes), dates, combine, [*derived, *_VALIDITY])
     return dates
 
 
@@ -64,9 +74,8 @@ def merge_silver(store: Store, bronze: DataFrame) -> Partitions:
 
 def rebuild_silver(store: Store, bronze: DataFrame) -> None:
     """Replace both silver tables with what follows from the given raw rows alone."""
-    versions = silver.reading_versions(silver.accepted_readings(bronze))
-    history = silver.chain_readings(versions).withColumns(silver.key_columns())
-    store.history.replace(history.withColumn(TARGET_DATE, utc_date("time_from_ts")))
+    versions = with_target_date(silver.reading_versions(silver.accepted_readings(bronze)))
+    store.history.replace(silver.chain_readings(versions, _DATED_KEY).withColumns(silver.key_columns()))
     _publish_open_versions(store, None)
 
 

@@ -18,6 +18,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Readings compress to a few bytes a row, so even a file of some megabytes is worth splitting.
     "spark.sql.files.openCostInBytes": "131072",
+    # The streams run the same plans for every portion. Keep their generated code, and with it its compiled form.
+    "spark.sql.codegen.cache.maxEntries": "4000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 

@@ -3,13 +3,23 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from functools import lru_cache
 
+from py4j.java_gateway import JavaClass, JavaObject
+from pyspark import SparkContext
 from pyspark.sql import SparkSession
 
 
-def _locate(spark: SparkSession, path: str):
-    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
-    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+@lru_cache(maxsize=1)
+def _hadoop(context: SparkContext) -> tuple[JavaClass, JavaObject]:
+    return context._jvm.org.apache.hadoop.fs.Path, context._jsc.hadoopConfiguration()
+
+
+def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    path_class, configuration = _hadoop(spark.sparkContext)
+    location = path_class(path)
+    return location.getFileSystem(configuration), location
 
 
 def exists(spark: SparkSession, path: str) -> bool:
@@ -24,13 +34,17 @@ def make_folder(spark: SparkSession, path: str) -> None:
     file_system.mkdirs(location)
 
 
-def list_names(spark: SparkSession, folder: str) -> list[str]:
-    """Return the sorted names in a folder, without the hidden ones that Spark skips; none if it is missing."""
+def iterate_names(spark: SparkSession, folder: str) -> Iterator[str]:
+    """Yield the names in a folder, without the hidden ones that Spark skips; none if the folder is missing."""
     file_system, location = _locate(spark, folder)
-    if not file_system.exists(location):
-        return []
-    names = (status.getPath().getName() for status in file_system.listStatus(location))
-    return sorted(name for name in names if not name.startswith(("_", ".")))
+    if file_system.exists(location):
+        names = (status.getPath().getName() for status in file_system.listStatus(location))
+        yield from (name for name in names if not name.startswith(("_", ".")))
+
+
+def list_names(spark: SparkSession, folder: str) -> list[str]:
+    """Return the same names, sorted."""
+    return sorted(iterate_names(spark, folder))
 
 
 def move(spark: SparkSession, source: str, target: str) -> None:

@@ -5,7 +5,7 @@ from __future__ import annotations
 import json
 from collections.abc import Callable, Collection, Sequence
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -34,17 +34,15 @@ def overwrite_partitions(
     """Make `rows` the whole content of the given partitions, and leave all others alone.
 
     The old files stay in place until the new ones are complete. Spark replaces only the partitions that get
-    rows, so those that got none are emptied afterwards.
+    rows, so one that still has an old file afterwards is emptied.
     """
     spark = rows.sparkSession
-    seen = Observation()
-    observed = rows.observe(seen, F.collect_set(F.coalesce(F.col(column).cast("string"), F.lit(""))).alias("values"))
-    writer = observed.write.format(file_format).mode("overwrite").option("partitionOverwriteMode", "dynamic")
-    writer.partitionBy(column).save(path)
-    for value in set(partitions) - {value or None for value in seen.get["values"]}:
-        folder = _partition_folder(path, column, value)
-        if files.exists(spark, folder):
-            empty_frame(spark, rows.drop(column).schema).write.format(file_format).mode("overwrite").save(folder)
+    folders = (_partition_folder(path, column, value) for value in partitions)
+    old_files = {folder: next(files.iterate_names(spark, folder), None) for folder in folders}
+    rows.write.save(path, file_format, "overwrite", column, partitionOverwriteMode="dynamic")
+    for folder, old_file in old_files.items():
+        if old_file and files.exists(spark, f"{folder}/{old_file}"):
+            empty_frame(spark, rows.drop(column).schema).write.save(folder, file_format, "overwrite")
 
 
 def overwrite_snapshot(rows: DataFrame, path: str, file_format: str = "parquet") -> None:
@@ -52,6 +50,17 @@ def overwrite_snapshot(rows: DataFrame, path: str, file_format: str = "parquet")
     overwrite_partitions(rows.withColumn(_SNAPSHOT, F.lit("current")), path, _SNAPSHOT, ["current"], file_format)
 
 
+def _schema_file(version: int) -> str:
+    return f"{version:08d}.json"
+
+
+def _widened(known: StructType, wanted: StructType) -> StructType:
+    for field in wanted:
+        if field.name in known.names and field.dataType.simpleString() != known[field.name].dataType.simpleString():
+            raise TypeError(f"Column {field.name} is stored as {known[field.name].dataType}, not {field.dataType}.")
+    return StructType([*known, *(field for field in wanted if field.name not in known.names)])
+
+
 class Table:
     """A folder of Parquet files, optionally partitioned by one column. It expects one writer at a time.
 
@@ -69,22 +78,18 @@ class Table:
 
     def exists(self) -> bool:
         """Return whether the table has been created."""
-        return bool(files.list_names(self.spark, self._schemas))
+        return files.exists(self.spark, f"{self._schemas}/{_schema_file(0)}")
 
     def schema(self) -> StructType:
         """Return the table's current columns."""
-        versions = files.list_names(self.spark, self._schemas)
-        if not versions:
+        n_versions, schema = self._recorded()
+        if not n_versions:
             raise FileNotFoundError(f"The table {self.path} has not been created.")
-        return StructType.fromJson(json.loads(files.read_text(self.spark, f"{self._schemas}/{versions[-1]}")))
+        return schema
 
     def add_columns(self, schema: StructType) -> None:
         """Create the table if it is missing, and append the columns that it lacks. No column changes type."""
-        known = self.schema() if self.exists() else StructType()
-        for field in schema:
-            if field.name in known.names and field.dataType.simpleString() != known[field.name].dataType.simpleString():
-                raise TypeError(f"Column {field.name} of {self.path} is stored as {known[field.name].dataType}.")
-        self._record(StructType([*known, *(field for field in schema if field.name not in known.names)]))
+        self._record(lambda known: _widened(known, schema))
 
     def read(self, partitions: Partitions | None = None) -> DataFrame:
         """Return the table's rows. With `partitions`, only those folders are listed and read."""
@@ -154,7 +159,7 @@ class Table:
             writer.parquet(self.path, mode="overwrite", partitionBy=self.partition_by)
         else:
             overwrite_snapshot(rows, self.path)
-        self._record(rows.schema)
+        self._record(lambda _: rows.schema)
         for undo in self._open_undo_copies():
             self._close(undo)
 
@@ -162,12 +167,19 @@ class Table:
         folders = (_partition_folder(self.path, self.partition_by, value) for value in partitions)
         return [folder for folder in folders if files.exists(self.spark, folder)]
 
-    def _record(self, schema: StructType) -> None:
+    def _recorded(self) -> tuple[int, StructType]:
         versions = files.list_names(self.spark, self._schemas)
-        schema = schema.toNullable()
-        if not versions or schema != self.schema():
+        if not versions:
+            return 0, StructType()
+        newest = files.read_text(self.spark, f"{self._schemas}/{versions[-1]}")
+        return len(versions), StructType.fromJson(json.loads(newest))
+
+    def _record(self, change: Callable[[StructType], StructType]) -> None:
+        n_versions, known = self._recorded()
+        schema = change(known).toNullable()
+        if schema != known:
             files.make_folder(self.spark, self.path)
-            files.create_text(self.spark, self._schemas, f"{len(versions):08d}.json", schema.json())
+            files.create_text(self.spark, self._schemas, _schema_file(n_versions), schema.json())
 
     def _open_undo_copies(self) -> list[str]:
         folders = (f"{self._undo}/{name}" for name in files.list_names(self.spark, self._undo))

@@ -109,3 +109,18 @@ def assert_same_rows(actual: DataFrame, expected: DataFrame | pa.Table) -> None:
     in_order = (sorted(zip(*(t[name].to_pylist() for name in exact_first)), key=_sort_key) for t in (got, wanted))
     for a, b in zip(*in_order):
         assert all(map(_same, a, b)), f"{exact_first}\n got    {a}\n wanted {b}"
+
+
+def expected_rows(data_dir: str, statement: str) -> pa.Table:
+    """Return what a SQL statement gives on a data folder."""
+    return connect(data_dir).sql(statement).to_arrow_table()
+
+
+def data_files(folder: str) -> set[Path]:
+    """Return the data files under a folder. Spark names every file anew, so equal sets mean nothing was rewritten."""
+    return set(Path(folder).rglob("part-*"))
+
+
+def lines_under(folder: str) -> list[str]:
+    """Return the sorted lines of the data files under a folder."""
+    return sorted(line for path in data_files(folder) for line in path.read_text(encoding="utf-8").splitlines())
