@@ -8,12 +8,12 @@ from pyspark.sql import functions as F
 from airledger.analytics import daily, maps, neighbours, revisions, selections, series, sites
 from airledger.domain import INDEX
 from airledger.layers import gold, silver
-from airledger.layers.queries import latest_values
+from airledger.layers.snapshot import LOCAL_ZONE, read_current, read_current_values, read_latest_values
 from airledger.sources.inputs import DASHBOARD_SELECTIONS, STATIONS, read_bronze, read_input
 
 
 def _index(spark: SparkSession, data_dir: str) -> DataFrame:
-    return series.index_series(read_bronze(spark, data_dir))
+    return series.index_series(read_current_values(spark, data_dir))
 
 
 def _forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -26,16 +26,16 @@ def _sites(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def station_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Return one usable value per station, variable and hour: the base of the analyses over time and space."""
-    return series.hourly_series(read_bronze(spark, data_dir))
+    return series.hourly_series(read_current_values(spark, data_dir))
 
 
 def station_hourly_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Return the wide hourly table with its completeness, per station and not pooled over the network."""
-    current = silver.current_values(read_bronze(spark, data_dir))
+    current = read_current_values(spark, data_dir)
     return gold.with_completeness(gold.hourly_peaks(current.where(F.col("time_from_ts").isNotNull()), ["station_eoi"]))
 
 
-def station_local_daily(spark: SparkSession, data_dir: str, zone: str = "Europe/Oslo") -> DataFrame:
+def station_local_daily(spark: SparkSession, data_dir: str, zone: str = LOCAL_ZONE) -> DataFrame:
     """Return mean, peak and coverage per series and local calendar day, right across clock changes."""
     return series.local_days(station_series(spark, data_dir), zone)
 
@@ -107,7 +107,7 @@ def exceedance_skill(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def municipality_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Return daily figures at station, municipality and network level in one table."""
-    return daily.drill_down(gold.located_hourly_peaks(silver.current_readings(read_bronze(spark, data_dir))))
+    return daily.drill_down(gold.located_hourly_peaks(read_current(spark, data_dir)))
 
 
 def daily_station_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -118,7 +118,7 @@ def daily_station_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
 def dashboard_selection_answers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer every recorded dashboard selection from the latest values."""
     choices = read_input(spark, data_dir, DASHBOARD_SELECTIONS)
-    return selections.answer_selections(choices, latest_values(spark, data_dir))
+    return selections.answer_selections(choices, read_latest_values(spark, data_dir))
 
 
 def selection_point_in_time(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -159,7 +159,7 @@ def spatial_gap_fill(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def map_cell_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Aggregate the map's points into grid cells at three zoom levels."""
-    return maps.cell_summary(latest_values(spark, data_dir))
+    return maps.cell_summary(read_latest_values(spark, data_dir))
 
 
 def map_surface(spark: SparkSession, data_dir: str) -> DataFrame:

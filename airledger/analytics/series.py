@@ -19,9 +19,9 @@ from airledger.functions.numbers import is_finite, pearson
 from airledger.layers import silver
 
 
-def of_known_series(bronze: DataFrame, variables: Sequence[str]) -> DataFrame:
-    """Narrow bronze to the values of the given variables at stations that have a code."""
-    return silver.values_only(bronze).where(F.col("station_eoi").isNotNull() & F.col("variable").isin(*variables))
+def of_known_series(readings: DataFrame, variables: Sequence[str]) -> DataFrame:
+    """Keep the readings of the given variables at stations that have a code."""
+    return readings.where(F.col("station_eoi").isNotNull() & F.col("variable").isin(*variables))
 
 
 def is_usable() -> Column:
@@ -29,17 +29,17 @@ def is_usable() -> Column:
     return is_finite("value_double") & silver.lasts_at_most_an_hour()
 
 
-def hourly_series(bronze: DataFrame, variables: Sequence[str] = VARIABLES) -> DataFrame:
+def hourly_series(current: DataFrame, variables: Sequence[str] = VARIABLES) -> DataFrame:
     """Return the greatest usable current value per station, variable and hour. Renames and moves do not matter."""
-    usable = silver.current_readings(of_known_series(bronze, variables)).where(is_usable())
+    usable = of_known_series(current, variables).where(is_usable())
     return usable.groupBy(*SERIES_KEY, hour_start("time_from_ts").alias("hour_ts")).agg(
         F.max("value_double").alias("value"), F.count("*").alias("n_readings")
     )
 
 
-def index_series(bronze: DataFrame) -> DataFrame:
+def index_series(current: DataFrame) -> DataFrame:
     """Return `station_eoi`, `hour_ts` and `value` of the air-quality index."""
-    return hourly_series(bronze, [INDEX]).select("station_eoi", "hour_ts", "value")
+    return hourly_series(current, [INDEX]).select("station_eoi", "hour_ts", "value")
 
 
 def _peak_hour() -> Column:

@@ -24,6 +24,9 @@ READING_KEY = ("station_eoi", "time_from", "time_to", "variable")
 # What identifies a time series of forecasts.
 SERIES_KEY = ("station_eoi", "variable")
 
+# The parts of a reading's key in the order in which a run delivers its rows, which is the cheapest to sort by.
+SORT_KEY = (*SERIES_KEY, "time_from", "time_to")
+
 # What a reading says about its station. `kommune` is the municipality.
 STATION_DESCRIPTION = ("station_name", "latitude", "longitude", "kommune")
 

@@ -27,31 +27,43 @@ _COMPLETIONS = (
 )
 
 
+def _bytes_of(text: Column, position: int, length: int = 1) -> Column:
+    """Cut a piece out of ASCII text by its bytes, which unlike characters need not be counted."""
+    return text.cast("binary").substr(position, length).cast("string")
+
+
 @built_once_per_name
 def parse_instant(text: ColumnOrName) -> Column:
     """Read ISO 8601 text as an instant; null if it is unreadable or names an impossible time.
 
     A plain cast would also accept a bare year or a bare time of day, and would read text without an offset in
-    the session's zone. The usual spelling, `2026-03-25T05:00:00Z`, is recognised without a regular expression.
+    the session's zone. The usual spelling, `2026-03-25T05:00:00Z`, takes a path without regular expressions
+    or zone lookups, which is several times as fast.
     """
     text = as_column(text)
     is_usual = (
         (F.octet_length(text) == 20)
-        & (text.substr(5, 1) == "-")
-        & (text.substr(11, 1) == "T")
-        & (text.substr(17, 1) == ":")
-        & (text.substr(19, 1) >= "0")
+        & (_bytes_of(text, 5) == "-")
+        & (_bytes_of(text, 11) == "T")
+        & (_bytes_of(text, 17) == ":")
+        & _bytes_of(text, 19).between("0", "9")
         & text.endswith("Z")
     )
+    usual = F.timestamp_seconds(F.unix_timestamp(_bytes_of(text, 1, 19).try_cast("timestamp_ntz")))
     completed = F.regexp_extract(text, _ISO_8601, 1)
     for pattern, replacement in _COMPLETIONS:
         completed = F.regexp_replace(completed, pattern, replacement)
-    return F.when(is_usual, text).otherwise(completed).try_cast("timestamp")
+    return F.when(is_usual, usual).otherwise(completed.try_cast("timestamp"))
+
+
+def in_utc(moment: datetime) -> datetime:
+    """Return `moment` in UTC. A datetime without a zone is taken to be in UTC already."""
+    return moment.astimezone(timezone.utc) if moment.tzinfo else moment.replace(tzinfo=timezone.utc)
 
 
 def instant(moment: datetime) -> Column:
-    """Return `moment` as a literal. A datetime without a zone is taken as UTC."""
-    return F.lit(moment if moment.tzinfo else moment.replace(tzinfo=timezone.utc))
+    """Return `moment` as a literal."""
+    return F.lit(in_utc(moment))
 
 
 def _epoch_seconds(ts: ColumnOrName) -> Column:

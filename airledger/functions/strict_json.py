@@ -42,13 +42,22 @@ def is_object_at(document: Column, path: str) -> Column:
     return value_at(document, path, "map<string,variant>").isNotNull()
 
 
-def parse_fields(text: Column) -> Column:
-    """Parse one JSON object into a map from its field names to their values as text; null for any other text."""
+def _parse_object(text: Column, data_type: str) -> Column:
     wrapped = F.concat(F.lit('{"pair":'), _sealed(text), F.lit("}"))
-    parsed = F.array(F.from_json(wrapped, "pair array<map<string,string>>, error string", _STRICT))
+    parsed = F.array(F.from_json(wrapped, f"pair array<{data_type}>, error string", _STRICT))
 
-    def fields_if_whole(result: Column) -> Column:
+    def object_if_whole(result: Column) -> Column:
         is_whole = result["error"].isNull() & (F.get(result["pair"], 1)["seal"] == _seal(text))
         return F.when(is_whole, result["pair"][0])
 
-    return F.transform(parsed, fields_if_whole)[0]
+    return F.transform(parsed, object_if_whole)[0]
+
+
+def parse_fields(text: Column) -> Column:
+    """Parse one JSON object into a map from its field names to their values as text; null for any other text."""
+    return _parse_object(text, "map<string, string>")
+
+
+def is_object(text: Column) -> Column:
+    """Return whether the text is one JSON object. This is cheaper than reading its fields."""
+    return _parse_object(text, "struct<seal: string>").isNotNull()

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from itertools import compress
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DataType, DoubleType, LongType, StringType, StructField, StructType
@@ -10,7 +12,7 @@ from airledger.domain import LOAD_TIME
 from airledger.functions.columns import exact_column
 from airledger.functions.instants import parse_instant
 from airledger.functions.numbers import parse_number
-from airledger.functions.strict_json import parse_fields
+from airledger.functions.strict_json import is_object, parse_fields
 from airledger.operators.projection import with_columns_once
 from airledger.sources.store import PORTION
 
@@ -42,25 +44,58 @@ PROCESSING_TIME, LANDING_TIME, RUN_TIME = LOAD_CLOCKS = ("processing", "landing"
 
 _OWN_COLUMNS = (LOAD_TIME, RESCUED, PORTION)
 
+# The types that a new field can get besides text, narrowest first, with the JSON spelling of their values.
+_JSON_SPELLINGS = {
+    BooleanType(): r"^(true|false)\z",
+    LongType(): r"^-?(0|[1-9]\d*)\z",
+    DoubleType(): r"^-?(0|[1-9]\d*)(\.\d+)?([eE][+-]?\d+)?\z",
+}
+
+
+def _line_kind(is_record: Column) -> Column:
+    return F.when(is_record, RECORD).when(F.col("line").rlike(r"^\s*\z"), BLANK).otherwise(CORRUPT)
+
+
+def classify_lines(lines: DataFrame) -> DataFrame:
+    """Add the `kind` of each `line`: a record if it is one JSON object, or else blank or corrupt."""
+    return with_columns_once(lines, {"kind": _line_kind(is_object(F.col("line")))})
+
+
+def _extra_entries(fields: Column) -> Column:
+    """Return the non-null fields outside the landing schema, as an array of key and value."""
+    entries = F.map_entries(fields)
+    return F.filter(entries, lambda entry: ~entry["key"].isin(LANDING_SCHEMA.names) & entry["value"].isNotNull())
+
+
+def _is_unquoted(entry: Column) -> Column:
+    return ~F.col("line").contains(F.concat(F.lit('"'), entry["value"], F.lit('"')))
+
 
 def parse_lines(lines: DataFrame) -> DataFrame:
-    """Add `kind` to each `line` (blank, record or corrupt), and for a record its `fields` as a map of texts."""
-    kind = F.when(F.col("fields").isNotNull(), RECORD).when(F.col("line").rlike(r"^\s*\z"), BLANK).otherwise(CORRUPT)
-    return with_columns_once(lines, {"fields": parse_fields(F.col("line"))}).withColumn("kind", kind)
+    """Add the `kind` of each `line`, and a record's fields as text.
+
+    The landing fields get a column each. The others are listed in `extras`, and `unquoted` tells for each of
+    those whether its value stands in the line without quotes.
+    """
+    fields = F.col("fields")
+    texts = {name: fields[name] for name in LANDING_SCHEMA.names}
+    parsed = with_columns_once(lines, {"fields": parse_fields(F.col("line"))})
+    split = parsed.withColumns({"kind": _line_kind(fields.isNotNull()), **texts, "extras": _extra_entries(fields)})
+    return split.withColumn("unquoted", F.transform("extras", _is_unquoted)).drop("fields")
 
 
-def with_load_time(parsed: DataFrame, clock: str = PROCESSING_TIME, column: str = LOAD_TIME) -> DataFrame:
+def with_load_time(rows: DataFrame, clock: str = PROCESSING_TIME, column: str = LOAD_TIME) -> DataFrame:
     """Stamp rows with their load time, by which silver orders the versions of a forecast.
 
-    Backfills use the landing or run clock, which give the same times whenever they are repeated. A record
-    whose run is unreadable falls back on its landing time.
+    Backfills use the landing or run clock, which need `landed_at` and give the same times whenever they are
+    repeated. A record whose run is unreadable falls back on its landing time.
     """
     times = {
         PROCESSING_TIME: F.current_timestamp(),
         LANDING_TIME: F.col("landed_at"),
-        RUN_TIME: F.coalesce(parse_instant(F.col("fields")["ingested_at_utc"]), "landed_at"),
+        RUN_TIME: F.coalesce(parse_instant("ingested_at_utc"), "landed_at"),
     }
-    return parsed.withColumn(column, times[clock])
+    return rows.withColumn(column, times[clock])
 
 
 def added_fields(schema: StructType) -> list[StructField]:
@@ -68,53 +103,40 @@ def added_fields(schema: StructType) -> list[StructField]:
     return [field for field in schema if field.name not in (*LANDING_SCHEMA.names, *_OWN_COLUMNS)]
 
 
-def _extra_entries() -> Column:
-    """Return a record's non-null fields outside the landing schema, as an array of key and value."""
-    entries = F.map_entries("fields")
-    return F.filter(entries, lambda entry: ~entry["key"].isin(LANDING_SCHEMA.names) & entry["value"].isNotNull())
+def _typed(text: Column, data_type: DataType) -> Column:
+    if data_type == BooleanType():
+        return F.when(text.isin("true", "false"), text == "true")
+    return parse_number(text) if data_type == DoubleType() else text.try_cast(data_type)
 
 
 def discover_fields(parsed: DataFrame, known: StructType) -> list[StructField]:
     """Return the fields that have a value somewhere but no column yet, with the narrowest type that fits.
 
-    Names are lower-cased, since names that differ only in case are one field.
+    Names are lower-cased, since names that differ only in case are one field. A field whose values are always
+    quoted, such as a postal code, stays text.
     """
-    taken = ["", *known.names, *_OWN_COLUMNS]
-    unknown = parsed.select("line", F.inline(_extra_entries())).where(~F.lower("key").isin(taken))
-    json_type = F.schema_of_variant(F.from_json("line", "map<string, variant>")[F.col("key")])
-    seen = unknown.groupBy(F.lower("key").alias("name")).agg(
-        F.bool_and(json_type == "BOOLEAN").alias("all_boolean"),
-        F.bool_and(json_type == "BIGINT").alias("all_whole"),
-        F.bool_and(json_type.rlike("^(BIGINT|DECIMAL|DOUBLE)")).alias("all_numbers"),
+    entries = parsed.select(F.inline(F.arrays_zip("extras", "unquoted"))).withColumn("name", F.lower("extras.key"))
+    unknown = entries.where(~F.col("name").isin("", *known.names, *_OWN_COLUMNS))
+    text = F.col("extras.value")
+    fits = (
+        F.bool_or("unquoted") & F.bool_and(text.rlike(spelling) & _typed(text, data_type).isNotNull())
+        for data_type, spelling in _JSON_SPELLINGS.items()
     )
     room = max(MAX_COLUMNS - len(known), 0)
-    return [StructField(name, _fitting_type(*kinds)) for name, *kinds in seen.orderBy("name").take(room)]
-
-
-def _fitting_type(all_boolean: bool, all_whole: bool, all_numbers: bool) -> DataType:
-    if all_boolean:
-        return BooleanType()
-    if all_whole:
-        return LongType()
-    return DoubleType() if all_numbers else StringType()
-
-
-def _typed(text: Column, data_type: DataType) -> Column:
-    if data_type == BooleanType():
-        return F.when(text.isin("true", "false"), text == "true")
-    return parse_number(text) if data_type == DoubleType() else text.try_cast(data_type)
+    found = unknown.groupBy("name").agg(*fits).orderBy("name").take(room)
+    return [StructField(name, next(compress(_JSON_SPELLINGS, fitting), StringType())) for name, *fitting in found]
 
 
 def _entry_named(name: str) -> Column:
-    return F.get(F.filter("extras", lambda entry: F.lower(entry["key"]) == name), 0)
+    return F.get("extras", (F.array_position("extra_names", name) - 1).cast("int"))
 
 
 def bronze_rows(stamped: DataFrame, schema: StructType = LANDING_SCHEMA) -> DataFrame:
     """Turn the records among parsed and stamped lines into rows with the landing and added columns of `schema`."""
-    records = stamped.where(F.col("kind") == RECORD).withColumn("extras", _extra_entries())
+    records = stamped.where(F.col("kind") == RECORD).withColumn("extra_names", F.transform("extras.key", F.lower))
     columns, misfits, stored = {}, [], []
     for field in LANDING_SCHEMA:
-        text = F.col("fields")[field.name]
+        text = F.col(field.name)
         columns[field.name] = _typed(text, field.dataType)
         if field.dataType != StringType():
             entry = F.struct(F.lit(field.name).alias("key"), text.alias("value"))
@@ -124,8 +146,7 @@ def bronze_rows(stamped: DataFrame, schema: StructType = LANDING_SCHEMA) -> Data
         columns[field.name] = _typed(entry["value"], field.dataType)
         stored.append(F.when(columns[field.name].isNotNull(), entry))
 
-    unstored = F.array_except("extras", F.array(*stored)) if stored else F.col("extras")
-    leftovers = F.concat(F.array_compact(F.array(*misfits)), unstored)
+    leftovers = F.array_except(F.concat(F.array(*misfits), "extras"), F.array(*stored, F.lit(None)))
     rows = records.select(*(value.alias(name) for name, value in columns.items()), LOAD_TIME, leftovers.alias(RESCUED))
     rescued = F.when(F.size(RESCUED) > 0, F.to_json(RESCUED))
     return rows.select(*map(exact_column, columns), LOAD_TIME, rescued.alias(RESCUED))

@@ -90,10 +90,9 @@ def located_hourly_peaks(current: DataFrame) -> DataFrame:
     )
 
 
-def newest_two(located_peaks: DataFrame, as_of: datetime | None, by: Sequence[str] = ()) -> DataFrame:
-    """Keep the two newest rows up to `as_of`, by default now, per series and `by`. `recency` numbers them."""
-    past = located_peaks.where(F.col("hour_ts") <= (instant(as_of) if as_of else F.current_timestamp()))
-    return top_per_group(past, [*by, *SERIES_KEY], [F.desc(name) for name in _SERIES_ORDER], 2, "recency")
+def newest_two(located_peaks: DataFrame) -> DataFrame:
+    """Keep the two newest rows of each series, which are all that a trend needs. `recency` numbers them."""
+    return top_per_group(located_peaks, SERIES_KEY, [F.desc(name) for name in _SERIES_ORDER], 2, "recency")
 
 
 def latest_with_trend(
@@ -103,8 +102,9 @@ def latest_with_trend(
     without_value: str = DECREASING,
 ) -> DataFrame:
     """Return each series' newest row up to `as_of`, with its change from the row before, however old that is."""
+    past = located_peaks.where(F.col("hour_ts") <= (instant(as_of) if as_of else F.current_timestamp()))
     previous = F.lead("value").over(Window.partitionBy(*SERIES_KEY).orderBy("recency"))
-    latest = newest_two(located_peaks, as_of).withColumn("previous", previous).where("recency = 1")
+    latest = newest_two(past).withColumn("previous", previous).where("recency = 1")
     delta = F.col("value") - F.col("previous")
     return latest.select(
         *("hour_ts", "station_eoi", "station_name", "latitude", "longitude", "variable", "value"),

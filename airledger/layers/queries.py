@@ -2,35 +2,16 @@
 
 from __future__ import annotations
 
-from datetime import datetime, timezone
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from airledger.domain import INDEX, READING_KEY
-from airledger.functions.columns import exact_column
-from airledger.functions.instants import instant
-from airledger.layers import dashboard, gold, silver
+from airledger.layers import dashboard, silver
+from airledger.layers.snapshot import MAIN_MUNICIPALITY, PAST_MOMENT, read_latest_values
 from airledger.layers.stations import plan_requests
-from airledger.operators.versions import valid_at
 from airledger.sources.inputs import STATIONS, read_bronze, read_input
 
-# Defaults of the queries. A data folder is a snapshot, so its clocks are fixed and results can be repeated.
-SNAPSHOT_CLOCK = datetime(2026, 3, 31, 5, 30, tzinfo=timezone.utc)
-PAST_MOMENT = datetime(2026, 3, 29, 12, 0, tzinfo=timezone.utc)
-MAIN_MUNICIPALITY = "Vørnhavn"
-
-
-def in_silver_order(readings: DataFrame) -> DataFrame:
-    """Put the four columns that cleaning adds after the raw ones."""
-    added = ("time_from_ts", "time_to_ts", "value_double", "record_hash")
-    return readings.select(*(exact_column(name) for name in readings.columns if name not in added), *added)
-
-
-def latest_values(spark: SparkSession, data_dir: str, as_of: datetime = SNAPSHOT_CLOCK) -> DataFrame:
-    """Return the table behind the dashboard without storing it, so that a variable filter reaches the scan."""
-    current = silver.current_readings(read_bronze(spark, data_dir))
-    return gold.latest_with_trend(gold.located_hourly_peaks(current), as_of)
-
 
 def request_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Plan a polling run: one request per registry record and variable."""
@@ -39,12 +20,12 @@ def request_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def silver_cleaned(spark: SparkSession, data_dir: str) -> DataFrame:
     """Type and fingerprint the raw readings that pass the drop rules."""
-    return in_silver_order(silver.clean_readings(read_bronze(spark, data_dir)))
+    return silver.clean_readings(read_bronze(spark, data_dir))
 
 
 def forecast_as_of(spark: SparkSession, data_dir: str, moment: datetime = PAST_MOMENT) -> DataFrame:
     """Return the forecasts exactly as the store knew them at a past moment."""
-    known = silver.chain_readings(silver.value_versions(read_bronze(spark, data_dir))).where(valid_at(instant(moment)))
+    known = silver.readings_known_at(silver.values_only(read_bronze(spark, data_dir)), moment)
     return known.select(*READING_KEY, "valid_from", "valid_to", "value_double", "ingested_at_utc")
 
 
@@ -52,28 +33,28 @@ def dashboard_map_points(
     spark: SparkSession, data_dir: str, variable: str = INDEX, kommune: str | None = None
 ) -> DataFrame:
     """Return the map: a point per station with its latest value and trend."""
-    return dashboard.map_points(dashboard.select_points(latest_values(spark, data_dir), variable, kommune))
+    return dashboard.map_points(dashboard.select_points(read_latest_values(spark, data_dir), variable, kommune))
 
 
 def dashboard_station_totals(
     spark: SparkSession, data_dir: str, variable: str = INDEX, kommune: str | None = None
 ) -> DataFrame:
     """Sum the latest values per municipality, hour and station name."""
-    return dashboard.station_totals(dashboard.select_points(latest_values(spark, data_dir), variable, kommune))
+    return dashboard.station_totals(dashboard.select_points(read_latest_values(spark, data_dir), variable, kommune))
 
 
 def dashboard_top_stations(
     spark: SparkSession, data_dir: str, variable: str = INDEX, kommune: str | None = None
 ) -> DataFrame:
     """Return the bar chart: the ten station names with the greatest summed latest value."""
-    return dashboard.top_stations(dashboard.select_points(latest_values(spark, data_dir), variable, kommune))
+    return dashboard.top_stations(dashboard.select_points(read_latest_values(spark, data_dir), variable, kommune))
 
 
 def dashboard_variable_facet(spark: SparkSession, data_dir: str, kommune: str | None = MAIN_MUNICIPALITY) -> DataFrame:
     """List the variable filter's choices, with their number of stations in the chosen municipality."""
-    return dashboard.variable_facet(latest_values(spark, data_dir), kommune)
+    return dashboard.variable_facet(read_latest_values(spark, data_dir), kommune)
 
 
 def dashboard_municipality_facet(spark: SparkSession, data_dir: str, variable: str = INDEX) -> DataFrame:
     """List the municipality filter's choices, with their number of stations for the chosen variable."""
-    return dashboard.municipality_facet(latest_values(spark, data_dir), variable)
+    return dashboard.municipality_facet(read_latest_values(spark, data_dir), variable)

@@ -57,6 +57,12 @@ def classify_responses(responses: DataFrame) -> DataFrame:
     return measured.withColumn("outcome", outcome).withColumn("n_entries", F.zeroifnull("n_entries").cast("long"))
 
 
+def judge_responses(responses: DataFrame) -> DataFrame:
+    """Classify responses and keep only the bodies of the rejected ones, which leaves a table that is cheap to store."""
+    rejected_body = F.when(F.col("outcome").isin(*REJECTED_OUTCOMES), F.col("body"))
+    return classify_responses(responses).withColumn("body", rejected_body).drop("document")
+
+
 def rejected_responses(classified: DataFrame) -> DataFrame:
     """Return the responses to quarantine, with their body and a `reason`.
 
@@ -90,9 +96,12 @@ def landing_rows(responses: DataFrame, stations: DataFrame) -> DataFrame:
     """Return the rows to land: each entry with its station's description, its run's stamp and `run_folder`.
 
     `stations` are flat registry records. They are joined to the responses, before those multiply into entries.
+    A busy station's bodies are far larger than the others and lie side by side, so the responses are dealt out
+    over the tasks before they are parsed.
     """
     stamped = responses.withColumns({"ingested_at_utc": format_instant("run_ts"), "run_folder": run_folder("run_ts")})
-    return flatten_responses(classify_responses(stamped.join(stations, "station_eoi"))).select(
+    dealt_out = stamped.join(stations, "station_eoi").repartition("response_id")
+    return flatten_responses(classify_responses(dealt_out)).select(
         "time_from",
         "time_to",
         "variable",

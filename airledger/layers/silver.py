@@ -3,16 +3,18 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from airledger.domain import LOAD_TIME, READING_KEY, STATION_DESCRIPTION
-from airledger.functions.instants import HOUR_MICROS, elapsed_micros, parse_instant
+from airledger.domain import LOAD_TIME, READING_KEY, SORT_KEY, STATION_DESCRIPTION
+from airledger.functions.columns import exact_column
+from airledger.functions.instants import HOUR_MICROS, elapsed_micros, instant, parse_instant
 from airledger.functions.numbers import parse_number
 from airledger.operators.projection import with_columns_once
 from airledger.operators.rules import passing_rows
-from airledger.operators.versions import chain_versions, latest_rows, version_history
+from airledger.operators.versions import chain_versions, latest_rows, versions_at
 
 # The drop rules. They test the raw text, so an unreadable time passes.
 DROP_RULES = {
@@ -24,8 +26,13 @@ DROP_RULES = {
 _HASHED_COLUMNS = ("time_from", "time_to", "variable", "station_eoi")
 _HASH_SEPARATOR = "||"
 
-# Among rows of one key and one load, the greatest by these columns wins.
-_TIE_BREAKERS = ("ingested_at_utc", "value_double", *STATION_DESCRIPTION)
+# The two orders of a key's rows. The first column tells the versions apart, and among the rows of one version
+# the greatest by the others wins.
+BY_LOAD = (LOAD_TIME, "ingested_at_utc", "value_double", *STATION_DESCRIPTION)
+BY_RUN = ("run_ts", LOAD_TIME, "value_double")
+
+# The bronze columns that decide each key's value.
+VALUE_COLUMNS = (*READING_KEY, "value", "ingested_at_utc", LOAD_TIME)
 
 
 def interval_columns() -> dict[str, Column]:
@@ -38,8 +45,19 @@ def key_columns() -> dict[str, Column]:
     return {**interval_columns(), "record_hash": F.sha2(F.concat_ws(_HASH_SEPARATOR, *_HASHED_COLUMNS), 256)}
 
 
+def in_silver_order(readings: DataFrame) -> DataFrame:
+    """Put the four columns that cleaning adds after the others."""
+    added = ("time_from_ts", "time_to_ts", "value_double", "record_hash")
+    return readings.select(*(exact_column(name) for name in readings.columns if name not in added), *added)
+
+
+def with_interval(rows: DataFrame) -> DataFrame:
+    """Add `time_from_ts` and `time_to_ts`, null where the raw text is unreadable."""
+    return with_columns_once(rows, interval_columns())
+
+
 def _with_key_columns(rows: DataFrame) -> DataFrame:
-    return with_columns_once(rows, interval_columns()).withColumn("record_hash", key_columns()["record_hash"])
+    return in_silver_order(with_interval(rows).withColumn("record_hash", key_columns()["record_hash"]))
 
 
 def with_run_time(rows: DataFrame) -> DataFrame:
@@ -68,7 +86,7 @@ def values_only(bronze: DataFrame) -> DataFrame:
     Spark cannot prune the description by itself, because it breaks ties. It only does so between rows whose
     values are equal, so leaving it out changes no value.
     """
-    return bronze.select(*READING_KEY, "value", "ingested_at_utc", LOAD_TIME)
+    return bronze.select(*VALUE_COLUMNS)
 
 
 def accepted_readings(bronze: DataFrame) -> DataFrame:
@@ -81,23 +99,23 @@ def clean_readings(bronze: DataFrame) -> DataFrame:
     return _with_key_columns(accepted_readings(bronze))
 
 
-def _ties(readings: DataFrame) -> list[str]:
-    return [name for name in _TIE_BREAKERS if name in readings.columns]
+def _present(names: Sequence[str], readings: DataFrame) -> list[str]:
+    return [name for name in names if name in readings.columns]
 
 
-def newest_readings(accepted: DataFrame, keys: Sequence[str] = READING_KEY) -> DataFrame:
+def newest_readings(accepted: DataFrame, keys: Sequence[str] = SORT_KEY) -> DataFrame:
     """Keep the most recently loaded row per key, even if its value is null."""
-    return latest_rows(accepted, keys, [LOAD_TIME, *_ties(accepted)])
+    return latest_rows(accepted, keys, _present(BY_LOAD, accepted))
 
 
-def reading_versions(accepted: DataFrame) -> DataFrame:
-    """Keep one row per key and load."""
-    return newest_readings(accepted, [*READING_KEY, LOAD_TIME])
+def reading_versions(accepted: DataFrame, order: Sequence[str] = BY_LOAD) -> DataFrame:
+    """Keep one row per key and load, or per key and run."""
+    return latest_rows(accepted, [*SORT_KEY, order[0]], _present(order[1:], accepted))
 
 
-def chain_readings(versions: DataFrame, keys: Sequence[str] = READING_KEY) -> DataFrame:
-    """Make each version valid from its load until the key's next one."""
-    return chain_versions(versions, keys, LOAD_TIME, _ties(versions))
+def chain_readings(versions: DataFrame, keys: Sequence[str] = SORT_KEY, order: Sequence[str] = BY_LOAD) -> DataFrame:
+    """Make each version valid from its load, or its run, until the key's next one."""
+    return chain_versions(versions, keys, order[0], _present(order[1:], versions))
 
 
 def current_readings(bronze: DataFrame) -> DataFrame:
@@ -110,18 +128,13 @@ def reading_history(bronze: DataFrame) -> DataFrame:
     return _with_key_columns(chain_readings(reading_versions(accepted_readings(bronze))))
 
 
-def current_values(bronze: DataFrame) -> DataFrame:
-    """Return the current table without the station descriptions."""
-    return current_readings(values_only(bronze))
+def readings_known_at(bronze: DataFrame, moment: datetime) -> DataFrame:
+    """Return the rows of the history table that were valid at `moment`."""
+    accepted = accepted_readings(bronze)
+    ties = _present(BY_LOAD[1:], accepted)
+    return versions_at(accepted, SORT_KEY, LOAD_TIME, ties, instant(moment)).withColumns(key_columns())
 
 
 def value_versions(bronze: DataFrame) -> DataFrame:
     """Return the raw key, run and value of each version, that is, one row per key and load."""
     return reading_versions(accepted_readings(values_only(bronze)))
-
-
-def value_history_by_run(bronze: DataFrame) -> DataFrame:
-    """Return a history ordered by polling run, which keeps apart runs that were loaded together or late."""
-    readings = with_run_time(accepted_readings(values_only(bronze))).drop("ingested_at_utc")
-    history = version_history(readings, READING_KEY, "run_ts", [LOAD_TIME, "value_double"])
-    return history.select(*READING_KEY, "valid_from", "valid_to", "value_double", LOAD_TIME)

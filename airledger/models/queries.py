@@ -1,21 +1,19 @@
-"""The models, learned from and applied to a data folder."""
+"""The models, learned from and applied to a data folder. They learn from the hours before `cutoff`."""
 
 from __future__ import annotations
 
-from datetime import datetime, timezone
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from airledger.analytics.queries import nearest_stations
+from airledger.analytics.queries import nearest_stations, station_series
 from airledger.analytics.revisions import run_forecasts
 from airledger.analytics.series import hourly_series, index_series
 from airledger.domain import INDEX, REQUIRED_VARIABLES
+from airledger.layers.snapshot import TRAINING_CUTOFF, read_current_values
 from airledger.models import calibration, stand_ins, stations
 from airledger.sources.inputs import read_bronze
 
-# By default the models learn from the hours before this instant, and are applied from it on.
-TRAINING_CUTOFF = datetime(2026, 3, 30, tzinfo=timezone.utc)
-
 
 def forecast_bias_correction(spark: SparkSession, data_dir: str, cutoff: datetime = TRAINING_CUTOFF) -> DataFrame:
     """Learn how forecasts drift from their final value with lead time, and correct the newer ones."""
@@ -34,24 +32,24 @@ def forecast_uncertainty_bands(spark: SparkSession, data_dir: str, cutoff: datet
 
 def aqi_imputation(spark: SparkSession, data_dir: str, cutoff: datetime = TRAINING_CUTOFF) -> DataFrame:
     """Learn the index from the four main concentrations, to fill in hours where only the index is missing."""
-    return stand_ins.imputed_index(hourly_series(read_bronze(spark, data_dir), REQUIRED_VARIABLES), cutoff)
+    return stand_ins.imputed_index(hourly_series(read_current_values(spark, data_dir), REQUIRED_VARIABLES), cutoff)
 
 
 def fallback_forecast(spark: SparkSession, data_dir: str, cutoff: datetime = TRAINING_CUTOFF) -> DataFrame:
     """Forecast the next day from each series' own past, for when the service cannot be polled."""
-    return stand_ins.next_day_forecast(hourly_series(read_bronze(spark, data_dir)), cutoff)
+    return stand_ins.next_day_forecast(station_series(spark, data_dir), cutoff)
 
 
 def station_hour_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split the index into station levels and hour effects, so that stations polled at other times compare fairly."""
-    return stations.expected_index(index_series(read_bronze(spark, data_dir)))
+    return stations.expected_index(index_series(read_current_values(spark, data_dir)))
 
 
 def station_profile_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sort the stations into four kinds by the shape of their daily index curve."""
-    return stations.kinds_by_daily_shape(index_series(read_bronze(spark, data_dir)))
+    return stations.kinds_by_daily_shape(index_series(read_current_values(spark, data_dir)))
 
 
 def faulty_series_detection(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank all series by how stuck, drifting or at odds with their neighbours they look."""
-    return stations.rank_by_fault(hourly_series(read_bronze(spark, data_dir)), nearest_stations(spark, data_dir))
+    return stations.rank_by_fault(station_series(spark, data_dir), nearest_stations(spark, data_dir))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from airledger.domain import LOAD_TIME, VARIABLES
 from airledger.functions.instants import elapsed_units
 from airledger.functions.numbers import parse_number
-from airledger.layers.bronze import BLANK, CORRUPT, RECORD, parse_lines
+from airledger.layers.bronze import BLANK, CORRUPT, RECORD, classify_lines
 from airledger.layers.responses import OK, classify_responses
 from airledger.layers.stations import registered_codes
 from airledger.operators.ranking import number_rows
@@ -54,7 +54,7 @@ def audit_files(lines: DataFrame) -> DataFrame:
     counted before the files are compared.
     """
     digest = F.when(F.col("kind") == RECORD, F.unhex(F.sha2("line", 256))).alias("digest")
-    distinct = parse_lines(with_file_landing_time(lines)).groupBy("file_path", "landed_at", "kind", digest).count()
+    distinct = classify_lines(with_file_landing_time(lines)).groupBy("file_path", "landed_at", "kind", digest).count()
     first_seen = F.min("landed_at").over(Window.partitionBy("digest"))
     marked = distinct.withColumn("is_resent", (F.col("kind") == RECORD) & (first_seen < F.col("landed_at")))
     counted = {

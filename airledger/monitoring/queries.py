@@ -7,8 +7,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from airledger.analytics.series import hourly_series
-from airledger.layers import silver
-from airledger.layers.queries import SNAPSHOT_CLOCK, latest_values
+from airledger.layers.snapshot import SNAPSHOT_CLOCK, read_current_values, read_latest_values
 from airledger.layers.stations import flat_stations
 from airledger.monitoring import polling, readings, sketches, stations
 from airledger.plans.queries import station_registry_refresh
@@ -44,12 +43,12 @@ def parse_failure_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def interval_length_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how many current readings the gold tables' interval rules keep or leave out."""
-    return readings.interval_lengths(silver.current_values(read_bronze(spark, data_dir)))
+    return readings.interval_lengths(read_current_values(spark, data_dir))
 
 
 def respelled_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find forecasts that are held twice because the same instants were spelled in different ways."""
-    return readings.respelled_keys(silver.current_values(read_bronze(spark, data_dir)))
+    return readings.respelled_keys(read_current_values(spark, data_dir))
 
 
 def registry_changes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,12 +69,13 @@ def station_metadata_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stale_series(spark: SparkSession, data_dir: str, as_of: datetime = SNAPSHOT_CLOCK) -> DataFrame:
     """Find map points that show an old or empty value, since the latest values have no age limit."""
-    return stations.stale_points(latest_values(spark, data_dir, as_of), read_input(spark, data_dir, STATIONS), as_of)
+    latest = read_latest_values(spark, data_dir, as_of)
+    return stations.stale_points(latest, read_input(spark, data_dir, STATIONS), as_of)
 
 
 def approx_value_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate each variable's median and upper percentiles, per day and over the whole period."""
-    return sketches.value_quantiles(hourly_series(read_bronze(spark, data_dir)))
+    return sketches.value_quantiles(hourly_series(read_current_values(spark, data_dir)))
 
 
 def approx_key_growth(spark: SparkSession, data_dir: str) -> DataFrame:

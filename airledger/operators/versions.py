@@ -37,16 +37,23 @@ def chain_versions(versions: DataFrame, keys: Sequence[str], sequence: str, ties
     """Give each version `valid_from`, its sequence value, and `valid_to`, the key's next one or null.
 
     Of several rows with the same key and sequence, the greatest by `ties` stays. All rows of a key meet in
-    one task, so reduce raw input with `latest_rows` first, as `version_history` does.
+    one task, so input that may hold a flood of copies is first reduced with `latest_rows`.
     """
     in_order = Window.partitionBy(*keys).orderBy(*_total_order(versions, keys, [sequence, *ties]))
     chained = versions.withColumns({"valid_from": F.col(sequence), "valid_to": F.lead(sequence).over(in_order)})
     return chained.where(~F.col("valid_from").eqNullSafe(F.col("valid_to")))
 
 
-def version_history(rows: DataFrame, keys: Sequence[str], sequence: str, ties: Sequence[str] = ()) -> DataFrame:
-    """Return one row per key and sequence value, with `valid_from` and `valid_to`, even if nothing changed."""
-    return chain_versions(latest_rows(rows, [*keys, sequence], [sequence, *ties]), keys, sequence, ties)
+def versions_at(rows: DataFrame, keys: Sequence[str], sequence: str, ties: Sequence[str], moment: Column) -> DataFrame:
+    """Return the version of each key that was valid at `moment`, without building the rest of its history.
+
+    It is the latest row up to the moment, and the first row after the moment ends it. As one struct, keys with
+    null parts match in a plain join, which reuses the shuffles of its two sides.
+    """
+    keyed = rows.withColumn("_key", F.struct(*keys)).drop(*keys)
+    known = latest_rows(keyed.where(F.col(sequence) <= moment), ["_key"], [sequence, *ties])
+    ends = keyed.where(F.col(sequence) > moment).groupBy("_key").agg(F.min(sequence).alias("valid_to"))
+    return known.withColumn("valid_from", F.col(sequence)).join(ends, "_key", "left").select("_key.*", "*").drop("_key")
 
 
 def collapse_unchanged(versions: DataFrame, keys: Sequence[str], sequence: str, tracked: Sequence[str]) -> DataFrame:

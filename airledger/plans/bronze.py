@@ -13,7 +13,7 @@ from airledger.layers import bronze
 from airledger.session import run_together
 from airledger.sources.inputs import file_stream
 from airledger.sources.landing import stream_landed_lines
-from airledger.sources.scratch import cached
+from airledger.sources.scratch import staged
 from airledger.sources.store import PORTION, Store
 from airledger.sources.table import Table
 from airledger.streaming.runner import drain
@@ -47,14 +47,15 @@ def load_landed_files(store: Store, clock: str = bronze.PROCESSING_TIME, files_p
     drain(lines, store.checkpoint("bronze"), partial(_load_portion, store))
 
 
-def _load_portion(store: Store, lines: DataFrame, portion: str) -> None:
-    with cached(lines):
+def _load_portion(store: Store, parsed: DataFrame, portion: str) -> None:
+    is_corrupt = F.col("kind") == bronze.CORRUPT
+    with staged(parsed.withColumn("line", F.when(is_corrupt, F.col("line"))), store.staging) as lines:
         known = store.bronze.schema()
         discovered = bronze.discover_fields(lines, known)
         if discovered:
             log.info("Bronze gains the columns %s.", [field.simpleString() for field in discovered])
         rows = bronze.bronze_rows(lines, StructType([*known, *discovered]))
-        corrupt = lines.where(F.col("kind") == bronze.CORRUPT).select("source_file", "landed_at", "line")
+        corrupt = lines.where(is_corrupt).select("source_file", "landed_at", "line")
         run_together(
             store.spark,
             lambda: write_portion(store.bronze, rows, portion),

@@ -5,7 +5,7 @@ Each function sets up a new environment in scratch space, runs a job in it, and
 
 from __future__ import annotations
 
-from datetime import date, datetime, timezone
+from datetime import date, datetime
 from functools import reduce
 from itertools import pairwise
 
@@ -18,29 +18,33 @@ from airledger.functions.instants import utc_date
 from airledger.functions.numbers import parse_number
 from airledger.layers import bronze, dashboard, silver
 from airledger.layers.gold import FLAT_WITHIN
-from airledger.layers.queries import MAIN_MUNICIPALITY, SNAPSHOT_CLOCK
-from airledger.layers.responses import classify_responses, rejected_responses
+from airledger.layers.responses import judge_responses, rejected_responses
+from airledger.layers.snapshot import (
+    CLOCK_AFTER_LANDING,
+    CLOCK_AFTER_POLLING,
+    LATE_LOAD_DATE,
+    MAIN_MUNICIPALITY,
+    SNAPSHOT_CLOCK,
+    read_current,
+    read_current_values,
+)
 from airledger.layers.stations import flat_stations, with_registration
 from airledger.plans import gold
 from airledger.plans.bronze import import_readings, load_landed_files
 from airledger.plans.ingest import ingest_forecasts, quarantine_responses, refresh_registry, run_folders_of
 from airledger.plans.silver import (
+    backfill_history_by_run,
     merge_current,
     merge_silver,
     record_rule_failures,
     rule_counts_table,
-    with_target_date,
 )
 from airledger.plans.update import rebuild_store, run_all_jobs, update_store
 from airledger.sources import inputs, landing
 from airledger.sources.inputs import read_bronze, read_input
 from airledger.sources.registry import read_registry, write_registry
-from airledger.sources.store import PORTION, TARGET_DATE, Store
-
-# Default clocks: after the snapshot's landed files have arrived, and after its last polling run.
-CLOCK_AFTER_LANDING = datetime(2026, 3, 31, 23, 30, tzinfo=timezone.utc)
-CLOCK_AFTER_POLLING = datetime(2026, 4, 1, 12, 30, tzinfo=timezone.utc)
-LATE_LOAD_DATE = date(2026, 3, 29)
+from airledger.sources.scratch import materialize
+from airledger.sources.store import PORTION, Store
 
 
 def _store_with_registry(spark: SparkSession, data_dir: str) -> Store:
@@ -62,10 +66,6 @@ def _with_typed_value(rows: DataFrame) -> DataFrame:
     return rows.withColumn("value", parse_number("value")).withColumnRenamed("value", "value_double")
 
 
-def _current_values(spark: SparkSession, data_dir: str) -> DataFrame:
-    return silver.current_values(read_bronze(spark, data_dir))
-
-
 def _store_with(definition: gold.DatedTable, source_rows: DataFrame) -> Store:
     store = Store.in_scratch(source_rows.sparkSession)
     definition.write(store, source_rows)
@@ -97,10 +97,9 @@ def municipality_ingest_run(spark: SparkSession, data_dir: str, municipality: st
 
 def response_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Classify every forecast response, and quarantine the failed and malformed ones."""
-    responses = read_input(spark, data_dir, inputs.FORECAST_RESPONSES)
-    classified = classify_responses(responses)
-    quarantine_responses(Store.in_scratch(spark), rejected_responses(classified), run_folders_of(responses))
-    checked = with_registration(classified, read_input(spark, data_dir, inputs.STATIONS))
+    verdicts = materialize(judge_responses(read_input(spark, data_dir, inputs.FORECAST_RESPONSES)))
+    quarantine_responses(Store.in_scratch(spark), rejected_responses(verdicts), run_folders_of(verdicts))
+    checked = with_registration(verdicts, read_input(spark, data_dir, inputs.STATIONS))
     return checked.select("response_id", "outcome", "n_entries", "is_registered")
 
 
@@ -146,44 +145,44 @@ def silver_late_merge(spark: SparkSession, data_dir: str, late_date: date = LATE
 
 def history_backfill_by_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store and return a history that is ordered by polling run and not by load."""
-    table = Store.in_scratch(spark).table("silver", "history_by_run")
-    table.replace(with_target_date(silver.value_history_by_run(read_bronze(spark, data_dir))))
-    return table.read().drop(TARGET_DATE)
+    history = backfill_history_by_run(Store.in_scratch(spark), read_bronze(spark, data_dir))
+    return history.read().select(*READING_KEY, "valid_from", "valid_to", "value_double", LOAD_TIME)
 
 
 def gold_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store and return each variable's network-wide peak per hour."""
-    return gold.HOURLY.read(_store_with(gold.HOURLY, _current_values(spark, data_dir)))
+    return gold.HOURLY.read(_store_with(gold.HOURLY, read_current_values(spark, data_dir)))
 
 
 def gold_daily_avg(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store and return each variable's network-wide mean per day."""
-    return gold.DAILY_AVERAGES.read(_store_with(gold.DAILY_AVERAGES, _current_values(spark, data_dir)))
+    return gold.DAILY_AVERAGES.read(_store_with(gold.DAILY_AVERAGES, read_current_values(spark, data_dir)))
 
 
 def gold_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store and return the hourly table with the required variables that each hour lacks."""
-    store = _store_with(gold.HOURLY, _current_values(spark, data_dir))
+    store = _store_with(gold.HOURLY, read_current_values(spark, data_dir))
     gold.KPIS.refresh(store, gold.HOURLY.table(store))
     return gold.KPIS.read(store)
 
 
 def forecast_changes_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store and return how the network-wide peak forecast changed from load to load."""
-    history = silver.reading_history(silver.values_only(read_bronze(spark, data_dir)))
-    return gold.FORECAST_CHANGES.read(_store_with(gold.FORECAST_CHANGES, history))
+    versions = silver.with_interval(silver.value_versions(read_bronze(spark, data_dir)))
+    opened = versions.withColumnRenamed(LOAD_TIME, "valid_from")
+    return gold.FORECAST_CHANGES.read(_store_with(gold.FORECAST_CHANGES, opened))
 
 
 def geo_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store and return the hourly peak per station and variable, with coordinates."""
-    return gold.GEO_HOURLY.read(_store_with(gold.GEO_HOURLY, silver.current_readings(read_bronze(spark, data_dir))))
+    return gold.GEO_HOURLY.read(_store_with(gold.GEO_HOURLY, read_current(spark, data_dir)))
 
 
 def geo_latest_with_trend(
     spark: SparkSession, data_dir: str, as_of: datetime = SNAPSHOT_CLOCK, flat_within: float = FLAT_WITHIN
 ) -> DataFrame:
     """Store and return each station's latest value per variable, and whether it is rising."""
-    store = _store_with(gold.GEO_HOURLY, silver.current_readings(read_bronze(spark, data_dir)))
+    store = _store_with(gold.GEO_HOURLY, read_current(spark, data_dir))
     gold.refresh_latest(store, as_of, flat_within)
     return gold.latest_table(store).read()
 

@@ -6,24 +6,26 @@ the rows and not on when they arrive, so late and repeated rows need no special
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from airledger.domain import LOAD_TIME, READING_KEY
+from airledger.domain import LOAD_TIME, SORT_KEY
 from airledger.functions.instants import parse_instant, utc_date
 from airledger.layers import silver
 from airledger.operators.rules import failing_rows, rule_counts
+from airledger.operators.skew import measure_spread
 from airledger.plans.bronze import write_portion
 from airledger.session import run_together
+from airledger.sources.partitions import Partitions
 from airledger.sources.store import PORTION, TARGET_DATE, Store
-from airledger.sources.table import Partitions, Table
+from airledger.sources.table import Table
 
 _VALIDITY = ("valid_from", "valid_to")
 
 # The date adds nothing to the key, but leading with it leaves the rows sorted as the partitioned write needs them.
-_DATED_KEY = (TARGET_DATE, *READING_KEY)
+_DATED_KEY = (TARGET_DATE, *SORT_KEY)
 
 
 def with_target_date(readings: DataFrame) -> DataFrame:
@@ -47,6 +49,17 @@ def merge_current(table: Table, bronze: DataFrame, derived: Mapping[str, Column]
     return dates
 
 
+def _ready_to_chain(accepted: DataFrame, order: Sequence[str] = silver.BY_LOAD) -> tuple[DataFrame, Partitions]:
+    """Return dated rows that can safely be chained into a history, and the target dates that they touch.
+
+    Chaining brings all rows of a key into one task, and drops surplus copies there. If that would overload a
+    task, the copies are first dropped where they lie, at the price of a second shuffle.
+    """
+    dated = with_target_date(accepted)
+    dates, is_even = measure_spread(dated, TARGET_DATE, SORT_KEY)
+    return (dated if is_even else silver.reading_versions(dated, order)), dates
+
+
 def merge_history(table: Table, bronze: DataFrame, derived: Mapping[str, Column] | None = None) -> Partitions:
     """Merge raw rows into a history table, closing or splitting versions, and return the dates they touch."""
     derived = silver.key_columns() if derived is None else derived
@@ -54,9 +67,8 @@ def merge_history(table: Table, bronze: DataFrame, derived: Mapping[str, Column]
     def combine(versions: DataFrame) -> DataFrame:
         return silver.chain_readings(versions, _DATED_KEY).withColumns(derived)
 
-    changes = with_target_date(silver.accepted_readings(bronze))
-    dates = table.partitions_of(changes)
-    table.merge(silver.reading_versions(changes), dates, combine, [*derived, *_VALIDITY])
+    changes, dates = _ready_to_chain(silver.accepted_readings(bronze))
+    table.merge(changes, dates, combine, [*derived, *_VALIDITY])
     return dates
 
 
@@ -74,11 +86,21 @@ def merge_silver(store: Store, bronze: DataFrame) -> Partitions:
 
 def rebuild_silver(store: Store, bronze: DataFrame) -> None:
     """Replace both silver tables with what follows from the given raw rows alone."""
-    versions = with_target_date(silver.reading_versions(silver.accepted_readings(bronze)))
-    store.history.replace(silver.chain_readings(versions, _DATED_KEY).withColumns(silver.key_columns()))
+    versions, dates = _ready_to_chain(silver.accepted_readings(bronze))
+    history = store.history.gathered(silver.chain_readings(versions, _DATED_KEY), dates)
+    store.history.replace(history.withColumns(silver.key_columns()))
     _publish_open_versions(store, None)
 
 
+def backfill_history_by_run(store: Store, bronze: DataFrame) -> Table:
+    """Replace a history of values ordered by polling run, which keeps apart runs that were loaded together or late."""
+    table = store.table("silver", "history_by_run")
+    timed = silver.with_run_time(silver.accepted_readings(silver.values_only(bronze))).drop("ingested_at_utc")
+    versions, dates = _ready_to_chain(timed, silver.BY_RUN)
+    table.replace(table.gathered(silver.chain_readings(versions, _DATED_KEY, silver.BY_RUN).drop("run_ts"), dates))
+    return table
+
+
 def rule_counts_table(store: Store) -> Table:
     """Return the passes and failures per portion, load and drop rule."""
     return store.table("quality", "rule_counts", PORTION)

@@ -34,12 +34,16 @@ def make_folder(spark: SparkSession, path: str) -> None:
     file_system.mkdirs(location)
 
 
+def _is_hidden(name: str) -> bool:
+    return name.startswith(".") or (name.startswith("_") and "=" not in name)
+
+
 def iterate_names(spark: SparkSession, folder: str) -> Iterator[str]:
     """Yield the names in a folder, without the hidden ones that Spark skips; none if the folder is missing."""
     file_system, location = _locate(spark, folder)
     if file_system.exists(location):
         names = (status.getPath().getName() for status in file_system.listStatus(location))
-        yield from (name for name in names if not name.startswith(("_", ".")))
+        yield from (name for name in names if not _is_hidden(name))
 
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import time
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
@@ -42,13 +43,15 @@ def file_stream(spark: SparkSession, files_per_portion: int | None = None) -> Da
     return reader.option("maxFilesPerTrigger", files_per_portion) if files_per_portion else reader
 
 
-def stream_input(spark: SparkSession, data_dir: str, name: str, portions: int = 3) -> DataFrame:
-    """Return a whole input table as a stream that arrives in about `portions` portions.
+def stream_input(
+    spark: SparkSession, data_dir: str, name: str, columns: Sequence[str] = ("*",), portions: int = 3
+) -> DataFrame:
+    """Return all rows of an input table as a stream that arrives in about `portions` portions.
 
-    A portion consists of whole files. A table with enough files is streamed where it lies; any other is first
-    cut into smaller files in scratch space.
+    A portion consists of whole files. A table with enough files is streamed where it lies; of any other, the
+    wanted `columns` are first cut into smaller files in scratch space.
     """
-    table, path = read_input(spark, data_dir, name), _path(data_dir, name)
+    table, path = read_input(spark, data_dir, name).select(*columns), _path(data_dir, name)
     n_files = len(table.inputFiles())
     if n_files < max(portions, 2):
         path = scratch_path(spark, name)

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
-from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,6 +12,8 @@ from airledger.functions.columns import ColumnOrName
 from airledger.functions.instants import format_instant, parse_instant
 from airledger.sources import files
 from airledger.sources.inputs import file_stream
+from airledger.sources.partitions import partition_value
+from airledger.sources.scratch import materialize
 from airledger.sources.store import Store
 
 _RUN_FOLDER = r"^(\d{4})/(\d\d)/(\d\d)/(\d\d)(\d\d)(\d\d)"
@@ -32,10 +33,6 @@ def run_time_of(path: ColumnOrName) -> Column:
     return parse_instant(F.regexp_replace(_leading_run_folder(path), _RUN_FOLDER, "$1-$2-$3T$4:$5:$6Z"))
 
 
-def _partition_value(folder_name: str) -> str:
-    return unquote(folder_name.partition("=")[2])
-
-
 def land_runs(store: Store, readings: DataFrame, run_folders: list[str]) -> None:
     """Make `readings` the content of the given run folders; their column `run_folder` says which.
 
@@ -46,7 +43,7 @@ def land_runs(store: Store, readings: DataFrame, run_folders: list[str]) -> None
     spark = store.spark
     with files.OwnFolder(spark, store.staging) as staging:
         readings.write.mode("append").partitionBy("run_folder").option("ignoreNullFields", False).json(staging)
-        staged = {_partition_value(name): f"{staging}/{name}" for name in files.list_names(spark, staging)}
+        staged = {partition_value(name): f"{staging}/{name}" for name in files.list_names(spark, staging)}
         for folder in run_folders:
             source, target = staged.get(folder, f"{staging}/without_rows"), f"{store.landing}/{folder}"
             files.make_folder(spark, source)
@@ -86,8 +83,11 @@ def stream_landed_lines(store: Store, files_per_portion: int | None = None) -> D
 
 
 def with_file_landing_time(lines: DataFrame) -> DataFrame:
-    """Give all archived lines of a file the same `landed_at`, the earliest among them."""
-    first_landing = lines.groupBy("file_path").agg(F.min("landed_at").alias("landed_at"))
+    """Give all archived lines of a file the same `landed_at`, the earliest among them.
+
+    The times per file are stored first. Spark then knows their size, and shuffles no line while they are few.
+    """
+    first_landing = materialize(lines.groupBy("file_path").agg(F.min("landed_at").alias("landed_at")))
     return lines.drop("landed_at").join(first_landing, "file_path")
 
 
@@ -120,7 +120,7 @@ def restore_deliveries(store: Store, lines: DataFrame) -> list[Delivery]:
     )
     placed.write.mode("append").partitionBy("run", "landed_micros", "file").text(staging)
     return sorted(
-        Delivery(int(_partition_value(moment)), _partition_value(run), f"{staging}/{run}/{moment}")
+        Delivery(int(partition_value(moment)), partition_value(run), f"{staging}/{run}/{moment}")
         for run in files.list_names(spark, staging)
         for moment in files.list_names(spark, f"{staging}/{run}")
     )

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airledger.functions.numbers import parse_number
-from airledger.sources.table import overwrite_snapshot
+from airledger.sources.partitions import overwrite_snapshot
 
 # The fields that the jobs use. Coordinates are read as text because they arrive as numbers or as strings.
 _USED_FIELDS = "eoi string, name string, latitude string, longitude string, kommune struct<name: string>"

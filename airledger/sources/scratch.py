@@ -37,16 +37,25 @@ def scratch_path(spark: SparkSession, label: str) -> str:
         return f"{_folders[application].path}/{label}-{uuid.uuid4().hex}"
 
 
+def _stored(rows: DataFrame, path: str) -> DataFrame:
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` once into a scratch table and return that table.
 
     This cuts the lineage in a way that survives lost executors. Unlike `checkpoint()` it also lets later
     steps prune columns and choose their joins by the true size.
     """
-    spark = rows.sparkSession
-    path = scratch_path(spark, "step")
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _stored(rows, scratch_path(rows.sparkSession, "step"))
+
+
+@contextmanager
+def staged(rows: DataFrame, parent: str) -> Iterator[DataFrame]:
+    """Like `materialize`, in a new folder under `parent` that is deleted afterwards. For jobs that run on and on."""
+    with OwnFolder(rows.sparkSession, parent) as folder:
+        yield _stored(rows, f"{folder}/rows")
 
 
 @contextmanager

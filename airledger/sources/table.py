@@ -2,54 +2,33 @@
 
 from __future__ import annotations
 
+import hashlib
 import json
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from airledger.functions.columns import exact_column
 from airledger.sources import files
+from airledger.sources.partitions import (
+    SNAPSHOT,
+    Partitions,
+    empty_frame,
+    overwrite_partitions,
+    overwrite_snapshot,
+    partition_folders,
+    sample_files,
+)
+
+# After a shuffle, every task writes a file into every partition. Up to this many are cheaper than another shuffle.
+_MAX_FILES_PER_TASK = 16
 
-# Partition values as the text that names their folders; None is the partition of null.
-Partitions = Collection[str | None]
-
-_SNAPSHOT = "_snapshot"
 _UNDO_OPEN = "open"
 _UNDO_CLOSED = "closed"
 
 
-def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
-    """Return a DataFrame without rows that Spark knows to be empty."""
-    return spark.range(1).select(*(F.lit(None).cast(field.dataType).alias(field.name) for field in schema)).limit(0)
-
-
-def _partition_folder(path: str, column: str, value: str | None) -> str:
-    return f"{path}/{column}={'__HIVE_DEFAULT_PARTITION__' if value is None else value}"
-
-
-def overwrite_partitions(
-    rows: DataFrame, path: str, column: str, partitions: Partitions, file_format: str = "parquet"
-) -> None:
-    """Make `rows` the whole content of the given partitions, and leave all others alone.
-
-    The old files stay in place until the new ones are complete. Spark replaces only the partitions that get
-    rows, so one that still has an old file afterwards is emptied.
-    """
-    spark = rows.sparkSession
-    folders = (_partition_folder(path, column, value) for value in partitions)
-    old_files = {folder: next(files.iterate_names(spark, folder), None) for folder in folders}
-    rows.write.save(path, file_format, "overwrite", column, partitionOverwriteMode="dynamic")
-    for folder, old_file in old_files.items():
-        if old_file and files.exists(spark, f"{folder}/{old_file}"):
-            empty_frame(spark, rows.drop(column).schema).write.save(folder, file_format, "overwrite")
-
-
-def overwrite_snapshot(rows: DataFrame, path: str, file_format: str = "parquet") -> None:
-    """Replace an unpartitioned data set. It is kept as one partition, so a failed write leaves the old rows."""
-    overwrite_partitions(rows.withColumn(_SNAPSHOT, F.lit("current")), path, _SNAPSHOT, ["current"], file_format)
-
-
 def _schema_file(version: int) -> str:
     return f"{version:08d}.json"
 
@@ -92,18 +71,34 @@ class Table:
         self._record(lambda known: _widened(known, schema))
 
     def read(self, partitions: Partitions | None = None) -> DataFrame:
-        """Return the table's rows. With `partitions`, only those folders are listed and read."""
+        """Return the table's rows. With `partitions`, only the files of those are listed and read."""
         schema = self.schema()
-        folders = [self.path] if partitions is None else self._stored_folders(partitions)
+        folders = [self.path] if partitions is None else partition_folders(self.spark, self.path, partitions).values()
         if not folders:
             return empty_frame(self.spark, schema)
-        return self.spark.read.schema(schema).option("basePath", self.path).parquet(*folders).drop(_SNAPSHOT)
+        return self.spark.read.schema(schema).option("basePath", self.path).parquet(*folders).drop(SNAPSHOT)
+
+    def partitions(self) -> list[str | None]:
+        """Return the partitions that have been written."""
+        return list(partition_folders(self.spark, self.path))
 
     def partitions_of(self, rows: DataFrame) -> list[str | None]:
         """Return the partitions in which `rows` belong."""
         values = rows.select(self.partition_by).distinct().select(F.col(self.partition_by).cast("string"))
         return [value for (value,) in values.collect()]
 
+    def fingerprint(self, partitions: Partitions) -> str:
+        """Return a text that changes whenever one of the partitions is replaced."""
+        return hashlib.sha256(repr(sample_files(self.spark, self.path, partitions)).encode()).hexdigest()
+
+    def gathered(self, rows: DataFrame, partitions: Partitions | None = None) -> DataFrame:
+        """Bring shuffled rows together into well-sized files, unless they are known to lie in a few `partitions`.
+
+        Spark splits a large partition over as many tasks as its size calls for.
+        """
+        are_few = partitions is not None and len(partitions) <= _MAX_FILES_PER_TASK
+        return rows if are_few else rows.hint("rebalance", self.partition_by)
+
     def replace(self, rows: DataFrame, partitions: Partitions | None = None) -> None:
         """Replace the whole table, columns included, or only the given partitions."""
         if partitions is None:
@@ -122,8 +117,9 @@ class Table:
         self.add_columns(rows.schema)
         stored = self.read(partitions).withColumn("_is_new", F.lit(False))
         both = stored.unionByName(rows.withColumn("_is_new", F.lit(True)))
-        missing = both.groupBy(*rows.columns).agg(F.bool_and("_is_new").alias("_is_new")).where("_is_new")
-        missing.drop("_is_new").write.parquet(self.path, mode="append", partitionBy=self.partition_by)
+        distinct = both.groupBy(*map(exact_column, rows.columns)).agg(F.bool_and("_is_new").alias("_is_new"))
+        missing = self.gathered(distinct.where("_is_new").drop("_is_new"), partitions)
+        missing.write.parquet(self.path, mode="append", partitionBy=self.partition_by)
 
     def merge(
         self,
@@ -141,32 +137,30 @@ class Table:
         that copy is still marked open, and the next merge starts by putting its rows back.
         """
         self._restore(combine)
-        if not self._stored_folders(partitions):
-            self.replace(combine(changes), partitions)
+        if not partition_folders(self.spark, self.path, partitions):
+            self._replace_gathered(combine(changes), partitions)
             return
         stored = self.read(partitions).drop(*derived)
         undo = files.OwnFolder(self.spark, self._undo)
         stored.write.parquet(f"{undo.path}/rows")
         files.create_text(self.spark, undo.path, _UNDO_OPEN, "")
         copied = self.spark.read.schema(stored.schema).parquet(f"{undo.path}/rows")
-        self.replace(combine(copied.unionByName(changes, allowMissingColumns=True)), partitions)
+        self._replace_gathered(combine(copied.unionByName(changes, allowMissingColumns=True)), partitions)
         self._close(undo.path)
         undo.remove()
 
+    def _replace_gathered(self, rows: DataFrame, partitions: Partitions) -> None:
+        self.replace(self.gathered(rows, partitions), partitions)
+
     def _replace_all(self, rows: DataFrame) -> None:
         if self.partition_by:
-            writer = rows.write.option("partitionOverwriteMode", "static")
-            writer.parquet(self.path, mode="overwrite", partitionBy=self.partition_by)
+            overwrite_partitions(rows, self.path, self.partition_by, None)
         else:
             overwrite_snapshot(rows, self.path)
         self._record(lambda _: rows.schema)
         for undo in self._open_undo_copies():
             self._close(undo)
 
-    def _stored_folders(self, partitions: Partitions) -> list[str]:
-        folders = (_partition_folder(self.path, self.partition_by, value) for value in partitions)
-        return [folder for folder in folders if files.exists(self.spark, folder)]
-
     def _recorded(self) -> tuple[int, StructType]:
         versions = files.list_names(self.spark, self._schemas)
         if not versions:
@@ -191,5 +185,5 @@ class Table:
     def _restore(self, combine: Callable[[DataFrame], DataFrame]) -> None:
         for undo in self._open_undo_copies():
             copied = self.spark.read.parquet(f"{undo}/rows")
-            self.replace(combine(copied), self.partitions_of(copied))
+            self._replace_gathered(combine(copied), self.partitions_of(copied))
             self._close(undo)

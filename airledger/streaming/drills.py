@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
 
+from airledger.sources.partitions import Partitions
 from airledger.sources.store import TARGET_DATE, Store
-from airledger.sources.table import Partitions, Table
+from airledger.sources.table import Table
 from airledger.streaming.readings import maintain_silver
 
 

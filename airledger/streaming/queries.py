@@ -6,7 +6,7 @@ returns the table that the job has stored when the stream ends.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from airledger.domain import LOAD_TIME, READING_KEY
 from airledger.functions.columns import exact_column
-from airledger.layers.queries import SNAPSHOT_CLOCK, in_silver_order
+from airledger.layers.silver import VALUE_COLUMNS, in_silver_order
+from airledger.layers.snapshot import SNAPSHOT_CLOCK
 from airledger.sources.inputs import BRONZE_READINGS, FORECAST_RESPONSES, STATIONS, read_input, stream_input
 from airledger.sources.store import Store
 from airledger.sources.table import Table
@@ -22,28 +23,30 @@ from airledger.streaming import alerts, readings, summaries
 from airledger.streaming.drills import stop_between_silver_writes
 
 
-def _run(
-    job: Callable[..., Table], spark: SparkSession, data_dir: str, *arguments: object, source: str = BRONZE_READINGS
-) -> DataFrame:
-    table = job(Store.in_scratch(spark), stream_input(spark, data_dir, source), *arguments)
+def _run(job: Callable[..., Table], stream: DataFrame, *arguments: object) -> DataFrame:
+    table = job(Store.in_scratch(stream.sparkSession), stream, *arguments)
     return table.read().drop(table.partition_by) if table.partition_by else table.read()
 
 
+def _bronze(spark: SparkSession, data_dir: str, columns: Sequence[str] = ("*",)) -> DataFrame:
+    return stream_input(spark, data_dir, BRONZE_READINGS, columns)
+
+
 def silver_current(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the latest forecast per station, interval and variable."""
-    return in_silver_order(_run(readings.maintain_current, spark, data_dir))
+    return in_silver_order(_run(readings.maintain_current, _bronze(spark, data_dir)))
 
 
 def silver_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep every version of each forecast, with the period in which it was the valid one."""
-    history = in_silver_order(_run(readings.maintain_history, spark, data_dir)).drop(LOAD_TIME)
+    history = in_silver_order(_run(readings.maintain_history, _bronze(spark, data_dir))).drop(LOAD_TIME)
     leading = [*READING_KEY, "valid_from", "valid_to"]
     return history.select(*leading, *(exact_column(name) for name in history.columns if name not in leading))
 
 
 def silver_fanout_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Feed both silver tables through a stop between their writes, and set them side by side per key."""
-    store, bronze = Store.in_scratch(spark), stream_input(spark, data_dir, BRONZE_READINGS)
+    store, bronze = Store.in_scratch(spark), _bronze(spark, data_dir)
     stop_between_silver_writes(store, bronze)
     readings.maintain_silver(store, bronze)
 
@@ -62,44 +65,44 @@ def silver_fanout_restart(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_response_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the newest forecasts of registered stations straight from the responses."""
     registry = read_input(spark, data_dir, STATIONS)
-    return _run(readings.maintain_polled_forecasts, spark, data_dir, registry, source=FORECAST_RESPONSES)
+    return _run(readings.maintain_polled_forecasts, stream_input(spark, data_dir, FORECAST_RESPONSES), registry)
 
 
 def stream_dedup_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pass each raw reading on once."""
-    return _run(readings.maintain_distinct_readings, spark, data_dir)
+    return _run(readings.maintain_distinct_readings, _bronze(spark, data_dir))
 
 
 def stream_gold_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the hourly peaks and their completeness current."""
-    return _run(summaries.maintain_hourly_kpis, spark, data_dir)
+    return _run(summaries.maintain_hourly_kpis, _bronze(spark, data_dir, VALUE_COLUMNS))
 
 
 def stream_latest_trend(spark: SparkSession, data_dir: str, as_of: datetime = SNAPSHOT_CLOCK) -> DataFrame:
     """Keep the dashboard's latest values and trends current."""
-    return _run(summaries.maintain_latest_trend, spark, data_dir, as_of)
+    return _run(summaries.maintain_latest_trend, _bronze(spark, data_dir), as_of)
 
 
 def stream_load_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count rows and bad rows per municipality over sliding days."""
-    return _run(summaries.maintain_load_volume, spark, data_dir)
+    return _run(summaries.maintain_load_volume, _bronze(spark, data_dir, summaries.LOAD_VOLUME_COLUMNS))
 
 
 def stream_polling_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Track each station's unbroken periods of being polled."""
-    return _run(summaries.maintain_polling_sessions, spark, data_dir)
+    return _run(summaries.maintain_polling_sessions, _bronze(spark, data_dir, summaries.SESSION_COLUMNS))
 
 
 def stream_revision_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raise an alert when a load moves an index forecast by 0.5 or more."""
-    return _run(alerts.maintain_revision_alerts, spark, data_dir)
+    return _run(alerts.maintain_revision_alerts, _bronze(spark, data_dir, VALUE_COLUMNS))
 
 
 def stream_air_warnings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep a warning per station and hour of forecast poor air, with the notice it gave."""
-    return _run(alerts.maintain_air_warnings, spark, data_dir)
+    return _run(alerts.maintain_air_warnings, _bronze(spark, data_dir, VALUE_COLUMNS))
 
 
 def stream_dust_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flag forecasts with more fine dust than total dust."""
-    return _run(alerts.maintain_dust_check, spark, data_dir)
+    return _run(alerts.maintain_dust_check, _bronze(spark, data_dir, VALUE_COLUMNS))

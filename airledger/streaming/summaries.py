@@ -13,12 +13,17 @@ from airledger.functions.numbers import parse_number
 from airledger.layers import gold, silver
 from airledger.operators.rules import fails_any
 from airledger.operators.versions import latest_rows
+from airledger.plans.gold import latest_from_stored_peaks
 from airledger.plans.silver import merge_current
 from airledger.sources.scratch import cached
 from airledger.sources.store import TARGET_DATE, Store
 from airledger.sources.table import Table
 from airledger.streaming.runner import drain
 
+# The bronze columns that the two monitoring streams read.
+LOAD_VOLUME_COLUMNS = ("time_from", "variable", "value", "kommune", LOAD_TIME)
+SESSION_COLUMNS = ("station_eoi", "ingested_at_utc")
+
 
 def maintain_hourly_kpis(store: Store, bronze: DataFrame) -> Table:
     """Keep the wide hourly peaks and their completeness current.
@@ -47,8 +52,8 @@ def maintain_latest_trend(store: Store, bronze: DataFrame, as_of: datetime | Non
     def apply_portion(rows: DataFrame, _: str) -> None:
         dates = merge_current(readings, rows, silver.interval_columns())
         hours = gold.located_hourly_peaks(readings.read(dates))
-        peaks.replace(hours.withColumn(TARGET_DATE, utc_date("hour_ts")), dates)
-        table.replace(gold.latest_with_trend(peaks.read().drop(TARGET_DATE), as_of))
+        peaks.replace(peaks.gathered(hours.withColumn(TARGET_DATE, utc_date("hour_ts")), dates), dates)
+        table.replace(latest_from_stored_peaks(store, peaks, as_of))
 
     drain(bronze, store.checkpoint(table.name), apply_portion)
     return table
@@ -95,7 +100,7 @@ def maintain_polling_sessions(store: Store, bronze: DataFrame, pause: timedelta
     table = store.table("gold", "polling_sessions", partition_by=None)
     # Spark also joins sessions that merely touch, so the gap is the longest pause that does not end one.
     gap = f"{pause // timedelta(microseconds=1) - 1} microseconds"
-    runs = silver.with_run_time(bronze.select("station_eoi", "ingested_at_utc").dropna())
+    runs = silver.with_run_time(bronze.select(*SESSION_COLUMNS).dropna())
     sessions = runs.groupBy("station_eoi", F.session_window("run_ts", gap)).agg(
         F.min("run_ts").alias("first_run_ts"),
         F.max("run_ts").alias("last_run_ts"),

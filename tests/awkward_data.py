@@ -145,7 +145,9 @@ def _landing_lines(rng: random.Random) -> list[tuple]:
     return [(line_id, *row) for line_id, row in enumerate(flat)]
 
 
-def station_record(code: str | None, name: str | None, latitude: object, longitude: object, kommune: str | None) -> dict:
+def station_record(
+    code: str | None, name: str | None, latitude: object, longitude: object, kommune: str | None
+) -> dict:
     """Return a station as the service lists it."""
     municipality = None if kommune is None else {"name": kommune, "areacode": "01"}
     return {"eoi": code, "name": name, "latitude": latitude, "longitude": longitude, "kommune": municipality}

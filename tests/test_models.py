@@ -13,8 +13,8 @@ from airledger.analytics import sql
 from airledger.analytics.revisions import run_forecasts, with_final_value
 from airledger.analytics.series import hourly_series
 from airledger.domain import MAIN_CONCENTRATIONS
+from airledger.layers.snapshot import TRAINING_CUTOFF, read_current_values
 from airledger.models import calibration, queries, stand_ins, stations
-from airledger.models.queries import TRAINING_CUTOFF
 from airledger.operators.kmeans import k_means
 from airledger.operators.two_way import with_two_way_fit
 from airledger.sources.inputs import read_bronze
@@ -122,7 +122,7 @@ def test_what_happened_after_the_cutoff_does_not_reach_the_estimates(spark, smal
     for model in (calibration.poor_air_probabilities, calibration.uncertainty_bands):
         assert_same_rows(*(model(f, TRAINING_CUTOFF).drop("ended_high", "final_value") for f in (forecasts, altered)))
 
-    series = materialize(hourly_series(read_bronze(spark, small_dir)))
+    series = materialize(hourly_series(read_current_values(spark, small_dir)))
     altered = series.withColumn("value", F.when(F.col("hour_ts") >= TRAINING_CUTOFF, 9.0).otherwise(F.col("value")))
     assert_same_rows(*(stand_ins.next_day_forecast(s, TRAINING_CUTOFF).drop("actual_value") for s in (series, altered)))
 

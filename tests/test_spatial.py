@@ -39,7 +39,8 @@ def positions() -> list[tuple[float, float]]:
 
 
 def points_frame(spark, positions):
-    return spark.createDataFrame([(n, *p) for n, p in enumerate(positions)], "id int, latitude double, longitude double")
+    rows = [(n, *position) for n, position in enumerate(positions)]
+    return spark.createDataFrame(rows, "id int, latitude double, longitude double")
 
 
 @pytest.mark.parametrize("chunk_edges", [1, 1_000_000])

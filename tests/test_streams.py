@@ -7,7 +7,7 @@ from functools import partial
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from airledger.layers.queries import SNAPSHOT_CLOCK
+from airledger.layers.snapshot import SNAPSHOT_CLOCK
 from airledger.sources import inputs
 from airledger.streaming import alerts, readings, sql, summaries
 from airledger.streaming.drills import stop_between_silver_writes
