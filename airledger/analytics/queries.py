@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airledger.analytics import daily, maps, neighbours, revisions, selections, series, sites
+from airledger.analytics import daily, health, maps, neighbours, revisions, selections, series, sites
 from airledger.domain import INDEX
 from airledger.layers import gold, silver
-from airledger.layers.snapshot import LOCAL_ZONE, read_current, read_current_values, read_latest_values
+from airledger.layers.snapshot import LOCAL_ZONE, SNAPSHOT_CLOCK, read_current, read_current_values, read_latest_values
 from airledger.sources.inputs import DASHBOARD_SELECTIONS, STATIONS, read_bronze, read_input
 
 
@@ -77,7 +79,7 @@ def variable_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def history_value_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compact the forecast history to the loads that really changed a value."""
-    return revisions.real_changes(read_bronze(spark, data_dir))
+    return revisions.real_changes(silver.value_versions(read_bronze(spark, data_dir)))
 
 
 def station_forecast_changes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -115,6 +117,16 @@ def daily_station_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     return daily.worst_stations(station_series(spark, data_dir))
 
 
+def guideline_exceedances(spark: SparkSession, data_dir: str, zone: str = LOCAL_ZONE) -> DataFrame:
+    """Count per station and pollutant the days on which the forecast is above the health guideline."""
+    return health.days_above_guidelines(station_series(spark, data_dir), zone)
+
+
+def municipality_outlook(spark: SparkSession, data_dir: str, as_of: datetime = SNAPSHOT_CLOCK) -> DataFrame:
+    """Tell each municipality whether, when and how widely the air turns poor in the next 24 hours."""
+    return health.outlook(gold.located_hourly_peaks(read_current(spark, data_dir)), as_of)
+
+
 def dashboard_selection_answers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer every recorded dashboard selection from the latest values."""
     choices = read_input(spark, data_dir, DASHBOARD_SELECTIONS)

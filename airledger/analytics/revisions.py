@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from airledger.analytics.series import is_usable, of_known_series
-from airledger.domain import LOAD_TIME, POOR_AIR, READING_KEY, SERIES_KEY, VARIABLES
+from airledger.domain import LOAD_TIME, POOR_AIR, READING_KEY, SERIES_KEY, SORT_KEY, VARIABLES
 from airledger.functions.instants import epoch_hour, hour_start
 from airledger.layers import silver
 from airledger.operators.ranking import top_per_group
@@ -103,8 +103,8 @@ def skill_by_lead_time(index_forecasts: DataFrame, threshold: float = POOR_AIR)
     )
 
 
-def real_changes(bronze: DataFrame) -> DataFrame:
-    """Return the history with successive versions of equal value merged, each with the value before it."""
-    stretches = collapse_unchanged(silver.value_versions(bronze), READING_KEY, LOAD_TIME, ["value_double"])
-    before = F.lag("value_double").over(Window.partitionBy(*READING_KEY).orderBy("valid_from")).alias("prev_value")
+def real_changes(versions: DataFrame) -> DataFrame:
+    """Merge successive versions of equal value, one row per key and load, and add the value before each stretch."""
+    stretches = collapse_unchanged(versions, SORT_KEY, LOAD_TIME, ["value_double"])
+    before = F.lag("value_double").over(Window.partitionBy(*SORT_KEY).orderBy("valid_from")).alias("prev_value")
     return stretches.select(*READING_KEY, "valid_from", "valid_to", "value_double", before, "n_versions")

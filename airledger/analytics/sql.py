@@ -281,3 +281,32 @@ SELECT date, lat_index, lon_index, count(*) AS n_sites,
        sum(peak / pow(greatest(km, 1), 2)) / sum(1 / pow(greatest(km, 1), 2)) AS value
 FROM reach JOIN peaks USING (station_eoi) GROUP BY ALL
 """
+
+GUIDELINE_EXCEEDANCES = f"""
+WITH guidelines(variable, guideline) AS (
+    VALUES ('pm25_concentration', 15e0), ('pm10_concentration', 45e0), ('no2_concentration', 25e0),
+           ('o3_concentration', 100e0), ('so2_concentration', 40e0)
+),
+days AS (
+    SELECT station_eoi, variable, timezone('Europe/Oslo', timezone('UTC', hour_ts))::DATE AS date,
+           if(variable = 'o3_concentration', max(mean_8h) FILTER (n_8h >= 6), avg(value)) AS level
+    FROM ({ROLLING_MEANS}) GROUP BY station_eoi, variable, date HAVING count(*) >= 18
+)
+SELECT station_eoi, variable, guideline, count(*) AS n_days, count(*) FILTER (level > guideline) AS n_days_above,
+       max(date) FILTER (level > guideline) AS last_date_above, max(level) AS highest_level
+FROM days JOIN guidelines USING (variable) WHERE level IS NOT NULL GROUP BY ALL
+"""
+
+MUNICIPALITY_OUTLOOK = f"""
+WITH hours AS (
+    SELECT kommune, hour_ts, max(value) AS peak, count(DISTINCT station_eoi) FILTER (value >= 3) AS n_poor
+    FROM ({GEO_HOURLY})
+    WHERE variable = 'AQI' AND isfinite(value)
+      AND hour_ts BETWEEN TIMESTAMP '2026-03-31 06:00:00' AND TIMESTAMP '2026-04-01 05:00:00'
+    GROUP BY ALL
+)
+SELECT kommune, count(*) AS n_hours, max(peak) AS peak_value,
+       first(hour_ts ORDER BY peak DESC, hour_ts) AS peak_hour_ts, count(*) FILTER (peak >= 3) AS n_poor_hours,
+       min(hour_ts) FILTER (peak >= 3) AS first_poor_hour_ts, max(n_poor) AS most_poor_stations
+FROM hours GROUP BY kommune
+"""

@@ -17,14 +17,19 @@ from airledger.layers import queries as layer_queries
 from airledger.layers.bronze import LOAD_CLOCKS, PROCESSING_TIME
 from airledger.models import queries as model_queries
 from airledger.monitoring import queries as monitoring_queries
+from airledger.monitoring.integrity import inconsistent_keys
 from airledger.plans import queries as job_queries
-from airledger.plans.bronze import import_readings
+from airledger.plans.bronze import import_readings, stream_bronze
+from airledger.plans.catalog import publish_tables
 from airledger.plans.gold import latest_table
-from airledger.plans.ingest import ingest_forecasts, refresh_registry
+from airledger.plans.ingest import ingest_forecasts, poll_forecasts, poll_station_list, refresh_registry
+from airledger.plans.silver import backfill_history_by_run
 from airledger.plans.update import rebuild_store, run_all_jobs, update_store
 from airledger.session import build_session
 from airledger.sources.scratch import clear_scratch
+from airledger.sources.service import Service
 from airledger.sources.store import Store
+from airledger.streaming import alerts, readings, summaries
 from airledger.streaming import queries as stream_queries
 
 _QUERY_MODULES = (job_queries, layer_queries, stream_queries, monitoring_queries, analytics_queries, model_queries)
@@ -37,6 +42,17 @@ _WIDGETS = {
     "municipalities": lambda latest, variable, _: dashboard.municipality_facet(latest, variable),
 }
 
+_STREAMS = {
+    "distinct-readings": readings.maintain_distinct_readings,
+    "hourly-kpis": summaries.maintain_hourly_kpis,
+    "latest-trend": summaries.maintain_latest_trend,
+    "load-volume": summaries.maintain_load_volume,
+    "polling-sessions": summaries.maintain_polling_sessions,
+    "revision-alerts": alerts.maintain_revision_alerts,
+    "air-warnings": alerts.maintain_air_warnings,
+    "dust-check": alerts.maintain_dust_check,
+}
+
 
 def named_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     """Return the public functions of the `queries` modules by name."""
@@ -48,6 +64,21 @@ def named_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     }
 
 
+def _service(options: argparse.Namespace) -> Service:
+    return Service(options.url, options.user_agent, options.rate, options.connections)
+
+
+def _poll_stations(store: Store, options: argparse.Namespace) -> None:
+    """Fetch the station list from the service, and replace the registry with it."""
+    if not poll_station_list(store, _service(options)):
+        raise SystemExit("The station list did not arrive in full.")
+
+
+def _poll(store: Store, options: argparse.Namespace) -> None:
+    """Fetch the forecasts of all registered stations from the service, and land them as one run."""
+    poll_forecasts(store, _service(options), options.municipality)
+
+
 def _refresh_stations(store: Store, options: argparse.Namespace) -> None:
     """Replace the registry with the newest station list that arrived in full."""
     if not refresh_registry(store, store.spark.read.parquet(options.stations)):
@@ -80,6 +111,27 @@ def _run_all(store: Store, options: argparse.Namespace) -> None:
     run_all_jobs(store, stations, forecasts, options.as_of)
 
 
+def _backfill_history(store: Store, _: argparse.Namespace) -> None:
+    """Rebuild the history that is ordered by polling run from the whole of bronze."""
+    backfill_history_by_run(store, store.bronze.read())
+
+
+def _stream(store: Store, options: argparse.Namespace) -> None:
+    """Feed the bronze rows that are new since its last run to one of the alerting and monitoring streams."""
+    _STREAMS[options.stream](store, stream_bronze(store, options.files_per_portion))
+
+
+def _publish(store: Store, options: argparse.Namespace) -> None:
+    """Register the store's tables in the session's catalog, and print their names."""
+    print(*publish_tables(store, options.environment), sep="\n")
+
+
+def _check(store: Store, _: argparse.Namespace) -> None:
+    """Fail if the two silver tables disagree or a history is broken."""
+    if examples := inconsistent_keys(store.current.read(), store.history.read()).take(10):
+        raise SystemExit("\n".join(["Silver is inconsistent and needs a full refresh. Examples:", *map(str, examples)]))
+
+
 def _dashboard(store: Store, options: argparse.Namespace) -> DataFrame:
     """Compute one of the dashboard's widgets from the stored latest values."""
     return _WIDGETS[options.widget](latest_table(store).read(), options.variable, options.municipality)
@@ -93,6 +145,11 @@ def _query(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 def _parser() -> argparse.ArgumentParser:
     options = {
         "--root": {"required": True, "help": "the environment's folder"},
+        "--url": {"required": True, "help": "base address of the forecast service"},
+        "--user-agent": {"required": True, "help": "how to introduce the poller to the service"},
+        "--rate": {"type": float, "default": Service.requests_per_second, "help": "requests per second in all"},
+        "--connections": {"type": int, "default": Service.connections, "help": "requests under way at once"},
+        "--environment": {"required": True, "help": "prefix of the catalog's schemas, such as dev or prod"},
         "--stations": {"required": True, "help": "Parquet table of fetched station lists"},
         "--forecasts": {"required": True, "help": "Parquet table of forecast responses"},
         "--readings": {"required": True, "help": "Parquet table of raw readings with their load time"},
@@ -104,16 +161,24 @@ def _parser() -> argparse.ArgumentParser:
         "--files-per-portion": {"type": int, "help": "work through a backlog in portions of this many files"},
         "--data": {"required": True, "help": "folder with the input tables, each as NAME.parquet"},
         "--output": {"help": "write the result to this new Parquet folder and do not print its first rows"},
+        "stream": {"choices": list(_STREAMS)},
         "widget": {"choices": list(_WIDGETS)},
         "name": {"choices": list(named_queries()), "metavar": "NAME", "help": "one of %(choices)s"},
     }
+    service = ["--url", "--user-agent", "--rate", "--connections"]
     commands = {
+        "poll-stations": (_poll_stations, ["--root", *service]),
+        "poll": (_poll, ["--root", *service, "--municipality"]),
         "refresh-stations": (_refresh_stations, ["--root", "--stations"]),
         "ingest": (_ingest, ["--root", "--forecasts", "--municipality"]),
         "import-readings": (_import_readings, ["--root", "--readings", "--label"]),
         "update": (_update, ["--root", "--as-of", "--load-clock", "--files-per-portion"]),
         "full-refresh": (_full_refresh, ["--root", "--as-of"]),
         "run-all": (_run_all, ["--root", "--stations", "--forecasts", "--as-of"]),
+        "backfill-history": (_backfill_history, ["--root"]),
+        "stream": (_stream, ["stream", "--root", "--files-per-portion"]),
+        "publish": (_publish, ["--root", "--environment"]),
+        "check": (_check, ["--root"]),
         "dashboard": (_dashboard, ["widget", "--root", "--variable", "--municipality", "--output"]),
         "query": (_query, ["name", "--data", "--output"]),
     }

@@ -24,19 +24,20 @@ def station_records(responses: DataFrame) -> DataFrame:
     return records.select(F.to_json("col").alias("record"))
 
 
-def flat_stations(registry: DataFrame, municipality: str | None = None) -> DataFrame:
-    """Return registry records under the names that readings use.
+def in_municipality(registry: DataFrame, text: str | None) -> DataFrame:
+    """Keep the registry records whose municipality name contains `text`, case included; all if there is no text."""
+    return registry if text is None else registry.where(F.col("kommune.name").contains(text))
 
-    With `municipality`, only stations whose municipality name contains that text, case included.
-    """
-    flat = registry.select(
+
+def flat_stations(registry: DataFrame) -> DataFrame:
+    """Return registry records under the names that readings use."""
+    return registry.select(
         F.col("eoi").alias("station_eoi"),
         F.col("name").alias("station_name"),
         "latitude",
         "longitude",
         F.col("kommune.name").alias("kommune"),
     )
-    return flat if municipality is None else flat.where(F.col("kommune").contains(municipality))
 
 
 def registered_codes(registry: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from airledger.analytics.series import hourly_series
+from airledger.layers import silver
 from airledger.layers.snapshot import SNAPSHOT_CLOCK, read_current_values, read_latest_values
 from airledger.layers.stations import flat_stations
 from airledger.monitoring import polling, readings, sketches, stations
@@ -51,6 +52,11 @@ def respelled_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return readings.respelled_keys(read_current_values(spark, data_dir))
 
 
+def late_overwrite_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find current forecasts that a late load of an old run has put in the place of newer ones."""
+    return readings.overwritten_by_older_runs(silver.value_versions(read_bronze(spark, data_dir)))
+
+
 def registry_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show which stations the fetched lists add, remove, rename, move or put in another municipality."""
     old = flat_stations(read_input(spark, data_dir, STATIONS))

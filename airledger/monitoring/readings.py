@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from airledger.domain import LOAD_TIME, READING_KEY, SERIES_KEY
+from airledger.domain import LOAD_TIME, READING_KEY, SERIES_KEY, SORT_KEY
 from airledger.functions.instants import HOUR_MICROS, parse_instant
 from airledger.functions.numbers import parse_number
 from airledger.layers import silver
@@ -14,7 +14,7 @@ from airledger.operators.rules import fails_any
 
 def merge_effects(bronze: DataFrame) -> DataFrame:
     """Count per load the keys it inserted, the values it changed, confirmed or erased, and its surplus rows."""
-    in_order = Window.partitionBy(*READING_KEY).orderBy(LOAD_TIME)
+    in_order = Window.partitionBy(*SORT_KEY).orderBy(LOAD_TIME)
     compared = silver.value_versions(bronze).withColumns(
         {
             "is_first": F.lag(LOAD_TIME).over(in_order).isNull(),
@@ -77,3 +77,22 @@ def respelled_keys(current: DataFrame) -> DataFrame:
         F.max(LOAD_TIME).alias("last_ingest_ts"),
     )
     return forecasts.where("n_spellings > 1")
+
+
+def overwritten_by_older_runs(versions: DataFrame) -> DataFrame:
+    """Find the keys whose current value comes from an older polling run than one of their earlier versions.
+
+    The last load wins, so a late file of an old run overwrites newer forecasts. Takes one row per key and load,
+    such as the history table, and returns both the current value and that of the newest run.
+    """
+    timed = versions.withColumn("run_ts", parse_instant("ingested_at_utc"))
+    keys = timed.groupBy(*SORT_KEY).agg(
+        F.max(F.struct(LOAD_TIME, "run_ts", "value_double")).alias("current"),
+        F.max(F.struct("run_ts", LOAD_TIME, "value_double")).alias("newest"),
+    )
+    return keys.where("current.run_ts < newest.run_ts").select(
+        *READING_KEY,
+        "current.*",
+        F.col("newest.run_ts").alias("newest_run_ts"),
+        F.col("newest.value_double").alias("newest_value"),
+    )

@@ -147,3 +147,11 @@ SELECT station_eoi, variable, hour_ts, date_diff('hour', hour_ts, TIMESTAMP '202
        if(age_hours > 3, 'old', 'no_value') AS reason, EXISTS (FROM stations WHERE eoi = station_eoi) AS is_registered
 FROM ({LATEST}) WHERE age_hours > 3 OR value IS NULL
 """
+
+LATE_OVERWRITE_AUDIT = f"""
+SELECT {KEY}, valid_from AS _ingest_ts, run_ts, value_double, first_value(run_ts) OVER newest_first AS newest_run_ts,
+       first_value(value_double) OVER newest_first AS newest_value
+FROM (SELECT *, {instant("ingested_at_utc")} AS run_ts FROM ({HISTORY}))
+WINDOW newest_first AS (PARTITION BY {KEY} ORDER BY run_ts DESC NULLS LAST, valid_from DESC)
+QUALIFY valid_to IS NULL AND run_ts < newest_run_ts
+"""

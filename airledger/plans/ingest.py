@@ -1,17 +1,27 @@
-"""From fetched responses to files: the registry refresh and the landing of polling runs."""
+"""From the service to files: the registry refresh and the landing of polling runs."""
 
 from __future__ import annotations
 
 import logging
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airledger.layers.responses import classify_responses, landing_rows, rejected_responses
-from airledger.layers.stations import flat_stations, judge_refreshes, station_records, with_registration
+from airledger.layers.stations import (
+    flat_stations,
+    in_municipality,
+    judge_refreshes,
+    plan_requests,
+    station_records,
+    with_registration,
+)
 from airledger.session import run_together
 from airledger.sources.landing import land_runs, run_folder
 from airledger.sources.registry import read_registry, write_registry_records
+from airledger.sources.scratch import staged
+from airledger.sources.service import Service, fetch_forecasts, fetch_station_list
 from airledger.sources.store import Store
 from airledger.sources.table import Table
 
@@ -55,7 +65,7 @@ def ingest_forecasts(store: Store, responses: DataFrame, municipality: str | Non
     """
     registry = read_registry(store.spark, store.registry)
     folders = run_folders_of(responses)
-    readings = landing_rows(responses, flat_stations(registry, municipality))
+    readings = landing_rows(responses, flat_stations(in_municipality(registry, municipality)))
     rejected = rejected_responses(classify_responses(with_registration(responses, registry)))
     run_together(
         store.spark,
@@ -64,3 +74,18 @@ def ingest_forecasts(store: Store, responses: DataFrame, municipality: str | Non
     )
     log.info("Landed %d runs under %s.", len(folders), store.landing)
     return folders
+
+
+def poll_station_list(store: Store, service: Service) -> bool:
+    """Fetch the station list and refresh the registry with it. Return whether it arrived in full."""
+    with staged(fetch_station_list(store.spark, service, datetime.now(timezone.utc)), store.staging) as responses:
+        return refresh_registry(store, responses)
+
+
+def poll_forecasts(
+    store: Store, service: Service, municipality: str | None = None, run_ts: datetime | None = None
+) -> list[str]:
+    """Ask the service for every registered station and variable, and land the answers as a run, by default of now."""
+    requests = plan_requests(in_municipality(read_registry(store.spark, store.registry), municipality))
+    with staged(fetch_forecasts(requests, service, run_ts or datetime.now(timezone.utc)), store.staging) as responses:
+        return ingest_forecasts(store, responses, municipality)

@@ -31,6 +31,7 @@ from airledger.layers.snapshot import (
 from airledger.layers.stations import flat_stations, with_registration
 from airledger.plans import gold
 from airledger.plans.bronze import import_readings, load_landed_files
+from airledger.plans.catalog import tables_by_layer
 from airledger.plans.ingest import ingest_forecasts, quarantine_responses, refresh_registry, run_folders_of
 from airledger.plans.silver import (
     backfill_history_by_run,
@@ -206,11 +207,10 @@ def full_refresh(spark: SparkSession, data_dir: str, as_of: datetime = SNAPSHOT_
     store = Store.in_scratch(spark)
     import_readings(store, read_bronze(spark, data_dir))
     rebuild_store(store, as_of)
-    layers = {"silver": [store.current, store.history], "gold": gold.gold_tables(store)}
     sizes = [
         table.read().select(F.lit(table.name), F.lit(layer), F.count("*"))
-        for layer, tables in layers.items()
-        for table in tables
+        for layer in ("silver", "gold")
+        for table in tables_by_layer(store)[layer]
     ]
     return reduce(DataFrame.union, sizes).toDF("table_name", "layer", "n_rows")
 

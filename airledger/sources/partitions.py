@@ -14,8 +14,8 @@ from airledger.sources import files
 # Partition values as the text that names their folders; None is the partition of null.
 Partitions = Collection[str | None]
 
-# Unpartitioned data is kept as a single partition of this column.
-SNAPSHOT = "_snapshot"
+# Unpartitioned data is kept as a single partition, with this column and value.
+SNAPSHOT, CURRENT = "_snapshot", "current"
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
@@ -61,4 +61,4 @@ def overwrite_partitions(
 
 def overwrite_snapshot(rows: DataFrame, path: str, file_format: str = "parquet") -> None:
     """Replace unpartitioned data. A plain overwrite would delete the old rows before it knows that it can finish."""
-    overwrite_partitions(rows.withColumn(SNAPSHOT, F.lit("current")), path, SNAPSHOT, None, file_format)
+    overwrite_partitions(rows.withColumn(SNAPSHOT, F.lit(CURRENT)), path, SNAPSHOT, None, file_format)

@@ -13,6 +13,7 @@ from pyspark.sql.types import StructType
 from airledger.functions.columns import exact_column
 from airledger.sources import files
 from airledger.sources.partitions import (
+    CURRENT,
     SNAPSHOT,
     Partitions,
     empty_frame,
@@ -52,6 +53,7 @@ class Table:
         self.name = name
         self.path = f"{folder}/{name}"
         self.partition_by = partition_by
+        self.data_folder = self.path if partition_by else f"{self.path}/{SNAPSHOT}={CURRENT}"
         self._schemas = f"{folder}/_state/{name}/schemas"
         self._undo = f"{folder}/_state/{name}/undo"
 

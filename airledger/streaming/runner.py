@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+import logging
+import time
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
+log = logging.getLogger(__name__)
+
 # Takes a portion's rows and its name. After a stop it gets the same rows and name again, so it must be idempotent.
 PortionHandler = Callable[[DataFrame, str], object]
 
@@ -19,7 +23,9 @@ def drain(stream: DataFrame, checkpoint: str, handle: PortionHandler, output_mod
 
     def handle_batch(rows: DataFrame, batch_id: int) -> None:
         stream_id = rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+        start = time.monotonic()
         handle(rows, f"{batch_id:08d}-{stream_id}")
+        log.info("Portion %d of %s took %.1f seconds.", batch_id, checkpoint, time.monotonic() - start)
 
     writer = stream.writeStream.foreachBatch(handle_batch).outputMode(output_mode).trigger(availableNow=True)
     query = writer.option("checkpointLocation", checkpoint).start()

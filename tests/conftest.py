@@ -25,8 +25,9 @@ TEST_SETTINGS = {
 
 
 @pytest.fixture(scope="session")
-def spark() -> Iterator[SparkSession]:
-    session = build_session("local[*]", TEST_SETTINGS)
+def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
+    warehouse = {"spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse"))}
+    session = build_session("local[*]", TEST_SETTINGS | warehouse)
     session.sparkContext.setLogLevel("FATAL")
     yield session
     clear_scratch(session)

@@ -194,3 +194,12 @@ def test_planted_faults_rank_first_under_their_own_symptom(spark):
     assert {row[1:3] for row in ranking[:3]} == {("S3", "stuck"), ("S12", "drifting"), ("S21", "at_odds")}
     assert [row[3] for row in ranking] == [True] * 3 + [False] * 27
     assert ranking[-1][1:3] == ("S27", None)
+
+
+def test_a_flickering_stuck_series_is_found_without_any_neighbour(spark):
+    rng, start = np.random.default_rng(0), utc("2026-03-25 00:00")
+    values = {f"S{n}": rng.normal(2, 0.3 if n else 0.0005, 48) for n in range(20)}
+    rows = [(s, "AQI", start + timedelta(hours=h), v) for s in values for h, v in enumerate(values[s].tolist())]
+    series = spark.createDataFrame(rows, ["station_eoi", "variable", "hour_ts", "value"])
+    ranked = stations.rank_by_fault(series, spark.createDataFrame([], "station_eoi string, neighbour_eoi string"))
+    assert records(ranked.where("is_suspect"), "station_eoi", "symptom", "n_hours") == [("S0", "stuck", 48)]

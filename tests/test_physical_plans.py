@@ -48,8 +48,9 @@ def test_joins_have_keys_and_nothing_runs_in_python(query_plan, name):
 
 @pytest.mark.parametrize("name", ["station_series", "forecast_as_of", "dashboard_map_points"])
 def test_copies_of_a_reading_are_dropped_before_the_first_shuffle(query_plan, name):
-    before_first_shuffle = query_plan(name).rpartition("Exchange")[2]
-    assert re.search(r"WindowGroupLimit .* Partial", before_first_shuffle)
+    scanning_stages = [part.partition("FileScan")[0] for part in query_plan(name).split("Exchange") if "Scan" in part]
+    assert re.search(r"WindowGroupLimit .* Partial", scanning_stages[0])
+    assert all(re.search(r"WindowGroupLimit .* Partial|Aggregate.*partial_", stage) for stage in scanning_stages)
 
 
 def test_the_dashboards_variable_filter_reaches_the_scan(query_plan):
