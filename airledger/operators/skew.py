@@ -1,4 +1,4 @@
-"""Finding out before a shuffle whether it would overload a task."""
+"""Keeping shuffles and joins from overloading a single task or machine."""
 
 from __future__ import annotations
 
@@ -32,3 +32,11 @@ def measure_spread(rows: DataFrame, partition_by: str, keys: Sequence[str]) -> S
     fair_share = sum(size.total for size in sizes) / n_tasks
     is_even = sum(size.largest for size in sizes) <= max(_OVERLOAD_FACTOR * fair_share, _TRIFLE_ROWS)
     return Spread([size.partition for size in sizes], is_even)
+
+
+def shuffle_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join by sorting both sides, for sides that `explode` has multiplied.
+
+    Spark estimates such a side at its size before the multiplication, and might broadcast it.
+    """
+    return left.join(right.hint("merge"), list(keys), how)

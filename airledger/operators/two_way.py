@@ -2,8 +2,8 @@
 
 A unit's level is its mean value less the mean effect of its periods. Substituting that leaves a linear system
 in the period effects alone, which conjugate gradients solve. The matrix is never formed: multiplying by it is
-one aggregation over the units. Only vectors with one number per period are collected, so the units may be
-as many as they like.
+one aggregation over the units, of which all that have the same periods make a single row. Only vectors with
+one number per period are collected, so the units may be as many as they like.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from airledger.functions.columns import array_literal
 from airledger.operators.ranking import number_rows
-from airledger.sources.scratch import cached
+from airledger.sources.scratch import materialize
 
 
 def _sum_per_period(units: DataFrame, per_unit: Column) -> np.ndarray:
@@ -44,16 +44,17 @@ def _conjugate_gradients(
 def _period_effects(slotted: DataFrame, unit: str, tolerance: float) -> np.ndarray:
     totals = slotted.groupBy("slot").agg(F.count("*"), F.sum("value"), F.avg(F.abs("value")))
     _, counts, sums, magnitudes = np.array(sorted(totals.collect()), dtype=float).reshape(-1, 4).T
-    per_unit = slotted.groupBy(unit).agg(F.collect_list("slot").alias("slots"), F.avg("value").alias("mean"))
-    with cached(per_unit.drop(unit)) as units:
+    own_slots = F.sort_array(F.collect_list("slot"))
+    per_unit = slotted.groupBy(unit).agg(own_slots.alias("slots"), F.avg("value").alias("mean"))
+    units = materialize(per_unit.groupBy("slots").agg(F.count("*").alias("n"), F.sum("mean").alias("sum_of_means")))
 
-        def multiply(effects: np.ndarray) -> np.ndarray:
-            effect_of = array_literal(effects.tolist(), "double")
-            total = F.aggregate("slots", F.lit(0.0), lambda so_far, slot: so_far + effect_of[slot])
-            return counts * effects - _sum_per_period(units, total / F.size("slots"))
+    def multiply(effects: np.ndarray) -> np.ndarray:
+        effect_of = array_literal(effects.tolist(), "double")
+        total = F.aggregate("slots", F.lit(0.0), lambda so_far, slot: so_far + effect_of[slot])
+        return counts * effects - _sum_per_period(units, F.col("n") * total / F.size("slots"))
 
-        target = sums - _sum_per_period(units, F.col("mean"))
-        return _conjugate_gradients(multiply, target, counts, tolerance * magnitudes.max(initial=0.0))
+    target = sums - _sum_per_period(units, F.col("sum_of_means"))
+    return _conjugate_gradients(multiply, target, counts, tolerance * magnitudes.max(initial=0.0))
 
 
 def with_two_way_fit(cells: DataFrame, unit: str, period: str, tolerance: float = 1e-11) -> DataFrame:

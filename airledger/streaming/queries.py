@@ -48,6 +48,8 @@ def silver_fanout_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Feed both silver tables through a stop between their writes, and set them side by side per key."""
     store, bronze = Store.in_scratch(spark), _bronze(spark, data_dir)
     stop_between_silver_writes(store, bronze)
+    # The first restart completes the work. The second finds nothing new, and must leave the tables as they are.
+    readings.maintain_silver(store, bronze)
     readings.maintain_silver(store, bronze)
 
     current = store.current.read().select(*READING_KEY, LOAD_TIME, "value_double")

@@ -3,22 +3,43 @@
 from __future__ import annotations
 
 import logging
+import threading
 import time
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager, nullcontext
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 log = logging.getLogger(__name__)
 
 # Takes a portion's rows and its name. After a stop it gets the same rows and name again, so it must be idempotent.
 PortionHandler = Callable[[DataFrame, str], object]
 
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+_settings_lock = threading.Lock()
+
+
+@contextmanager
+def _one_state_store_per_core(spark: SparkSession) -> Iterator[None]:
+    """Size the state of a stream that is started within this block.
+
+    Spark opens a state store per shuffle partition, and commits each in every portion. That setting is meant for
+    raw rows, and is far too high for a state of totals. A stream copies the settings when it starts.
+    """
+    with _settings_lock:
+        usual = spark.conf.get(_SHUFFLE_PARTITIONS)
+        spark.conf.set(_SHUFFLE_PARTITIONS, min(int(usual), spark.sparkContext.defaultParallelism))
+        try:
+            yield
+        finally:
+            spark.conf.set(_SHUFFLE_PARTITIONS, usual)
+
 
 def drain(stream: DataFrame, checkpoint: str, handle: PortionHandler, output_mode: str = "append") -> None:
     """Pass everything that arrived since the last run to `handle`, portion by portion, and stop.
 
-    A portion's name includes the stream's own id. Batch numbers restart with a new checkpoint, and would
-    otherwise make new portions overwrite old ones.
+    An aggregating stream takes the `output_mode` update or complete. A portion's name includes the stream's own
+    id: batch numbers restart with a new checkpoint, and would otherwise make new portions overwrite old ones.
     """
 
     def handle_batch(rows: DataFrame, batch_id: int) -> None:
@@ -28,7 +49,8 @@ def drain(stream: DataFrame, checkpoint: str, handle: PortionHandler, output_mod
         log.info("Portion %d of %s took %.1f seconds.", batch_id, checkpoint, time.monotonic() - start)
 
     writer = stream.writeStream.foreachBatch(handle_batch).outputMode(output_mode).trigger(availableNow=True)
-    query = writer.option("checkpointLocation", checkpoint).start()
+    with nullcontext() if output_mode == "append" else _one_state_store_per_core(stream.sparkSession):
+        query = writer.option("checkpointLocation", checkpoint).start()
     try:
         query.awaitTermination()
     finally:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import functions as F
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 from airledger.cli import named_queries
 from airledger.layers import gold, silver
 from airledger.operators.ranking import number_rows
+from airledger.sources import scratch
 from airledger.sources.inputs import read_bronze
 from airledger.sources.scratch import materialize
 from tests.support import records
@@ -46,6 +48,38 @@ def test_joins_have_keys_and_nothing_runs_in_python(query_plan, name):
     assert not re.search("CartesianProduct|NestedLoopJoin|BroadcastExchange|EvalPython", query_plan(name))
 
 
+def multiplied_broadcasts(node, is_broadcast: bool = False) -> int:
+    """Count the generators whose rows are broadcast without being aggregated first."""
+    name = node.nodeName()
+    is_broadcast = name == "BroadcastExchange" or (is_broadcast and "Aggregate" not in name)
+    children = [node.children().apply(n) for n in range(node.children().size())]
+    children = [node.executedPlan()] if name == "AdaptiveSparkPlan" else children
+    return (is_broadcast and name == "Generate") + sum(multiplied_broadcasts(child, is_broadcast) for child in children)
+
+
+def test_spark_broadcasts_exploded_rows_if_left_alone(spark):
+    exploded = spark.range(10).select(F.explode(F.sequence(F.lit(0), "id")).alias("id"))
+    assert multiplied_broadcasts(spark.range(10**9).join(exploded, "id")._jdf.queryExecution().executedPlan()) == 1
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "dashboard_selection_answers",
+        "map_surface",
+        "pollution_events",
+        "request_retry_list",
+        "selection_point_in_time",
+        "station_clusters",
+    ],
+)
+def test_no_step_broadcasts_exploded_rows(spark, small_dir, name):
+    with patch.object(scratch, "_stored", wraps=scratch._stored) as store_step:
+        result = named_queries()[name](spark, small_dir)
+    steps = [result, *(call.args[0] for call in store_step.call_args_list)]
+    assert not any(multiplied_broadcasts(step._jdf.queryExecution().executedPlan()) for step in steps)
+
+
 @pytest.mark.parametrize("name", ["station_series", "forecast_as_of", "dashboard_map_points"])
 def test_copies_of_a_reading_are_dropped_before_the_first_shuffle(query_plan, name):
     scanning_stages = [part.partition("FileScan")[0] for part in query_plan(name).split("Exchange") if "Scan" in part]
