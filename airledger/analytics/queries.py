@@ -136,7 +136,7 @@ def dashboard_selection_answers(spark: SparkSession, data_dir: str) -> DataFrame
 def selection_point_in_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """Look up what the store held at every past dashboard visit, without leaking later forecasts."""
     visits = read_input(spark, data_dir, DASHBOARD_SELECTIONS)
-    return selections.known_at_selection(visits, silver.reading_history(read_bronze(spark, data_dir)))
+    return selections.known_at_selection(visits, selections.history_within_own_hour(read_bronze(spark, data_dir)))
 
 
 def nearest_stations(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,9 +10,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from airledger.analytics.series import is_usable
-from airledger.domain import INDEX
+from airledger.domain import INDEX, LOAD_TIME, SORT_KEY
 from airledger.functions.instants import epoch_hour, from_epoch_hour, hour_start
 from airledger.functions.numbers import DECREASING, INCREASING, finite_or_null
+from airledger.layers import silver
 from airledger.operators.versions import valid_at
 from airledger.sources.scratch import materialize
 
@@ -52,6 +53,18 @@ def answer_selections(selections: DataFrame, latest: DataFrame) -> DataFrame:
     )
 
 
+def history_within_own_hour(bronze: DataFrame) -> DataFrame:
+    """Return as much of the history as `known_at_selection` needs, for callers that have no stored history.
+
+    Of the loads before the hour that a reading is about only the last can be seen in that hour, and of those
+    after it none. The others are dropped before the versions are chained.
+    """
+    readings = silver.with_interval(silver.accepted_readings(bronze))
+    in_time = readings.where(silver.AT_MOST_AN_HOUR.holds() & (epoch_hour(LOAD_TIME) <= epoch_hour("time_from_ts")))
+    first_seen = in_time.withColumn("seen_from", F.greatest(LOAD_TIME, hour_start("time_from_ts")))
+    return silver.chain_readings(silver.newest_readings(first_seen, [*SORT_KEY, "seen_from"]).drop("seen_from"))
+
+
 def _versions_seen_within_their_hour(history: DataFrame) -> DataFrame:
     """Return the usable versions that were valid at some time in the very hour that they forecast."""
     usable = history.where(is_usable()).withColumns(

@@ -26,7 +26,7 @@ def of_known_series(readings: DataFrame, variables: Sequence[str]) -> DataFrame:
 
 def is_usable() -> Column:
     """Return whether a cleaned reading has a finite value for a readable interval of at most an hour."""
-    return is_finite("value_double") & silver.lasts_at_most_an_hour()
+    return is_finite("value_double") & silver.AT_MOST_AN_HOUR.holds()
 
 
 def hourly_series(current: DataFrame, variables: Sequence[str] = VARIABLES) -> DataFrame:

@@ -1,7 +1,7 @@
 """Gold: hourly and daily summaries, forecast revisions and the stations' latest values.
 
-The tables differ on purpose in the intervals they accept: the wide hourly table takes all, the map tables
-take up to an hour, and daily means and revisions take only those under an hour.
+The tables differ on purpose in the intervals they accept by default: the wide hourly table takes all, the map
+tables take up to an hour, and daily means and revisions take only those under an hour.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from airledger.domain import LOAD_TIME, REQUIRED_VARIABLES, SERIES_KEY, STATION_DESCRIPTION, VARIABLES
 from airledger.functions.instants import hour_start, instant, utc_date
 from airledger.functions.numbers import DECREASING, trend_label
-from airledger.layers.silver import lasts_at_most_an_hour, lasts_under_an_hour
+from airledger.layers.silver import AT_MOST_AN_HOUR, UNDER_AN_HOUR, IntervalRule
 from airledger.operators.ranking import top_per_group
 
 # A change of at most this much counts as flat.
@@ -43,13 +43,13 @@ def with_completeness(hourly: DataFrame, required: Sequence[str] = REQUIRED_VARI
     return hourly.withColumns({"missing_metrics": missing, "is_complete": F.size(missing) == 0})
 
 
-def daily_averages(current: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+def daily_averages(current: DataFrame, by: Sequence[str] = (), intervals: IntervalRule = UNDER_AN_HOUR) -> DataFrame:
     """Return the mean and number of the non-null values per UTC date and variable, and per `by` if given."""
-    days = current.where(lasts_under_an_hour()).groupBy(*by, utc_date("time_from_ts").alias("date"), "variable")
+    days = current.where(intervals.holds()).groupBy(*by, utc_date("time_from_ts").alias("date"), "variable")
     return days.agg(F.avg("value_double").alias("avg_value"), F.count("value_double").alias("n_values"))
 
 
-def forecast_changes(history: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+def forecast_changes(history: DataFrame, by: Sequence[str] = (), intervals: IntervalRule = UNDER_AN_HOUR) -> DataFrame:
     """Return each load's peak forecast per target hour and variable, compared with the load before.
 
     `pct_change` is a ratio to the signed previous value, and null when that is 0. The window sees one row per
@@ -57,7 +57,7 @@ def forecast_changes(history: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """
     target = [*by, "target_hour_ts", "variable"]
     peaks = (
-        history.where(lasts_under_an_hour() & F.col("valid_from").isNotNull())
+        history.where(intervals.holds() & F.col("valid_from").isNotNull())
         .withColumn("target_hour_ts", hour_start("time_from_ts"))
         .groupBy("valid_from", *target)
         .agg(F.max("value_double").alias("peak"))
@@ -79,11 +79,11 @@ def forecast_changes(history: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     )
 
 
-def located_hourly_peaks(current: DataFrame) -> DataFrame:
+def located_hourly_peaks(current: DataFrame, intervals: IntervalRule = AT_MOST_AN_HOUR) -> DataFrame:
     """Return the peak per hour, station description and variable, for readings that have both coordinates."""
     located = current.withColumns({name: F.col(name).try_cast("double") for name in ("latitude", "longitude")})
     return (
-        located.where(lasts_at_most_an_hour() & F.col("latitude").isNotNull() & F.col("longitude").isNotNull())
+        located.where(intervals.holds() & F.col("latitude").isNotNull() & F.col("longitude").isNotNull())
         .withColumn("hour_ts", hour_start("time_from_ts"))
         .groupBy("hour_ts", "station_eoi", "station_name", "latitude", "longitude", "variable", "kommune")
         .agg(F.max("value_double").alias("value"))

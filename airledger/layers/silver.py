@@ -3,14 +3,15 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import datetime
+from dataclasses import dataclass
+from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airledger.domain import LOAD_TIME, READING_KEY, SORT_KEY, STATION_DESCRIPTION
 from airledger.functions.columns import exact_column
-from airledger.functions.instants import HOUR_MICROS, elapsed_micros, instant, parse_instant
+from airledger.functions.instants import elapsed_micros, instant, parse_instant
 from airledger.functions.numbers import parse_number
 from airledger.operators.projection import with_columns_once
 from airledger.operators.rules import passing_rows
@@ -70,14 +71,21 @@ def interval_micros() -> Column:
     return elapsed_micros("time_from_ts", "time_to_ts")
 
 
-def lasts_under_an_hour() -> Column:
-    """Return whether the interval is strictly shorter than an hour. Zero and negative lengths are."""
-    return interval_micros() < HOUR_MICROS
+@dataclass(frozen=True)
+class IntervalRule:
+    """How long a reading's interval may be. Zero and negative lengths always pass, and unreadable ones never."""
 
+    limit: timedelta
+    inclusive: bool
 
-def lasts_at_most_an_hour() -> Column:
-    """Return whether the interval is an hour or shorter. Zero and negative lengths are."""
-    return interval_micros() <= HOUR_MICROS
+    def holds(self) -> Column:
+        """Return whether a cleaned reading passes."""
+        limit = self.limit // timedelta(microseconds=1)
+        return interval_micros() <= limit if self.inclusive else interval_micros() < limit
+
+
+UNDER_AN_HOUR = IntervalRule(timedelta(hours=1), inclusive=False)
+AT_MOST_AN_HOUR = IntervalRule(timedelta(hours=1), inclusive=True)
 
 
 def values_only(bronze: DataFrame) -> DataFrame:

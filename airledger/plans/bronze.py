@@ -47,6 +47,12 @@ def load_landed_files(store: Store, clock: str = bronze.PROCESSING_TIME, files_p
     drain(lines, store.checkpoint("bronze"), partial(_load_portion, store))
 
 
+def _write_portion_once(table: Table, rows: DataFrame, portion: str) -> None:
+    """Leave a replayed portion alone if it is complete. Streams on the table would take new files for new rows."""
+    if portion not in table.partitions() or table.read([portion]).count() != rows.count():
+        write_portion(table, rows, portion)
+
+
 def _load_portion(store: Store, parsed: DataFrame, portion: str) -> None:
     is_corrupt = F.col("kind") == bronze.CORRUPT
     with staged(parsed.withColumn("line", F.when(is_corrupt, F.col("line"))), store.staging) as lines:
@@ -58,7 +64,7 @@ def _load_portion(store: Store, parsed: DataFrame, portion: str) -> None:
         corrupt = lines.where(is_corrupt).select("source_file", "landed_at", "line")
         run_together(
             store.spark,
-            lambda: write_portion(store.bronze, rows, portion),
+            lambda: _write_portion_once(store.bronze, rows, portion),
             lambda: write_portion(corrupt_lines_table(store), corrupt, portion),
         )
 

@@ -80,7 +80,7 @@ def _publish_open_versions(store: Store, dates: Partitions | None) -> None:
 def merge_silver(store: Store, bronze: DataFrame) -> Partitions:
     """Merge raw rows into both silver tables, and return the target dates that they touch."""
     dates = merge_history(store.history, bronze)
-    _publish_open_versions(store, dates)
+    _publish_open_versions(store, dates if store.current.exists() else None)
     return dates
 
 

@@ -1,4 +1,4 @@
-"""Replacing some or all partitions of a folder of data files, keeping the old ones until the new are complete."""
+"""Replacing or extending the partitions of a folder of data files. Nothing changes until the new files are complete."""
 
 from __future__ import annotations
 
@@ -17,6 +17,9 @@ Partitions = Collection[str | None]
 # Unpartitioned data is kept as a single partition, with this column and value.
 SNAPSHOT, CURRENT = "_snapshot", "current"
 
+# On silver rows, the fastest Zstandard level costs no more time than Snappy and saves two fifths of the bytes.
+PARQUET_OPTIONS = {"compression": "zstd", "parquet.compression.codec.zstd.level": "1"}
+
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
@@ -53,12 +56,27 @@ def overwrite_partitions(
     """
     spark = rows.sparkSession
     old_files = sample_files(spark, path, partitions)
-    rows.write.save(path, file_format, "overwrite", column, partitionOverwriteMode="dynamic")
+    options = PARQUET_OPTIONS if file_format == "parquet" else {}
+    rows.write.save(path, file_format, "overwrite", column, partitionOverwriteMode="dynamic", **options)
     for folder, old_file in old_files.items():
         if files.exists(spark, old_file):
             empty_frame(spark, rows.drop(column).schema).write.save(folder, file_format, "overwrite")
 
 
+def append_to_partitions(rows: DataFrame, path: str, column: str) -> None:
+    """Add `rows` as new Parquet files.
+
+    They are written to a folder of their own and then moved. Plain appends share one work folder, so that one
+    would also commit whatever a killed one had left there.
+    """
+    spark = rows.sparkSession
+    with files.OwnFolder(spark, path, ".append-") as staging:
+        rows.write.options(**PARQUET_OPTIONS).parquet(staging, mode="append", partitionBy=column)
+        for folder in files.list_names(spark, staging):
+            for name in files.list_names(spark, f"{staging}/{folder}"):
+                files.move(spark, f"{staging}/{folder}/{name}", f"{path}/{folder}/{name}")
+
+
 def overwrite_snapshot(rows: DataFrame, path: str, file_format: str = "parquet") -> None:
     """Replace unpartitioned data. A plain overwrite would delete the old rows before it knows that it can finish."""
     overwrite_partitions(rows.withColumn(SNAPSHOT, F.lit(CURRENT)), path, SNAPSHOT, None, file_format)

@@ -16,6 +16,7 @@ from airledger.sources.partitions import (
     CURRENT,
     SNAPSHOT,
     Partitions,
+    append_to_partitions,
     empty_frame,
     overwrite_partitions,
     overwrite_snapshot,
@@ -121,7 +122,7 @@ class Table:
         both = stored.unionByName(rows.withColumn("_is_new", F.lit(True)))
         distinct = both.groupBy(*map(exact_column, rows.columns)).agg(F.bool_and("_is_new").alias("_is_new"))
         missing = self.gathered(distinct.where("_is_new").drop("_is_new"), partitions)
-        missing.write.parquet(self.path, mode="append", partitionBy=self.partition_by)
+        append_to_partitions(missing, self.path, self.partition_by)
 
     def merge(
         self,

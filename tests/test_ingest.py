@@ -123,10 +123,11 @@ def test_a_load_that_stops_after_writing_doubles_neither_rows_nor_quarantine(sto
     land(store, "2026/03/31/120000/a.jsonl", {"value": "1"}, "", '{"value": ', "17", '{"value": "2"}\r')
     with stop_after_write(store.bronze.name), pytest.raises(StreamingQueryException):
         load_landed_files(store)
-    written = records(store.bronze.read())
+    written, written_files = records(store.bronze.read()), data_files(store.bronze.path)
     load_landed_files(store)
     assert len(written) == 2
     assert records(store.bronze.read()) == written
+    assert data_files(store.bronze.path) == written_files
     assert records(corrupt_lines_table(store).read(), "line") == [("17",), ('{"value": ',)]
 
 

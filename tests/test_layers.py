@@ -7,8 +7,15 @@ import hashlib
 from pyspark.sql import functions as F
 
 from airledger.layers import dashboard, gold, silver
+from airledger.layers.bronze import with_load_time
 from airledger.operators.rules import failing_rows, passing_rows, rule_counts
-from tests.support import bronze_frame, reading, records, utc
+from airledger.operators.versions import valid_at
+from airledger.sources.inputs import read_bronze
+from tests.support import assert_same_rows, bronze_frame, reading, records, utc
+
+
+def test_any_rows_can_be_stamped_with_the_processing_time(spark):
+    assert with_load_time(spark.range(3), column="loaded_at").where("loaded_at IS NOT NULL").count() == 3
 
 
 def test_cleaning_types_and_fingerprints_a_row(spark):
@@ -57,6 +64,12 @@ def test_every_load_opens_a_version_and_repeats_open_none(spark):
     ]
 
 
+def test_time_travel_gives_the_history_rows_that_were_valid_then(spark, awkward_dir):
+    bronze, moment = read_bronze(spark, awkward_dir), utc("2026-03-29 12:00")
+    then_valid = silver.reading_history(bronze).where(valid_at(F.lit(moment)))
+    assert_same_rows(silver.readings_known_at(bronze, moment), then_valid)
+
+
 def test_each_gold_table_has_its_own_interval_rule(spark):
     ends = {"25T10:00:00": 1, "25T10:59:59": 2, "25T09:00:00": 3, "25T11:00:00": 4, "26T10:00:00": 8}
     rows = [reading(value, time_to=f"2026-03-{end}Z") for end, value in ends.items()] + [reading(16, time_to=None)]
@@ -66,6 +79,7 @@ def test_each_gold_table_has_its_own_interval_rule(spark):
     assert records(gold.located_hourly_peaks(current), "value") == [(4.0,)]
     assert records(gold.forecast_changes(silver.reading_history(bronze)), "value_double") == [(3.0,)]
     assert records(gold.daily_averages(current), "avg_value", "n_values") == [(2.0, 3)]
+    assert records(gold.daily_averages(current, intervals=silver.AT_MOST_AN_HOUR), "avg_value") == [(2.5,)]
 
 
 def test_an_hour_becomes_one_wide_row_that_names_what_it_lacks(spark):
@@ -80,6 +94,13 @@ def test_an_hour_becomes_one_wide_row_that_names_what_it_lacks(spark):
     ]
 
 
+def test_the_hourly_table_needs_no_station_and_takes_times_as_text(spark):
+    rows = [("2026-03-25 10:20:00Z", "AQI", 2.0, "2026-03-25 09:00:00Z")]
+    current = spark.createDataFrame(rows, ["time_from_ts", "variable", "value_double", "_ingest_ts"])
+    hours = gold.hourly_peaks(current)
+    assert records(hours, "hour_ts", "AQI", "is_prediction") == [(utc("2026-03-25 10:00"), 2.0, True)]
+
+
 def test_revisions_compare_with_the_load_before_even_if_it_has_no_value(spark):
     rows = [reading(value, f"2026-03-25 0{load}:00") for load, value in enumerate([0, 5, 4, None, -2, -1])]
     changes = gold.forecast_changes(silver.reading_history(bronze_frame(spark, rows)))

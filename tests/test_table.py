@@ -95,6 +95,13 @@ def test_appending_adds_each_row_once(spark, table):
     assert first_files < data_files(table.path)
 
 
+def test_task_output_that_a_killed_append_left_behind_is_not_added_later(spark, table):
+    finished_task = f"{table.path}/_temporary/0/task_202603250500_0001_m_000000"
+    rows(spark, ("a", 1, 1)).write.parquet(finished_task, partitionBy="day")
+    table.append_missing(rows(spark, ("a", 1, 1)), ["1"])
+    assert records(table.read()) == [("a", 1, 1)]
+
+
 def test_scratch_space_lies_in_the_sessions_checkpoint_folder(spark):
     assert scratch_path(spark, "probe").startswith(shared_folder(spark))
 
