@@ -100,7 +100,7 @@ def landing_rows(responses: DataFrame, stations: DataFrame) -> DataFrame:
     over the tasks before they are parsed.
     """
     stamped = responses.withColumns({"ingested_at_utc": format_instant("run_ts"), "run_folder": run_folder("run_ts")})
-    dealt_out = stamped.join(stations, "station_eoi").repartition("response_id")
+    dealt_out = stamped.join(stations, "station_eoi").hint("rebalance", "response_id")
     return flatten_responses(classify_responses(dealt_out)).select(
         "time_from",
         "time_to",

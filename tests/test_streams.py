@@ -103,3 +103,11 @@ def test_a_late_run_joins_two_sessions(deliver):
     twelve_hours_apart = [reading(1, "2026-03-25 00:00"), reading(1, "2026-03-25 12:00")]
     assert records(deliver(job, *twelve_hours_apart), "n_runs") == [(1,), (1,)]
     assert records(deliver(job, reading(1, "2026-03-25 06:00"), twelve_hours_apart[0]), "n_runs", "n_rows") == [(3, 4)]
+
+
+def test_many_differing_dust_copies_are_paired_in_time_that_follows_the_result(deliver):
+    fine = [reading(value, variable="pm25_concentration") for value in [*range(1, 60_001), 200_000]]
+    totals = [reading(value, variable="pm10_concentration") for value in [0, *range(60_000, 120_000)]]
+    assert deliver(alerts.maintain_dust_check, *fine).isEmpty()
+    pairs = records(deliver(alerts.maintain_dust_check, *totals, fine[0]), "pm25_value", "pm10_value")
+    assert pairs == [(n, 0) for n in range(1, 60_001)] + [(200_000, n) for n in [0, *range(60_000, 120_000)]]

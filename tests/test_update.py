@@ -85,6 +85,24 @@ def test_an_update_rewrites_only_the_dates_it_touches_and_can_empty_one(spark, s
     assert data_files(store.root) - data_files(latest_table(store).path) == settled
 
 
+def test_hostile_lines_neither_fail_an_update_nor_disturb_other_fields(store):
+    # These lines are made up for the test: fields named like the store's own columns, and bytes that are no text.
+    names = ["target_date", "valid_from", "value_double", "record_hash", "time_from_ts", "hour_ts", "kind", "extras"]
+    names += ["_place", "_added", "_portion", "_snapshot", "_metadata", "failed_rules", "*", "a`b", "a b,{;}\n=", ""]
+    starts = ["2026-03-25T10:00:00Z", "0000-01-01T00:00:00+01:00", "1582-10-10T00:00:00Z", "9999-12-31T23:59:59Z"]
+    rows = [reading(n, at=start, station_eoi=f"S{n}") | dict.fromkeys(names, "x") for n, start in enumerate(starts)]
+    lines = [json.dumps(row | {"_ingest_ts": 1, "huge": 10**40}).encode() for row in rows]
+    lines += [b"\xff\xfe\x00", b'{"a": ' * 5000 + b"1" + b"}" * 5000, b'{"a": 1e999, "a": "\\ud800"}']
+    for number in (1, 2):
+        path = Path(store.landing, f"2026/03/31/12000{number}/readings.jsonl")
+        path.parent.mkdir(parents=True)
+        path.write_bytes(b"\n".join(lines))
+        update_store(store, CLOCK)
+    assert records(latest_table(store).read(), "station_eoi", "value") == [("S0", 0.0), ("S1", 1.0), ("S2", 2.0)]
+    assert [store.current.read().count(), store.history.read().count()] == [4, 8]
+    assert {"*", "a`b", "kind"} <= set(store.current.read().columns)
+
+
 def test_an_update_of_an_empty_store_creates_empty_tables(store):
     update_store(store)
     assert all(table.read().isEmpty() for table in (store.bronze, store.current, store.history, *gold_tables(store)))
