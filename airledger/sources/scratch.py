@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import atexit
 import tempfile
 import threading
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 
+from py4j.protocol import Py4JError
 from pyspark.sql import DataFrame, SparkSession
 
 from airledger.sources.files import OwnFolder
@@ -28,12 +30,18 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
+def _remove_if_reachable(folder: OwnFolder) -> None:
+    with suppress(Py4JError, OSError):
+        folder.remove()
+
+
 def scratch_path(spark: SparkSession, label: str) -> str:
-    """Return a new, unused path in this application's scratch folder."""
+    """Return a new, unused path in this application's scratch folder, which lasts until the process ends."""
     application = spark.sparkContext.applicationId
     with _lock:
         if application not in _folders:
             _folders[application] = OwnFolder(spark, shared_folder(spark), "airledger-")
+            atexit.register(_remove_if_reachable, _folders[application])
         return f"{_folders[application].path}/{label}-{uuid.uuid4().hex}"
 
 
@@ -68,7 +76,7 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 
 
 def clear_scratch(spark: SparkSession) -> None:
-    """Delete the scratch folder that this application made. Results that read from it become invalid."""
+    """Delete this application's scratch folder ahead of time. Results that read from it become invalid."""
     with _lock:
         folder = _folders.pop(spark.sparkContext.applicationId, None)
     if folder:

@@ -6,6 +6,7 @@
     silver/         cleaned readings: the current ones, and all versions
     gold/           the tables that people and dashboards read
     quality/        rejected input with the reason, and counts per rule
+    state/          what streams and refreshes remember between their starts
     checkpoints/    how far each stream has read
     staging/        files that are still being written
 """

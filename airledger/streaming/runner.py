@@ -16,7 +16,9 @@ log = logging.getLogger(__name__)
 PortionHandler = Callable[[DataFrame, str], object]
 
 _SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
-_settings_lock = threading.Lock()
+
+# Streams start one at a time: the first opens Spark's channel back to Python, and each copies the settings.
+_start_lock = threading.Lock()
 
 
 @contextmanager
@@ -26,13 +28,12 @@ def _one_state_store_per_core(spark: SparkSession) -> Iterator[None]:
     Spark opens a state store per shuffle partition, and commits each in every portion. That setting is meant for
     raw rows, and is far too high for a state of totals. A stream copies the settings when it starts.
     """
-    with _settings_lock:
-        usual = spark.conf.get(_SHUFFLE_PARTITIONS)
-        spark.conf.set(_SHUFFLE_PARTITIONS, min(int(usual), spark.sparkContext.defaultParallelism))
-        try:
-            yield
-        finally:
-            spark.conf.set(_SHUFFLE_PARTITIONS, usual)
+    usual = spark.conf.get(_SHUFFLE_PARTITIONS)
+    spark.conf.set(_SHUFFLE_PARTITIONS, min(int(usual), spark.sparkContext.defaultParallelism))
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_PARTITIONS, usual)
 
 
 def drain(stream: DataFrame, checkpoint: str, handle: PortionHandler, output_mode: str = "append") -> None:
@@ -48,8 +49,8 @@ def drain(stream: DataFrame, checkpoint: str, handle: PortionHandler, output_mod
         handle(rows, f"{batch_id:08d}-{stream_id}")
         log.info("Portion %d of %s took %.1f seconds.", batch_id, checkpoint, time.monotonic() - start)
 
-    writer = stream.writeStream.foreachBatch(handle_batch).outputMode(output_mode).trigger(availableNow=True)
-    with nullcontext() if output_mode == "append" else _one_state_store_per_core(stream.sparkSession):
+    with _start_lock, nullcontext() if output_mode == "append" else _one_state_store_per_core(stream.sparkSession):
+        writer = stream.writeStream.foreachBatch(handle_batch).outputMode(output_mode).trigger(availableNow=True)
         query = writer.option("checkpointLocation", checkpoint).start()
     try:
         query.awaitTermination()

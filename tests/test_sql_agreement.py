@@ -6,7 +6,6 @@ import importlib
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
-from pyspark.java_gateway import ensure_callback_server_started
 
 from airledger.cli import named_queries
 from airledger.plans import sql as job_sql
@@ -41,8 +40,6 @@ def comparisons(request, spark):
         assert_same_rows(actual, expected_rows(data_dir, statement))
 
     selected = [item.callspec.params for item in request.session.items if "comparisons" in item.fixturenames]
-    # Spark opens its channel for `foreachBatch` on first use, which two threads must not do at once.
-    ensure_callback_server_started(spark.sparkContext._gateway)
     pool = ThreadPoolExecutor(6)
     yield {
         (case["name"], case["data"]): pool.submit(compare, case["name"], request.getfixturevalue(case["data"]))

@@ -8,7 +8,8 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from airledger.layers.snapshot import SNAPSHOT_CLOCK
-from airledger.sources import inputs
+from airledger.sources import files, inputs
+from airledger.sources.store import Store
 from airledger.streaming import alerts, readings, sql, summaries
 from airledger.streaming.drills import stop_between_silver_writes
 from airledger.streaming.runner import drain
@@ -111,3 +112,13 @@ def test_many_differing_dust_copies_are_paired_in_time_that_follows_the_result(d
     assert deliver(alerts.maintain_dust_check, *fine).isEmpty()
     pairs = records(deliver(alerts.maintain_dust_check, *totals, fine[0]), "pm25_value", "pm10_value")
     assert pairs == [(n, 0) for n in range(1, 60_001)] + [(200_000, n) for n in [0, *range(60_000, 120_000)]]
+
+
+def test_state_has_a_partition_per_core_and_the_session_keeps_its_setting(spark, tmp_path, awkward_dir):
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", 500)
+    store = Store(session, str(tmp_path))
+    table = summaries.maintain_polling_sessions(store, inputs.stream_input(session, awkward_dir, "bronze_readings"))
+    state_stores = files.list_names(spark, f"{store.checkpoint(table.name)}/state/0")
+    assert len(state_stores) == spark.sparkContext.defaultParallelism
+    assert session.conf.get("spark.sql.shuffle.partitions") == "500"
