@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import importlib
 from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
 
 import pytest
 
@@ -52,3 +53,8 @@ def comparisons(request, spark):
 @pytest.mark.parametrize("name", STATEMENTS)
 def test_query_agrees_with_its_statement(comparisons, name, data):
     comparisons[name, data].result()
+
+
+def test_every_query_is_documented():
+    catalogue = (Path(__file__).parents[1] / "docs" / "queries.md").read_text(encoding="utf-8")
+    assert [name for name in named_queries() if f"`{name}`" not in catalogue] == []
