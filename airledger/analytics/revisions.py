@@ -106,5 +106,5 @@ def skill_by_lead_time(index_forecasts: DataFrame, threshold: float = POOR_AIR)
 def real_changes(versions: DataFrame) -> DataFrame:
     """Merge successive versions of equal value, one row per key and load, and add the value before each stretch."""
     stretches = collapse_unchanged(versions, SORT_KEY, LOAD_TIME, ["value_double"])
-    before = F.lag("value_double").over(Window.partitionBy(*SORT_KEY).orderBy("valid_from")).alias("prev_value")
+    before = F.col("previous.value_double").alias("prev_value")
     return stretches.select(*READING_KEY, "valid_from", "valid_to", "value_double", before, "n_versions")

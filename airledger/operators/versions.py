@@ -59,8 +59,8 @@ def versions_at(rows: DataFrame, keys: Sequence[str], sequence: str, ties: Seque
 def collapse_unchanged(versions: DataFrame, keys: Sequence[str], sequence: str, tracked: Sequence[str]) -> DataFrame:
     """Merge each stretch of successive versions whose `tracked` columns are equal.
 
-    Takes one row per key and sequence value. Returns the key, the tracked columns, `valid_from`, `valid_to`
-    and `n_versions` per stretch. Both windows share one shuffle and one sort.
+    Takes one row per key and sequence value. Returns per stretch the key, the tracked columns, `valid_from`,
+    `valid_to`, `n_versions`, and the `previous` stretch's tracked columns. Both windows share one shuffle and sort.
     """
     in_order = Window.partitionBy(*keys).orderBy(sequence)
     whole_key = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
@@ -78,6 +78,7 @@ def collapse_unchanged(versions: DataFrame, keys: Sequence[str], sequence: str,
         F.col(sequence).alias("valid_from"),
         F.lead(sequence).over(in_order).alias("valid_to"),
         (F.coalesce(F.lead("_position").over(in_order), "_end") - F.col("_position")).alias("n_versions"),
+        F.lag(state).over(in_order).alias("previous"),
     )
 
 
