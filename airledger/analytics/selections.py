@@ -14,6 +14,7 @@ from airledger.domain import INDEX, LOAD_TIME, SORT_KEY
 from airledger.functions.instants import epoch_hour, from_epoch_hour, hour_start
 from airledger.functions.numbers import DECREASING, INCREASING, finite_or_null
 from airledger.layers import silver
+from airledger.operators.skew import look_up
 from airledger.operators.versions import valid_at
 from airledger.sources.scratch import materialize
 
@@ -46,7 +47,7 @@ def answer_selections(selections: DataFrame, latest: DataFrame) -> DataFrame:
     is_bar = F.col("station_name").isNotNull() & F.col("total").isNotNull()
     tallest = F.min(F.when(is_bar, F.struct(-F.col("total"), "station_name", "total")))
     answers = bars.groupBy("variable", "scope").agg(tallest.alias("top"), *(F.sum(name).alias(name) for name in counts))
-    answered = _questions(selections).join(answers, ["variable", "scope"], "left").fillna(0, list(counts))
+    answered = look_up(_questions(selections), answers, ["variable", "scope"], "left").fillna(0, list(counts))
     top = F.col("top")
     return answered.select(
         "selection_id", *counts, top["station_name"].alias("top_station_name"), top["total"].alias("top_total")
@@ -89,7 +90,7 @@ def known_at_selection(selections: DataFrame, history: DataFrame) -> DataFrame:
     until = F.lead("since").over(Window.partitionBy(*hour).orderBy("since"))
     periods = versions.select(*hour, changes).distinct().withColumn("until", until).dropna()
 
-    held = _in_each_scope(versions.join(periods, hour).where(valid_at(F.col("since"))))
+    held = _in_each_scope(look_up(versions, periods, hour).where(valid_at(F.col("since"))))
     answers = held.groupBy(*hour, "scope", "since", "until").agg(
         F.sum("n").alias("n_readings"),
         F.count_distinct("station_eoi").alias("n_stations"),

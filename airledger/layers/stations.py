@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from airledger.domain import VARIABLES
 from airledger.functions.strict_json import value_at
 from airledger.layers.responses import is_array_of_objects, with_document
+from airledger.operators.skew import look_up
 
 
 def judge_refreshes(responses: DataFrame) -> DataFrame:
@@ -48,7 +49,7 @@ def registered_codes(registry: DataFrame) -> DataFrame:
 def with_registration(rows: DataFrame, registry: DataFrame) -> DataFrame:
     """Add `is_registered`: whether the registry lists the row's `station_eoi`. No row is added or lost."""
     listed = registered_codes(registry).withColumn("is_registered", F.lit(True))
-    return rows.join(listed, "station_eoi", "left").fillna({"is_registered": False})
+    return look_up(rows, listed, ["station_eoi"], "left").fillna({"is_registered": False})
 
 
 def plan_requests(registry: DataFrame, variables: Sequence[str] = VARIABLES) -> DataFrame:

@@ -14,7 +14,7 @@ from airledger.layers.bronze import BLANK, CORRUPT, RECORD, classify_lines
 from airledger.layers.responses import OK, classify_responses
 from airledger.layers.stations import registered_codes
 from airledger.operators.ranking import number_rows
-from airledger.operators.skew import shuffle_join
+from airledger.operators.skew import sort_merged
 from airledger.sources.landing import run_time_of, with_file_landing_time
 from airledger.sources.scratch import materialize
 
@@ -32,7 +32,7 @@ def planned_requests(runs: DataFrame, registry: DataFrame, variables: Sequence[s
     n_shards = int(runs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     stations = registered_codes(registry).withColumn("shard", F.pmod(F.hash("station_eoi"), F.lit(n_shards)))
     run_shards = runs.withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(n_shards - 1))))
-    visits = shuffle_join(stations, run_shards, ["shard"])
+    visits = stations.join(sort_merged(run_shards), "shard")
     return visits.withColumn("variable", F.explode(F.lit(list(variables)))).select(_REQUEST)
 
 

@@ -17,6 +17,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from airledger.operators.skew import look_up
 from airledger.sources.scratch import materialize
 
 # The two task functions travel with the job, so executors need no copy of this package.
@@ -61,7 +62,7 @@ def _contract(edges: DataFrame, seed: int, chunk_edges: int) -> tuple[DataFrame,
     )
     joined = roots.groupBy("node").agg(F.min_by("root", F.xxhash64(F.lit(seed), "root")).alias("component"))
     spokes = roots.join(joined, "node").select(F.col("component").alias("a"), F.col("root").alias("node")).distinct()
-    remaining = spokes.join(joined, "node").select("a", F.col("component").alias("b"))
+    remaining = look_up(spokes, joined, ["node"]).select("a", F.col("component").alias("b"))
     return joined, remaining.where("a != b").distinct()
 
 
@@ -79,11 +80,11 @@ def connected_components(edges: DataFrame, chunk_edges: int = 1_000_000) -> Data
     components = passes.pop()
     for earlier in reversed(passes):
         later = components.toDF("component", "final")
-        components = earlier.join(later, "component", "left").select("node", F.coalesce("final", "component"))
+        components = look_up(earlier, later, ["component"], "left").select("node", F.coalesce("final", "component"))
     return components.toDF("node", "component")
 
 
 def with_component(rows: DataFrame, node: str, edges: DataFrame) -> DataFrame:
     """Add the `component` of each row's `node`. A node without edges is a component of its own."""
-    labelled = rows.join(connected_components(edges).withColumnRenamed("node", node), node, "left")
+    labelled = look_up(rows, connected_components(edges).withColumnRenamed("node", node), [node], "left")
     return labelled.withColumn("component", F.coalesce("component", node))

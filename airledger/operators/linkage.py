@@ -18,7 +18,7 @@ from airledger.functions.columns import array_literal
 from airledger.functions.sphere import AXES, cartesian_km, chord_km
 from airledger.operators.components import with_component
 from airledger.operators.ranking import top_per_group
-from airledger.operators.skew import shuffle_join
+from airledger.operators.skew import sort_merged
 from airledger.sources.scratch import materialize
 
 # Below this size in km, doubles can no longer tell positions on the Earth apart.
@@ -56,7 +56,7 @@ def _try_pairs(pairs: DataFrame, cubes: DataFrame, side_km: float, limit_km: flo
     # Most cells around an occupied one are empty, so the second end is joined first.
     for end in "ba":
         halves = cubes.toDF("parent", f"cube_{end}", f"points_{end}")
-        pairs = shuffle_join(pairs.withColumnRenamed(f"cube_{end}", "parent"), halves, ["parent"]).drop("parent")
+        pairs = pairs.withColumnRenamed(f"cube_{end}", "parent").join(sort_merged(halves), "parent").drop("parent")
 
     def are_close(p: Column, q: Column) -> Column:
         return sum(F.pow(p[axis] - q[axis], 2) for axis in AXES) <= limit_km**2

@@ -8,6 +8,8 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from airledger.sources.scratch import materialize
+
 # A task is overloaded if it gets this many times its fair share of the rows, and more than a trifle.
 _OVERLOAD_FACTOR = 1.5
 _TRIFLE_ROWS = 50_000
@@ -34,9 +36,35 @@ def measure_spread(rows: DataFrame, partition_by: str, keys: Sequence[str]) -> S
     return Spread([size.partition for size in sizes], is_even)
 
 
-def shuffle_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """Join by sorting both sides, for sides that `explode` has multiplied.
+def sort_merged(side: DataFrame) -> DataFrame:
+    """Mark one side of a join so that neither is broadcast, where `explode` has multiplied one of them.
+
+    Spark estimates such a side at its size before the multiplication.
+    """
+    return side.hint("merge")
+
+
+def look_up(rows: DataFrame, per_key: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join rows, very many of which may share a key, with the result of an aggregation by that key.
 
-    Spark estimates such a side at its size before the multiplication, and might broadcast it.
+    Spark splits a hot key over several tasks only if both sides are shuffled for the join itself. So the
+    aggregated side, which is the small one, is made to forget how it is partitioned.
     """
-    return left.join(right.hint("merge"), list(keys), how)
+    return rows.join(per_key.hint("rebalance"), list(keys), how)
+
+
+def fan_out_join(rows: DataFrame, links: DataFrame, key: str, links_per_shard: int = 200) -> DataFrame:
+    """Join rows with stored `links`, very many of which may share a key.
+
+    Spark judges skew by the size of a join's input, and misses a key whose few rows and many links make a huge
+    output. So the links of such a key are split into shards, and its rows are repeated for each shard.
+    """
+    n_shards = F.ceil(F.count("*") / links_per_shard).alias("_n_shards")
+    crowded = links.groupBy(key).agg(n_shards).where("_n_shards > 1")
+    if crowded.isEmpty():
+        return rows.join(links, key)
+
+    crowded, n_shards = materialize(crowded), F.coalesce("_n_shards", F.lit(1))
+    sharded = links.join(crowded, key, "left").withColumn("_shard", F.pmod(F.hash(*links.columns), n_shards))
+    repeated = rows.join(crowded, key, "left").withColumn("_shard", F.explode(F.sequence(F.lit(0), n_shards - 1)))
+    return repeated.join(sort_merged(sharded), [key, "_shard"]).drop("_shard", "_n_shards")

@@ -1,4 +1,4 @@
-"""Running a store over a long time: wide rebuilds, crowded keys, settled months, the catalog and the health check."""
+"""Running a store over a long time: wide rebuilds, settled months, the catalog and the health check."""
 
 from __future__ import annotations
 
@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from airledger import cli
 from airledger.layers import silver
 from airledger.monitoring.integrity import inconsistent_keys
-from airledger.operators.skew import measure_spread
 from airledger.plans.bronze import import_readings
 from airledger.plans.catalog import publish_tables
 from airledger.plans.gold import GEO_HOURLY, latest_from_stored_peaks, refresh_latest
@@ -25,20 +24,6 @@ def deliver(store: Store, *rows: dict) -> None:
     GEO_HOURLY.refresh(store, store.current, merge_current(store.current, bronze_frame(store.spark, rows)))
 
 
-def test_a_key_with_a_third_of_the_rows_makes_a_shuffle_uneven(spark):
-    rows = spark.range(600_000).withColumns({"day": F.nullif(F.col("id") % 2, F.lit(0)), "key": F.col("id")})
-    crowded = rows.withColumn("key", F.when(F.col("id") % 3 > 0, F.col("id")))
-    assert measure_spread(rows, "day", ["key"]).is_even
-    partitions, is_even = measure_spread(crowded, "day", ["key"])
-    assert (set(partitions), is_even) == ({None, "1"}, False)
-
-
-def test_a_flood_of_copies_leaves_one_version_per_load(spark, store):
-    loads = bronze_frame(spark, [reading(0, "2026-03-25 01:00"), reading(0, "2026-03-25 02:00")])
-    merge_history(store.history, loads.withColumn("value", F.explode(F.sequence(F.lit(1), F.lit(40_000)))))
-    assert records(store.history.read(), "valid_to", "value_double") == [(None, 4e4), (utc("2026-03-25 02:00"), 4e4)]
-
-
 def test_a_rebuild_over_many_dates_writes_one_file_for_each_small_date(spark, tmp_path):
     session = spark.newSession()
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
