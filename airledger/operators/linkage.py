@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airledger.functions.columns import array_literal
-from airledger.functions.sphere import AXES, cartesian_km, chord_km
+from airledger.functions.sphere import AXES, EARTH_RADIUS_KM, cartesian_km, chord_km
 from airledger.operators.components import with_component
 from airledger.operators.ranking import top_per_group
 from airledger.operators.skew import sort_merged
@@ -43,7 +43,9 @@ def _nearby_cells(places: DataFrame, cell_km: float) -> DataFrame:
     step = F.explode(array_literal(_STEPS, "struct<x: bigint, y: bigint, z: bigint>"))
     stepped = places.select(_cube(cell_km, 0).alias("cube_a")).distinct().withColumn("step", step)
     other = F.struct(*((F.col("cube_a")[axis] + F.col("step")[axis]).alias(axis) for axis in AXES))
-    pairs = stepped.select("cube_a", other.alias("cube_b"))
+    height_km = F.sqrt(sum(F.pow(F.col("cube_b")[axis] + 0.5, 2) for axis in AXES)) * cell_km - EARTH_RADIUS_KM
+    # A cell whose centre lies more than its side above or below the Earth's surface holds no point.
+    pairs = stepped.select("cube_a", other.alias("cube_b")).where(F.abs(height_km) <= cell_km)
     return pairs.withColumns({end: _cell_name(F.col(f"cube_{end}")) for end in "ab"})
 
 

@@ -55,7 +55,9 @@ def test_components_of_a_chain_a_star_and_random_edges(spark, chunk_edges):
     assert brute_force.groups_by_label(found) == brute_force.groups({node for edge in edges for node in edge}, edges)
 
 
-def test_nearest_neighbours_match_all_pairs(spark, positions):
+@pytest.mark.parametrize("every", [1, 40])
+def test_nearest_neighbours_match_all_pairs_where_crowded_and_where_sparse(spark, positions, every):
+    positions = positions[::every]
     expected = []
     for point, distances in enumerate(brute_force.distances_km(positions)):
         others = sorted((km, other) for other, km in enumerate(distances) if other != point and km <= 25)
