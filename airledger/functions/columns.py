@@ -7,9 +7,9 @@ from collections.abc import Callable, Sequence
 from functools import lru_cache, reduce, wraps
 from operator import and_
 
-from pyspark import SparkContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.utils import get_active_spark_context
 
 ColumnOrName = Column | str
 
@@ -25,7 +25,7 @@ def built_once_per_name(build: Callable[[ColumnOrName], Column]) -> Callable[[Co
 
     @wraps(build)
     def build_or_recall(column: ColumnOrName) -> Column:
-        return remembered(SparkContext.getOrCreate(), column) if isinstance(column, str) else build(column)
+        return remembered(get_active_spark_context(), column) if isinstance(column, str) else build(column)
 
     return build_or_recall
 

@@ -116,7 +116,7 @@ def discover_fields(parsed: DataFrame, known: StructType) -> list[StructField]:
     quoted, such as a postal code, stays text.
     """
     entries = parsed.select(F.inline(F.arrays_zip("extras", "unquoted"))).withColumn("name", F.lower("extras.key"))
-    unknown = entries.where(~F.col("name").isin("", *known.names, *_OWN_COLUMNS))
+    unknown = entries.where(~F.col("name").isin("", *map(str.lower, known.names), *_OWN_COLUMNS))
     text = F.col("extras.value")
     fits = (
         F.bool_or("unquoted") & F.bool_and(text.rlike(spelling) & _typed(text, data_type).isNotNull())
@@ -142,7 +142,7 @@ def bronze_rows(stamped: DataFrame, schema: StructType = LANDING_SCHEMA) -> Data
             entry = F.struct(F.lit(field.name).alias("key"), text.alias("value"))
             misfits.append(F.when(text.isNotNull() & columns[field.name].isNull(), entry))
     for field in added_fields(schema):
-        entry = _entry_named(field.name)
+        entry = _entry_named(field.name.lower())
         columns[field.name] = _typed(entry["value"], field.dataType)
         stored.append(F.when(columns[field.name].isNotNull(), entry))
 
@@ -160,7 +160,7 @@ def describe_added_fields(rows: DataFrame) -> DataFrame:
     rescued_names = F.transform(F.from_json(RESCUED, "array<struct<key: string>>"), lambda entry: F.lower(entry["key"]))
     reports = []
     for field in added_fields(rows.schema):
-        has_value = exact_column(field.name).isNotNull() | F.array_contains(rescued_names, field.name)
+        has_value = exact_column(field.name).isNotNull() | F.array_contains(rescued_names, field.name.lower())
         n_filled = F.count_if(has_value)
         first_load = F.min(F.when(has_value, F.col(LOAD_TIME)))
         stored_type = F.lit(field.dataType.simpleString())

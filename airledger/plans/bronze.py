@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from airledger.domain import LOAD_TIME
 from airledger.layers import bronze
 from airledger.session import run_together
 from airledger.sources.inputs import file_stream
@@ -33,6 +34,8 @@ def corrupt_lines_table(store: Store) -> Table:
 
 def import_readings(store: Store, readings: DataFrame, name: str = "import") -> None:
     """Add raw readings that already have their load time to bronze, as the portion `name`."""
+    if missing := [column for column in (*bronze.LANDING_SCHEMA.names, LOAD_TIME) if column not in readings.columns]:
+        raise ValueError(f"The readings lack the columns {missing}.")
     write_portion(store.bronze, readings, name)
 
 

@@ -7,6 +7,7 @@ import time
 from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass
 from datetime import datetime
+from http import HTTPStatus
 from http.client import HTTPException
 from urllib.error import HTTPError
 from urllib.request import Request, urlopen
@@ -47,33 +48,45 @@ def http_get(url: str, headers: Mapping[str, str], timeout_seconds: float) -> An
 
 @dataclass(frozen=True)
 class Service:
-    """Where the service is and how hard it may be polled. The rate holds for all connections together."""
+    """Where the service is and how hard it may be polled.
+
+    The rate holds for all connections together. A request that fails for a passing reason is made up to
+    `attempts` times, and each attempt gives a row.
+    """
 
     url: str
     user_agent: str
     requests_per_second: float = 5.0
     connections: int = 4
     timeout_seconds: float = 20.0
+    attempts: int = 3
     get: Callable[[str, Mapping[str, str], float], Answer] = http_get
 
     def __post_init__(self) -> None:
-        if not 1 <= self.connections <= _MAX_CONNECTIONS or self.requests_per_second <= 0:
-            raise ValueError(f"A service needs a positive rate and 1 to {_MAX_CONNECTIONS} connections.")
+        if not 1 <= self.connections <= _MAX_CONNECTIONS or self.requests_per_second <= 0 or self.attempts < 1:
+            raise ValueError(f"A service needs a positive rate, an attempt, and 1 to {_MAX_CONNECTIONS} connections.")
+
+
+def _is_worth_repeating(status: int | None) -> bool:
+    return status is None or status == HTTPStatus.TOO_MANY_REQUESTS or status >= HTTPStatus.INTERNAL_SERVER_ERROR
 
 
 def _answer_batches(batches: Iterator[pa.RecordBatch], service: Service) -> Iterator[pa.RecordBatch]:
     headers = {"User-Agent": service.user_agent, "Accept": "application/json"}
     connection, next_turn, micros = TaskContext.get().partitionId(), time.monotonic(), 0
     for request in (batch.slice(row, 1) for batch in batches for row in range(batch.num_rows)):
-        time.sleep(max(next_turn - time.monotonic(), 0))
-        next_turn = time.monotonic() + service.connections / service.requests_per_second
-        micros = max(time.time_ns() // 1000, micros + 1)
-        status, body = service.get(request["url"][0].as_py(), headers, service.timeout_seconds)
-        yield (
-            request.append_column("response_id", pa.array([micros * _MAX_CONNECTIONS + connection], pa.int64()))
-            .append_column("http_status", pa.array([status], pa.int32()))
-            .append_column("body", pa.array([body], pa.string()))
-        )
+        for attempt in range(service.attempts):
+            time.sleep(max(next_turn - time.monotonic(), 0))
+            next_turn = time.monotonic() + 2**attempt * service.connections / service.requests_per_second
+            micros = max(time.time_ns() // 1000, micros + 1)
+            status, body = service.get(request["url"][0].as_py(), headers, service.timeout_seconds)
+            yield (
+                request.append_column("response_id", pa.array([micros * _MAX_CONNECTIONS + connection], pa.int64()))
+                .append_column("http_status", pa.array([status], pa.int32()))
+                .append_column("body", pa.array([body], pa.string()))
+            )
+            if not _is_worth_repeating(status):
+                break
 
 
 def _with_answers(requests: DataFrame, service: Service) -> DataFrame:
@@ -86,11 +99,13 @@ def _with_answers(requests: DataFrame, service: Service) -> DataFrame:
 def fetch_station_list(spark: SparkSession, service: Service, fetched_at: datetime) -> DataFrame:
     """Return the service's station list as one response. Store it before use: every action asks again."""
     answers = _with_answers(spark.range(1).select(F.lit(f"{service.url.rstrip('/')}/stations").alias("url")), service)
-    return answers.select("response_id", instant(fetched_at).alias("fetched_at"), "http_status", "body")
+    # One failed response voids a whole refresh, so only the last attempt may count.
+    last_attempt = answers.orderBy(F.desc("response_id")).limit(1)
+    return last_attempt.select("response_id", instant(fetched_at).alias("fetched_at"), "http_status", "body")
 
 
 def fetch_forecasts(requests: DataFrame, service: Service, run_ts: datetime) -> DataFrame:
-    """Return a response for each planned request. Store them before use: every action asks again."""
+    """Return the responses to the planned requests. Store them before use: every action asks again."""
     parameters = (F.concat(F.lit(f"{name}="), F.url_encode(F.col(name).cast("string"))) for name in _PARAMETERS)
     url = F.concat(F.lit(f"{service.url.rstrip('/')}/?"), F.concat_ws("&", *parameters))
     asked = requests.select("station_eoi", F.col("filter_vars").alias("variable"), url.alias("url"))

@@ -11,13 +11,13 @@ from pyspark.errors import StreamingQueryException
 
 from airledger.layers import bronze
 from airledger.layers.stations import flat_stations
-from airledger.plans.bronze import corrupt_lines_table, load_landed_files
+from airledger.plans.bronze import corrupt_lines_table, import_readings, load_landed_files
 from airledger.plans.ingest import ingest_forecasts, refresh_registry, rejected_responses_table
 from airledger.sources.landing import read_landed
 from airledger.sources.registry import read_registry
 from tests.awkward_data import station_record
 from tests.stops import stop_after_write
-from tests.support import data_files, lines_under, records, utc
+from tests.support import bronze_frame, data_files, lines_under, reading, records, utc
 
 STATION = station_record("S1", "Hansjordnesbukta", 69.66, 18.96, "Tromsø") | {"owner": {"names": ["Å", None]}}
 MORNING, NOON = "2026-04-01 04:05:17", "2026-04-01 12:00:00"
@@ -151,3 +151,15 @@ def test_fields_beyond_the_column_limit_are_rescued(store, monkeypatch):
     land(store, "2026/03/31/010000/a.jsonl", {"a": 1, "b": 2})
     load_landed_files(store)
     assert records(store.bronze.read(), "a", "_rescued") == [(1, '[{"key":"b","value":"2"}]')]
+
+
+def test_a_landed_field_fills_an_imported_column_of_another_case(spark, store):
+    import_readings(store, bronze_frame(spark, [reading(1)]).selectExpr("*", "'ppb' AS Units"))
+    land(store, "2026/03/31/010000/a.jsonl", {"units": "µg/m3"})
+    load_landed_files(store)
+    assert records(store.bronze.read(), "Units", "_rescued") == [("ppb", None), ("µg/m3", None)]
+
+
+def test_an_import_without_load_times_is_refused(spark, store):
+    with pytest.raises(ValueError, match="_ingest_ts"):
+        import_readings(store, bronze_frame(spark, [reading(1)]).drop("_ingest_ts"))

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import io
 import json
+from collections import defaultdict
+from dataclasses import replace
 from itertools import pairwise
 from urllib.error import HTTPError
 from urllib.parse import parse_qsl, urlsplit
@@ -59,8 +61,21 @@ def test_a_poll_of_one_municipality_asks_for_no_other(store, service):
     assert rejected_responses_table(store).read().isEmpty()
 
 
+def test_passing_failures_are_tried_again_and_leave_a_trace(store, service):
+    answer, failures_left = service.get, defaultdict(lambda: [(None, None), (503, "busy")])
+
+    def get(url, *others):
+        return failures_left[url].pop() if failures_left[url] else answer(url, *others)
+
+    assert not poll_station_list(store, replace(service, get=get, attempts=2))
+    assert poll_station_list(store, replace(service, get=get))
+    poll_forecasts(store, replace(service, get=get), "Tromsø")
+    assert len(lines_under(store.landing)) == len(VARIABLES)
+    assert rejected_responses_table(store).read().count() == 2 * len(VARIABLES)
+
+
 def test_each_connection_keeps_to_its_share_of_the_rate(spark):
-    slow = Service(URL, "tester", requests_per_second=20, connections=2, get=lambda url, *_: (None, url))
+    slow = Service(URL, "tester", requests_per_second=20, connections=2, get=lambda url, *_: (200, url))
     requests = spark.range(8).selectExpr("'S' AS station_eoi", "id AS lat", "-0.5 AS lon", "'a&b' AS filter_vars")
     answers = records(fetch_forecasts(requests, slow, RUN), "response_id", "body")
     assert {url for _, url in answers} == {f"{URL}/?lat={n}&lon=-0.5&filter_vars=a%26b" for n in range(8)}
