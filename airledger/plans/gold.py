@@ -40,15 +40,20 @@ class DatedTable:
         """Return the stored rows without the partition column."""
         return self.table(store).read().drop(TARGET_DATE)
 
-    def write(self, store: Store, source_rows: DataFrame, dates: Partitions | None = None) -> None:
-        """Replace the given dates, or the whole table, with what follows from `source_rows`."""
-        table, rows = self.table(store), self.build(source_rows).withColumn(TARGET_DATE, self.target_date())
-        table.replace(table.gathered(rows, dates), dates)
+    def rebuild(self, store: Store, source_rows: DataFrame) -> None:
+        """Replace the whole table with what follows from `source_rows`."""
+        table = self.table(store)
+        table.replace(table.gathered(self._dated_rows(source_rows)))
 
     def refresh(self, store: Store, source: Table, dates: Partitions | None = None) -> None:
-        """Recompute the given dates from a stored source. A table that is missing is built whole."""
-        dates = dates if self.table(store).exists() else None
-        self.write(store, source.read(dates).drop(TARGET_DATE), dates)
+        """Recompute the given dates, or all, from a stored source. A table that is missing is built whole."""
+        table = self.table(store)
+        dates = dates if table.exists() else None
+        rows = self._dated_rows(source.read(dates).drop(TARGET_DATE))
+        table.replace(table.gathered(rows, source.partitions() if dates is None else dates), dates)
+
+    def _dated_rows(self, source_rows: DataFrame) -> DataFrame:
+        return self.build(source_rows).withColumn(TARGET_DATE, self.target_date())
 
 
 HOURLY = DatedTable("gold_hourly", gold.hourly_peaks, lambda: utc_date("hour_ts"))

@@ -69,7 +69,7 @@ def _with_typed_value(rows: DataFrame) -> DataFrame:
 
 def _store_with(definition: gold.DatedTable, source_rows: DataFrame) -> Store:
     store = Store.in_scratch(source_rows.sparkSession)
-    definition.write(store, source_rows)
+    definition.rebuild(store, source_rows)
     return store
 
 
