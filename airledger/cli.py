@@ -36,7 +36,7 @@ _QUERY_MODULES = (job_queries, layer_queries, stream_queries, monitoring_queries
 _WIDGETS = {
     "map": lambda latest, *chosen: dashboard.map_points(dashboard.select_points(latest, *chosen)),
     "totals": lambda latest, *chosen: dashboard.station_totals(dashboard.select_points(latest, *chosen)),
-    "top": lambda latest, *chosen: dashboard.top_stations(dashboard.select_points(latest, *chosen)),
+    "top": lambda latest, *chosen: dashboard.top_stations(dashboard.select_points(latest, *chosen)).sort("bar_rank"),
     "variables": lambda latest, _, kommune: dashboard.variable_facet(latest, kommune),
     "municipalities": lambda latest, variable, _: dashboard.municipality_facet(latest, variable),
 }
@@ -197,7 +197,10 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("airledger").setLevel(logging.INFO)
     spark = SparkSession.getActiveSession() or build_session()
-    result = options.run(Store(spark, options.root) if "root" in options else spark, options)
+    try:
+        result = options.run(Store(spark, options.root) if "root" in options else spark, options)
+    except FileNotFoundError as missing:
+        raise SystemExit(str(missing)) from missing
     if result is not None and options.output:
         result.write.parquet(options.output)
     elif result is not None:

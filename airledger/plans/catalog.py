@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql.types import StructType
 
 from airledger.plans.gold import gold_tables
+from airledger.sources import files
 from airledger.sources.store import Store
 from airledger.sources.table import Table
 
@@ -46,7 +47,7 @@ def publish_tables(store: Store, environment: str) -> list[str]:
 def _publish(table: Table, name: str) -> None:
     spark, schema = table.spark, table.schema()
     partitioning = f"PARTITIONED BY ({table.partition_by})" if table.partition_by else ""
-    location = table.data_folder.replace("\\", "\\\\").replace("'", "\\'")
+    location = files.absolute(spark, table.data_folder).replace("\\", "\\\\").replace("'", "\\'")
     spark.sql(
         f"CREATE TABLE IF NOT EXISTS {name} ({schema.toDDL()}) USING parquet {partitioning} "
         f"LOCATION '{location}' COMMENT '{_DESCRIPTIONS[table.name]}'"

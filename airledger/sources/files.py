@@ -22,6 +22,12 @@ def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     return location.getFileSystem(configuration), location
 
 
+def absolute(spark: SparkSession, path: str) -> str:
+    """Return a path in full, with its file system."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Return whether a file or folder exists."""
     file_system, location = _locate(spark, path)

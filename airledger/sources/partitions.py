@@ -15,10 +15,10 @@ from airledger.sources import files
 Partitions = Collection[str | None]
 
 # Unpartitioned data is kept as a single partition, with this column and value.
-SNAPSHOT, CURRENT = "_snapshot", "current"
+SNAPSHOT, _CURRENT = "_snapshot", "current"
 
 # On silver rows, the fastest Zstandard level costs no more time than Snappy and saves two fifths of the bytes.
-PARQUET_OPTIONS = {"compression": "zstd", "parquet.compression.codec.zstd.level": "1"}
+_PARQUET_OPTIONS = {"compression": "zstd", "parquet.compression.codec.zstd.level": "1"}
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
@@ -56,7 +56,7 @@ def overwrite_partitions(
     """
     spark = rows.sparkSession
     old_files = sample_files(spark, path, partitions)
-    options = PARQUET_OPTIONS if file_format == "parquet" else {}
+    options = _PARQUET_OPTIONS if file_format == "parquet" else {}
     rows.write.save(path, file_format, "overwrite", column, partitionOverwriteMode="dynamic", **options)
     for folder, old_file in old_files.items():
         if files.exists(spark, old_file):
@@ -71,12 +71,17 @@ def append_to_partitions(rows: DataFrame, path: str, column: str) -> None:
     """
     spark = rows.sparkSession
     with files.OwnFolder(spark, path, ".append-") as staging:
-        rows.write.options(**PARQUET_OPTIONS).parquet(staging, mode="append", partitionBy=column)
+        rows.write.options(**_PARQUET_OPTIONS).parquet(staging, mode="append", partitionBy=column)
         for folder in files.list_names(spark, staging):
             for name in files.list_names(spark, f"{staging}/{folder}"):
                 files.move(spark, f"{staging}/{folder}/{name}", f"{path}/{folder}/{name}")
 
 
+def snapshot_folder(path: str) -> str:
+    """Return the folder in which `overwrite_snapshot` keeps its files."""
+    return f"{path}/{SNAPSHOT}={_CURRENT}"
+
+
 def overwrite_snapshot(rows: DataFrame, path: str, file_format: str = "parquet") -> None:
     """Replace unpartitioned data. A plain overwrite would delete the old rows before it knows that it can finish."""
-    overwrite_partitions(rows.withColumn(SNAPSHOT, F.lit(CURRENT)), path, SNAPSHOT, None, file_format)
+    overwrite_partitions(rows.withColumn(SNAPSHOT, F.lit(_CURRENT)), path, SNAPSHOT, None, file_format)

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airledger.functions.numbers import parse_number
-from airledger.sources.partitions import overwrite_snapshot
+from airledger.sources import files
+from airledger.sources.partitions import overwrite_snapshot, snapshot_folder
 
 # The fields that the jobs use. Coordinates are read as text because they arrive as numbers or as strings.
 _USED_FIELDS = "eoi string, name string, latitude string, longitude string, kommune struct<name: string>"
@@ -24,6 +25,10 @@ def write_registry(stations: DataFrame, folder: str) -> None:
 
 
 def read_registry(spark: SparkSession, folder: str) -> DataFrame:
-    """Return one nested row per record. A field that is absent or of another shape is null."""
-    records = spark.read.schema(_USED_FIELDS).option("recursiveFileLookup", True).json(folder)
+    """Return one nested row per record. A field that is absent or of another shape is null.
+
+    Files that were put into the folder by hand are the registry until the first refresh.
+    """
+    refreshed = snapshot_folder(folder)
+    records = spark.read.schema(_USED_FIELDS).json(refreshed if files.exists(spark, refreshed) else folder)
     return records.withColumns({name: parse_number(name) for name in ("latitude", "longitude")})

@@ -13,7 +13,6 @@ from pyspark.sql.types import StructType
 from airledger.functions.columns import exact_column
 from airledger.sources import files
 from airledger.sources.partitions import (
-    CURRENT,
     SNAPSHOT,
     Partitions,
     append_to_partitions,
@@ -22,6 +21,7 @@ from airledger.sources.partitions import (
     overwrite_snapshot,
     partition_folders,
     sample_files,
+    snapshot_folder,
 )
 
 # After a shuffle, every task writes a file into every partition. Up to this many are cheaper than another shuffle.
@@ -54,7 +54,7 @@ class Table:
         self.name = name
         self.path = f"{folder}/{name}"
         self.partition_by = partition_by
-        self.data_folder = self.path if partition_by else f"{self.path}/{SNAPSHOT}={CURRENT}"
+        self.data_folder = self.path if partition_by else snapshot_folder(self.path)
         self._schemas = f"{folder}/_state/{name}/schemas"
         self._undo = f"{folder}/_state/{name}/undo"
 

@@ -57,6 +57,14 @@ def test_the_registry_keeps_all_fields_and_letters_one_record_a_line(registered)
     assert "Tromsø" in line
 
 
+def test_a_registry_file_put_there_by_hand_counts_until_the_first_refresh(spark, store):
+    Path(store.registry).mkdir(parents=True)
+    Path(store.registry, "stations.jsonl").write_text(json.dumps(STATION))
+    assert records(read_registry(spark, store.registry), "eoi") == [("S1",)]
+    refresh_registry(store, station_list(spark, '[{"eoi": "S2"}]'))
+    assert records(read_registry(spark, store.registry), "eoi") == [("S2",)]
+
+
 def test_one_bad_chunk_leaves_the_registry_alone(spark, registered):
     before = data_files(registered.registry)
     assert not refresh_registry(registered, station_list(spark, '[{"eoi": "S2"}]', '[{"eoi": "S3"'))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 from datetime import timedelta
 
 import pytest
@@ -71,6 +72,18 @@ def test_published_tables_answer_sql_and_follow_new_dates_and_columns(spark, sto
     assert spark.catalog.getTable("qa_silver.silver_current").description.startswith("The latest")
 
 
+def test_a_store_under_a_relative_path_with_odd_letters_can_be_published(spark, tmp_path, capsys):
+    root = os.path.relpath(tmp_path / "Åse's store")
+    import_readings(Store(spark, root), bronze_frame(spark, [reading(1)]))
+    cli.main(["publish", "--root", root, "--environment", "odd"])
+    assert records(spark.table(capsys.readouterr().out.strip()), "value") == [("1",)]
+
+
+def test_the_command_line_names_a_missing_table(spark, store):
+    with pytest.raises(SystemExit, match="geo_latest_with_trend"):
+        cli.main(["dashboard", "map", "--root", store.root])
+
+
 def test_an_environment_needs_a_plain_name(store):
     with pytest.raises(ValueError, match="letters"):
         publish_tables(store, "my store")
