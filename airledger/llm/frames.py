@@ -9,11 +9,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airledger.llm.arrays import bounded_slices, flat_bytes
+from airledger.sources.scratch import materialize
 
 ROW_KEY_TYPE = "struct<high: bigint, low: bigint>"
 
 _BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _BATCH_BYTES = 4 << 20
+_SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def row_key(docs: DataFrame) -> Column:
@@ -28,6 +30,20 @@ def own_columns(rows: DataFrame, **replacements: Column) -> list[Column]:
     return [replacements.get(name, column).alias(name) for name, column in bound.items()]
 
 
+def settle(rows: DataFrame) -> DataFrame:
+    """Store a step's result in the shared folder, and let Spark free its shuffle files at once.
+
+    They would otherwise stay until a garbage collection, and a job of many steps would need disk for all of them.
+    """
+    settings = rows.sparkSession.conf
+    usual = settings.get(_SHUFFLE_CLEANUP_SETTING)
+    settings.set(_SHUFFLE_CLEANUP_SETTING, True)
+    try:
+        return materialize(rows)
+    finally:
+        settings.set(_SHUFFLE_CLEANUP_SETTING, usual)
+
+
 def use_small_batches(spark: SparkSession) -> None:
     """Send Python a few megabytes at a time, unless the session has its own limit. Spark's suits short rows."""
     if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:

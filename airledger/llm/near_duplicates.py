@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from airledger.llm.arrays import binary_array, flat_bytes, offsets_of, ranges
-from airledger.llm.frames import own_columns, row_key, text_function
+from airledger.llm.frames import own_columns, row_key, settle, text_function
 from airledger.llm.hyperminhash import (
     SKETCH,
     band_keys,
@@ -35,7 +35,6 @@ from airledger.llm.hyperminhash import (
 from airledger.llm.spanning import SimilarityTest, span_groups
 from airledger.operators.components import connected_components
 from airledger.operators.skew import look_up, sort_merged
-from airledger.sources.scratch import materialize
 
 # In a block of texts, this many shingles weigh as much as one more text.
 _SHINGLES_PER_SEAT = 1000
@@ -108,18 +107,18 @@ def _bucket_members(nodes: DataFrame, likeness: Likeness) -> DataFrame:
 
 def _link_nodes(docs: DataFrame, nodes: DataFrame, likeness: Likeness) -> DataFrame:
     """Return `node` and `component` for the nodes that have a near duplicate."""
-    bucketed = materialize(_bucket_members(nodes, likeness))
+    bucketed = settle(_bucket_members(nodes, likeness))
     centralities = bucketed.groupBy("node").agg(F.sum("encounters").alias("centrality"))
-    suspects = materialize(nodes.join(centralities, "node"))
+    suspects = settle(nodes.join(centralities, "node"))
     members = bucketed.join(suspects, "node").select("group", "node", "centrality", F.lit(1).alias("weight"))
     sketches = suspects.select("node", F.col("sketch").alias("payload"))
     likely = span_groups(members, sketches, partial(_estimate_test, likeness=likeness), likeness.block_size)
 
     weight = (1 + F.col("n_shingles") / _SHINGLES_PER_SEAT).alias("weight")
     related = connected_components(likely).join(suspects, "node")
-    members = materialize(related.select(F.col("component").alias("group"), "node", "centrality", weight, "key"))
+    members = settle(related.select(F.col("component").alias("group"), "node", "centrality", weight, "key"))
     fetched = docs.select(row_key(docs).alias("key"), "text").join(members.select("key", "node"), "key")
-    texts = materialize(fetched.groupBy("key", "node").agg(F.first("text").alias("payload")).drop("key"))
+    texts = settle(fetched.groupBy("key", "node").agg(F.first("text").alias("payload")).drop("key"))
     confirmed = span_groups(members.drop("key"), texts, partial(_exact_test, likeness=likeness), likeness.block_size)
     return connected_components(confirmed)
 
@@ -133,13 +132,13 @@ def _with_leaders(docs: DataFrame, likeness: Likeness) -> DataFrame:
         slice_bytes=1 << 19,
     )
     sketched = docs.select(row_key(docs).alias("key"), "doc_id", sketch("text").alias("sketched"))
-    rows = materialize(sketched.select("key", "doc_id", "sketched.*"))
+    rows = settle(sketched.select("key", "doc_id", "sketched.*"))
     rows = rows.withColumn("rank", F.struct(F.col("doc_id").isNull().alias("lacks_id"), "doc_id", "key"))
     worded = rows.where("n_shingles > 0")
 
     distinct = worded.groupBy("digest", "n_shingles").agg(F.min("rank").alias("rank"), F.first("sketch").alias("sketch"))
-    nodes = materialize(distinct.select("*", "rank.key", F.monotonically_increasing_id().alias("node")))
-    linked = materialize(_link_nodes(docs, nodes, likeness).join(nodes, "node").select("component", "digest", "rank"))
+    nodes = settle(distinct.select("*", "rank.key", F.monotonically_increasing_id().alias("node")))
+    linked = settle(_link_nodes(docs, nodes, likeness).join(nodes, "node").select("component", "digest", "rank"))
     leaders = linked.groupBy("component").agg(F.min("rank").alias("leader"))
     followers = look_up(linked, leaders, ["component"]).select("digest", "leader")
     per_set = nodes.join(followers, "digest", "left").select("digest", F.coalesce("leader", "rank").alias("leader"))
@@ -168,6 +167,6 @@ def drop_near_duplicates(docs: DataFrame, likeness: Likeness = Likeness()) -> Da
     """
     leading = _with_leaders(docs, likeness).where(F.col("key") == F.col("leader.key"))
     packed = docs.select(row_key(docs).alias("key"), F.struct(*own_columns(docs)).alias("row"))
-    kept = packed.join(materialize(leading.select("key")), "key", "left_semi")
+    kept = packed.join(settle(leading.select("key")), "key", "left_semi")
     among_repeats = Window.partitionBy("key").orderBy(F.to_json(F.col("row").dropFields("text")))
     return kept.withColumn("place", F.row_number().over(among_repeats)).where("place = 1").select("row.*")

@@ -39,11 +39,11 @@ from airledger.llm.arrays import (
     run_heads,
     scramble,
 )
-from airledger.llm.frames import ROW_KEY_TYPE, own_columns, row_key, use_small_batches
+from airledger.llm.frames import ROW_KEY_TYPE, own_columns, row_key, settle, use_small_batches
 from airledger.llm.induced_sort import MAX_SHARED, Workspace, sort_suffixes
 from airledger.operators.skew import look_up
 from airledger.sources import files
-from airledger.sources.scratch import materialize, scratch_path
+from airledger.sources.scratch import scratch_path
 
 # An anchor that occurs more often than this is a group of its own, in which most passages are identical.
 _COMMON_ANCHOR = 64
@@ -109,7 +109,7 @@ def _find_stretches(batches: Iterator[pa.RecordBatch], window: int, reach: int)
 def _shared_stretches(texts: DataFrame, window: int, reach: int) -> DataFrame:
     """Return per text the sorted stretches whose anchor occurs more than once, each with its group."""
     schema = f"key {ROW_KEY_TYPE}, anchor long, start int, n_windows int, n_occurrences int"
-    stretches = materialize(texts.mapInArrow(partial(_find_stretches, window=window, reach=reach), schema))
+    stretches = settle(texts.mapInArrow(partial(_find_stretches, window=window, reach=reach), schema))
     part = F.xxhash64("key", F.shiftright("start", _PART_BITS))
     anchors = stretches.groupBy("anchor").agg(F.sum("n_occurrences").alias("n"), F.min(part).alias("part"))
     is_common = F.col("n") > _COMMON_ANCHOR
@@ -190,12 +190,12 @@ def _covered_spans(texts: DataFrame, search: RepeatSearch, reach: int) -> DataFr
     """Return `key`, `start` and `end` of spans, which may overlap, that cover the repeated windows of `texts`."""
     window = search.min_bytes
     schema = f"key {ROW_KEY_TYPE}, offset int, group long, digest {ROW_KEY_TYPE}, n_bytes long, content binary"
-    wanted = texts.join(materialize(_shared_stretches(texts, window, reach)), "key")
-    passages = materialize(wanted.mapInArrow(partial(_cut_passages, window=window), schema))
+    wanted = texts.join(settle(_shared_stretches(texts, window, reach)), "key")
+    passages = settle(wanted.mapInArrow(partial(_cut_passages, window=window), schema))
 
     alike = passages.groupBy("group", F.col("digest").alias("key"), "n_bytes")
     distinct = alike.agg(F.count("*").alias("n_copies"), F.first("content").alias("content"))
-    sizes = materialize(distinct.groupBy("group").agg(F.sum("n_bytes").alias("size")))
+    sizes = settle(distinct.groupBy("group").agg(F.sum("n_bytes").alias("size")))
     total, largest = (size or 0 for size in sizes.agg(F.sum("size"), F.max("size")).first())
     overfull = sizes.where(F.col("size") > search.shard_bytes)
     must_split = reach > 1 and largest > search.shard_bytes
@@ -206,9 +206,9 @@ def _covered_spans(texts: DataFrame, search: RepeatSearch, reach: int) -> DataFr
     spans = fitting.repartition(n_shards, "group").mapInArrow(search_shard, f"key {ROW_KEY_TYPE}, start long, end long")
     if must_split:
         crowded = distinct.join(overfull, "group", "left_semi").select("key", "content")
-        spans = spans.unionByName(_covered_spans(materialize(crowded.repartition("key")), search, -(-reach // 16)))
+        spans = spans.unionByName(_covered_spans(settle(crowded.repartition("key")), search, -(-reach // 16)))
 
-    placed = passages.join(materialize(spans.withColumnRenamed("key", "digest")), "digest")
+    placed = passages.join(settle(spans.withColumnRenamed("key", "digest")), "digest")
     return placed.selectExpr("key", "offset + start AS start", "offset + end AS end")
 
 
@@ -237,7 +237,7 @@ def _with_spans(docs: DataFrame, search: RepeatSearch) -> tuple[DataFrame, Colum
     long_enough = texts.where(F.length("content") >= search.min_bytes)
     covered = _covered_spans(long_enough, search, reach=min(256, search.min_bytes * 2 // 3))
     gathered = covered.groupBy("key").agg(F.sort_array(F.collect_set(F.struct("start", "end"))).alias("spans"))
-    found = materialize(gathered).select("key", _merged(F.col("spans")).alias("spans"))
+    found = settle(gathered).select("key", _merged(F.col("spans")).alias("spans"))
     return docs.join(found, row_key(docs) == found["key"], "left"), found["spans"]
 
 

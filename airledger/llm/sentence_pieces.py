@@ -19,11 +19,10 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from airledger.llm.arrays import binary_array, flat_bytes, flat_values
-from airledger.llm.frames import ROW_KEY_TYPE, row_key, text_function, use_small_batches
+from airledger.llm.frames import ROW_KEY_TYPE, row_key, settle, text_function, use_small_batches
 from airledger.llm.piece_lattice import WORD_MARK, Chunk, Lattice, Vocabulary, best_exits, piece_bytes
 from airledger.llm.words import WordCache
 from airledger.operators.skew import sort_merged
-from airledger.sources.scratch import materialize
 
 _CHUNK_FIELDS = f"key {ROW_KEY_TYPE}, number int, content binary, start int, end int"
 _CHUNKS_AT_ONCE = 1000
@@ -93,7 +92,7 @@ def _settled_chunks(giants: DataFrame, vocabulary: Vocabulary, chunk_bytes: int)
     margin = vocabulary.longest
     cut = giants.mapInArrow(partial(_cut_chunks, size=max(chunk_bytes, 2 * margin), margin=margin), _CHUNK_FIELDS)
     schema = f"{_CHUNK_FIELDS}, weights array<double>, reaches array<long>"
-    chunks = materialize(cut.distinct().mapInArrow(partial(_add_transfers, vocabulary=vocabulary), schema))
+    chunks = settle(cut.distinct().mapInArrow(partial(_add_transfers, vocabulary=vocabulary), schema))
     per_document = chunks.groupBy("key").agg(_in_order("weights", "reaches").alias("transfers"))
     shifts = per_document.mapInArrow(_scan, f"key {ROW_KEY_TYPE}, number int, start_shift int, end_shift int")
     start, end = F.col("start") + F.col("start_shift"), F.col("end") + F.col("end_shift")

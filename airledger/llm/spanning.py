@@ -16,8 +16,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airledger.llm.arrays import flat_values, owners_of
+from airledger.llm.frames import settle
 from airledger.operators.skew import look_up, sort_merged
-from airledger.sources.scratch import materialize
 
 # Tells for one payload, by its number, which of some others are similar to it.
 SimilarityTest = Callable[[int, np.ndarray], np.ndarray]
@@ -77,17 +77,17 @@ def span_groups(members: DataFrame, payloads: DataFrame, make_test: TestMaker, b
     n_blocks = F.ceil(F.sum("weight") / block_size)
     hub = F.max_by("node", F.struct("centrality", "node"))
     groups = members.groupBy("group").agg(hub.alias("hub"), n_blocks.alias("n_blocks"))
-    placed = materialize(look_up(members.drop("centrality"), groups, ["group"]))
+    placed = settle(look_up(members.drop("centrality"), groups, ["group"]))
 
     blocks = F.when(F.col("node") == F.col("hub"), _all_of("n_blocks")).otherwise(F.array(_one_of("n_blocks")))
     seats = placed.select("*", F.col("node").alias("label"), F.explode(blocks).alias("block"))
-    forest = materialize(_span(seats, ["block"], payloads, make_test))
+    forest = settle(_span(seats, ["block"], payloads, make_test))
 
     split = placed.where("n_blocks > 1").join(forest, ["group", "node"], "left")
     split = split.withColumn("label", F.coalesce("root", "node"))
     strays = split.where("label != hub").groupBy("group").agg(n_blocks.alias("n_parties"))
     if not strays.isEmpty():
-        unsettled = materialize(look_up(split, strays, ["group"]))
+        unsettled = settle(look_up(split, strays, ["group"]))
         hosts = unsettled.select("*", _one_of("n_blocks").alias("block"), F.explode(_all_of("n_parties")).alias("party"))
         visitors = unsettled.where("label != hub").withColumn("party", _one_of("n_parties"))
         seats = hosts.unionByName(visitors.withColumn("block", F.explode(_all_of("n_blocks"))))
