@@ -57,8 +57,9 @@ def text_function(
     use_small_batches(spark)
 
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        compute = prepare()
+        compute = None
         for texts in batches:
+            compute = compute or prepare()
             slices = bounded_slices(flat_bytes(texts)[1], slice_bytes)
             yield pa.concat_arrays([compute(texts[rows]) for rows in slices])
 

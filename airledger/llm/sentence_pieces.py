@@ -39,13 +39,7 @@ def _load(model_file: str) -> Vocabulary:
 
 def _encoder(vocabulary: Vocabulary) -> Callable[[pa.Array], pa.Array]:
     lattice = Lattice(vocabulary)
-    cache = WordCache(lattice.encode)
-
-    def encode(contents: pa.Array) -> pa.Array:
-        data, offsets = flat_bytes(contents)
-        return cache.encode(data, offsets, lattice.breaks(data))
-
-    return encode
+    return partial(WordCache().encode, borders=lattice.breaks, encode_words=lattice.encode)
 
 
 def _cut_chunks(batches: Iterator[pa.RecordBatch], size: int, margin: int) -> Iterator[pa.RecordBatch]:

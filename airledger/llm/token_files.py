@@ -12,22 +12,24 @@ any more than two. An output folder holds:
 
 from __future__ import annotations
 
+import os
 import re
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from functools import partial
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyarrow.fs import FileSystem, LocalFileSystem
-from pyspark import TaskContext
+from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
-from airledger.llm.arrays import binary_array, flat_bytes, flat_values, offsets_of
+from airledger.llm.arrays import binary_array, flat_bytes, flat_values, list_array, offsets_of
 from airledger.llm.frames import text_function
 from airledger.llm.varbyte import CODED_FIELDS, decode, encode
 from airledger.llm.words import SPACE, WordCache
@@ -37,43 +39,62 @@ from airledger.sources.scratch import shared_folder, staged
 MAGIC = b"SVBTOK1\n"
 INDEX_ENTRY = np.dtype([("doc_id", "<i8"), ("n_tokens", "<u4"), ("n_data_bytes", "<u4"), ("lacks_id", "?")])
 
-_TEXTS_PER_CALL = 10_000
+# A byte-level tokenizer never joins these to the letters before them.
+_WORD_ENDS = " .,\n"
+_WORDS_PER_TEXT = 64
 
 
-def _breaks_before_spaces(tokenizer: Tokenizer) -> bool:
+def _splits_at_word_ends(tokenizer: Tokenizer) -> bool:
     """Return whether words may be encoded on their own, each with the space before it."""
     splitter, added = tokenizer.pre_tokenizer, tokenizer.get_added_tokens_decoder().values()
     splits = isinstance(splitter, ByteLevel) and splitter.use_regex and not splitter.add_prefix_space
-    joins = any(token.lstrip or token.rstrip or " " in token.content for token in added)
-    return splits and not joins and tokenizer.normalizer is None
-
-
-def _text_coder(definition: str, end_id: int) -> Callable[[pa.Array], pa.Array]:
-    """Return a function from texts to their coded token ids."""
-    tokenizer = Tokenizer.from_str(definition)
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-
-    def tokenize(texts: pa.Array) -> pa.Array:
-        strings = texts.cast(pa.string()).fill_null("").to_pylist()
-        calls = (strings[first : first + _TEXTS_PER_CALL] for first in range(0, len(strings), _TEXTS_PER_CALL))
-        ids = [result.ids for call in calls for result in tokenizer.encode_batch_fast(call, add_special_tokens=False)]
+    joins = any(token.lstrip or token.rstrip or set(_WORD_ENDS) & set(token.content) for token in added)
+    knows_all_bytes = None not in map(tokenizer.token_to_id, ByteLevel.alphabet())
+    return splits and knows_all_bytes and not joins and tokenizer.normalizer is None
+
+
+def _word_borders(data: np.ndarray) -> np.ndarray:
+    """Mark each space beside a visible ASCII character, and each word end after a lower-case ASCII letter."""
+    is_visible, is_letter = (data > SPACE) & (data < 0x7F), (data >= ord("a")) & (data <= ord("z"))
+    is_end = np.logical_or.reduce([data == ord(end) for end in _WORD_ENDS])
+    return (data == SPACE) & (np.roll(is_visible, 1) | np.roll(is_visible, -1)) | is_end & np.roll(is_letter, 1)
+
+
+class _TextCoder:
+    """Turns texts into their coded token ids. Where it gives the same ids, only distinct words are tokenized."""
+
+    def __init__(self, definition: Broadcast, end_id: int) -> None:
+        # Spark already runs a task on every core.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
+        self._tokenizer, self._end_id = Tokenizer.from_str(definition.value), end_id
+        self._tokenizer.no_truncation()
+        self._tokenizer.no_padding()
+        self._cache = WordCache() if _splits_at_word_ends(self._tokenizer) else None
+        names = map(self._tokenizer.id_to_token, range(self._tokenizer.get_vocab_size()))
+        self._n_bytes = np.array([len(name or "") for name in names])
+        for token_id, token in self._tokenizer.get_added_tokens_decoder().items():
+            self._n_bytes[token_id] = len(token.content.encode())
+
+    def _tokenize(self, texts: pa.Array) -> pa.Array:
+        tokenize = partial(self._tokenizer.encode_batch_fast, add_special_tokens=False)
+        ids = [tokenize([text or ""])[0].ids for text in texts.cast(pa.string()).to_pylist()]
         return pa.array(ids, pa.list_(pa.int32()))
 
-    cache = WordCache(tokenize) if _breaks_before_spaces(tokenizer) else None
-
-    def tokenize_by_word(texts: pa.Array) -> pa.Array:
-        data, offsets = flat_bytes(texts)
-        is_visible = (data > SPACE) & (data < 0x7F)
-        return cache.encode(data, offsets, (data == SPACE) & (np.roll(is_visible, 1) | np.roll(is_visible, -1)))
-
-    def code(texts: pa.Array) -> pa.Array:
-        ids, offsets = flat_values(tokenize_by_word(texts) if cache else tokenize(texts))
-        ended = np.insert(ids.to_numpy(), offsets[1:], end_id)
+    def _tokenize_words(self, words: pa.Array) -> pa.Array:
+        """Pass plain words on many at a time, which halves the cost, and tell their tokens apart by length."""
+        data, offsets = flat_bytes(words)
+        is_plain = pc.match_substring_regex(words.cast(pa.string()), r"^[ \n]\S*\pL$").to_numpy(zero_copy_only=False)
+        is_first = ~(is_plain & np.roll(is_plain, 1))
+        is_first[::_WORDS_PER_TEXT] = True
+        ids = self._tokenize(binary_array(data, offsets[np.append(is_first, True)])).flatten()
+        return list_array(ids, offsets_of(self._n_bytes[ids.to_numpy()]).searchsorted(offsets))
+
+    def __call__(self, texts: pa.Array) -> pa.Array:
+        id_lists = self._cache.encode(texts, _word_borders, self._tokenize_words) if self._cache else self._tokenize(texts)
+        ids, offsets = flat_values(id_lists)
+        ended = np.insert(ids.to_numpy(), offsets[1:], self._end_id)
         return pa.record_batch(encode(ended, np.diff(offsets) + 1)).to_struct_array()
 
-    return code
-
 
 def _count_ids(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     totals = np.zeros(0, dtype=np.int64)
@@ -175,7 +196,7 @@ def write_token_files(
     """
     spark = docs.sparkSession
     definition = spark.sparkContext.broadcast(Path(tokenizer_file).read_text(encoding="utf-8"))
-    code = text_function(spark, lambda: _text_coder(definition.value, end_id), CODED_FIELDS, slice_bytes=5 << 20)
+    code = text_function(spark, partial(_TextCoder, definition, end_id), CODED_FIELDS, slice_bytes=5 << 20)
     tokenized = docs.select(docs["doc_id"].cast("long"), code("text").alias("coded")).select("doc_id", "coded.*")
 
     with staged(tokenized, shared_folder(spark)) as coded:

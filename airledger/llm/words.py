@@ -54,18 +54,21 @@ def shingle_hashes(word_hashes: np.ndarray, size: int) -> np.ndarray:
 class WordCache:
     """Encodes texts word by word, and each distinct word only once. It starts afresh when it exceeds `max_bytes`."""
 
-    def __init__(self, encode_words: Callable[[pa.Array], pa.Array], max_bytes: int = 24 << 20) -> None:
-        self._encode_words, self._max_bytes = encode_words, max_bytes
+    def __init__(self, max_bytes: int = 24 << 20) -> None:
+        self._max_bytes = max_bytes
         self._forget()
 
     def _forget(self) -> None:
         self._words, self._ids = pa.array([], pa.binary()), pa.array([], pa.list_(pa.int32()))
 
-    def encode(self, data: np.ndarray, offsets: np.ndarray, may_cut: np.ndarray) -> pa.Array:
-        """Return the ids of each text. `may_cut` marks bytes before which the encoding is known to break."""
+    def encode(
+        self, texts: pa.Array, borders: Callable[[np.ndarray], np.ndarray], encode_words: Callable[[pa.Array], pa.Array]
+    ) -> pa.Array:
+        """Return the ids of each text. `borders` marks bytes before which the encoding is known to break."""
         if self._words.nbytes + self._ids.nbytes > self._max_bytes:
             self._forget()
-        is_cut = np.append(may_cut, True)
+        data, offsets = flat_bytes(texts)
+        is_cut = np.append(borders(data), True)
         is_cut[offsets] = True
         cuts = np.flatnonzero(is_cut)
         words = binary_array(data, cuts).dictionary_encode()
@@ -76,7 +79,7 @@ class WordCache:
         is_new = places < 0
         places[is_new] = len(self._words) + np.arange(is_new.sum())
         new_words = words.dictionary.filter(is_new)
-        new_ids = self._encode_words(new_words)
+        new_ids = encode_words(new_words)
         self._words, self._ids = pa.concat_arrays([self._words, new_words]), pa.concat_arrays([self._ids, new_ids])
 
         ids, id_offsets = flat_values(self._ids.take(places).take(words.indices))
