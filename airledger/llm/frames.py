@@ -53,13 +53,19 @@ def use_small_batches(spark: SparkSession) -> None:
 def text_function(
     spark: SparkSession, prepare: Callable[[], Callable[[pa.Array], pa.Array]], result_type: str, slice_bytes: int
 ) -> Callable[[Column | str], Column]:
-    """Return a column function of texts. Each task calls `prepare` once, and its result on slices of whole texts."""
+    """Return a column function of texts, which applies the result of `prepare` to slices of whole texts.
+
+    A Python worker keeps a broadcast for as long as its tasks use it. So it prepares once, and whatever the
+    function caches serves all the tasks of a stage.
+    """
     use_small_batches(spark)
+    prepared = spark.sparkContext.broadcast([])
 
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        compute = None
         for texts in batches:
-            compute = compute or prepare()
+            if not prepared.value:
+                prepared.value.append(prepare())
+            compute = prepared.value[0]
             slices = bounded_slices(flat_bytes(texts)[1], slice_bytes)
             yield pa.concat_arrays([compute(texts[rows]) for rows in slices])
 
