@@ -151,26 +151,26 @@ def _unpack(content: bytes) -> pa.RecordBatch:
     )
 
 
-def _ranked_files(batches: Iterator[pa.RecordBatch], rank_of: np.ndarray, file_bytes: int) -> Iterator[pa.RecordBatch]:
-    """Recode documents by rank, and yield as many at a time as fill a file."""
-    pending, size = [], 0
+def _recode(batches: Iterator[pa.RecordBatch], rank_of: np.ndarray) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for rows, ids in decode(batch):
-            recoded = encode(rank_of.take(ids), rows["n_tokens"].to_numpy())
-            pending.append(pa.record_batch({"doc_id": rows["doc_id"], **recoded}))
-            size += pending[-1].nbytes
-            if size >= file_bytes:
-                yield pa.concat_batches(pending)
-                pending, size = [], 0
+            yield pa.record_batch({"doc_id": rows["doc_id"], **encode(rank_of.take(ids), rows["n_tokens"].to_numpy())})
+
+
+def _file_loads(batches: Iterator[pa.RecordBatch], file_bytes: int) -> Iterator[pa.RecordBatch]:
+    pending, size = [], 0
+    for batch in batches:
+        pending, size = [*pending, batch], size + batch.nbytes
+        if size >= file_bytes:
+            yield pa.concat_batches(pending)
+            pending, size = [], 0
     if pending:
         yield pa.concat_batches(pending)
 
 
-def _write_part(
-    batches: Iterator[pa.RecordBatch], folder: str, rank_of: np.ndarray, file_bytes: int
-) -> Iterator[pa.RecordBatch]:
+def _write_part(batches: Iterator[pa.RecordBatch], folder: str, file_bytes: int) -> Iterator[pa.RecordBatch]:
     (file_system, path), part, offset = _locate(folder), TaskContext.get().partitionId(), 0
-    for number, rows in enumerate(_ranked_files(batches, rank_of, file_bytes)):
+    for number, rows in enumerate(_file_loads(batches, file_bytes)):
         name, n_tokens = f"tokens-{part:06}-{number:04}-{uuid.uuid4().hex[:8]}.svb", rows["n_tokens"].sum().as_py()
         with file_system.open_output_stream(f"{path}/{name}") as file:
             file.writelines(_pack(rows))
@@ -207,8 +207,9 @@ def write_token_files(
         rank_of[token_ids] = ranks["rank"].to_numpy()
 
         order = ["doc_id", F.xxhash64("control", "data")]
-        write = partial(_write_part, folder=files.absolute(spark, folder), rank_of=rank_of, file_bytes=file_bytes)
-        ordered = coded.repartitionByRange(*order).sortWithinPartitions(*order)
+        write = partial(_write_part, folder=files.absolute(spark, folder), file_bytes=file_bytes)
+        ranked = coded.mapInArrow(partial(_recode, rank_of=rank_of), coded.schema)
+        ordered = ranked.repartitionByRange(*order).sortWithinPartitions(*order)
         writing = ordered.mapInArrow(write, "file string, part long, offset long, n_tokens long")
         with staged(writing, shared_folder(spark)) as written:
             _manifest(written).write.parquet(f"{folder}/manifest")
