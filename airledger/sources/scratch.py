@@ -13,6 +13,7 @@ from py4j.protocol import Py4JError
 from pyspark.sql import DataFrame, SparkSession
 
 from airledger.sources.files import OwnFolder
+from airledger.sources.partitions import PARQUET_OPTIONS
 
 _folders: dict[str, OwnFolder] = {}
 _lock = threading.Lock()
@@ -46,7 +47,7 @@ def scratch_path(spark: SparkSession, label: str) -> str:
 
 
 def _stored(rows: DataFrame, path: str) -> DataFrame:
-    rows.write.parquet(path)
+    rows.write.options(**PARQUET_OPTIONS).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
