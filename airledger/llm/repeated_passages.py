@@ -293,4 +293,6 @@ def remove_repeats(docs: DataFrame, search: RepeatSearch = RepeatSearch()) -> Da
     if "n_chars" in docs.columns:
         length = F.length("rest").cast(docs.schema["n_chars"].dataType)
         row = row.withField("n_chars", F.when(F.col("is_cut"), length).otherwise(F.col("row.n_chars")))
-    return cut.select(F.inline(F.when(~F.col("is_cut") | F.col("rest").rlike(r"\S"), F.array(row))))
+    # A plain filter would be moved below the cutting, which would then be done twice.
+    unless_emptied = F.when(~F.col("is_cut") | F.col("rest").rlike(r"\S"), F.array(row))
+    return cut.select(F.explode(unless_emptied).alias("row")).select("row.*")
