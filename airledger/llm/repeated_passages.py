@@ -205,7 +205,8 @@ def _covered_spans(texts: DataFrame, search: RepeatSearch, reach: int) -> DataFr
     search_shard = partial(_search_shard, window=window, space=Workspace(search.spill_dir, search.memory_bytes))
     spans = fitting.repartition(n_shards, "group").mapInArrow(search_shard, f"key {ROW_KEY_TYPE}, start long, end long")
     if must_split:
-        crowded = distinct.join(overfull, "group", "left_semi").select("key", "content")
+        once_or_twice = F.explode(F.array_repeat("content", F.least("n_copies", F.lit(2)).cast("int")))
+        crowded = distinct.join(overfull, "group", "left_semi").select("key", once_or_twice.alias("content"))
         spans = spans.unionByName(_covered_spans(settle(crowded.repartition("key")), search, -(-reach // 16)))
 
     placed = passages.join(settle(spans.withColumnRenamed("key", "digest")), "digest")
