@@ -103,21 +103,26 @@ class _QuoteFinder:
                     number, place = self._origins[window]
                     yield text, number, start - place
 
-    def _similarity(self, item: dict, text_words: np.ndarray, first_word: int) -> float:
-        """Return the share of an item's shingle weight near a place. The slack allows for inserted words."""
+    def _verify(self, item: dict, text_words: np.ndarray, start: int) -> tuple[float, int]:
+        """Return the share of an item's shingle weight near a place, and the word at which its first shingle is.
+
+        The slack allows for inserted words.
+        """
         slack = math.ceil((1 - self._search.threshold) * item["n_words"])
-        nearby = text_words[max(first_word - slack, 0) : first_word + item["n_words"] + slack]
-        present = set(shingle_hashes(nearby, self._search.shingle_words).view(np.int64).tolist())
-        found = math.fsum(shingle["weight"] for shingle in item["shingles"] if shingle["hash"] in present)
-        return found / math.fsum(shingle["weight"] for shingle in item["shingles"])
+        low, weights = max(start - slack, 0), dict(item["shingles"])
+        nearby = shingle_hashes(text_words[low : start + item["n_words"] + slack], self._search.shingle_words)
+        nearby = nearby.view(np.int64).tolist()
+        found = [shingle for shingle in nearby if shingle in weights]
+        share = math.fsum(map(weights.get, set(found))) / math.fsum(weights.values())
+        return share, low + nearby.index(found[0]) if found else low
 
     def __call__(self, texts: pa.Array) -> pa.Array:
         words, best = _words(texts), [{} for _ in range(len(texts))]
         for text, number, start in sorted(set(self._candidates(words))):
             item, (low, high) = self._items[number], words.offsets[text : text + 2].tolist()
-            similarity = self._similarity(item, words.hashes[low:high], start - low)
+            similarity, first_word = self._verify(item, words.hashes[low:high], start - low)
             if similarity >= self._search.threshold and similarity > best[text].get(number, (None, 0))[1]:
-                best[text][number] = (item["item_id"], similarity, max(start - low, 0))
+                best[text][number] = (item["item_id"], similarity, first_word)
         return pa.array([list(matches.values()) for matches in best], pa.list_(_MATCH))
 
 
@@ -138,7 +143,8 @@ def _weigh_items(benchmark: DataFrame, search: QuoteSearch) -> DataFrame:
     items = materialize(numbered.select("item", "item_id", "text", "about.*"))
     uses = sort_merged(items.select("item", F.explode("hashes").alias("hash")))
     weighed = look_up(uses, uses.groupBy("hash").agg((1 / F.count("*")).alias("weight")), ["hash"])
-    shingles = weighed.groupBy("item").agg(F.collect_list(F.struct("hash", "weight")).alias("shingles"))
+    weights = F.map_from_entries(F.collect_list(F.struct("hash", "weight")))
+    shingles = weighed.groupBy("item").agg(weights.alias("shingles"))
     return materialize(items.drop("hashes").join(shingles, "item"))
 
 
