@@ -30,9 +30,14 @@ def built_once_per_name(build: Callable[[ColumnOrName], Column]) -> Callable[[Co
     return build_or_recall
 
 
+def quoted_name(name: str) -> str:
+    """Return a column's name as SQL. It may hold dots or backticks because it came from data."""
+    return "`" + name.replace("`", "``") + "`"
+
+
 def exact_column(name: str) -> Column:
-    """Return the top-level column called `name`, which may hold dots or backticks because it came from data."""
-    return F.col("`" + name.replace("`", "``") + "`")
+    """Return the top-level column called exactly `name`."""
+    return F.col(quoted_name(name))
 
 
 def same_values(left: DataFrame, right: DataFrame, names: Sequence[str]) -> Column:

@@ -9,11 +9,19 @@ Each function parses on every use. Put its result in a column with `with_columns
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "error"}
 
+# Spark would print a number anew, so bare tokens are first turned into strings that begin with this mark. It
+# consists of two code points that Unicode reserves for a program's own use.
+_BARE = "\ufdd0\ufdef"
+_UP_TO_BARE_TOKEN = (
+    r'\G((?:[^"\dtf-]++|"(?:[^"\\]++|\\.)*+")*+)'
+    r"(-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?|true|false)(?=\s*[,}\]])"
+)
+
 
 def _seal(text: Column) -> Column:
     return F.xxhash64(text).cast("string")
@@ -23,8 +31,13 @@ def _sealed(text: Column) -> Column:
     return F.concat(F.lit("["), text, F.lit(',{"seal":"'), _seal(text), F.lit('"}]'))
 
 
-def parse_document(text: Column) -> Column:
-    """Parse one JSON value for `value_at`; null if the text is anything else or repeats a key in an object."""
+def parse_document(spark: SparkSession, text: Column) -> Column:
+    """Parse one JSON value for `value_at`; null if the text is anything else.
+
+    If an object repeats a key, its last value wins. Spark offers that only as a setting, so this turns it on in the
+    session that will run the expression.
+    """
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", True)
     parsed = F.array(F.try_parse_json(_sealed(text)))
     return F.get(F.filter(parsed, lambda pair: F.try_variant_get(pair, "$[1].seal", "string") == _seal(text)), 0)
 
@@ -54,8 +67,23 @@ def _parse_object(text: Column, data_type: str) -> Column:
 
 
 def parse_fields(text: Column) -> Column:
-    """Parse one JSON object into a map from its field names to their values as text; null for any other text."""
-    return _parse_object(text, "map<string, string>")
+    """Parse one JSON object into a map from its field names to their tokens; null for any other text.
+
+    Read a token with `token_text` and `is_bare_token`.
+    """
+    marked = F.array(F.regexp_replace(text, _UP_TO_BARE_TOKEN, f'$1"{_BARE}$2"'))
+    return F.transform(marked, lambda quoted: _parse_object(quoted, "map<string, string>"))[0]
+
+
+def is_bare_token(token: Column) -> Column:
+    """Return whether a field's value is a number or boolean, and not a string that looks like one."""
+    return token.startswith(_BARE)
+
+
+def token_text(token: Column) -> Column:
+    """Return a string's content, a number or boolean exactly as it was written, or a nested value's JSON."""
+    nested = F.when(token.contains(_BARE), F.regexp_replace(token, f'"{_BARE}([^"]*)"', "$1")).otherwise(token)
+    return F.when(is_bare_token(token), F.substr(token, F.lit(len(_BARE) + 1))).otherwise(nested)
 
 
 def is_object(text: Column) -> Column:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
 from itertools import compress
 
 from pyspark.sql import Column, DataFrame
@@ -9,10 +10,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DataType, DoubleType, LongType, StringType, StructField, StructType
 
 from airledger.domain import LOAD_TIME
-from airledger.functions.columns import exact_column
+from airledger.functions.columns import array_literal, quoted_name
 from airledger.functions.instants import parse_instant
 from airledger.functions.numbers import parse_number
-from airledger.functions.strict_json import is_object, parse_fields
+from airledger.functions.strict_json import is_bare_token, is_object, parse_fields, token_text
+from airledger.layers.names import RESCUED, column_for, field_in
 from airledger.operators.projection import with_columns_once
 from airledger.sources.store import PORTION
 
@@ -31,12 +33,6 @@ LANDING_SCHEMA = (
     .add("ingested_at_utc", StringType())
 )
 
-# JSON text with the fields that no column could take: a value of the wrong type, or a name that is taken.
-RESCUED = "_rescued"
-
-# Fields beyond this many columns stay in `_rescued`, so that a feed with data in its keys cannot flood the schema.
-MAX_COLUMNS = 1000
-
 BLANK, RECORD, CORRUPT = "blank", "record", "corrupt"
 
 # What can serve as a row's load time: when it is processed, when its file landed, or when its run started.
@@ -44,12 +40,9 @@ PROCESSING_TIME, LANDING_TIME, RUN_TIME = LOAD_CLOCKS = ("processing", "landing"
 
 _OWN_COLUMNS = (LOAD_TIME, RESCUED, PORTION)
 
-# The types that a new field can get besides text, narrowest first, with the JSON spelling of their values.
-_JSON_SPELLINGS = {
-    BooleanType(): r"^(true|false)\z",
-    LongType(): r"^-?(0|[1-9]\d*)\z",
-    DoubleType(): r"^-?(0|[1-9]\d*)(\.\d+)?([eE][+-]?\d+)?\z",
-}
+_INTEGER = r"^-?\d+\z"
+# A double holds every integer below this exactly.
+_EXACT_IN_DOUBLE = float(2**53)
 
 
 def _line_kind(is_record: Column) -> Column:
@@ -62,26 +55,27 @@ def classify_lines(lines: DataFrame) -> DataFrame:
 
 
 def _extra_entries(fields: Column) -> Column:
-    """Return the non-null fields outside the landing schema, as an array of key and value."""
-    entries = F.map_entries(fields)
-    return F.filter(entries, lambda entry: ~entry["key"].isin(LANDING_SCHEMA.names) & entry["value"].isNotNull())
+    def described(entry: Column) -> Column:
+        token = entry["value"]
+        return F.struct(entry["key"].alias("key"), token_text(token).alias("value"), is_bare_token(token).alias("bare"))
 
+    def is_extra(entry: Column) -> Column:
+        return ~entry["key"].isin(LANDING_SCHEMA.names) & entry["value"].isNotNull()
 
-def _is_unquoted(entry: Column) -> Column:
-    return ~F.col("line").contains(F.concat(F.lit('"'), entry["value"], F.lit('"')))
+    return F.transform(F.filter(F.map_entries(fields), is_extra), described)
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:
     """Add the `kind` of each `line`, and a record's fields as text.
 
-    The landing fields get a column each. The others are listed in `extras`, and `unquoted` tells for each of
-    those whether its value stands in the line without quotes.
+    The landing fields get a column each. The others that are not null are listed in `extras`, with their `key`,
+    their `value`, and whether that was `bare`: a number or boolean.
     """
     fields = F.col("fields")
-    texts = {name: fields[name] for name in LANDING_SCHEMA.names}
+    tokens = {name: fields[name] for name in LANDING_SCHEMA.names}
     parsed = with_columns_once(lines, {"fields": parse_fields(F.col("line"))})
-    split = parsed.withColumns({"kind": _line_kind(fields.isNotNull()), **texts, "extras": _extra_entries(fields)})
-    return split.withColumn("unquoted", F.transform("extras", _is_unquoted)).drop("fields")
+    split = parsed.withColumns({"kind": _line_kind(fields.isNotNull()), **tokens, "extras": _extra_entries(fields)})
+    return split.withColumns({name: token_text(F.col(name)) for name in tokens}).drop("fields")
 
 
 def with_load_time(rows: DataFrame, clock: str = PROCESSING_TIME, column: str = LOAD_TIME) -> DataFrame:
@@ -109,62 +103,89 @@ def _typed(text: Column, data_type: DataType) -> Column:
     return parse_number(text) if data_type == DoubleType() else text.try_cast(data_type)
 
 
+def _loses_digits(text: Column) -> Column:
+    """Return whether the text is an integer that a double would round."""
+    return (F.length(text) > 15) & text.rlike(_INTEGER) & (F.abs(text.try_cast("double")) >= _EXACT_IN_DOUBLE)
+
+
 def discover_fields(parsed: DataFrame, known: StructType) -> list[StructField]:
-    """Return the fields that have a value somewhere but no column yet, with the narrowest type that fits.
+    """Return a column for every field that has a value somewhere but none yet. Names differing in case are one field.
 
-    Names are lower-cased, since names that differ only in case are one field. A field whose values are always
-    quoted, such as a postal code, stays text.
+    Numbers become doubles, since whole ones may be followed by fractions, unless that would lose digits. A field
+    whose values are always quoted, such as a postal code, stays text.
     """
-    entries = parsed.select(F.inline(F.arrays_zip("extras", "unquoted"))).withColumn("name", F.lower("extras.key"))
-    unknown = entries.where(~F.col("name").isin("", *map(str.lower, known.names), *_OWN_COLUMNS))
-    text = F.col("extras.value")
-    fits = (
-        F.bool_or("unquoted") & F.bool_and(text.rlike(spelling) & _typed(text, data_type).isNotNull())
-        for data_type, spelling in _JSON_SPELLINGS.items()
-    )
-    room = max(MAX_COLUMNS - len(known), 0)
-    found = unknown.groupBy("name").agg(*fits).orderBy("name").take(room)
-    return [StructField(name, next(compress(_JSON_SPELLINGS, fitting), StringType())) for name, *fitting in found]
+    entries = parsed.select(F.inline("extras")).withColumn("name", F.lower("key"))
+    taken = [*LANDING_SCHEMA.names, *(field_in(field.name) for field in added_fields(known))]
+    text = F.col("value")
+    fits = {
+        BooleanType(): text.isin("true", "false"),
+        DoubleType(): parse_number(text).isNotNull() & ~_loses_digits(text),
+        LongType(): text.rlike(_INTEGER) & text.try_cast("long").isNotNull(),
+    }
+    unknown = entries.where(~F.array_contains(array_literal(taken, "string"), F.col("name"))).groupBy("name")
+    found = sorted(unknown.agg(*(F.bool_or("bare") & F.bool_and(fit) for fit in fits.values())).collect())
+    return [StructField(column_for(name), next(compress(fits, fitting), StringType())) for name, *fitting in found]
+
+
+def _rescued(added: list[StructField]) -> Column:
+    """Return as JSON the values that their columns do not hold exactly, and those whose column another has taken."""
+    names_by_type = defaultdict(list)
+    for field in added:
+        names_by_type[field.dataType].append(field_in(field.name))
+
+    def unless_stored(entry: Column, place: Column) -> Column:
+        name, text, is_exact = F.get("extra_names", place), entry["value"], F.lit(False)
+        for data_type, names in names_by_type.items():
+            fits = F.array_contains(array_literal(names, "string"), name) & _typed(text, data_type).isNotNull()
+            is_exact |= fits & ~_loses_digits(text) if data_type == DoubleType() else fits
+        return F.when(~is_exact | (F.array_position("extra_names", name) <= place), entry.dropFields("bare"))
+
+    def if_unreadable(field: StructField) -> Column:
+        text = F.col(field.name)
+        entry = F.struct(F.lit(field.name).alias("key"), text.alias("value"))
+        return F.when(text.isNotNull() & _typed(text, field.dataType).isNull(), entry)
+
+    misfits = F.array(*(if_unreadable(field) for field in LANDING_SCHEMA if field.dataType != StringType()))
+    return F.nullif(F.to_json(F.array_compact(F.concat(misfits, F.transform("extras", unless_stored)))), F.lit("[]"))
 
 
-def _entry_named(name: str) -> Column:
-    return F.get("extras", (F.array_position("extra_names", name) - 1).cast("int"))
+def _added_column(number: int, field: StructField) -> str:
+    """Return the SQL for an added column. As text, thousands of them reach Spark in one call."""
+    text = f"added[{number}]"
+    if field.dataType == BooleanType():
+        text = f"IF({text} IN ('true', 'false'), {text}, NULL)"
+    return f"try_cast({text} AS {field.dataType.simpleString()}) AS {quoted_name(field.name)}"
 
 
 def bronze_rows(stamped: DataFrame, schema: StructType = LANDING_SCHEMA) -> DataFrame:
     """Turn the records among parsed and stamped lines into rows with the landing and added columns of `schema`."""
-    records = stamped.where(F.col("kind") == RECORD).withColumn("extra_names", F.transform("extras.key", F.lower))
-    columns, misfits, stored = {}, [], []
-    for field in LANDING_SCHEMA:
-        text = F.col(field.name)
-        columns[field.name] = _typed(text, field.dataType)
-        if field.dataType != StringType():
-            entry = F.struct(F.lit(field.name).alias("key"), text.alias("value"))
-            misfits.append(F.when(text.isNotNull() & columns[field.name].isNull(), entry))
-    for field in added_fields(schema):
-        entry = _entry_named(field.name.lower())
-        columns[field.name] = _typed(entry["value"], field.dataType)
-        stored.append(F.when(columns[field.name].isNotNull(), entry))
 
-    leftovers = F.array_except(F.concat(F.array(*misfits), "extras"), F.array(*stored, F.lit(None)))
-    rows = records.select(*(value.alias(name) for name, value in columns.items()), LOAD_TIME, leftovers.alias(RESCUED))
-    rescued = F.when(F.size(RESCUED) > 0, F.to_json(RESCUED))
-    return rows.select(*map(exact_column, columns), LOAD_TIME, rescued.alias(RESCUED))
+    def text_of(name: Column) -> Column:
+        return F.get("extras", (F.array_position("extra_names", name) - 1).cast("int"))["value"]
+
+    added = added_fields(schema)
+    records = stamped.where(F.col("kind") == RECORD).withColumn("extra_names", F.transform("extras.key", F.lower))
+    rows = records.select(
+        *(_typed(F.col(field.name), field.dataType).alias(field.name) for field in LANDING_SCHEMA),
+        F.transform(array_literal([field_in(field.name) for field in added], "string"), text_of).alias("added"),
+        LOAD_TIME,
+        _rescued(added).alias(RESCUED),
+    )
+    columns = (_added_column(number, field) for number, field in enumerate(added))
+    return rows.selectExpr(*LANDING_SCHEMA.names, *columns, LOAD_TIME, RESCUED)
 
 
 def describe_added_fields(rows: DataFrame) -> DataFrame:
-    """Report per discovered column its type, when it first had a value, and how many rows have one.
-
-    A value that did not fit the column's type, and was rescued, counts as a value.
-    """
-    rescued_names = F.transform(F.from_json(RESCUED, "array<struct<key: string>>"), lambda entry: F.lower(entry["key"]))
-    reports = []
-    for field in added_fields(rows.schema):
-        has_value = exact_column(field.name).isNotNull() | F.array_contains(rescued_names, field.name.lower())
-        n_filled = F.count_if(has_value)
-        first_load = F.min(F.when(has_value, F.col(LOAD_TIME)))
-        stored_type = F.lit(field.dataType.simpleString())
-        reports.append(F.struct(F.lit(field.name), stored_type, first_load, n_filled, F.count("*") - n_filled))
-    report_type = "field: string, stored_type: string, first_landed_at: timestamp, n_filled: bigint, n_null: bigint"
-    totals = rows.agg(F.array(*reports).cast(f"array<struct<{report_type}>>").alias("reports"))
-    return totals.select(F.inline("reports"))
+    """Report per discovered field its column's type, when that first had a value, and how many rows have one."""
+    added = added_fields(rows.schema)
+    flags = F.expr(f"array({', '.join(f'{quoted_name(field.name)} IS NOT NULL' for field in added)})")
+    cells = rows.select(LOAD_TIME, F.posexplode(flags.cast("array<boolean>")).alias("number", "is_filled"))
+    number, is_filled = F.col("number"), F.col("is_filled")
+    reports = cells.groupBy(number).agg(
+        array_literal([field_in(field.name) for field in added], "string")[number].alias("field"),
+        array_literal([field.dataType.simpleString() for field in added], "string")[number].alias("stored_type"),
+        F.min(F.when(is_filled, F.col(LOAD_TIME))).alias("first_landed_at"),
+        F.count_if(is_filled).alias("n_filled"),
+        F.count_if(~is_filled).alias("n_null"),
+    )
+    return reports.drop("number")

@@ -30,8 +30,8 @@ _ANY_OBJECTS = "array<struct<unused: boolean>>"
 
 def with_document(responses: DataFrame) -> DataFrame:
     """Add `document`, the parsed `body`. It is null if the request failed or the body is not one JSON value."""
-    document = F.when(F.col("http_status") < _FIRST_ERROR_STATUS, parse_document(F.col("body")))
-    return with_columns_once(responses, {"document": document})
+    document = parse_document(responses.sparkSession, F.col("body"))
+    return with_columns_once(responses, {"document": F.when(F.col("http_status") < _FIRST_ERROR_STATUS, document)})
 
 
 def is_array_of_objects(document: Column, path: str) -> Column:
@@ -57,51 +57,48 @@ def classify_responses(responses: DataFrame) -> DataFrame:
     return measured.withColumn("outcome", outcome).withColumn("n_entries", F.zeroifnull("n_entries").cast("long"))
 
 
+def _rejection_reason(classified: DataFrame) -> Column:
+    reason = F.when(F.col("outcome").isin(*REJECTED_OUTCOMES), F.col("outcome"))
+    return reason.when(~F.col("is_registered"), UNREGISTERED) if "is_registered" in classified.columns else reason
+
+
 def judge_responses(responses: DataFrame) -> DataFrame:
-    """Classify responses and keep only the bodies of the rejected ones, which leaves a table that is cheap to store."""
-    rejected_body = F.when(F.col("outcome").isin(*REJECTED_OUTCOMES), F.col("body"))
-    return classify_responses(responses).withColumn("body", rejected_body).drop("document")
+    """Classify responses into a table that is cheap to store, and from which no body has to be parsed again.
+
+    Rejected ones keep their `body`. Usable ones have `entries` with raw `time_from`, `time_to` and `value`. That is a
+    variant, so a number stays a number and text stays text. It is null if the entry lacks the variable asked for.
+    """
 
+    def reading(entry: Column) -> Column:
+        value = F.try_element_at(entry["variables"], "variable")["value"]
+        return F.struct(entry["from"].alias("time_from"), entry["to"].alias("time_to"), value.alias("value"))
 
-def rejected_responses(classified: DataFrame) -> DataFrame:
+    entries = F.when(F.col("n_entries") > 0, F.transform(value_at(F.col("document"), ".data.time", _ENTRIES), reading))
+    body = F.when(_rejection_reason(responses).isNotNull(), F.col("body"))
+    return classify_responses(responses).withColumns({"body": body, "entries": entries}).drop("document")
+
+
+def rejected_responses(judged: DataFrame) -> DataFrame:
     """Return the responses to quarantine, with their body and a `reason`.
 
-    If the input has the column `is_registered`, usable answers for unlisted stations are among them.
+    If they were judged with the column `is_registered`, usable answers for unlisted stations are among them.
     """
-    reason = F.when(F.col("outcome").isin(*REJECTED_OUTCOMES), F.col("outcome"))
-    if "is_registered" in classified.columns:
-        reason = reason.when(~F.col("is_registered"), UNREGISTERED)
     kept = ["response_id", "run_ts", "station_eoi", "variable", "http_status", "body"]
-    return classified.select(*kept, reason.alias("reason")).where(F.col("reason").isNotNull())
+    return judged.select(*kept, _rejection_reason(judged).alias("reason")).where(F.col("reason").isNotNull())
 
 
-def flatten_responses(classified: DataFrame) -> DataFrame:
-    """Return one row per entry of the usable responses, adding raw `time_from`, `time_to` and `value`.
+def flatten_responses(judged: DataFrame) -> DataFrame:
+    """Return one row per entry of the usable responses."""
+    return judged.select("*", F.inline("entries")).drop("entries", "body")
 
-    `value` is a variant, so a number stays a number and text stays text. It is null if the entry lacks the
-    variable that was asked for.
-    """
-    entry = F.explode(value_at(F.col("document"), ".data.time", _ENTRIES))
-    entries = classified.where(F.col("n_entries") > 0).withColumn("entry", entry)
-    return entries.withColumns(
-        {
-            "time_from": F.col("entry.from"),
-            "time_to": F.col("entry.to"),
-            "value": F.try_element_at("entry.variables", "variable")["value"],
-        }
-    ).drop("entry", "document", "body")
-
-
-def landing_rows(responses: DataFrame, stations: DataFrame) -> DataFrame:
+
+def landing_rows(judged: DataFrame, stations: DataFrame) -> DataFrame:
     """Return the rows to land: each entry with its station's description, its run's stamp and `run_folder`.
 
     `stations` are flat registry records. They are joined to the responses, before those multiply into entries.
-    A busy station's bodies are far larger than the others and lie side by side, so the responses are dealt out
-    over the tasks before they are parsed.
     """
-    stamped = responses.withColumns({"ingested_at_utc": format_instant("run_ts"), "run_folder": run_folder("run_ts")})
-    dealt_out = stamped.join(stations, "station_eoi").hint("rebalance", "response_id")
-    return flatten_responses(classify_responses(dealt_out)).select(
+    stamped = judged.withColumns({"ingested_at_utc": format_instant("run_ts"), "run_folder": run_folder("run_ts")})
+    return flatten_responses(stamped.join(stations, "station_eoi")).select(
         "time_from",
         "time_to",
         "variable",

@@ -13,6 +13,7 @@ from airledger.domain import LOAD_TIME, READING_KEY, SORT_KEY, STATION_DESCRIPTI
 from airledger.functions.columns import exact_column
 from airledger.functions.instants import elapsed_micros, instant, parse_instant
 from airledger.functions.numbers import parse_number
+from airledger.layers.names import ADDED_AFTER_BRONZE, clear_of
 from airledger.operators.projection import with_columns_once
 from airledger.operators.rules import passing_rows
 from airledger.operators.versions import chain_versions, latest_rows, versions_at
@@ -99,7 +100,8 @@ def values_only(bronze: DataFrame) -> DataFrame:
 
 def accepted_readings(bronze: DataFrame) -> DataFrame:
     """Apply the drop rules and replace `value` with `value_double`, null where the text is no number."""
-    return passing_rows(bronze, DROP_RULES).withColumn("value_double", parse_number("value")).drop("value")
+    passing = passing_rows(clear_of(bronze, ADDED_AFTER_BRONZE), DROP_RULES)
+    return passing.withColumn("value_double", parse_number("value")).drop("value")
 
 
 def clean_readings(bronze: DataFrame) -> DataFrame:

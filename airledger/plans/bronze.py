@@ -11,6 +11,7 @@ from pyspark.sql.types import StructType
 
 from airledger.domain import LOAD_TIME
 from airledger.layers import bronze
+from airledger.layers.names import ADDED_AFTER_BRONZE, clear_of
 from airledger.session import run_together
 from airledger.sources.inputs import file_stream
 from airledger.sources.landing import stream_landed_lines
@@ -36,7 +37,7 @@ def import_readings(store: Store, readings: DataFrame, name: str = "import") ->
     """Add raw readings that already have their load time to bronze, as the portion `name`."""
     if missing := [column for column in (*bronze.LANDING_SCHEMA.names, LOAD_TIME) if column not in readings.columns]:
         raise ValueError(f"The readings lack the columns {missing}.")
-    write_portion(store.bronze, readings, name)
+    write_portion(store.bronze, clear_of(readings, {PORTION, *ADDED_AFTER_BRONZE}), name)
 
 
 def load_landed_files(store: Store, clock: str = bronze.PROCESSING_TIME, files_per_portion: int | None = None) -> None:

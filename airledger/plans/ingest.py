@@ -8,7 +8,7 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from airledger.layers.responses import classify_responses, landing_rows, rejected_responses
+from airledger.layers.responses import judge_responses, landing_rows, rejected_responses
 from airledger.layers.stations import (
     flat_stations,
     in_municipality,
@@ -62,16 +62,19 @@ def ingest_forecasts(store: Store, responses: DataFrame, municipality: str | Non
     """Land the usable responses, one folder per run, quarantine the others, and return the folders.
 
     With `municipality`, only stations whose municipality name contains that text are landed, for a quick run.
+    Each body is parsed once. A busy station's bodies are far larger than the others and lie side by side, so the
+    responses are dealt out over the tasks before that.
     """
     registry = read_registry(store.spark, store.registry)
     folders = run_folders_of(responses)
-    readings = landing_rows(responses, flat_stations(in_municipality(registry, municipality)))
-    rejected = rejected_responses(classify_responses(with_registration(responses, registry)))
-    run_together(
-        store.spark,
-        lambda: land_runs(store, readings, folders),
-        lambda: quarantine_responses(store, rejected, folders),
-    )
+    dealt_out = with_registration(responses, registry).hint("rebalance", "response_id")
+    with staged(judge_responses(dealt_out), store.staging) as judged:
+        readings = landing_rows(judged, flat_stations(in_municipality(registry, municipality)))
+        run_together(
+            store.spark,
+            lambda: land_runs(store, readings, folders),
+            lambda: quarantine_responses(store, rejected_responses(judged), folders),
+        )
     log.info("Landed %d runs under %s.", len(folders), store.landing)
     return folders
 

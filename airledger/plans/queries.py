@@ -98,7 +98,7 @@ def municipality_ingest_run(spark: SparkSession, data_dir: str, municipality: st
 
 def response_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Classify every forecast response, and quarantine the failed and malformed ones."""
-    verdicts = materialize(judge_responses(read_input(spark, data_dir, inputs.FORECAST_RESPONSES)))
+    verdicts = materialize(judge_responses(read_input(spark, data_dir, inputs.FORECAST_RESPONSES)).drop("entries"))
     quarantine_responses(Store.in_scratch(spark), rejected_responses(verdicts), run_folders_of(verdicts))
     checked = with_registration(verdicts, read_input(spark, data_dir, inputs.STATIONS))
     return checked.select("response_id", "outcome", "n_entries", "is_registered")

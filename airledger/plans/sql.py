@@ -94,12 +94,14 @@ FROM ({PARSED_LINES}) WHERE record IS NOT NULL
 # Without the load time, which is the wall clock's.
 LOADED_RECORDS = f"SELECT * EXCLUDE (value, _ingest_ts), {number('value')} AS value_double FROM ({LANDED_BRONZE})"
 
-# Without the stored type.
+# Without the stored type. Text that arrives in a later update cannot fill a column that began with numbers.
 ADDED_FIELDS = f"""
 WITH records AS (SELECT * FROM landing_lines WHERE json_type({_parsed("line")}) = 'OBJECT'),
 filled AS (
     SELECT DISTINCT line_id, landed_at, lower(entry.key) AS field
     FROM records, json_each({_parsed("line")}) AS entry WHERE entry.type <> 'NULL'
+    QUALIFY arg_min(entry.type, landed_at) OVER (PARTITION BY field) NOT IN ('UBIGINT', 'BIGINT', 'DOUBLE')
+         OR try_cast(entry.value ->> '$' AS DOUBLE) IS NOT NULL
 )
 SELECT field, {utc("min(landed_at)")} AS first_landed_at, count(*) AS n_filled,
        (SELECT count(*) FROM records) - count(*) AS n_null

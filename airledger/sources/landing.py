@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -12,7 +14,7 @@ from airledger.functions.columns import ColumnOrName
 from airledger.functions.instants import format_instant, parse_instant
 from airledger.sources import files
 from airledger.sources.inputs import file_stream
-from airledger.sources.partitions import partition_value
+from airledger.sources.partitions import partition_folders, partition_value
 from airledger.sources.scratch import materialize
 from airledger.sources.store import Store
 
@@ -33,36 +35,60 @@ def run_time_of(path: ColumnOrName) -> Column:
     return parse_instant(F.regexp_replace(_leading_run_folder(path), _RUN_FOLDER, "$1-$2-$3T$4:$5:$6Z"))
 
 
+def _run_folder_of_file() -> Column:
+    return F.regexp_extract("_metadata.file_path", r".*/(\d{4}/\d\d/\d\d/\d{6})/", 1)
+
+
 def land_runs(store: Store, readings: DataFrame, run_folders: list[str]) -> None:
     """Make `readings` the content of the given run folders; their column `run_folder` says which.
 
-    One Spark job writes all runs to staging. A new run is then moved into the tree in one step, so a load never
-    sees half of it. A run that was landed before is overwritten, unless its lines are the same: then its files
-    stay, and are not loaded a second time. No other folder is touched.
+    One Spark job writes all runs to staging, and each new run is moved into the tree in one step, so a load never
+    sees half of it. No other folder is touched.
     """
     spark = store.spark
     with files.OwnFolder(spark, store.staging) as staging:
-        readings.write.mode("append").partitionBy("run_folder").option("ignoreNullFields", False).json(staging)
-        staged = {partition_value(name): f"{staging}/{name}" for name in files.list_names(spark, staging)}
+        readings.write.partitionBy("run_folder").option("ignoreNullFields", False).json(f"{staging}/runs")
+        written, repeated = partition_folders(spark, f"{staging}/runs"), {}
         for folder in run_folders:
-            source, target = staged.get(folder, f"{staging}/without_rows"), f"{store.landing}/{folder}"
+            source = written.get(folder, f"{staging}/without_rows/{folder}")
             files.make_folder(spark, source)
-            if not files.exists(spark, target):
-                files.move(spark, source, target)
-            elif not _same_lines(spark.read.text(source), spark.read.text(target, recursiveFileLookup=True)):
-                spark.read.text(source).write.mode("overwrite").text(target)
+            if files.exists(spark, f"{store.landing}/{folder}"):
+                repeated[folder] = source
+            else:
+                files.move(spark, source, f"{store.landing}/{folder}")
+        if repeated:
+            _land_again(store, staging, repeated)
+
 
+def _land_again(store: Store, staging: str, sources: Mapping[str, str]) -> None:
+    """Bring runs that were landed before up to date, with one comparison for all of them.
 
-def _same_lines(new: DataFrame, old: DataFrame) -> bool:
-    both = new.withColumn("surplus", F.lit(1)).union(old.withColumn("surplus", F.lit(-1)))
-    return both.groupBy("value").agg(F.sum("surplus").alias("surplus")).where("surplus != 0").isEmpty()
+    A run that has lost no line keeps its files, which are therefore not loaded again, and gets a folder with the
+    new lines. Any other run is swapped for its finished new version, and the old one is kept under `superseded`.
+    """
+    spark = store.spark
+    new = spark.read.schema("value string, run_folder string").text(f"{staging}/runs").withColumn("surplus", F.lit(1))
+    landed = spark.read.text([f"{store.landing}/{folder}" for folder in sources], recursiveFileLookup=True)
+    both = new.union(landed.select("value", _run_folder_of_file(), F.lit(-1)))
+    surpluses = both.groupBy("run_folder", "value").agg(F.sum("surplus").cast("int").alias("surplus"))
+    change = F.when(F.col("surplus") > 0, "added").otherwise("lost").alias("change")
+    changed_lines = surpluses.select(change, "run_folder", F.explode(F.array_repeat("value", F.abs("surplus"))))
+    changed_lines.write.partitionBy("change", "run_folder").text(f"{staging}/changes")
+
+    added, lost = (partition_folders(spark, f"{staging}/changes/change={kind}") for kind in ("added", "lost"))
+    version = uuid.uuid4().hex
+    for folder in lost:
+        files.move(spark, f"{store.landing}/{folder}", f"{store.superseded}/{folder}/{version}")
+        files.move(spark, sources[folder], f"{store.landing}/{folder}")
+    for folder in added.keys() - lost.keys():
+        files.move(spark, added[folder], f"{store.landing}/{folder}/added-{version}")
 
 
 def read_landed(store: Store, schema: StructType | None = None) -> DataFrame:
     """Return the records of the whole tree with their `run_folder`. Without a schema, Spark infers one."""
     files.make_folder(store.spark, store.landing)
     records = store.spark.read.json(store.landing, schema=schema, recursiveFileLookup=True)
-    return records.withColumn("run_folder", F.regexp_extract("_metadata.file_path", r".*/(\d{4}/\d\d/\d\d/\d{6})/", 1))
+    return records.withColumn("run_folder", _run_folder_of_file())
 
 
 def stream_landed_lines(store: Store, files_per_portion: int | None = None) -> DataFrame:

@@ -2,6 +2,7 @@
 
     registry/       the station list, as JSON Lines
     landing/        polled readings, as JSON Lines under YYYY/MM/DD/HHMMSS
+    superseded/     earlier versions of runs that were landed again with other content
     bronze/         every landed row, raw
     silver/         cleaned readings: the current ones, and all versions
     gold/           the tables that people and dashboards read
@@ -37,6 +38,7 @@ class Store:
         self.root = root.rstrip("/")
         self.registry = f"{self.root}/registry"
         self.landing = f"{self.root}/landing"
+        self.superseded = f"{self.root}/superseded"
         self.staging = f"{self.root}/staging"
         self.bronze = self.table("bronze", "bronze_readings", PORTION)
         self.current = self.table("silver", "silver_current")

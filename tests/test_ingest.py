@@ -9,12 +9,14 @@ from pathlib import Path
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from airledger.functions.numbers import parse_number
 from airledger.layers import bronze
 from airledger.layers.stations import flat_stations
 from airledger.plans.bronze import corrupt_lines_table, import_readings, load_landed_files
 from airledger.plans.ingest import ingest_forecasts, refresh_registry, rejected_responses_table
 from airledger.sources.landing import read_landed
 from airledger.sources.registry import read_registry
+from airledger.sources.store import Store
 from tests.awkward_data import station_record
 from tests.stops import stop_after_write
 from tests.support import bronze_frame, data_files, lines_under, reading, records, utc
@@ -108,6 +110,37 @@ def test_a_repeated_run_replaces_only_its_own_folder(spark, registered):
     assert data_files(f"{registered.landing}/2026/04/01/040517") == morning
 
 
+def test_landing_a_run_again_with_more_answers_loads_only_the_new_ones(spark, store):
+    refresh_registry(store, station_list(spark, '[{"eoi": "S1"}, {"eoi": "S2"}]'))
+    for codes in (["S1"], ["S1", "S2"]):
+        ingest_forecasts(store, responses(spark, *((MORNING, code, 200, forecast(1)) for code in codes)))
+        load_landed_files(store)
+    assert records(store.bronze.read(), "station_eoi") == [("S1",), ("S2",)]
+
+
+def test_landing_many_runs_again_takes_no_more_jobs_than_landing_two(spark, registered):
+    def jobs_for(days: range) -> int:
+        runs = [f"2026-04-{day:02} 12:00" for day in days]
+        ingest_forecasts(registered, responses(spark, *((run, "S1", 200, forecast(1)) for run in runs)))
+        spark.sparkContext.setJobGroup(str(days), "landing again")
+        ingest_forecasts(registered, responses(spark, *((run, "S1", 200, forecast(1, 1)) for run in runs)))
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+        return len(spark.sparkContext.statusTracker().getJobIdsForGroup(str(days)))
+
+    assert 0 < jobs_for(range(1, 13)) <= jobs_for(range(20, 22))
+    assert len(lines_under(registered.landing)) == 2 * 14
+
+
+def test_of_a_repeated_key_the_last_value_wins_in_any_session(spark, tmp_path):
+    session = spark.newSession()
+    store = Store(session, str(tmp_path))
+    assert refresh_registry(store, station_list(session, '[{"eoi": "S1", "eoi": "S2", "x": 1, "x": 1}]'))
+    body = '{"meta": {"a": 1, "a": 1}, "data": null, ' + forecast(2.5)[1:]
+    ingest_forecasts(store, responses(session, (MORNING, "S2", 200, body), (MORNING, "S2", 200, body + " junk")))
+    assert records(read_landed(store), "station_eoi", "value") == [("S2", 2.5)]
+    assert records(rejected_responses_table(store).read(), "response_id", "reason") == [(1, "invalid_json")]
+
+
 def test_each_file_is_loaded_once_however_old_it_is(store):
     land(store, "2026/03/31/120000/a.jsonl", {"value": "1"}, {"value": "1"})
     load_landed_files(store)
@@ -148,17 +181,51 @@ def test_new_fields_become_columns_and_misfits_are_rescued(store):
     load_landed_files(store)
 
     added = {field.name: field.dataType.simpleString() for field in bronze.added_fields(store.bronze.schema())}
-    assert added == {"gain": "double", "height": "bigint", "ok": "boolean", "zip": "string"}
+    assert added == {"gain": "double", "height": "double", "ok": "boolean", "zip": "string"}
     first, second, (*third, rescued) = records(store.bronze.read(), "value", "height", "zip", "_rescued")
     assert (first, second, third) == (("1", None, None, None), ("2", 5, "0150", None), ["3", None, None])
     assert {e["key"]: e["value"] for e in json.loads(rescued)} == {"HEIGHT": "tall", "VALUE": "4", "latitude": "north"}
 
 
-def test_fields_beyond_the_column_limit_are_rescued(store, monkeypatch):
-    monkeypatch.setattr(bronze, "MAX_COLUMNS", 14)
-    land(store, "2026/03/31/010000/a.jsonl", {"a": 1, "b": 2})
+def test_any_number_of_new_fields_get_columns(store):
+    land(store, "2026/03/31/010000/a.jsonl", {f"f{n:04}": n for n in range(1100)}, {})
     load_landed_files(store)
-    assert records(store.bronze.read(), "a", "_rescued") == [(1, '[{"key":"b","value":"2"}]')]
+    report = records(bronze.describe_added_fields(store.bronze.read()), "field", "stored_type", "n_filled", "n_null")
+    assert report == [(f"f{n:04}", "double", 1, 1) for n in range(1100)]
+    assert records(store.bronze.read(), "f1099", "_rescued") == [(None, None), (1099.0, None)]
+
+
+def test_new_fields_get_types_that_hold_their_later_values(store):
+    first = {"value": "5", "level": 5, "gain": 1, "serial": 2**53 + 1, "huge": 10**30, "_portion": "mine"}
+    for hour, line in enumerate([first, {"gain": 1.5, "level": "high"}, {"gain": 2.5, "level": 2**53 + 1}]):
+        land(store, f"2026/03/31/0{hour}0000/a.jsonl", line)
+        load_landed_files(store)
+    assert records(bronze.describe_added_fields(store.bronze.read()), "field", "stored_type", "n_filled", "n_null") == [
+        ("_portion", "string", 1, 2),
+        ("gain", "double", 3, 0),
+        ("huge", "string", 1, 2),
+        ("level", "double", 2, 1),
+        ("serial", "bigint", 1, 2),
+    ]
+    assert records(store.bronze.read(), "gain", "serial", "_rescued") == [
+        (1.0, 2**53 + 1, None),
+        (1.5, None, '[{"key":"level","value":"high"}]'),
+        (2.5, None, '[{"key":"level","value":"9007199254740993"}]'),
+    ]
+
+
+def test_numbers_are_stored_as_they_were_written(store):
+    lines = ['{"value": 1.50, "time_from":1774432800.5 }', '{"value":1e3,"time_from":true}', '{"value": 1e999}']
+    lines.append(r'{"kommune": "a\": 1.0, \\", "value": -0, "time_from": {"b": [1.10, "2.20"]}}')
+    land(store, "2026/03/31/010000/a.jsonl", *lines, '{"value": 1}{"value": 2}')
+    load_landed_files(store)
+    assert records(store.bronze.read().select("value", parse_number("value"), "time_from", "kommune")) == [
+        ("-0", 0.0, '{"b":[1.10,"2.20"]}', 'a": 1.0, \\'),
+        ("1.50", 1.5, "1774432800.5", None),
+        ("1e3", 1000.0, "true", None),
+        ("1e999", float("inf"), None, None),
+    ]
+    assert records(corrupt_lines_table(store).read(), "line") == [('{"value": 1}{"value": 2}',)]
 
 
 def test_a_landed_field_fills_an_imported_column_of_another_case(spark, store):

@@ -12,10 +12,11 @@ from pyspark.sql import functions as F
 from airledger import cli
 from airledger.layers import gold, silver
 from airledger.layers.bronze import LANDING_TIME
+from airledger.layers.names import column_for
 from airledger.plans import sql
 from airledger.plans.bronze import import_readings
 from airledger.plans.gold import GEO_HOURLY, gold_tables, latest_table
-from airledger.plans.silver import dropped_readings_table, rule_counts_table
+from airledger.plans.silver import dropped_readings_table, merge_current, rule_counts_table
 from airledger.plans.update import rebuild_store, update_store
 from airledger.sources import inputs, landing
 from airledger.sources.store import PORTION, TARGET_DATE
@@ -100,7 +101,16 @@ def test_hostile_lines_neither_fail_an_update_nor_disturb_other_fields(store):
         update_store(store, CLOCK)
     assert records(latest_table(store).read(), "station_eoi", "value") == [("S0", 0.0), ("S1", 1.0), ("S2", 2.0)]
     assert [store.current.read().count(), store.history.read().count()] == [4, 8]
-    assert {"*", "a`b", "kind"} <= set(store.current.read().columns)
+    for table in (store.current, store.history):
+        stored = table.read().toArrow()
+        assert {name: stored[column_for(name)].unique().to_pylist() for name in names} == dict.fromkeys(names, ["x"])
+
+
+def test_rows_from_elsewhere_keep_columns_that_are_named_like_silvers_own(spark, store):
+    clashing = "'a' AS Target_Date", "'b' AS _place", "'c' AS valid_from", "'d' AS field_valid_from"
+    merge_current(store.current, bronze_frame(spark, [reading(1)]).selectExpr("*", *clashing))
+    kept = "field_target_date", "field__place", "field_field_valid_from", "field_valid_from"
+    assert records(store.current.read(), *kept) == [("a", "b", "c", "d")]
 
 
 def test_an_update_of_an_empty_store_creates_empty_tables(store):
