@@ -28,7 +28,7 @@ from airledger.plans.update import rebuild_store, run_all_jobs, update_store
 from airledger.session import build_session
 from airledger.sources.service import Service
 from airledger.sources.store import Store
-from airledger.streaming import alerts, readings, summaries
+from airledger.streaming import alerts, readings, sessions, summaries
 from airledger.streaming import queries as stream_queries
 
 _QUERY_MODULES = (job_queries, layer_queries, stream_queries, monitoring_queries, analytics_queries, model_queries)
@@ -46,7 +46,7 @@ _STREAMS = {
     "hourly-kpis": summaries.maintain_hourly_kpis,
     "latest-trend": summaries.maintain_latest_trend,
     "load-volume": summaries.maintain_load_volume,
-    "polling-sessions": summaries.maintain_polling_sessions,
+    "polling-sessions": sessions.maintain_polling_sessions,
     "revision-alerts": alerts.maintain_revision_alerts,
     "air-warnings": alerts.maintain_air_warnings,
     "dust-check": alerts.maintain_dust_check,

@@ -90,9 +90,9 @@ def located_hourly_peaks(current: DataFrame, intervals: IntervalRule = AT_MOST_A
     )
 
 
-def newest_two(located_peaks: DataFrame) -> DataFrame:
-    """Keep the two newest rows of each series, which are all that a trend needs. `recency` numbers them."""
-    return top_per_group(located_peaks, SERIES_KEY, [F.desc(name) for name in _SERIES_ORDER], 2, "recency")
+def newest_two(located_peaks: DataFrame, per: Sequence[str] = ()) -> DataFrame:
+    """Keep the two newest rows of each series, and `per` period if given. `recency` numbers them."""
+    return top_per_group(located_peaks, [*per, *SERIES_KEY], [F.desc(name) for name in _SERIES_ORDER], 2, "recency")
 
 
 def latest_with_trend(

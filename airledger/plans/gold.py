@@ -8,21 +8,19 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
-from datetime import datetime, timedelta, timezone
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from airledger.functions.instants import in_utc, utc_date
+from airledger.functions.instants import utc_date
 from airledger.layers import gold
+from airledger.plans.latest import NewestRows
 from airledger.session import run_together
 from airledger.sources.partitions import Partitions
 from airledger.sources.store import TARGET_DATE, Store
 from airledger.sources.table import Table
 
-# How long after its end a month counts as settled. Later revisions still count; they only cost more.
-_SETTLING_TIME = timedelta(days=7)
-
 
 @dataclass(frozen=True)
 class DatedTable:
@@ -56,11 +54,27 @@ class DatedTable:
         return self.build(source_rows).withColumn(TARGET_DATE, self.target_date())
 
 
+class PeakTable(DatedTable):
+    """A dated table from which latest values are read. The summaries that serve them follow every change."""
+
+    def rebuild(self, store: Store, source_rows: DataFrame) -> None:
+        super().rebuild(store, source_rows)
+        self.newest_rows(store).follow(None)
+
+    def refresh(self, store: Store, source: Table, dates: Partitions | None = None) -> None:
+        super().refresh(store, source, dates)
+        self.newest_rows(store).follow(dates)
+
+    def newest_rows(self, store: Store) -> NewestRows:
+        """Return the table's summaries."""
+        return NewestRows(store, self.table(store))
+
+
 HOURLY = DatedTable("gold_hourly", gold.hourly_peaks, lambda: utc_date("hour_ts"))
 DAILY_AVERAGES = DatedTable("gold_daily_avg", gold.daily_averages, lambda: F.col("date"))
 KPIS = DatedTable("gold_kpis", gold.with_completeness, lambda: utc_date("hour_ts"))
 FORECAST_CHANGES = DatedTable("forecast_changes_hourly", gold.forecast_changes, lambda: utc_date("target_hour_ts"))
-GEO_HOURLY = DatedTable("geo_hourly", gold.located_hourly_peaks, lambda: utc_date("hour_ts"))
+GEO_HOURLY = PeakTable("geo_hourly", gold.located_hourly_peaks, lambda: utc_date("hour_ts"))
 
 
 def latest_table(store: Store) -> Table:
@@ -90,32 +104,6 @@ def refresh_dated_gold(store: Store, dates: Partitions | None = None) -> None:
     )
 
 
-def _newest_settled_rows(store: Store, peaks: Table, dates: Partitions) -> DataFrame:
-    """Return each series' two newest rows among dates that seldom change. They are kept until one of those does."""
-    kept, fingerprint = store.table("state", f"{peaks.name}_settled", "fingerprint"), peaks.fingerprint(dates)
-    if not kept.exists() or kept.read([fingerprint]).isEmpty():
-        kept.replace(gold.newest_two(peaks.read(dates)).withColumn("fingerprint", F.lit(fingerprint)))
-    return kept.read([fingerprint]).drop("recency", "fingerprint")
-
-
-def latest_from_stored_peaks(
-    store: Store, peaks: Table, as_of: datetime | None = None, flat_within: float = gold.FLAT_WITHIN
-) -> DataFrame:
-    """Return the latest values and trends as of the given clock, by default now, from a dated table of peaks.
-
-    A latest value can be of any age, but the work must not grow with the age of the store. So only recent dates
-    are read in full, and settled months through their two newest rows per series.
-    """
-    as_of = in_utc(as_of) if as_of else datetime.now(timezone.utc)
-    first_recent = (as_of - _SETTLING_TIME).date().replace(day=1).isoformat()
-    # Dates order as their texts do, except for years beyond 9999, which carry a plus sign.
-    past = [date for date in peaks.partitions() if date and date[0] != "+" and date <= as_of.date().isoformat()]
-    candidates = peaks.read([date for date in past if date >= first_recent])
-    if settled := [date for date in past if date < first_recent]:
-        candidates = candidates.unionByName(_newest_settled_rows(store, peaks, settled))
-    return gold.latest_with_trend(candidates, as_of, flat_within)
-
-
 def refresh_latest(store: Store, as_of: datetime | None = None, flat_within: float = gold.FLAT_WITHIN) -> None:
     """Replace the latest values as of the given clock, by default now, from the stored hourly map table."""
-    latest_table(store).replace(latest_from_stored_peaks(store, GEO_HOURLY.table(store), as_of, flat_within))
+    latest_table(store).replace(GEO_HOURLY.newest_rows(store).latest(as_of, flat_within))

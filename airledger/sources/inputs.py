@@ -22,6 +22,9 @@ DASHBOARD_SELECTIONS = "dashboard_selections"
 # A file stream skips files that are a week older than the newest one. No file may be too late here.
 _ANY_AGE = "3650000d"
 
+# A stop repeats a whole portion, so a backlog is worked through in portions of at most this size.
+MAX_PORTION_BYTES = 256 << 30
+
 
 def _path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
@@ -40,13 +43,15 @@ def read_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
 def file_stream(spark: SparkSession, files_per_portion: int | None = None) -> DataStreamReader:
     """Return a reader that delivers each file once, however old it is."""
     reader = spark.readStream.option("maxFileAge", _ANY_AGE)
-    return reader.option("maxFilesPerTrigger", files_per_portion) if files_per_portion else reader
+    if files_per_portion:
+        return reader.option("maxFilesPerTrigger", files_per_portion)
+    return reader.option("maxBytesPerTrigger", MAX_PORTION_BYTES)
 
 
 def stream_input(
     spark: SparkSession, data_dir: str, name: str, columns: Sequence[str] = ("*",), portions: int = 3
 ) -> DataFrame:
-    """Return all rows of an input table as a stream that arrives in about `portions` portions.
+    """Return all rows of an input table as a stream that arrives in about `portions` portions, or more if it is huge.
 
     A portion consists of whole files. A table with enough files is streamed where it lies; of any other, the
     wanted `columns` are first cut into smaller files in scratch space.
@@ -56,7 +61,8 @@ def stream_input(
     if n_files < max(portions, 2):
         path = scratch_path(spark, name)
         n_files = _cut_into_files(table, path, portions * spark.sparkContext.defaultParallelism)
-    return file_stream(spark, math.ceil(n_files / portions)).schema(table.schema).parquet(path)
+    is_huge = files.total_bytes(spark, path) > portions * MAX_PORTION_BYTES
+    return file_stream(spark, None if is_huge else math.ceil(n_files / portions)).schema(table.schema).parquet(path)
 
 
 def _cut_into_files(table: DataFrame, path: str, wanted: int) -> int:

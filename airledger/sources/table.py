@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import hashlib
 import json
 from collections.abc import Callable, Sequence
 
@@ -20,7 +19,6 @@ from airledger.sources.partitions import (
     overwrite_partitions,
     overwrite_snapshot,
     partition_folders,
-    sample_files,
     snapshot_folder,
 )
 
@@ -90,10 +88,6 @@ class Table:
         values = rows.select(self.partition_by).distinct().select(F.col(self.partition_by).cast("string"))
         return [value for (value,) in values.collect()]
 
-    def fingerprint(self, partitions: Partitions) -> str:
-        """Return a text that changes whenever one of the partitions is replaced."""
-        return hashlib.sha256(repr(sample_files(self.spark, self.path, partitions)).encode()).hexdigest()
-
     def gathered(self, rows: DataFrame, partitions: Partitions | None = None) -> DataFrame:
         """Bring shuffled rows together into well-sized files, unless they are known to lie in a few `partitions`.
 

@@ -19,7 +19,7 @@ from airledger.layers.snapshot import SNAPSHOT_CLOCK
 from airledger.sources.inputs import BRONZE_READINGS, FORECAST_RESPONSES, STATIONS, read_input, stream_input
 from airledger.sources.store import Store
 from airledger.sources.table import Table
-from airledger.streaming import alerts, readings, summaries
+from airledger.streaming import alerts, readings, sessions, summaries
 from airledger.streaming.drills import stop_between_silver_writes
 
 
@@ -44,10 +44,19 @@ def silver_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.select(*leading, *(exact_column(name) for name in history.columns if name not in leading))
 
 
+def _stopped_store(bronze: DataFrame) -> Store:
+    """Return a store whose silver tables disagree: stopped in the second portion, or in the only one."""
+    for after_portions in (1, 0):
+        store = Store.in_scratch(bronze.sparkSession)
+        if stop_between_silver_writes(store, bronze, after_portions):
+            return store
+    raise ValueError("The stream has no portion to stop in.")
+
+
 def silver_fanout_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Feed both silver tables through a stop between their writes, and set them side by side per key."""
-    store, bronze = Store.in_scratch(spark), _bronze(spark, data_dir)
-    stop_between_silver_writes(store, bronze)
+    bronze = _bronze(spark, data_dir)
+    store = _stopped_store(bronze)
     # The first restart completes the work. The second finds nothing new, and must leave the tables as they are.
     readings.maintain_silver(store, bronze)
     readings.maintain_silver(store, bronze)
@@ -92,7 +101,8 @@ def stream_load_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_polling_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Track each station's unbroken periods of being polled."""
-    return _run(summaries.maintain_polling_sessions, _bronze(spark, data_dir, summaries.SESSION_COLUMNS))
+    stream = _bronze(spark, data_dir, sessions.SESSION_COLUMNS)
+    return _run(sessions.maintain_polling_sessions, stream).drop(sessions.LAST_PORTION)
 
 
 def stream_revision_alerts(spark: SparkSession, data_dir: str) -> DataFrame:

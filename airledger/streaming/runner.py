@@ -22,25 +22,28 @@ _start_lock = threading.Lock()
 
 
 @contextmanager
-def _one_state_store_per_core(spark: SparkSession) -> Iterator[None]:
-    """Size the state of a stream that is started within this block.
-
-    Spark opens a state store per shuffle partition, and commits each in every portion. That setting is meant for
-    raw rows, and is far too high for a state of totals. A stream copies the settings when it starts.
-    """
+def _shuffle_partitions(spark: SparkSession, count: int) -> Iterator[None]:
+    """Set the partitions of a stream that is started within this block. It copies the settings when it starts."""
     usual = spark.conf.get(_SHUFFLE_PARTITIONS)
-    spark.conf.set(_SHUFFLE_PARTITIONS, min(int(usual), spark.sparkContext.defaultParallelism))
+    spark.conf.set(_SHUFFLE_PARTITIONS, count)
     try:
         yield
     finally:
         spark.conf.set(_SHUFFLE_PARTITIONS, usual)
 
 
-def drain(stream: DataFrame, checkpoint: str, handle: PortionHandler, output_mode: str = "append") -> None:
+def drain(
+    stream: DataFrame,
+    checkpoint: str,
+    handle: PortionHandler,
+    output_mode: str = "append",
+    state_partitions: int | None = None,
+) -> None:
     """Pass everything that arrived since the last run to `handle`, portion by portion, and stop.
 
-    An aggregating stream takes the `output_mode` update or complete. A portion's name includes the stream's own
-    id: batch numbers restart with a new checkpoint, and would otherwise make new portions overwrite old ones.
+    An aggregating stream takes the `output_mode` update. Its first start fixes for good how many `state_partitions`
+    it has, by default as many as the session's shuffles. A portion's name includes the stream's own id: batch
+    numbers restart with a new checkpoint, and would otherwise make new portions overwrite old ones.
     """
 
     def handle_batch(rows: DataFrame, batch_id: int) -> None:
@@ -49,7 +52,7 @@ def drain(stream: DataFrame, checkpoint: str, handle: PortionHandler, output_mod
         handle(rows, f"{batch_id:08d}-{stream_id}")
         log.info("Portion %d of %s took %.1f seconds.", batch_id, checkpoint, time.monotonic() - start)
 
-    with _start_lock, nullcontext() if output_mode == "append" else _one_state_store_per_core(stream.sparkSession):
+    with _start_lock, _shuffle_partitions(stream.sparkSession, state_partitions) if state_partitions else nullcontext():
         writer = stream.writeStream.foreachBatch(handle_batch).outputMode(output_mode).trigger(availableNow=True)
         query = writer.option("checkpointLocation", checkpoint).start()
     try:

@@ -1,8 +1,8 @@
-"""Streams that keep summaries up to date: hourly peaks, latest trends, load volume and polling sessions."""
+"""Streams that keep summaries up to date: hourly peaks, latest trends and load volume."""
 
 from __future__ import annotations
 
-from datetime import datetime, timedelta
+from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,16 +13,15 @@ from airledger.functions.numbers import parse_number
 from airledger.layers import gold, silver
 from airledger.operators.rules import fails_any
 from airledger.operators.versions import latest_rows
-from airledger.plans.gold import latest_from_stored_peaks
+from airledger.plans.latest import NewestRows
 from airledger.plans.silver import merge_current
 from airledger.sources.scratch import cached
 from airledger.sources.store import TARGET_DATE, Store
 from airledger.sources.table import Table
 from airledger.streaming.runner import drain
 
-# The bronze columns that the two monitoring streams read.
+# The bronze columns that the load-volume stream reads.
 LOAD_VOLUME_COLUMNS = ("time_from", "variable", "value", "kommune", LOAD_TIME)
-SESSION_COLUMNS = ("station_eoi", "ingested_at_utc")
 
 
 def maintain_hourly_kpis(store: Store, bronze: DataFrame) -> Table:
@@ -48,18 +47,22 @@ def maintain_latest_trend(store: Store, bronze: DataFrame, as_of: datetime | Non
     table = store.table("gold", "live_latest_with_trend", partition_by=None)
     readings = store.table("state", f"{table.name}_readings")
     peaks = store.table("state", f"{table.name}_peaks")
+    newest = NewestRows(store, peaks)
 
     def apply_portion(rows: DataFrame, _: str) -> None:
         dates = merge_current(readings, rows, silver.interval_columns())
         hours = gold.located_hourly_peaks(readings.read(dates))
         peaks.replace(peaks.gathered(hours.withColumn(TARGET_DATE, utc_date("hour_ts")), dates), dates)
-        table.replace(latest_from_stored_peaks(store, peaks, as_of))
+        newest.follow(dates)
+        table.replace(newest.latest(as_of))
 
     drain(bronze, store.checkpoint(table.name), apply_portion)
     return table
 
 
-def maintain_load_volume(store: Store, bronze: DataFrame, period: str = "24 hours", step: str = "6 hours") -> Table:
+def maintain_load_volume(
+    store: Store, bronze: DataFrame, period: str = "24 hours", step: str = "6 hours", state_partitions: int | None = None
+) -> Table:
     """Count loaded, dropped and valueless rows per municipality over sliding periods of load time.
 
     Counts cannot be merged twice without doubling, so Spark's state store keeps them and hands over new totals.
@@ -83,30 +86,9 @@ def maintain_load_volume(store: Store, bronze: DataFrame, period: str = "24 hour
         with cached(rows.withColumn("window_date", utc_date("window_start"))) as changes:
             table.merge(changes, table.partitions_of(changes), _greatest_totals)
 
-    drain(totals, store.checkpoint(table.name), apply_portion, "update")
+    drain(totals, store.checkpoint(table.name), apply_portion, "update", state_partitions)
     return table
 
 
 def _greatest_totals(totals: DataFrame) -> DataFrame:
     return latest_rows(totals, ["window_start", "kommune"], ["n_rows"])
-
-
-def maintain_polling_sessions(store: Store, bronze: DataFrame, pause: timedelta = timedelta(hours=12)) -> Table:
-    """Keep each station's unbroken periods of being polled. A pause of `pause` or longer ends one.
-
-    A late run can join two sessions, so every portion replaces the whole table from Spark's session state.
-    Rows of the same run are counted before the shuffle, so a busy station costs one row per run and task.
-    """
-    table = store.table("gold", "polling_sessions", partition_by=None)
-    # Spark also joins sessions that merely touch, so the gap is the longest pause that does not end one.
-    gap = f"{pause // timedelta(microseconds=1) - 1} microseconds"
-    runs = silver.with_run_time(bronze.select(*SESSION_COLUMNS).dropna())
-    sessions = runs.groupBy("station_eoi", F.session_window("run_ts", gap)).agg(
-        F.min("run_ts").alias("first_run_ts"),
-        F.max("run_ts").alias("last_run_ts"),
-        F.size(F.collect_set("run_ts")).cast("long").alias("n_runs"),
-        F.count("*").alias("n_rows"),
-    )
-    finished = sessions.drop("session_window")
-    drain(finished, store.checkpoint(table.name), lambda rows, _: table.replace(rows), "complete")
-    return table

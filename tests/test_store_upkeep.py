@@ -1,21 +1,23 @@
-"""Running a store over a long time: wide rebuilds, settled months, the catalog and the health check."""
+"""Running a store over a long time: wide rebuilds, past months, the catalog and the health check."""
 
 from __future__ import annotations
 
 import os
 from datetime import timedelta
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import functions as F
 
 from airledger import cli
-from airledger.layers import silver
+from airledger.layers import gold, silver
 from airledger.monitoring.integrity import inconsistent_keys
 from airledger.plans.bronze import import_readings
 from airledger.plans.catalog import publish_tables
-from airledger.plans.gold import GEO_HOURLY, latest_from_stored_peaks, refresh_latest
+from airledger.plans.gold import GEO_HOURLY, refresh_latest
 from airledger.plans.silver import merge_current, merge_history, merge_silver, rebuild_silver
 from airledger.sources.store import TARGET_DATE, Store
+from airledger.sources.table import Table
 from tests.support import assert_same_rows, bronze_frame, data_files, reading, records, utc
 
 CLOCK = utc("2026-03-31 23:30")
@@ -37,25 +39,43 @@ def test_a_rebuild_over_many_dates_writes_one_file_for_each_small_date(spark, tm
     assert_same_rows(store.current.read().drop(TARGET_DATE), silver.current_readings(bronze))
 
 
-def test_settled_months_are_read_again_only_when_they_change(store):
+def test_past_months_are_read_again_only_when_they_change(store):
     def latest():
-        return latest_from_stored_peaks(store, GEO_HOURLY.table(store), CLOCK)
+        return GEO_HOURLY.newest_rows(store).latest(CLOCK)
 
     closed = [reading(day, at=f"2025-12-0{day}T10:00:00Z", station_eoi="closed") for day in (1, 2, 4)]
     reopened = [reading(5, at="2026-01-15T10:00:00Z"), reading(3), reading(9, at="9999-12-31T23:30:00-01:00")]
     deliver(store, *closed, *reopened, reading(9, at="9999-12-31T23:30:00-02:00"))
     assert records(latest(), "station_eoi", "value", "delta") == [("S1", 3.0, -2.0), ("closed", 4.0, 2.0)]
 
-    kept = data_files(f"{store.root}/state")
+    months = f"{store.root}/state/geo_hourly_newest_by_month"
+    kept = data_files(months)
     deliver(store, reading(7, "2026-03-26 00:00"))
     assert records(latest(), "station_eoi", "value", "delta") == [("S1", 7.0, 2.0), ("closed", 4.0, 2.0)]
-    assert data_files(f"{store.root}/state") == kept
+    assert data_files(months) == kept != set()
     assert not any("target_date=2025" in path for path in latest().inputFiles())
 
     deliver(store, closed[-1] | {"latitude": None, "_ingest_ts": CLOCK})
     assert records(latest(), "station_eoi", "value", "delta") == [("S1", 7.0, 2.0), ("closed", 2.0, 1.0)]
 
 
+def test_a_late_row_reads_no_full_rows_but_those_of_its_date_and_the_clocks(store):
+    days = ["2025-11-30", "2025-12-01", "2025-12-20", "2026-02-10", "2026-03-30", "2026-03-31", "2026-04-01"]
+    # Each station is named after the last day on which it reports.
+    deliver(store, *(reading(n, at=f"{day}T10:00:00Z", station_eoi=s) for n, day in enumerate(days) for s in days[n:]))
+    refresh_latest(store, CLOCK)
+
+    with patch.object(Table, "read", autospec=True, side_effect=Table.read) as read:
+        deliver(store, reading(9, at="2025-12-05T10:00:00Z", station_eoi="2025-12-20"))
+        latest = GEO_HOURLY.newest_rows(store).latest(CLOCK)
+    peaks_read = {date for (table, dates), _ in read.call_args_list if table.name == GEO_HOURLY.name for date in dates}
+    assert peaks_read == {"2025-12-05", "2026-03-31"}
+    assert ("2025-12-20", 2.0, -7.0) in records(latest, "station_eoi", "value", "delta")
+    for clock in (CLOCK, utc("2025-12-05 10:00"), utc("2026-05-01")):
+        expected = gold.latest_with_trend(gold.located_hourly_peaks(store.current.read()), clock)
+        assert_same_rows(GEO_HOURLY.newest_rows(store).latest(clock), expected)
+
+
 def test_published_tables_answer_sql_and_follow_new_dates_and_columns(spark, store):
     import_readings(store, bronze_frame(spark, [reading(1)]), "first load: 25/3")
     deliver(store, reading(1))

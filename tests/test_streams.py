@@ -8,13 +8,14 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from airledger.layers.snapshot import SNAPSHOT_CLOCK
+from airledger.monitoring.integrity import inconsistent_keys
 from airledger.sources import files, inputs
 from airledger.sources.store import Store
-from airledger.streaming import alerts, readings, sql, summaries
+from airledger.streaming import alerts, readings, sessions, sql, summaries
 from airledger.streaming.drills import stop_between_silver_writes
 from airledger.streaming.runner import drain
 from tests.stops import stop_after_write
-from tests.support import assert_same_rows, bronze_frame, data_files, expected_rows, reading, records
+from tests.support import assert_same_rows, bronze_frame, data_files, expected_rows, reading, records, utc
 
 # The table that a job keeps, the job, and what the table must hold in the end.
 JOBS = {
@@ -27,7 +28,7 @@ JOBS = {
         sql.STREAM_LATEST_TREND,
     ),
     "gold/load_volume": (summaries.maintain_load_volume, sql.STREAM_LOAD_MONITOR),
-    "gold/polling_sessions": (summaries.maintain_polling_sessions, sql.STREAM_POLLING_SESSIONS),
+    "gold/polling_sessions": (sessions.maintain_polling_sessions, sql.STREAM_POLLING_SESSIONS),
     "gold/revision_alerts": (alerts.maintain_revision_alerts, sql.STREAM_REVISION_ALERTS),
     "gold/air_warnings": (alerts.maintain_air_warnings, sql.STREAM_AIR_WARNINGS),
     "gold/dust_contradictions": (alerts.maintain_dust_check, sql.STREAM_DUST_CHECK),
@@ -66,6 +67,23 @@ def test_the_drill_stops_with_only_the_history_written(spark, store, awkward_dir
     assert not store.current.exists()
 
 
+def test_a_restart_mends_silver_tables_that_both_exist_and_disagree(spark, store, awkward_dir):
+    stream = inputs.stream_input(spark, awkward_dir, inputs.BRONZE_READINGS, portions=2)
+    assert stop_between_silver_writes(store, stream, after_portions=1)
+    assert not inconsistent_keys(store.current.read(), store.history.read()).isEmpty()
+    readings.maintain_silver(store, stream)
+    assert inconsistent_keys(store.current.read(), store.history.read()).isEmpty()
+
+
+def test_a_huge_table_arrives_in_portions_of_bounded_size(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(inputs, "MAX_PORTION_BYTES", 100)
+    spark.range(500, numPartitions=5).write.parquet(f"{tmp_path}/numbers.parquet")
+    sizes = []
+    stream = inputs.stream_input(spark, str(tmp_path), "numbers")
+    drain(stream, f"{tmp_path}/checkpoint", lambda rows, _: sizes.append(rows.count()))
+    assert sizes == [100] * 5
+
+
 @pytest.mark.parametrize("n_files", [1, 7])
 def test_an_input_table_arrives_whole_in_several_portions(spark, tmp_path, n_files):
     spark.range(700).repartition(n_files).write.parquet(f"{tmp_path}/numbers.parquet")
@@ -100,12 +118,24 @@ def test_a_late_row_withdraws_an_alert(deliver):
 
 
 def test_a_late_run_joins_two_sessions(deliver):
-    job = summaries.maintain_polling_sessions
+    job = sessions.maintain_polling_sessions
     twelve_hours_apart = [reading(1, "2026-03-25 00:00"), reading(1, "2026-03-25 12:00")]
     assert records(deliver(job, *twelve_hours_apart), "n_runs") == [(1,), (1,)]
     assert records(deliver(job, reading(1, "2026-03-25 06:00"), twelve_hours_apart[0]), "n_runs", "n_rows") == [(3, 4)]
 
 
+def test_a_session_grows_into_the_next_week_and_old_ones_are_left_alone(deliver, store):
+    job, sessions_path = sessions.maintain_polling_sessions, f"{store.root}/gold/polling_sessions"
+    deliver(job, reading(1, "2026-01-05 00:00"))
+    january = data_files(sessions_path)
+    deliver(job, reading(1, "2026-03-25 20:00"))
+    assert records(deliver(job, reading(1, "2026-03-26 07:59:59")), "first_run_ts", "n_runs") == [
+        (utc("2026-01-05 00:00"), 1),
+        (utc("2026-03-25 20:00"), 2),
+    ]
+    assert january < data_files(sessions_path)
+
+
 def test_many_differing_dust_copies_are_paired_in_time_that_follows_the_result(deliver):
     fine = [reading(value, variable="pm25_concentration") for value in [*range(1, 60_001), 200_000]]
     totals = [reading(value, variable="pm10_concentration") for value in [0, *range(60_000, 120_000)]]
@@ -114,11 +144,10 @@ def test_many_differing_dust_copies_are_paired_in_time_that_follows_the_result(d
     assert pairs == [(n, 0) for n in range(1, 60_001)] + [(200_000, n) for n in [0, *range(60_000, 120_000)]]
 
 
-def test_state_has_a_partition_per_core_and_the_session_keeps_its_setting(spark, tmp_path, awkward_dir):
+def test_state_has_the_partitions_asked_for_and_the_session_keeps_its_setting(spark, tmp_path, awkward_dir):
     session = spark.newSession()
     session.conf.set("spark.sql.shuffle.partitions", 500)
-    store = Store(session, str(tmp_path))
-    table = summaries.maintain_polling_sessions(store, inputs.stream_input(session, awkward_dir, "bronze_readings"))
-    state_stores = files.list_names(spark, f"{store.checkpoint(table.name)}/state/0")
-    assert len(state_stores) == spark.sparkContext.defaultParallelism
+    store, stream = Store(session, str(tmp_path)), inputs.stream_input(session, awkward_dir, inputs.BRONZE_READINGS)
+    table = summaries.maintain_load_volume(store, stream, state_partitions=3)
+    assert len(files.list_names(spark, f"{store.checkpoint(table.name)}/state/0")) == 3
     assert session.conf.get("spark.sql.shuffle.partitions") == "500"
