@@ -8,7 +8,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from airledger.analytics.series import trailing_means
+from airledger.analytics.series import is_usable, trailing_means
 from airledger.domain import (
     FINE_DUST,
     INDEX,
@@ -16,11 +16,13 @@ from airledger.domain import (
     OZONE,
     POOR_AIR,
     SERIES_KEY,
+    STATION_DESCRIPTION,
     SULPHUR_DIOXIDE,
     TOTAL_DUST,
 )
-from airledger.functions.instants import epoch_hour, from_epoch_hour, instant, local_date
-from airledger.functions.numbers import is_finite
+from airledger.functions.instants import epoch_hour, from_epoch_hour, hour_start, instant, local_date, parse_instant
+from airledger.layers import silver
+from airledger.operators.projection import with_columns_once
 
 # The World Health Organization's 2021 short-term guideline levels in µg/m³. The one for ozone applies to a day's
 # highest 8-hour mean, and the others to its mean.
@@ -50,14 +52,19 @@ def days_above_guidelines(series: DataFrame, zone: str, guidelines: Mapping[str,
     )
 
 
-def outlook(located_peaks: DataFrame, as_of: datetime, hours: int = 24, threshold: float = POOR_AIR) -> DataFrame:
-    """Summarise per municipality the index forecast for the `hours` after the one that holds `as_of`."""
+def outlook(bronze: DataFrame, as_of: datetime, hours: int = 24, threshold: float = POOR_AIR) -> DataFrame:
+    """Summarise per municipality the usable current index forecasts for the `hours` after the one that holds `as_of`.
+
+    Coordinates are not needed, and the readings without a station code count as one station. The start is part of
+    a reading's key, so other hours are left out before the current readings are chosen.
+    """
     first, last = (from_epoch_hour(epoch_hour(instant(as_of)) + offset) for offset in (1, hours))
-    index = located_peaks.where((F.col("variable") == INDEX) & is_finite("value"))
-    ahead = index.where(F.col("hour_ts").between(first, last))
-    poor_station = F.when(F.col("value") >= threshold, F.col("station_eoi"))
+    index = bronze.where(F.col("variable") == INDEX).select(*silver.VALUE_COLUMNS, *STATION_DESCRIPTION)
+    timed = with_columns_once(index, {"hour_ts": hour_start(parse_instant("time_from"))})
+    ahead = silver.current_readings(timed.where(F.col("hour_ts").between(first, last))).where(is_usable())
+    poor_station = F.when(F.col("value_double") >= threshold, F.struct("station_eoi"))
     by_hour = ahead.groupBy("kommune", "hour_ts").agg(
-        F.max("value").alias("peak"), F.count_distinct(poor_station).alias("n_poor")
+        F.max("value_double").alias("peak"), F.count_distinct(poor_station).alias("n_poor")
     )
     is_poor = F.col("peak") >= threshold
     return by_hour.groupBy("kommune").agg(

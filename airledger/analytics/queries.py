@@ -124,7 +124,7 @@ def guideline_exceedances(spark: SparkSession, data_dir: str, zone: str = LOCAL_
 
 def municipality_outlook(spark: SparkSession, data_dir: str, as_of: datetime = SNAPSHOT_CLOCK) -> DataFrame:
     """Tell each municipality whether, when and how widely the air turns poor in the next 24 hours."""
-    return health.outlook(gold.located_hourly_peaks(read_current(spark, data_dir)), as_of)
+    return health.outlook(read_bronze(spark, data_dir), as_of)
 
 
 def dashboard_selection_answers(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -299,9 +299,10 @@ FROM days JOIN guidelines USING (variable) WHERE level IS NOT NULL GROUP BY ALL
 
 MUNICIPALITY_OUTLOOK = f"""
 WITH hours AS (
-    SELECT kommune, hour_ts, max(value) AS peak, count(DISTINCT station_eoi) FILTER (value >= 3) AS n_poor
-    FROM ({GEO_HOURLY})
-    WHERE variable = 'AQI' AND isfinite(value)
+    SELECT kommune, date_trunc('hour', time_from_ts) AS hour_ts, max(value_double) AS peak,
+           count(DISTINCT [station_eoi]) FILTER (value_double >= 3) AS n_poor
+    FROM ({CURRENT})
+    WHERE variable = 'AQI' AND isfinite(value_double) AND {AT_MOST_AN_HOUR}
       AND hour_ts BETWEEN TIMESTAMP '2026-03-31 06:00:00' AND TIMESTAMP '2026-04-01 05:00:00'
     GROUP BY ALL
 )

@@ -14,7 +14,7 @@ from airledger.layers.bronze import BLANK, CORRUPT, RECORD, classify_lines
 from airledger.layers.responses import OK, classify_responses
 from airledger.layers.stations import registered_codes
 from airledger.operators.ranking import number_rows
-from airledger.operators.skew import sort_merged
+from airledger.operators.skew import look_up, sort_merged
 from airledger.sources.landing import run_time_of, with_file_landing_time
 from airledger.sources.scratch import materialize
 
@@ -56,15 +56,18 @@ def audit_files(lines: DataFrame) -> DataFrame:
     counted before the files are compared.
     """
     digest = F.when(F.col("kind") == RECORD, F.unhex(F.sha2("line", 256))).alias("digest")
-    distinct = classify_lines(with_file_landing_time(lines)).groupBy("file_path", "landed_at", "kind", digest).count()
-    first_seen = F.min("landed_at").over(Window.partitionBy("digest"))
-    marked = distinct.withColumn("is_resent", (F.col("kind") == RECORD) & (first_seen < F.col("landed_at")))
+    classified = classify_lines(with_file_landing_time(lines))
+    distinct = materialize(classified.groupBy("file_path", "landed_at", "kind", digest).count())
+    records = distinct.where(F.col("kind") == RECORD)
+    first_landings = records.groupBy("digest").agg(F.min("landed_at").alias("first_landed_at"))
+    others = distinct.where(F.col("kind") != RECORD)
+    marked = look_up(records, first_landings, ["digest"]).unionByName(others, allowMissingColumns=True)
     counted = {
         "n_lines": F.lit(True),
         "n_blank": F.col("kind") == BLANK,
         "n_records": F.col("kind") == RECORD,
         "n_corrupt": F.col("kind") == CORRUPT,
-        "n_resent": F.col("is_resent"),
+        "n_resent": F.col("first_landed_at") < F.col("landed_at"),
     }
     totals = (F.sum(F.when(matches, F.col("count")).otherwise(0)).alias(name) for name, matches in counted.items())
     report = marked.groupBy("file_path", "landed_at").agg(*totals).withColumn("run_ts", run_time_of("file_path"))

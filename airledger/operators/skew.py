@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -53,18 +53,22 @@ def look_up(rows: DataFrame, per_key: DataFrame, keys: Sequence[str], how: str =
     return rows.join(per_key.hint("rebalance"), list(keys), how)
 
 
-def fan_out_join(rows: DataFrame, links: DataFrame, key: str, links_per_shard: int = 200) -> DataFrame:
-    """Join rows with stored `links`, very many of which may share a key.
+def fan_out(links: DataFrame, key: str, links_per_shard: int = 200) -> Callable[[DataFrame], DataFrame]:
+    """Return a function that joins rows with stored `links`, very many of which may share a key.
 
     Spark judges skew by the size of a join's input, and misses a key whose few rows and many links make a huge
-    output. So the links of such a key are split into shards, and its rows are repeated for each shard.
+    output. So the links of such a key are split into shards, once, and its rows are repeated for each shard.
     """
     n_shards = F.ceil(F.count("*") / links_per_shard).alias("_n_shards")
     crowded = links.groupBy(key).agg(n_shards).where("_n_shards > 1")
     if crowded.isEmpty():
-        return rows.join(links, key)
+        return lambda rows: rows.join(links, key)
 
     crowded, n_shards = materialize(crowded), F.coalesce("_n_shards", F.lit(1))
     sharded = links.join(crowded, key, "left").withColumn("_shard", F.pmod(F.hash(*links.columns), n_shards))
-    repeated = rows.join(crowded, key, "left").withColumn("_shard", F.explode(F.sequence(F.lit(0), n_shards - 1)))
-    return repeated.join(sort_merged(sharded), [key, "_shard"]).drop("_shard", "_n_shards")
+
+    def join(rows: DataFrame) -> DataFrame:
+        repeated = rows.join(crowded, key, "left").withColumn("_shard", F.explode(F.sequence(F.lit(0), n_shards - 1)))
+        return repeated.join(sort_merged(sharded), [key, "_shard"]).drop("_shard", "_n_shards")
+
+    return join

@@ -97,7 +97,16 @@ def test_series_do_not_read_station_descriptions(query_plan):
 
 def test_each_text_is_parsed_once(query_plan):
     assert query_plan("station_series").count("regexp_extract(time_from") == 1
-    assert query_plan("landing_file_audit").count("from_json(") == 1
+    with patch.object(scratch, "_stored", wraps=scratch._stored) as store_step:
+        audit = query_plan("landing_file_audit")
+    assert "".join([audit, *(plan_of(call.args[0]) for call in store_step.call_args_list)]).count("from_json(") == 1
+    assert "Window" not in audit
+
+
+def test_the_outlook_picks_its_hours_before_the_first_shuffle(query_plan):
+    scanning_stage = query_plan("municipality_outlook").rpartition("Exchange")[2]
+    assert re.search(r"Filter .*hour_ts >= 2026-03-31", scanning_stage)
+    assert "EqualTo(variable,AQI)" in scanning_stage
 
 
 def test_the_wide_hourly_table_takes_one_shuffle(spark, small_dir):
