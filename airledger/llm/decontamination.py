@@ -137,7 +137,8 @@ def _describe_items(texts: pa.Array, search: QuoteSearch) -> pa.Array:
 def _weigh_items(benchmark: DataFrame, search: QuoteSearch) -> DataFrame:
     """Return the distinct items that have shingles. A shingle weighs one over the number of items that hold it."""
     result_type = "n_words long, window long, hashes array<long>"
-    describe = text_function(benchmark.sparkSession, lambda: partial(_describe_items, search=search), result_type, 1 << 20)
+    describe_items = partial(_describe_items, search=search)
+    describe = text_function(benchmark.sparkSession, lambda: describe_items, result_type, slice_bytes=1 << 20)
     distinct = benchmark.select(F.col("item_id").cast("long"), "text").distinct()
     numbered = distinct.select("*", F.monotonically_increasing_id().alias("item"), describe("text").alias("about"))
     items = materialize(numbered.select("item", "item_id", "text", "about.*"))

@@ -82,7 +82,9 @@ def _scan(texts: DataFrame, templates: DataFrame, banding: Banding, threshold: f
     first_place = F.min("place").alias("template_place")
     index = _with_bands(templates, banding, stride=1).groupBy("band", "template").agg(first_place)
     wanted = templates.select(
-        "template", "license", "category", F.size("shingles").alias("length"), F.array_distinct("shingles").alias("wanted")
+        *("template", "license", "category"),
+        F.size("shingles").alias("length"),
+        F.array_distinct("shingles").alias("wanted"),
     )
     retrieved = _with_bands(texts, banding, banding.stride).join(F.broadcast(index), "band")
     candidates = retrieved.join(F.broadcast(wanted), "template")
@@ -136,7 +138,8 @@ def scan_licenses(
     """
     texts = _with_shingles(docs.select(row_key(docs).alias("key"), "doc_id", "text"), banding)
     tables = _template_tables(docs.sparkSession, templates)
-    matches = reduce(lambda a, b: a.union(b), (_scan(texts, _with_shingles(t, banding), banding, threshold) for t in tables))
+    scans = (_scan(texts, _with_shingles(table, banding), banding, threshold) for table in tables)
+    matches = reduce(DataFrame.union, scans)
     best = matches.groupBy("key", "doc_id", "license").agg(F.max("match").alias("match"))
     per_document = best.groupBy("key", "doc_id").agg(F.collect_list("match").alias("matches"))
     standing = F.filter("matches", lambda match: ~F.exists("matches", lambda other: _is_outdone(match, other)))

@@ -136,7 +136,8 @@ def _with_leaders(docs: DataFrame, likeness: Likeness) -> DataFrame:
     rows = rows.withColumn("rank", F.struct(F.col("doc_id").isNull().alias("lacks_id"), "doc_id", "key"))
     worded = rows.where("n_shingles > 0")
 
-    distinct = worded.groupBy("digest", "n_shingles").agg(F.min("rank").alias("rank"), F.first("sketch").alias("sketch"))
+    alike = worded.groupBy("digest", "n_shingles")
+    distinct = alike.agg(F.min("rank").alias("rank"), F.first("sketch").alias("sketch"))
     nodes = settle(distinct.select("*", "rank.key", F.monotonically_increasing_id().alias("node")))
     linked = settle(_link_nodes(docs, nodes, likeness).join(nodes, "node").select("component", "digest", "rank"))
     leaders = linked.groupBy("component").agg(F.min("rank").alias("leader"))

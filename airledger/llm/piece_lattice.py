@@ -43,7 +43,8 @@ def piece_bytes(model: SentencePieceProcessor) -> list[bytes]:
         name = model.id_to_piece(piece_id)
         if model.is_byte(piece_id):
             return bytes.fromhex(name[3:-1])
-        return b"" if model.is_control(piece_id) or model.is_unknown(piece_id) else name.replace(WORD_MARK, " ").encode()
+        is_silent = model.is_control(piece_id) or model.is_unknown(piece_id)
+        return b"" if is_silent else name.replace(WORD_MARK, " ").encode()
 
     return [surface(piece_id) for piece_id in range(len(model))]
 

@@ -55,7 +55,11 @@ RULES = {
 
 def _like_a_neighbour(ordered: Column, key: Callable[[Column], Column]) -> Column:
     """Return the elements of a sorted array whose key occurs more than once."""
-    return F.filter(ordered, lambda x, i: (key(x) == key(F.get(ordered, i - 1))) | (key(x) == key(F.get(ordered, i + 1))))
+
+    def is_tied(element: Column, place: Column) -> Column:
+        return key(element).isin(key(F.get(ordered, place - 1)), key(F.get(ordered, place + 1)))
+
+    return F.filter(ordered, is_tied)
 
 
 def _with_repeat_words(rows: DataFrame) -> DataFrame:
@@ -68,7 +72,8 @@ def _with_repeat_words(rows: DataFrame) -> DataFrame:
 
     def spelled_out(tag: Column) -> Column:
         place = tag.bitwiseAND(0xFFFFFFFF).cast("int")
-        return F.struct(F.concat_ws(" ", *(words[place + step] for step in range(_WINDOW_WORDS))).alias("window"), place.alias("place"))
+        window = F.concat_ws(" ", *(words[place + step] for step in range(_WINDOW_WORDS)))
+        return F.struct(window.alias("window"), place.alias("place"))
 
     rows = with_columns_once(rows, {"tags": F.sort_array(F.transform(F.slice(words, 1, n_windows), tagged))})
     suspects = _like_a_neighbour(F.col("tags"), lambda tag: F.shiftright(tag, 32))
@@ -119,8 +124,9 @@ def sketch_quality(measured: DataFrame) -> DataFrame:
     def bucket(rule: Rule) -> Column:
         return F.ceil(F.log(F.greatest(_ratio(rule), F.lit(_NEARLY_ZERO))) / math.log(_BUCKET_RATIO))
 
-    cells = F.array(*(F.struct(F.lit(name).alias("rule"), bucket(rule).alias("bucket")) for name, rule in RULES.items()))
-    return merge_sketches(measured.where("NOT base_failed").select(*GROUP, F.inline(cells), F.lit(1).alias("n")))
+    cells = (F.struct(F.lit(name).alias("rule"), bucket(rule).alias("bucket")) for name, rule in RULES.items())
+    counted = measured.where("NOT base_failed").select(*GROUP, F.inline(F.array(*cells)), F.lit(1).alias("n"))
+    return merge_sketches(counted)
 
 
 def merge_sketches(sketches: DataFrame, keys: Sequence[str] = GROUP) -> DataFrame:

@@ -50,7 +50,8 @@ def repeated_passage_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's quality counts, and whether it is within the limits of its language and source."""
-    return judge_quality(read_documents(spark, data_dir)).select("doc_id", *COUNTS, "base_failed", "kept", "failed_rules")
+    verdicts = judge_quality(read_documents(spark, data_dir))
+    return verdicts.select("doc_id", *COUNTS, "base_failed", "kept", "failed_rules")
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -94,7 +94,9 @@ def _settled_chunks(giants: DataFrame, vocabulary: Vocabulary, chunk_bytes: int)
     return chunks.join(sort_merged(shifts), ["key", "number"]).select("key", "number", content)
 
 
-def encode_pieces(docs: DataFrame, model_file: str, giant_bytes: int = 32 << 10, chunk_bytes: int = 8 << 10) -> DataFrame:
+def encode_pieces(
+    docs: DataFrame, model_file: str, giant_bytes: int = 32 << 10, chunk_bytes: int = 8 << 10
+) -> DataFrame:
     """Return per row `doc_id`, `text` and its `token_ids`. Texts over `giant_bytes` are encoded in chunks.
 
     A null or empty text has no ids. Rows with null or equal ids, and repeated rows, each keep their own result.

@@ -63,7 +63,7 @@ class HammingIndex:
             self._tables.append((offsets, entries.astype(np.int32)))
 
     def search(self, queries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Return the numbers of query and stored fingerprint for every close pair. A pair may come up to three times."""
+        """Return the numbers of query and stored fingerprint for every close pair, up to three times each."""
         found = []
         for (first, width), (offsets, entries) in zip(_BLOCKS, self._tables):
             values = _block_values(queries, first, width)

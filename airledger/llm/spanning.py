@@ -88,7 +88,7 @@ def span_groups(members: DataFrame, payloads: DataFrame, make_test: TestMaker, b
     strays = split.where("label != hub").groupBy("group").agg(n_blocks.alias("n_parties"))
     if not strays.isEmpty():
         unsettled = settle(look_up(split, strays, ["group"]))
-        hosts = unsettled.select("*", _one_of("n_blocks").alias("block"), F.explode(_all_of("n_parties")).alias("party"))
+        hosts = unsettled.withColumn("block", _one_of("n_blocks")).withColumn("party", F.explode(_all_of("n_parties")))
         visitors = unsettled.where("label != hub").withColumn("party", _one_of("n_parties"))
         seats = hosts.unionByName(visitors.withColumn("block", F.explode(_all_of("n_blocks"))))
         forest = forest.union(_span(seats, ["block", "party"], payloads, make_test))

@@ -90,7 +90,10 @@ class _TextCoder:
         return list_array(ids, offsets_of(self._n_bytes[ids.to_numpy()]).searchsorted(offsets))
 
     def __call__(self, texts: pa.Array) -> pa.Array:
-        id_lists = self._cache.encode(texts, _word_borders, self._tokenize_words) if self._cache else self._tokenize(texts)
+        if self._cache:
+            id_lists = self._cache.encode(texts, _word_borders, self._tokenize_words)
+        else:
+            id_lists = self._tokenize(texts)
         ids, offsets = flat_values(id_lists)
         ended = np.insert(ids.to_numpy(), offsets[1:], self._end_id)
         return pa.record_batch(encode(ended, np.diff(offsets) + 1)).to_struct_array()

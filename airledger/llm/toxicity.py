@@ -95,7 +95,7 @@ def _suspect_terms(examples: DataFrame, max_terms: int) -> list[str]:
     stemmed = words.select("toxic", F.explode(distinct_stems).alias("stem")).where(F.length("stem") >= _STEM_LENGTHS[0])
     uses = words.select("toxic", F.explode("words").alias("term"))
     uses = uses.union(stemmed.select("toxic", F.concat("stem", F.lit(STEM_MARK))))
-    counts = uses.groupBy("term").agg(F.count_if("toxic").alias("n_toxic"), F.count_if(~F.col("toxic")).alias("n_clean"))
+    counts = uses.groupBy("term").agg(F.expr("count_if(toxic) AS n_toxic"), F.expr("count_if(NOT toxic) AS n_clean"))
     telling = counts.where("n_toxic >= 2 AND n_toxic > 2 * n_clean AND term != ''")
     return [row.term for row in telling.orderBy(F.expr("n_clean - n_toxic"), "term").take(max_terms)]
 
@@ -128,7 +128,8 @@ def learn_lexicon(
     flags = labels.select("doc_id", F.col("toxic").cast("boolean")).dropna().groupBy("doc_id")
     chosen = flags.agg(F.bool_or("toxic").alias("toxic")).orderBy(F.xxhash64("doc_id")).limit(max_examples)
     fold = text_function(spark, _text_folder, "string", _SLICE_BYTES)
-    folded = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("toxic", fold("text").alias("folded"))
+    labelled = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
+    folded = labelled.select("toxic", fold("text").alias("folded"))
 
     with staged(folded.distinct(), shared_folder(spark)) as examples:
         given = {Folder().fold(term) + STEM_MARK * term.endswith(STEM_MARK): w for term, w in base.weights.items()}

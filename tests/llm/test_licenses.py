@@ -13,7 +13,7 @@ from tests.support import records
 
 def test_each_template_is_found_at_any_offset_and_not_taken_for_its_relatives(spark):
     planted = [(template, offset) for template in TEMPLATES for offset in range(7)]
-    texts = [f"{prose(template, offset)} {template.text.upper()}. {prose(offset, offset % 3)}" for template, offset in planted]
+    texts = [f"{prose(template, n)} {template.text.upper()}. {prose(n, n % 3)}" for template, n in planted]
     assert records(scan_licenses(documents(spark, enumerate(texts)))) == [
         (doc, template.license, template.category, 1.0, offset) for doc, (template, offset) in enumerate(planted)
     ]
@@ -27,7 +27,8 @@ def test_containment_is_exact_and_scattered_words_are_no_statement(spark, bandin
     rows = [(1, edited(terms, [10])), (2, edited(terms, [10, 20])), (3, edited(terms, [5, 15, 25]))]
     rows += [(4, f"{first_half} {prose(4, 200)} {second_half}"), (5, f"{prose(5, 100_000)} {terms} {terms}")]
     rows += [(6, None), (7, ""), (8, "too short"), (None, terms), (None, terms), (1, terms)]
-    assert records(scan_licenses(documents(spark, rows), templates, banding=banding), "doc_id", "containment", "first_word") == [
+    found = scan_licenses(documents(spark, rows), templates, banding=banding)
+    assert records(found, "doc_id", "containment", "first_word") == [
         (None, 1.0, 0),
         (1, 0.9, 0),
         (1, 1.0, 0),

@@ -38,7 +38,7 @@ def test_suffixes_are_sorted_to_the_depth_asked_for(depth):
     [
         ("<P>a &amp;lt; <b>b</b>c&#233;\n d<br>e<p>1 < 2", ["a &lt; bcé d e", "1 < 2"]),
         ('<title>t</title><script>x="</p>"</script><!-- <p>c --><p title="a > b">text</i><style>p{', ["text"]),
-        ("<ul><li class='ad'>buy<li>item</ul><p class=cookie-notice>ok?<p>kept <button>no</button>too", ["item", "kept too"]),
+        ("<ul><li class='ad'>buy<li>a</ul><p class=cookie-notice>ok?<p>b <button>no</button>c", ["a", "b c"]),
         ('<div class="has-sidebar read" title="not hidden">shown</div><div hidden>not</div>', ["shown"]),
         ("<header>site</header><form><main><article><header>head</header></article></main></form>", ["head"]),
         ("<div>" * 50_000 + "deep" + "<a <" * 50_000, ["deep"]),
@@ -66,13 +66,14 @@ def test_an_article_loses_only_what_nearly_all_articles_hold(spark):
     plea, quote = prose("plea", 15), prose("quote", 20)
     articles = [[prose(n, 30), *[quote] * (n < 5)] for n in range(10)]
     comment = "<section id='comments'><article>First!</article></section>"
-    rows = [(n, "//a.example/", f"<article>{unmarked_page(*a, plea)}</article>{comment}") for n, a in enumerate(articles)]
-    assert records(extract_main_text(pages(spark, rows)), "page_id", "text") == list(enumerate(map("\n\n".join, articles)))
+    bodies = [f"<article>{unmarked_page(*article, plea)}</article>{comment}" for article in articles]
+    extracted = extract_main_text(pages(spark, [(n, "//a.example/", body) for n, body in enumerate(bodies)]))
+    assert records(extracted, "page_id", "text") == list(enumerate(map("\n\n".join, articles)))
 
 
 def test_copies_keep_their_text_and_odd_rows_get_a_result(spark):
     text, long = prose(1, 50), prose("long", 200_000)
-    rows = [(1, "http://a.example/", text), (1, "http://a.example/", text), (2, "http://a.example/", f"<nav>x</nav>{text}")]
+    rows = [(page, "http://a.example/", body) for page, body in [(1, text), (1, text), (2, f"<nav>x</nav>{text}")]]
     rows += [(None, None, None), (3, "no address", ""), (4, "http://b.example/", "<p></p>"), (5, None, f"<p>{long}")]
     expected = [(None, ""), (1, text), (1, text), (2, text), (3, ""), (4, ""), (5, long)]
     assert records(extract_main_text(pages(spark, rows)), "page_id", "text") == expected

@@ -71,4 +71,5 @@ def test_one_row_of_each_group_stays_whatever_the_ids(spark):
 
 
 def test_the_query_agrees_with_its_statement(spark, small_dir):
-    assert_same_rows(queries.near_duplicate_groups(spark, small_dir), expected_rows(small_dir, sql.NEAR_DUPLICATE_GROUPS))
+    expected = expected_rows(small_dir, sql.NEAR_DUPLICATE_GROUPS)
+    assert_same_rows(queries.near_duplicate_groups(spark, small_dir), expected)

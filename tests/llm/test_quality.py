@@ -24,7 +24,8 @@ def test_counts_and_the_base_rule_hold_at_their_edges(spark):
     texts = [prose(1, 49), prose(1, 50), f"{half} {prose(2, 30)} {half}", f"{half} {prose(2, 29)} {half}"]
     texts += [None, "a a a", "a a a a", "x\n \n \nx\nx ", prose(3, 100_000), "la " * 20_000]
     texts += ["".join(rng.choices(parts, k=n)) for n in range(80)]
-    measured = records(quality.measure_quality(documents(spark, enumerate(texts))), "doc_id", *quality.COUNTS, "base_failed")
+    counts = quality.measure_quality(documents(spark, enumerate(texts)))
+    measured = records(counts, "doc_id", *quality.COUNTS, "base_failed")
     assert [row[1:-1] for row in measured] == list(map(brute_force.quality_counts, texts))
     assert [row[-1] for row in measured[:5]] == [True, False, False, True, True]
 
@@ -42,7 +43,8 @@ def test_merged_sketches_equal_one_sketch_and_keep_their_error_bound(spark):
 
 def test_the_same_text_passes_where_it_is_usual_and_small_groups_borrow_limits(spark):
     usual = [(n, with_symbols(n, 0), "en", "news") for n in range(200)]
-    usual += [(n, with_symbols(n, 28 + n % 4), *group) for n in range(200, 220) for group in [("en", "code"), (None, None)]]
+    for group in [("en", "code"), (None, None)]:
+        usual += [(len(usual) + n, with_symbols(n, 28 + n % 4), *group) for n in range(20)]
     probes = [("en", "news"), ("en", "code"), ("en", "rare"), (None, "rare"), ("xx", "rare")]
     rows = usual + [(1000 + n, with_symbols(0, 30), *group) for n, group in enumerate(probes)] + [(None, None)]
     judged = quality.judge_quality(documents(spark, rows), min_docs=20)

@@ -60,7 +60,8 @@ def test_repeats_are_exact_when_groups_overflow_and_arrays_go_to_disk(spark):
 
 def test_removal_keeps_whole_characters_and_all_other_rows(spark):
     passage, twice = prose(1, 90), prose(2, 90)
-    rows = [(1, f"a é{passage}é b"), (None, f"c è{passage}è d"), (1, "same id"), (2, twice), (2, twice), (3, None), (4, "")]
+    rows = [(1, f"a é{passage}é b"), (None, f"c è{passage}è d"), (1, "same id")]
+    rows += [(2, twice), (2, twice), (3, None), (4, "")]
     assert surviving(remove_repeats(documents(spark, rows)), "doc_id", "text", "n_chars") == [
         (1, "a é b", 5),
         (1, "same id", 7),

@@ -21,10 +21,12 @@ from tests.llm.samples import documents, given_texts, prose
 from tests.support import records
 
 BYTE_PAIRS = inputs.tokenizer_file(inputs.BYTE_PAIR_TOKENIZER)
+WORD_PAIRS = inputs.tokenizer_file("word_bpe_49k.json")
 
 
 def expected_rows(rows: list[tuple], tokenizer_file: str) -> list[tuple]:
-    encodings = Tokenizer.from_file(tokenizer_file).encode_batch([text or "" for _, text in rows], add_special_tokens=False)
+    texts = [text or "" for _, text in rows]
+    encodings = Tokenizer.from_file(tokenizer_file).encode_batch(texts, add_special_tokens=False)
     ids = [np.array([*encoding.ids, 0], "<u4") for encoding in encodings]
     starts = accumulate(map(len, ids), initial=0)
     return [(doc, start, len(own), own.tobytes()) for (doc, _), start, own in zip(rows, starts, ids)]
@@ -44,7 +46,7 @@ def test_coding_is_undone_by_decoding(sequences):
     assert [value for _, part in varbyte.decode(pa.record_batch(coded)) for value in part] == values
 
 
-@pytest.mark.parametrize("tokenizer_file", [BYTE_PAIRS, inputs.tokenizer_file("word_bpe_49k.json")], ids=["bytes", "words"])
+@pytest.mark.parametrize("tokenizer_file", [BYTE_PAIRS, WORD_PAIRS], ids=["bytes", "words"])
 def test_odd_texts_come_back_in_order_from_many_files(spark, tmp_path, tokenizer_file):
     session, rng = spark.newSession(), random.Random(0)
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
@@ -53,7 +55,8 @@ def test_odd_texts_come_back_in_order_from_many_files(spark, tmp_path, tokenizer
     rows = [(3 * n, "".join(rng.choices(parts, k=n % 25))) for n in range(400)]
     rows = [(None, "no id"), (-9, None), (-8, "twice"), (-8, "twice"), *rows, (2**40, prose("long", 50_000))]
 
-    write_token_files(documents(session, rng.sample(rows, len(rows))).coalesce(2), str(tmp_path), tokenizer_file, file_bytes=1)
+    shuffled = documents(session, rng.sample(rows, len(rows))).coalesce(2)
+    write_token_files(shuffled, str(tmp_path), tokenizer_file, file_bytes=1)
     (tmp_path / "tokens-000000-0000-orphaned.svb").write_bytes(b"left by a lost task")
     assert records(read_token_files(session, str(tmp_path))) == expected_rows(rows, tokenizer_file)
     assert len(list(tmp_path.glob("*.svb"))) > 10

@@ -35,7 +35,8 @@ def test_disguised_terms_match_and_harmless_words_do_not(text, expected):
 
 def test_scores_follow_weights_and_length_and_reach_the_end_of_a_long_text(spark):
     lexicon = Lexicon({"loser": 2.0, "scum": 0.5})
-    rows = [(1, "loser scum" + " so" * 298), (2, "so " * 89_899 + "loser"), (3, "loser"), (4, ""), (4, ""), (None, None)]
+    rows = [(1, "loser scum" + " so" * 298), (2, "so " * 89_899 + "loser"), (3, "loser")]
+    rows += [(4, ""), (4, ""), (None, None)]
     docs = documents(spark, rows)
     scores = [score for _, score in records(score_toxicity(docs, lexicon))]
     assert scores == pytest.approx([1 - math.exp(-evidence) for evidence in (0, 2.5 / 2, 2 / 30, 2 / 1.01**0.5, 0, 0)])
@@ -55,6 +56,7 @@ def test_learning_finds_a_new_stem_and_ignores_what_only_accompanies_it(spark):
 
 def test_the_query_is_accurate_on_held_out_labels(spark, medium_dir):
     held_out = queries.toxicity_scores(spark, medium_dir).where("held_out")
-    outcomes = records(held_out.join(spark.read.parquet(f"{medium_dir}/labels.parquet"), "doc_id"), "toxic", "predicted")
+    labels = spark.read.parquet(f"{medium_dir}/labels.parquet")
+    outcomes = records(held_out.join(labels, "doc_id"), "toxic", "predicted")
     assert outcomes.count((0, 1)) <= 0.01 * len(outcomes)
     assert outcomes.count((1, 1)) >= 3 * outcomes.count((1, 0))
