@@ -68,7 +68,8 @@ def maintain_polling_sessions(store: Store, bronze: DataFrame, pause: timedelta
 
     def apply_portion(rows: DataFrame, portion: str) -> None:
         counted = rows.groupBy("station_eoi", "run_ts").count()
-        with cached(counted.withColumns({"portion": F.lit(portion), _RUN_DAY: F.floor(epoch_hour("run_ts") / 24)})) as new:
+        run_day = F.floor(epoch_hour("run_ts") / 24)
+        with cached(counted.withColumns({"portion": F.lit(portion), _RUN_DAY: run_day})) as new:
             days = runs.partitions_of(new)
             runs.append_missing(new, days)
         weeks = {str(int(day) // 7) for day in days}

@@ -61,7 +61,11 @@ def maintain_latest_trend(store: Store, bronze: DataFrame, as_of: datetime | Non
 
 
 def maintain_load_volume(
-    store: Store, bronze: DataFrame, period: str = "24 hours", step: str = "6 hours", state_partitions: int | None = None
+    store: Store,
+    bronze: DataFrame,
+    period: str = "24 hours",
+    step: str = "6 hours",
+    state_partitions: int | None = None,
 ) -> Table:
     """Count loaded, dropped and valueless rows per municipality over sliding periods of load time.
 

@@ -23,7 +23,9 @@ _MUNICIPALITY = pa.struct({"name": _TEXT, "areacode": _TEXT})
 _ANSWER = {"http_status": pa.int32(), "body": _TEXT}
 _SCHEMAS = {
     "bronze_readings": BRONZE_SCHEMA,
-    "stations": pa.schema({"eoi": _TEXT, "name": _TEXT, "latitude": _NUMBER, "longitude": _NUMBER, "kommune": _MUNICIPALITY}),
+    "stations": pa.schema(
+        {"eoi": _TEXT, "name": _TEXT, "latitude": _NUMBER, "longitude": _NUMBER, "kommune": _MUNICIPALITY}
+    ),
     "station_responses": pa.schema({"response_id": pa.int64(), "fetched_at": INSTANT, **_ANSWER}),
     "forecast_responses": pa.schema(
         {"response_id": pa.int64(), "run_ts": INSTANT, "station_eoi": _TEXT, "variable": _TEXT, **_ANSWER}
@@ -120,7 +122,7 @@ JOBS = {
         [(0, utc("2026-03-29"), False), (1, utc("2026-03-30"), False), (2, None, True)],
     ),
     "silver_fanout_restart": Example(
-        bronze(*revised("S1", 1, 2, None) * 4, *revised(None, 5), reading(6, station_eoi=None), reading(1, variable=None)),
+        bronze(*revised("S1", 1, 2, None) * 4, *revised(None, 5), *revised(None, 6), reading(1, variable=None)),
         "station_eoi _ingest_ts value_double n_versions first_valid_from n_open",
         [(None, T1, 6, 1, T1, 1), ("S1", T3, None, 3, T1, 1)],
     ),
@@ -229,7 +231,9 @@ MONITORING = {
         [(T1, None, 1, 0, 1, 0, 0), (T1, 2, 4, 1, 2, 1, 0), (T2, None, 4, 0, 3, 1, 2)],
     ),
     "silver_merge_metrics": Example(
-        bronze(*revised("S1", "NaN", "NaN", None), *revised(None, None, "n/a", 1), reading(0), reading(0, variable=None)),
+        bronze(
+            *revised("S1", "NaN", "NaN", None), *revised(None, None, "n/a", 1), reading(0), reading(0, variable=None)
+        ),
         "_ingest_ts n_inserted n_changed n_unchanged n_erased n_discarded",
         [(T1, 2, 0, 0, 0, 1), (T2, 0, 0, 2, 0, 0), (T3, 0, 2, 0, 1, 0)],
     ),
@@ -309,7 +313,7 @@ ANALYSES = {
         [(0, 1, 3, 3, 3), (23, 4, 4, 3, 9)],
     ),
     "variable_correlation": Example(
-        bronze(*(reading(v, at=at(n), variable=name) for name, values in _HOURLY.items() for n, v in enumerate(values))),
+        bronze(*(reading(v, at=at(n), variable=name) for name in _HOURLY for n, v in enumerate(_HOURLY[name]))),
         "variable_a variable_b n_hours correlation",
         [("AQI", OZONE, 3, approx(0.5)), ("AQI", DUST, 4, None), (OZONE, DUST, 3, None)],
     ),
@@ -319,7 +323,9 @@ ANALYSES = {
         [(-1, 1, T2, 3, -1.5), (4, -2, T1, -2, None), (5, 0, None, None, None)],
     ),
     "largest_revisions": Example(
-        bronze(*(row for code in "KJIHGFEDCB" for row in revised(code, 1, 2)), *revised("Z", 5, 3, 3), *revised("A", 1, 1)),
+        bronze(
+            *(row for code in "KJIHGFEDCB" for row in revised(code, 1, 2)), *revised("Z", 5, 3, 3), *revised("A", 1, 1)
+        ),
         "run_ts place station_eoi delta",
         [(T2, 1, "Z", -2), *((T2, place, code, 1) for place, code in enumerate("BCDEFGHIJ", 2))],
     ),
@@ -361,7 +367,8 @@ ANALYSES = {
     ),
     # On the equator a grid step is 11.1 km, so a site reaches the points up to the root of five steps away.
     "map_surface": Example(
-        stations(A=(0.0, 180.0), B=(0.0, -180.0)) | bronze(*revised("A", 1), *revised("B", 4), reading(2, at=at(11), station_eoi="A")),
+        stations(A=(0.0, 180.0), B=(0.0, -180.0))
+        | bronze(*revised("A", 1), *revised("B", 4), reading(2, at=at(11), station_eoi="A")),
         "lat_index lon_index n_sites value",
         [
             (north, east - 1800 if east >= 0 else east + 1800, 2, approx(3))
