@@ -76,7 +76,8 @@ def test_an_update_rewrites_only_the_dates_it_touches_and_can_empty_one(spark, s
 
     land_reading(store, reading(3, at="2026-03-26T10:00:00Z", loaded="2026-03-26 00:00", latitude=None))
     update_store(store, CLOCK, "run")
-    assert len(first_day) == 7
+    # Two silver tables, five dated gold tables, and the day's newest rows.
+    assert len(first_day) == 8
     assert first_day < data_files(store.root)
     assert records(GEO_HOURLY.read(store), "value") == [(1.0,)]
     assert records(latest_table(store).read(), "value", "trend") == [(1.0, "No trend")]
