@@ -9,6 +9,8 @@ carried along until the last stage, whatever their names, and an empty table giv
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from airledger.llm import inputs
@@ -17,6 +19,7 @@ from airledger.llm.near_duplicates import drop_near_duplicates
 from airledger.llm.repeated_passages import remove_repeats
 from airledger.llm.sentence_pieces import encode_and_verify
 from airledger.llm.toxicity import drop_toxic, learn_lexicon
+from airledger.session import build_session
 from airledger.sources.inputs import read_input
 from airledger.sources.scratch import materialize
 
@@ -61,3 +64,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    """Run the pipeline from the command line."""
+    parser = argparse.ArgumentParser(description="Filter, de-duplicate and tokenize the documents of a data folder.")
+    parser.add_argument("data", help="a folder with documents.parquet, labels.parquet and benchmark.parquet")
+    parser.add_argument("output", help="a new folder for the token ids, as Parquet")
+    options = parser.parse_args()
+    run(build_session(), options.data).write.parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()
