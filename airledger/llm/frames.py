@@ -8,6 +8,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from airledger.functions.columns import quoted_name
 from airledger.llm.arrays import bounded_slices, flat_bytes
 from airledger.sources.scratch import materialize
 
@@ -26,7 +27,7 @@ def row_key(docs: DataFrame) -> Column:
 
 def own_columns(rows: DataFrame, **replacements: Column) -> list[Column]:
     """Return the columns of `rows`, some of them replaced, bound so that no name in a join can clash with them."""
-    bound = {name: rows["`" + name.replace("`", "``") + "`"] for name in rows.columns}
+    bound = {name: rows[quoted_name(name)] for name in rows.columns}
     return [replacements.get(name, column).alias(name) for name, column in bound.items()]
 
 
@@ -36,12 +37,13 @@ def settle(rows: DataFrame) -> DataFrame:
     They would otherwise stay until a garbage collection, and a job of many steps would need disk for all of them.
     """
     settings = rows.sparkSession.conf
-    usual = settings.get(_SHUFFLE_CLEANUP_SETTING)
+    if settings.get(_SHUFFLE_CLEANUP_SETTING, None) is not None:
+        return materialize(rows)
     settings.set(_SHUFFLE_CLEANUP_SETTING, True)
     try:
         return materialize(rows)
     finally:
-        settings.set(_SHUFFLE_CLEANUP_SETTING, usual)
+        settings.unset(_SHUFFLE_CLEANUP_SETTING)
 
 
 def use_small_batches(spark: SparkSession) -> None:
