@@ -5,7 +5,7 @@ into windows of that size. So such a quote holds a window with exactly the item'
 holds windows with close fingerprints. All fingerprints within the Hamming radius are retrieved, and each is then
 verified on weighted shingles.
 
-The corpus is never shuffled. The benchmark travels to it in parts of bounded size, each of which costs one scan.
+The search shuffles no document. The benchmark travels to them in parts of bounded size, one scan for each.
 """
 
 from __future__ import annotations
@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airledger.llm.arrays import ranges, scramble
-from airledger.llm.frames import text_function
+from airledger.llm.frames import row_key, settle, text_function
 from airledger.llm.simhash import HammingIndex, WindowHasher, entries_per_fingerprint
 from airledger.llm.words import Words, shingle_hashes, split_words
 from airledger.operators.skew import look_up, sort_merged
@@ -173,7 +173,9 @@ def find_quotes(docs: DataFrame, benchmark: DataFrame, search: QuoteSearch = Quo
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, search: QuoteSearch = QuoteSearch()) -> DataFrame:
     """Return the rows, with all their columns, in which `find_quotes` finds nothing."""
-    for number, find in enumerate(_finders(benchmark, search)):
-        # Storing the rows between parts keeps a task from holding more than one index.
-        docs = (materialize(docs) if number else docs).where(F.size(find("text")) == 0)
-    return docs
+    first, *others = (F.size(find("text")) > 0 for find in _finders(benchmark, search))
+    if others:
+        # Further parts of the benchmark get scans of their own, so that no task holds more than one index.
+        found = settle(reduce(DataFrame.union, (docs.where(q).select(row_key(docs).alias("key")) for q in others)))
+        docs = docs.join(found, row_key(docs) == found["key"], "left_anti")
+    return docs.where(~first)
