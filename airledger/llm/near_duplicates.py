@@ -1,7 +1,7 @@
 """Near-duplicate documents, found with HyperMinHash and confirmed on whole shingle sets.
 
 1. Every text is sketched, and texts with equal shingle sets become one node.
-2. Nodes that agree on a band of registers share a bucket.
+2. Nodes that agree on a band of registers share a bucket. Crowded buckets shed the nodes that provably link to none.
 3. Within buckets, the collision-corrected estimate connects likely duplicates into families.
 4. Within families, exact intersections connect true duplicates into components.
 
@@ -22,7 +22,7 @@ import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from airledger.llm.arrays import binary_array, flat_bytes, offsets_of, ranges
+from airledger.llm.arrays import binary_array, flat_bytes, list_array, offsets_of, ranges
 from airledger.llm.frames import own_columns, row_key, settle, text_function
 from airledger.llm.hyperminhash import (
     SKETCH,
@@ -38,6 +38,7 @@ from airledger.operators.skew import look_up, sort_merged
 
 # In a block of texts, this many shingles weigh as much as one more text.
 _SHINGLES_PER_SEAT = 1000
+_SLICE_BYTES = 1 << 19
 
 
 class Likeness(NamedTuple):
@@ -95,30 +96,64 @@ def _exact_test(texts: pa.Array, likeness: Likeness) -> SimilarityTest:
 
 
 def _bucket_members(nodes: DataFrame, likeness: Likeness) -> DataFrame:
-    """Return `group`, `node` and the number of `encounters` in buckets with company. Like buckets are one group."""
+    """Return `group`, `size`, `node` and its `encounters` for buckets with company. Like buckets are one group."""
     # The closest that a set of n shingles comes to another set is n / (n + 1).
     linkable = nodes.where(100 * F.col("n_shingles") >= likeness.percent * (F.col("n_shingles") + 1))
     band_rows = partial(_band_rows, width=registers_per_band(likeness.percent / 100, likeness.miss_rate))
     banded = linkable.select("node", "sketch").mapInArrow(band_rows, "bucket long, node long")
     buckets = banded.groupBy("bucket").agg(F.count("*").alias("size"), F.bit_xor(F.xxhash64("node")).alias("group"))
     shared = look_up(sort_merged(banded), buckets.where("size > 1"), ["bucket"])
-    return shared.groupBy("group", "node").agg(F.sum("size").alias("encounters"))
+    return shared.groupBy("group", "size", "node").agg(F.sum("size").alias("encounters"))
+
+
+def _texts_of(docs: DataFrame, nodes: DataFrame) -> DataFrame:
+    """Return the text of each `node` of a stored table as its `payload`."""
+    fetched = docs.select(row_key(docs).alias("key"), "text").join(nodes.select("key", "node"), "key")
+    return settle(fetched.groupBy("key", "node").agg(F.first("text").alias("payload")).drop("key"))
+
+
+def _shingle_lists(texts: pa.Array, shingle_words: int) -> pa.Array:
+    hashes, offsets = shingle_sets(texts, shingle_words)
+    return list_array(hashes.view(np.int64), offsets)
+
+
+def _without_loners(docs: DataFrame, members: DataFrame, likeness: Likeness) -> DataFrame:
+    """Take out of crowded buckets the nodes with too many shingles of their own to link to any other member.
+
+    A passage that many documents share fills buckets with texts that are not alike, and comparing those would take
+    quadratic time. Counting shingles takes linear time, and loses no link.
+    """
+    is_crowded = F.col("size") > likeness.block_size
+    crowd = members.where(is_crowded)
+    if crowd.isEmpty():
+        return members
+    shingle_lists = partial(_shingle_lists, shingle_words=likeness.shingle_words)
+    shingles = text_function(docs.sparkSession, lambda: shingle_lists, "array<long>", _SLICE_BYTES)
+    texts = _texts_of(docs, settle(crowd.select("key", "node").distinct()))
+    uses = texts.select("node", F.explode(shingles("payload")).alias("shingle"))
+    holders = uses.groupBy("shingle").agg(F.count("*").alias("n_holders"), F.min("node").alias("node"))
+    own = holders.where("n_holders = 1").groupBy("node").agg(F.count("*").alias("n_own"))
+
+    counted = settle(crowd.join(own, "node", "left").fillna({"n_own": 0}))
+    compared = look_up(counted, counted.groupBy("group").agg(F.min("n_own").alias("least_own")), ["group"])
+    may_link = 100 * F.expr("n_shingles - n_own") >= likeness.percent * F.expr("n_shingles + least_own")
+    return members.where(~is_crowded).union(compared.where(may_link).select(members.columns))
 
 
 def _link_nodes(docs: DataFrame, nodes: DataFrame, likeness: Likeness) -> DataFrame:
     """Return `node` and `component` for the nodes that have a near duplicate."""
-    bucketed = settle(_bucket_members(nodes, likeness))
-    centralities = bucketed.groupBy("node").agg(F.sum("encounters").alias("centrality"))
-    suspects = settle(nodes.join(centralities, "node"))
-    members = bucketed.join(suspects, "node").select("group", "node", "centrality", F.lit(1).alias("weight"))
+    bucketed = _bucket_members(nodes, likeness).groupBy("node")
+    buckets = F.collect_list(F.struct("group", "size")).alias("buckets")
+    suspects = settle(nodes.join(bucketed.agg(buckets, F.sum("encounters").alias("centrality")), "node"))
+    members = suspects.select(F.inline("buckets"), "node", "key", "n_shingles", "centrality")
+    members = _without_loners(docs, members, likeness).select("group", "node", "centrality", F.lit(1).alias("weight"))
     sketches = suspects.select("node", F.col("sketch").alias("payload"))
     likely = span_groups(members, sketches, partial(_estimate_test, likeness=likeness), likeness.block_size)
 
     weight = (1 + F.col("n_shingles") / _SHINGLES_PER_SEAT).alias("weight")
     related = connected_components(likely).join(suspects, "node")
     members = settle(related.select(F.col("component").alias("group"), "node", "centrality", weight, "key"))
-    fetched = docs.select(row_key(docs).alias("key"), "text").join(members.select("key", "node"), "key")
-    texts = settle(fetched.groupBy("key", "node").agg(F.first("text").alias("payload")).drop("key"))
+    texts = _texts_of(docs, members)
     confirmed = span_groups(members.drop("key"), texts, partial(_exact_test, likeness=likeness), likeness.block_size)
     return connected_components(confirmed)
 
@@ -129,7 +164,7 @@ def _with_leaders(docs: DataFrame, likeness: Likeness) -> DataFrame:
         docs.sparkSession,
         lambda: partial(_sketch_texts, shingle_words=likeness.shingle_words),
         "n_shingles long, digest binary, sketch binary",
-        slice_bytes=1 << 19,
+        _SLICE_BYTES,
     )
     sketched = docs.select(row_key(docs).alias("key"), "doc_id", sketch("text").alias("sketched"))
     rows = settle(sketched.select("key", "doc_id", "sketched.*"))

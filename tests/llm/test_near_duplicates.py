@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import random
+from unittest.mock import patch
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
-from airledger.llm import hyperminhash, queries, sql
+from airledger.llm import hyperminhash, near_duplicates, queries, sql
 from airledger.llm.arrays import offsets_of
 from airledger.llm.near_duplicates import Likeness, drop_near_duplicates, find_near_duplicates
 from tests.llm import brute_force
@@ -62,6 +63,15 @@ def test_crowds_that_are_split_into_blocks_lose_no_link(spark):
     assert found == brute_force.near_duplicates(by_id)
 
 
+def test_texts_that_only_share_a_passage_are_not_compared(spark):
+    shared = prose("shared", 300)
+    texts = dict(enumerate(f"{shared} {prose(n // 2 if n < 2 else n, 60 + n % 2)}" for n in range(400)))
+    with patch.object(near_duplicates, "span_groups", wraps=near_duplicates.span_groups) as span:
+        found = records(find_near_duplicates(documents(spark, texts.items()), Likeness(block_size=2)).where("NOT kept"))
+    assert found == [(1, 357, 0, False)]
+    assert span.call_args.args[0].count() < 10
+
+
 def test_one_row_of_each_group_stays_whatever_the_ids(spark):
     text, other, third = prose(1, 60), prose(2, 60), prose(3, 60)
     rows = [(None, text), (7, edited(text, [0])), (5, text), (5, text), (5, other), (None, third), (None, third)]
