@@ -8,17 +8,21 @@ half as long (Nong, Zhang and Chan, "Two efficient algorithms for linear time su
 A queue entry is a suffix's position and the length of the prefix that it shares with the entry before. Those
 lengths are induced along with the order, on every level of the recursion (Bingmann, Fischer and Osipov, "Inducing
 suffix and LCP arrays in external memory"). All steps work on blocks, and every large array is a mapped file.
+
+A suffix's key in the queue is its first symbol, its direction, and for how long that symbol runs on. So a popped
+suffix induces the whole run before it at once, and repetitive text needs no more steps than any other.
 """
 
 from __future__ import annotations
 
 import tempfile
 from collections.abc import Iterable, Iterator
+from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
 
-from airledger.llm.arrays import run_heads
+from airledger.llm.arrays import ranges, run_heads
 
 # Consecutive suffixes in sorted order: their positions, and how many symbols each shares with the one before.
 SuffixBlock = tuple[np.ndarray, np.ndarray]
@@ -76,14 +80,12 @@ class SuffixQueue:
         self._positions = space.filled(self._size, -1, position_type)
         self._shared = space.filled(self._size + 1, 0, np.int16)
 
-    def push(self, keys: np.ndarray, positions: np.ndarray, shared: np.ndarray | None) -> None:
+    def push(self, keys: np.ndarray, positions: np.ndarray, shared: np.ndarray) -> None:
         """Add entries, whose keys must be sorted."""
         numbers = np.arange(len(keys))
         slots = self._free[keys] + numbers - np.maximum.accumulate(numbers * run_heads(keys))
         self._free[keys] = slots + 1
-        self._positions[slots] = positions
-        if shared is not None:
-            self._shared[slots] = shared
+        self._positions[slots], self._shared[slots] = positions, shared
 
     def drain(self) -> Iterator[SuffixBlock]:
         """Pop, again and again, as many of the least entries as no later push can come between."""
@@ -103,102 +105,121 @@ class SuffixQueue:
 class _SharedPrefixes:
     """Induces common-prefix lengths.
 
-    Neighbours with the same first symbol share one symbol more than the suffixes that induced them, and those share
-    the least of the lengths popped between them.
+    Neighbours with the same key share their first run, and then as much as the suffixes that induced them. Those
+    share the least of the lengths popped between them.
     """
 
-    def __init__(self, space: Workspace, alphabet: int, cap: int) -> None:
-        self._cap, self._n_popped = cap, 0
+    def __init__(self, space: Workspace, n_keys: int, cap: int) -> None:
+        self._n_popped = 0
         self._last_with_at_most = np.full(cap + 1, -1)
-        self._since = space.filled(alphabet, -1, np.int64)
+        self._since = space.filled(n_keys, -1, np.int64)
 
-    def start_with(self, symbol: np.ndarray) -> None:
-        """Note a suffix that was pushed before anything was popped."""
-        self._since[symbol] = 0
+    def beyond_run(self, popped: np.ndarray, sources: np.ndarray, keys: np.ndarray) -> np.ndarray:
+        """Return what suffixes with sorted `keys`, induced by the entries `sources` of a block, share after their run.
 
-    def induce(self, popped: np.ndarray, sources: np.ndarray, symbols: np.ndarray) -> np.ndarray:
-        """Return the lengths for suffixes with sorted first `symbols`, induced by the entries `sources` of a block."""
+        For the first of a key that is -1, since it follows a suffix whose run is one shorter.
+        """
         least = np.empty(len(sources), dtype=np.int16)
         least[1:] = np.minimum.reduceat(np.append(popped, popped[-1]), sources + 1)[:-1]
-        heads = np.flatnonzero(run_heads(symbols))
-        since = self._since[symbols[heads]]
+        heads = np.flatnonzero(run_heads(keys))
+        since = self._since[keys[heads]]
         before_block = np.where(since < 0, -1, self._last_with_at_most.searchsorted(since))
         least[heads] = np.minimum(before_block, np.minimum.accumulate(popped)[sources[heads]])
 
-        self._since[symbols] = sources + (self._n_popped + 1)
+        self._since[keys] = sources + (self._n_popped + 1)
         self._last_with_at_most[popped] = np.arange(self._n_popped, self._n_popped + len(popped))
         np.maximum.accumulate(self._last_with_at_most, out=self._last_with_at_most)
         self._n_popped += len(popped)
-        return np.minimum(least + 1, self._cap)
+        return least
 
 
 class _Level:
-    """One text of the recursion, with the kind of each suffix and, per symbol and kind, the count and longest run."""
+    """One text of the recursion, with the kind and key of each suffix."""
 
     def __init__(self, text: np.ndarray, alphabet: int, space: Workspace) -> None:
-        self.text, self.alphabet, self.space = text, alphabet, space
+        self.text, self.space = text, space
         self.position_type = np.int32 if len(text) < 2**31 else np.int64
+        self._assign_keys(self._classify(alphabet))
+        found = (block.start + np.flatnonzero(self.kinds[block] == _VALLEY) for block in space.blocks(len(text)))
+        self.valleys = space.joined(found, self.position_type)
+
+    def _classify(self, alphabet: int) -> np.ndarray:
+        """Find each suffix's kind, the run that ends before it, and the longest run per symbol and kind.
+
+        Return for how long each suffix's own first symbol runs.
+        """
+        text, space, run_end = self.text, self.space, len(self.text)
         self.kinds = space.filled(len(text), _FALLING, np.uint8)
-        counts, runs = space.filled(3 * alphabet, 0, np.int64), space.filled(3 * alphabet, 0, np.int64)
-        run_end = len(text)
+        self.run_before, runs = (space.filled(len(text) + 1, 0, self.position_type) for _ in range(2))
+        self.longest = space.filled(3 * alphabet, 0, self.position_type).reshape(-1, 3)
         for block in reversed(space.blocks(len(text))):
-            symbols, after = text[block], np.arange(block.start + 1, block.stop + 1)
-            ends = np.where(symbols != text.take(after, mode="clip"), after, run_end)
+            symbols, places = text[block], np.arange(block.start, block.stop)
+            ends = np.where(symbols != text.take(places + 1, mode="clip"), places + 1, run_end)
             ends = np.minimum.accumulate(ends[::-1])[::-1]
             rises = text.take(ends, mode="clip") > symbols
-            self.kinds[block] = rises.astype(np.uint8) + (rises & (text.take(after - 2, mode="clip") > symbols))
-            cells = 3 * symbols.astype(np.int64) + self.kinds[block]
-            np.add.at(counts, cells, 1)
-            np.maximum.at(runs, cells, ends - after + 1)
-            run_end = ends[0]
-        self.counts, self.runs = counts.reshape(-1, 3), runs.reshape(-1, 3)
-        found = (block.start + np.flatnonzero(self.kinds[block] == _VALLEY) for block in space.blocks(len(text)))
-        self.valleys = space.joined(found, self.position_type)
+            self.kinds[block] = rises.astype(np.uint8) + (rises & (text.take(places - 1, mode="clip") > symbols))
+            runs[block], run_end = ends - places, ends[0]
+            np.maximum.at(self.run_before, ends, runs[block])
+            np.maximum.at(self.longest.ravel(), 3 * symbols.astype(np.int64) + self.kinds[block], runs[block])
+        return runs
+
+    def _assign_keys(self, runs: np.ndarray) -> None:
+        """Number each symbol's falling runs from short to long, then its rising ones from long to short."""
+        first_keys = self.space.filled(len(self.longest) + 1, 0, np.int64)
+        for block in self.space.blocks(len(self.longest)):
+            n_keys = self.longest[block, _FALLING] + self.longest[block, _RISING:].max(axis=1)
+            first_keys[1:][block] = first_keys[block.start] + np.cumsum(n_keys)
+        self.keys, self.counts = runs, self.space.filled(3 * int(first_keys[-1]), 0, np.int64).reshape(-1, 3)
+        for block in self.space.blocks(len(self.text)):
+            symbols, kinds, run = self.text[block], self.kinds[block], runs[block]
+            keys = np.where(kinds == _FALLING, first_keys[symbols] + run - 1, first_keys[1:][symbols] - run)
+            np.add.at(self.counts.ravel(), 3 * keys + kinds, 1)
+            self.keys[block] = keys
 
     def _only(self, kind: int, suffixes: Iterable[SuffixBlock]) -> Iterator[SuffixBlock]:
         for positions, shared in suffixes:
             if len(wanted := np.flatnonzero(self.kinds[positions] == kind)):
                 yield positions[wanted], shared[wanted]
 
-    def _by_symbol(self, positions: np.ndarray, descending: bool) -> tuple[np.ndarray, np.ndarray]:
-        """Return the first symbols, numbered and sorted in the sweep's direction, and the stable order that does so."""
-        symbols = self.text[positions].astype(np.int64)
-        packed = (self.alphabet - 1 - symbols if descending else symbols) << 24 | np.arange(len(symbols))
+    def _by_key(self, positions: np.ndarray, descending: bool) -> tuple[np.ndarray, np.ndarray]:
+        """Return the keys, numbered and sorted in the sweep's direction, and the stable order that does so."""
+        keys, bits = self.keys[positions].astype(np.int64), len(positions).bit_length()
+        packed = (len(self.counts) - 1 - keys if descending else keys) << bits | np.arange(len(keys))
         packed.sort()
-        return packed >> 24, packed & (1 << 24) - 1
+        return packed >> bits, packed & (1 << bits) - 1
 
     def _seeded_queue(self, seeds: Iterable[SuffixBlock], descending: bool, cap: int) -> SuffixQueue:
-        """Return a queue with two keys per symbol: first for the suffixes to be induced, then for the seeds."""
+        """Return a queue that holds the seeds, and has room for the suffixes to be induced."""
         induced_kinds, seed_kind = (slice(_RISING, None), _FALLING) if descending else (slice(_RISING), _VALLEY)
-        counts, runs = (self.counts[::-1], self.runs[::-1]) if descending else (self.counts, self.runs)
-        sizes = self.space.filled(2 * self.alphabet, 0, np.int64)
-        counts[:, induced_kinds].sum(axis=1, out=sizes[::2])
-        sizes[1::2] = counts[:, seed_kind]
-        queue, last_symbol = SuffixQueue(self.space, sizes, self.position_type), -1
+        sizes = self.space.filled(len(self.counts), 0, np.int64)
+        self.counts[:, induced_kinds].sum(axis=1, out=sizes)
+        sizes += self.counts[:, seed_kind]
+        queue, last_symbol = SuffixQueue(self.space, sizes[::-1] if descending else sizes, self.position_type), -1
         for positions, shared in seeds:
-            symbols, order = self._by_symbol(positions, descending)
+            keys, order = self._by_key(positions, descending)
+            positions, shared = positions[order], shared[order]
             # Where a symbol's falling and rising suffixes meet, they share the shorter of their runs of that symbol.
-            firsts, shared = np.flatnonzero(np.diff(symbols, prepend=last_symbol)), shared[order]
-            meeting = runs[symbols[firsts]]
+            firsts = np.flatnonzero(np.diff(self.text[positions], prepend=last_symbol))
+            meeting = self.longest[self.text[positions[firsts]]]
             shared[firsts] = np.minimum(meeting[:, induced_kinds].max(axis=1), meeting[:, seed_kind]).clip(max=cap)
-            queue.push(2 * symbols + 1, positions[order], shared)
-            last_symbol = symbols[-1]
+            queue.push(keys, positions, shared)
+            last_symbol = int(self.text[positions[-1]])
         return queue
 
     def _sweep(self, seeds: Iterable[SuffixBlock], descending: bool, cap: int) -> Iterator[SuffixBlock]:
-        """Let each popped suffix push the one before it, if that rises (descending) or falls (ascending)."""
-        queue, prefixes = self._seeded_queue(seeds, descending, cap), _SharedPrefixes(self.space, self.alphabet, cap)
-        if not descending:
-            last_symbol = self.text[-1:].astype(np.int64)
-            queue.push(2 * last_symbol, np.array([len(self.text) - 1]), None)
-            prefixes.start_with(last_symbol)
+        """Let each popped suffix push the run before it, if that rises (descending) or falls (ascending)."""
+        queue, prefixes = self._seeded_queue(seeds, descending, cap), _SharedPrefixes(self.space, len(self.counts), cap)
+        empty_suffix = np.array([len(self.text)]), np.zeros(1, dtype=np.int16)
         is_wanted = np.not_equal if descending else np.equal
-        for positions, shared in queue.drain():
-            before = positions - 1
-            sources = (is_wanted(self.kinds[before], _FALLING) & (before >= 0)).nonzero()[0]
-            symbols, order = self._by_symbol(before[sources], descending)
-            sources = sources[order]
-            queue.push(2 * symbols, before[sources], prefixes.induce(shared, sources, symbols) if cap else None)
+        for positions, shared in chain([empty_suffix], queue.drain()):
+            runs = self.run_before[positions] * is_wanted(self.kinds[positions - 1], _FALLING)
+            sources = runs.nonzero()[0]
+            runs = runs[sources]
+            sources, induced = sources.repeat(runs), ranges(positions[sources] - runs, runs)
+            keys, order = self._by_key(induced, descending)
+            sources, induced = sources[order], induced[order]
+            lengths = positions[sources] - induced + prefixes.beyond_run(shared, sources, keys) if cap else 0
+            queue.push(keys, induced, np.minimum(lengths, cap))
         return queue.backwards()
 
     def induce(self, valleys: Iterable[SuffixBlock], cap: int) -> Iterator[SuffixBlock]:

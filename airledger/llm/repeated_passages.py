@@ -83,7 +83,7 @@ def _anchor_changes(data: np.ndarray, window: int, reach: int) -> tuple[np.ndarr
 
 
 def _find_stretches(batches: Iterator[pa.RecordBatch], window: int, reach: int) -> Iterator[pa.RecordBatch]:
-    """Cut each text's windows into stretches of at most `reach` that share an anchor.
+    """Cut the windows of texts that have any into stretches of at most `reach` that share an anchor.
 
     A stretch that holds its anchor more than once may repeat within itself, and so counts as two occurrences.
     """
@@ -95,13 +95,14 @@ def _find_stretches(batches: Iterator[pa.RecordBatch], window: int, reach: int)
         cuts = np.append(ranges(cuts[:-1], -(-np.diff(cuts) // reach), reach), cuts[-1])
         texts = np.searchsorted(offsets, cuts, "right") - 1
         inside = np.flatnonzero(cuts < limits.take(texts, mode="clip"))
+        is_periodic = np.logical_or.reduceat(recurs, cuts)[inside]
         yield pa.record_batch(
             {
                 "key": batch["key"].take(texts[inside]),
                 "anchor": anchors[np.searchsorted(changes, cuts[inside], "right") - 1],
                 "start": (cuts[inside] - offsets[texts[inside]]).astype(np.int32),
                 "n_windows": (cuts[inside + 1] - cuts[inside]).astype(np.int32),
-                "n_occurrences": np.logical_or.reduceat(recurs, cuts)[inside].astype(np.int32) + 1,
+                "n_occurrences": 1 + is_periodic.astype(np.int32),
             }
         )
 
