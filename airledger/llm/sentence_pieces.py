@@ -14,12 +14,12 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from airledger.llm.arrays import binary_array, flat_bytes, flat_values
-from airledger.llm.frames import ROW_KEY_TYPE, row_key, settle, text_function, use_small_batches
+from airledger.functions.columns import array_literal
+from airledger.llm.frames import ROW_KEY_TYPE, row_key, settle, text_function
 from airledger.llm.piece_lattice import WORD_MARK, Chunk, Lattice, Vocabulary, best_exits, piece_bytes
 from airledger.llm.words import WordCache
 from airledger.operators.skew import sort_merged
@@ -103,7 +103,7 @@ def encode_pieces(
     Other columns are ignored, and an empty table gives no rows.
     """
     vocabulary = _load(model_file)
-    encode = text_function(docs.sparkSession, partial(_encoder, vocabulary), "array<int>", slice_bytes=5 << 20)
+    encode = text_function(docs.sparkSession, partial(_encoder, vocabulary), "array<int>", slice_bytes=3 << 20)
     text = F.col("text")
     content = F.when(text != "", F.concat(F.lit(" "), F.replace(text, F.lit(WORD_MARK), F.lit(" ")))).cast("binary")
     is_giant = F.coalesce(F.octet_length(text), F.lit(0)) > giant_bytes
@@ -116,28 +116,21 @@ def encode_pieces(
     return ordinary.unionByName(giants.join(sort_merged(joined), "key").drop("key"))
 
 
-def decode_pieces(spark: SparkSession, token_ids: Column | str, model_file: str) -> Column:
+def decode_pieces(token_ids: Column | str, model_file: str) -> Column:
     """Return the text that a column of ids stands for.
 
     That is the encoded text, except that the word mark U+2581 comes back as a space. Null and empty lists give an
     empty text. Control ids, null ids and ids outside the vocabulary give nothing, and broken UTF-8 gives U+FFFD.
     """
-    use_small_batches(spark)
-    surfaces = pa.array([*piece_bytes(SentencePieceProcessor(model_file=model_file)), b""], pa.binary())
-
-    def join_pieces(id_lists: pa.Array) -> pa.Array:
-        ids, offsets = flat_values(id_lists)
-        known = np.minimum(ids.fill_null(-1).to_numpy().astype(np.uint64), len(surfaces) - 1)
-        data, piece_offsets = flat_bytes(surfaces.take(known))
-        return binary_array(data, piece_offsets[offsets])
-
-    spaced = F.make_valid_utf8(F.arrow_udf(join_pieces, "binary")(token_ids).cast("string"))
-    return F.when(spaced.startswith(" "), F.substr(spaced, F.lit(2))).otherwise(spaced)
+    surfaces = piece_bytes(SentencePieceProcessor(model_file=model_file))
+    in_hex = array_literal([surface.hex() for surface in surfaces], "string")
+    joined = F.concat_ws("", F.transform(token_ids, lambda piece: F.get(in_hex, piece)))
+    return F.make_valid_utf8(F.unhex(F.regexp_replace(joined, f"^{b' '.hex()}", "")).cast("string"))
 
 
 def encode_and_verify(docs: DataFrame, model_file: str) -> DataFrame:
     """Return per row `doc_id`, `token_ids`, `n_tokens`, and whether decoding gives the text back as `round_trip`."""
-    decoded = decode_pieces(docs.sparkSession, "token_ids", model_file)
+    decoded = decode_pieces("token_ids", model_file)
     return encode_pieces(docs, model_file).select(
         "doc_id",
         "token_ids",
