@@ -203,6 +203,6 @@ def drop_near_duplicates(docs: DataFrame, likeness: Likeness = Likeness()) -> Da
     """
     leading = _with_leaders(docs, likeness).where(F.col("key") == F.col("leader.key"))
     packed = docs.select(row_key(docs).alias("key"), F.struct(*own_columns(docs)).alias("row"))
-    kept = packed.join(settle(leading.select("key")), "key", "left_semi")
+    kept = packed.join(settle(leading.select("key").distinct()), "key")
     among_repeats = Window.partitionBy("key").orderBy(F.to_json(F.col("row").dropFields("text")))
     return kept.withColumn("place", F.row_number().over(among_repeats)).where("place = 1").select("row.*")
