@@ -3,7 +3,8 @@
 In each pass every node joins the member of least random priority that it can see, and the graph of those
 members is what remains. That shrinks the graph by a constant factor on average, so even a long chain needs
 only a logarithmic number of passes (Bögeholz, Brand and Todor, "In-database connected component analysis").
-A task lets a node see along all edges of a bounded chunk and not just one, which saves most of the passes.
+A task lets a node see along all edges of a bounded chunk and not just one, which saves most of the passes. The
+last pass is the one whose edges fit a single chunk.
 """
 
 from __future__ import annotations
@@ -53,13 +54,18 @@ def _task_roots(batches: Iterator[pa.RecordBatch], chunk_edges: int) -> Iterator
         yield _chunk_roots(pa.Table.from_batches(chunk))
 
 
-def _contract(edges: DataFrame, seed: int, chunk_edges: int) -> tuple[DataFrame, DataFrame]:
-    """Return each node's `component` so far, and the edges that remain between those."""
+def _roots(edges: DataFrame, seed: int, chunk_edges: int) -> DataFrame:
+    """Return each `node` with its `root` in every chunk that it is in."""
     node_type = edges.schema["a"].dataType.simpleString()
     ranked = edges.withColumns({f"{end}_priority": F.xxhash64(F.lit(seed), end) for end in ("a", "b")})
-    roots = materialize(
+    return materialize(
         ranked.mapInArrow(lambda batches: _task_roots(batches, chunk_edges), f"node {node_type}, root {node_type}")
     )
+
+
+def _contract(edges: DataFrame, seed: int, chunk_edges: int) -> tuple[DataFrame, DataFrame]:
+    """Return each node's `component` so far, and the edges that remain between those."""
+    roots = _roots(edges, seed, chunk_edges)
     joined = roots.groupBy("node").agg(F.min_by("root", F.xxhash64(F.lit(seed), "root")).alias("component"))
     spokes = roots.join(joined, "node").select(F.col("component").alias("a"), F.col("root").alias("node")).distinct()
     remaining = look_up(spokes, joined, ["node"]).select("a", F.col("component").alias("b"))
@@ -71,13 +77,13 @@ def connected_components(edges: DataFrame, chunk_edges: int = 1_000_000) -> Data
 
     A component is named after one of its nodes; which one is open.
     """
-    passes, remaining = [], edges.select("a", "b").distinct()
-    while not passes or not remaining.isEmpty():
-        joined, remaining = _contract(remaining, len(passes), chunk_edges)
+    passes, remaining = [], materialize(edges.select("a", "b").distinct())
+    while (n_edges := remaining.count()) > chunk_edges:
+        joined, remaining = _contract(remaining.coalesce(-(-n_edges // chunk_edges)), len(passes), chunk_edges)
         passes.append(joined)
         remaining = materialize(remaining)
 
-    components = passes.pop()
+    components = _roots(remaining.coalesce(1), len(passes), chunk_edges)
     for earlier in reversed(passes):
         later = components.toDF("component", "final")
         components = look_up(earlier, later, ["component"], "left").select("node", F.coalesce("final", "component"))
