@@ -25,6 +25,15 @@ def row_key(docs: DataFrame) -> Column:
     return F.struct(number.alias("high"), F.xxhash64(docs["text"]).alias("low"))
 
 
+def per_document(facts: DataFrame) -> DataFrame:
+    """Mark the narrow side of a join with the texts.
+
+    It grows with the corpus, so it is never broadcast. Each task hashes its share, and the texts stream
+    past without being sorted.
+    """
+    return facts.hint("shuffle_hash")
+
+
 def own_columns(rows: DataFrame, **replacements: Column) -> list[Column]:
     """Return the columns of `rows`, some of them replaced, bound so that no name in a join can clash with them."""
     bound = {name: rows[quoted_name(name)] for name in rows.columns}

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from airledger.llm.arrays import binary_array, flat_bytes, list_array, offsets_of, ranges
-from airledger.llm.frames import own_columns, row_key, settle, text_function
+from airledger.llm.frames import own_columns, per_document, row_key, settle, text_function
 from airledger.llm.hyperminhash import (
     SKETCH,
     band_keys,
@@ -108,7 +108,7 @@ def _bucket_members(nodes: DataFrame, likeness: Likeness) -> DataFrame:
 
 def _texts_of(docs: DataFrame, nodes: DataFrame) -> DataFrame:
     """Return the text of each `node` of a stored table as its `payload`."""
-    fetched = docs.select(row_key(docs).alias("key"), "text").join(nodes.select("key", "node"), "key")
+    fetched = docs.select(row_key(docs).alias("key"), "text").join(per_document(nodes.select("key", "node")), "key")
     return settle(fetched.groupBy("key", "node").agg(F.first("text").alias("payload")).drop("key"))
 
 
@@ -203,6 +203,6 @@ def drop_near_duplicates(docs: DataFrame, likeness: Likeness = Likeness()) -> Da
     """
     leading = _with_leaders(docs, likeness).where(F.col("key") == F.col("leader.key"))
     packed = docs.select(row_key(docs).alias("key"), F.struct(*own_columns(docs)).alias("row"))
-    kept = packed.join(settle(leading.select("key").distinct()), "key")
+    kept = packed.join(per_document(settle(leading.select("key").distinct())), "key")
     among_repeats = Window.partitionBy("key").orderBy(F.to_json(F.col("row").dropFields("text")))
     return kept.withColumn("place", F.row_number().over(among_repeats)).where("place = 1").select("row.*")

@@ -39,7 +39,7 @@ from airledger.llm.arrays import (
     run_heads,
     scramble,
 )
-from airledger.llm.frames import ROW_KEY_TYPE, own_columns, row_key, settle, use_small_batches
+from airledger.llm.frames import ROW_KEY_TYPE, own_columns, per_document, row_key, settle, use_small_batches
 from airledger.llm.induced_sort import MAX_SHARED, Workspace, sort_suffixes
 from airledger.operators.skew import look_up
 from airledger.sources import files
@@ -191,7 +191,7 @@ def _covered_spans(texts: DataFrame, search: RepeatSearch, reach: int) -> DataFr
     """Return `key`, `start` and `end` of spans, which may overlap, that cover the repeated windows of `texts`."""
     window = search.min_bytes
     schema = f"key {ROW_KEY_TYPE}, offset int, group long, digest {ROW_KEY_TYPE}, n_bytes long, content binary"
-    wanted = texts.join(settle(_shared_stretches(texts, window, reach)), "key")
+    wanted = texts.join(per_document(settle(_shared_stretches(texts, window, reach))), "key")
     passages = settle(wanted.mapInArrow(partial(_cut_passages, window=window), schema))
 
     alike = passages.groupBy("group", F.col("digest").alias("key"), "n_bytes")
@@ -239,7 +239,7 @@ def _with_spans(docs: DataFrame, search: RepeatSearch) -> tuple[DataFrame, Colum
     long_enough = texts.where(F.length("content") >= search.min_bytes)
     covered = _covered_spans(long_enough, search, reach=min(256, search.min_bytes * 2 // 3))
     gathered = covered.groupBy("key").agg(F.sort_array(F.collect_set(F.struct("start", "end"))).alias("spans"))
-    found = settle(gathered).select("key", _merged(F.col("spans")).alias("spans"))
+    found = per_document(settle(gathered).select("key", _merged(F.col("spans")).alias("spans")))
     return docs.join(found, row_key(docs) == found["key"], "left"), found["spans"]
 
 
