@@ -79,6 +79,9 @@ def text_function(
             compute = prepared.value[0]
             slices = bounded_slices(flat_bytes(texts)[1], slice_bytes)
             yield pa.concat_arrays([compute(texts[rows]) for rows in slices])
+        # The worker lives on, and would otherwise hold its peak memory while it is idle.
+        pa.default_memory_pool().release_unused()
+        pa.system_memory_pool().release_unused()
 
     # The mark keeps Spark from computing the function a second time for a filter on its result.
     return F.arrow_udf(apply, result_type).asNondeterministic()
