@@ -63,13 +63,14 @@ def test_crowds_that_are_split_into_blocks_lose_no_link(spark):
     assert found == brute_force.near_duplicates(by_id)
 
 
-def test_texts_that_only_share_a_passage_are_not_compared(spark):
+def test_a_passage_that_all_texts_share_leaves_no_crowd_to_compare(spark):
     shared = prose("shared", 300)
     texts = dict(enumerate(f"{shared} {prose(n // 2 if n < 2 else n, 110 + n % 2)}" for n in range(400)))
     with patch.object(near_duplicates, "span_groups", wraps=near_duplicates.span_groups) as span:
         found = records(find_near_duplicates(documents(spark, texts.items()), Likeness(block_size=2)).where("NOT kept"))
     assert found == [(1, 407, 0, False)]
-    assert span.call_args_list[0].args[0].select("node").distinct().count() < 20
+    bucket_sizes = span.call_args_list[0].args[0].groupBy("group").count()
+    assert max(records(bucket_sizes, "count")) == (2,)
 
 
 def test_one_row_of_each_group_stays_whatever_the_ids(spark):
