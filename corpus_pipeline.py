@@ -16,13 +16,16 @@ from pyspark.sql import DataFrame, SparkSession
 from airledger.llm import inputs
 from airledger.llm.decontamination import drop_contaminated
 from airledger.llm.near_duplicates import drop_near_duplicates
-from airledger.llm.repeated_passages import remove_repeats
+from airledger.llm.repeated_passages import RepeatSearch, remove_repeats
 from airledger.llm.sentence_pieces import encode_and_verify
 from airledger.llm.toxicity import drop_toxic, learn_lexicon
 from airledger.session import build_session
 from airledger.sources.inputs import read_input
 from airledger.sources.scratch import materialize
 
+# A repeat of over fifty words should go even if its words are short.
+SHORTEST_REPEAT_BYTES = 256
+
 
 def without_toxic_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that a lexicon, learnt from the folder's training labels, finds toxic."""
@@ -36,7 +39,7 @@ def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 
 def without_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut out long passages that occur more than once, and drop the documents that consist of nothing else."""
-    return remove_repeats(docs)
+    return remove_repeats(docs, RepeatSearch(min_bytes=SHORTEST_REPEAT_BYTES))
 
 
 def without_benchmark_quotes(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
