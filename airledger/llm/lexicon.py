@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 import re
 import unicodedata
 from collections.abc import Iterable, Mapping, Sequence
@@ -40,7 +39,7 @@ _WORD_WITHOUT_LETTERS = re.compile(r"[0-9$@](?<![\w$@].)[0-9$@]*+(?!\w)")
 
 STEM_MARK = "*"
 # Up to about this many words, a text's length hardly softens a match.
-_SHORT_TEXT_WORDS = 100
+SHORT_TEXT_WORDS = 100
 
 
 class Lexicon(NamedTuple):
@@ -74,7 +73,7 @@ class Folder(dict):
 
 def length_factor(n_words: int) -> float:
     """Return how much a match counts in a text of this length."""
-    return 1 / math.sqrt(1 + n_words / _SHORT_TEXT_WORDS)
+    return SHORT_TEXT_WORDS / (SHORT_TEXT_WORDS + n_words)
 
 
 class Matcher:

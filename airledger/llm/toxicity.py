@@ -1,7 +1,7 @@
 """Toxicity scores from a weighted lexicon, and learning that lexicon from labelled documents.
 
-A text's evidence is the sum of its matches' weights, softened by its length, and its score is `1 - exp(-evidence)`.
-So each match is an independent chance that the text is toxic, and the weights can be fitted by likelihood.
+The log-odds that a text is toxic start at `CLEAN_LOG_ODDS`. Each match adds its weight, softened by the text's length.
+The weights are never negative, so padding a text with kind words cannot offset a match.
 """
 
 from __future__ import annotations
@@ -18,21 +18,24 @@ from pyspark.sql import functions as F
 
 from airledger.llm.arrays import flat_values, owners_of
 from airledger.llm.frames import text_function
-from airledger.llm.lexicon import STEM_MARK, Folder, Lexicon, Matcher, length_factor
+from airledger.llm.lexicon import SHORT_TEXT_WORDS, STEM_MARK, Folder, Lexicon, Matcher, length_factor
 from airledger.sources.scratch import shared_folder, staged
 
 THRESHOLD = 0.7
+CLEAN_LOG_ODDS = -4.0
 
 # Common English insults, of which two make a short text toxic, and everyday phrases that contain some of them.
 BASIC_LEXICON = Lexicon(
-    weights=dict.fromkeys(("idiot*", "imbecile*", "jerk", "loser", "moron*", "scum", "shut up", "stupid"), 1.0),
+    weights=dict.fromkeys(("idiot*", "imbecile*", "jerk", "loser", "moron*", "scum", "shut up", "stupid"), 3.0),
     exceptions=("clown fish", "idiot proof", "jerk chicken", "knee jerk", "pond scum", "soap scum", "trash can"),
 )
 
-_STEM_LENGTHS = (4, 5, 6)
-_FITTING_STEPS = 150
+_STEM_LENGTHS = range(4, 9)
+# A term is worth fitting if it is this many times as dense in toxic examples as in clean ones.
+_LEAST_LIFT = 4
+_FITTING_STEPS, _STEP_SIZE = 400, 2.0
 # What a unit of weight costs in log-likelihood. Terms that only accompany better ones cannot repay it.
-_WEIGHT_PENALTY = 0.3
+_WEIGHT_PENALTY = 0.03
 _LEAST_WEIGHT = 0.02
 _SLICE_BYTES = 1 << 20
 
@@ -41,12 +44,16 @@ def _n_words(folded: str) -> int:
     return folded.count(" ") + 1
 
 
+def _probability(evidence: float | np.ndarray) -> float | np.ndarray:
+    return 1 / (1 + np.exp(-CLEAN_LOG_ODDS - evidence))
+
+
 def _scorer(lexicon: Lexicon) -> Callable[[pa.Array], pa.Array]:
     folder, matcher, weights = Folder(), Matcher(*lexicon), list(lexicon.weights.values())
 
     def score(text: str | None) -> float:
         folded = folder.fold(text or "")
-        return 1 - math.exp(-sum(weights[term] for term in matcher.find(folded)) * length_factor(_n_words(folded)))
+        return _probability(sum(weights[term] for term in matcher.find(folded)) * length_factor(_n_words(folded)))
 
     return lambda texts: pa.array(map(score, texts.to_pylist()), pa.float64())
 
@@ -58,8 +65,8 @@ def _score(docs: DataFrame, lexicon: Lexicon) -> Column:
 def score_toxicity(docs: DataFrame, lexicon: Lexicon = BASIC_LEXICON) -> DataFrame:
     """Return per row `doc_id` and a `score` from 0 to 1, which depends on the whole text and on nothing else.
 
-    A null or empty text scores 0. Repeated rows and rows with null ids are scored like any other. Other columns are
-    ignored, and an empty table gives no rows.
+    A null or empty text gets the least score, that of a text without matches. Repeated rows and rows with null ids
+    are scored like any other. Other columns are ignored, and an empty table gives no rows.
     """
     return docs.select("doc_id", _score(docs, lexicon).alias("score"))
 
@@ -85,31 +92,40 @@ def _evidence_counter(terms: Sequence[str], exceptions: Sequence[str]) -> Callab
 
 
 def _suspect_terms(examples: DataFrame, max_terms: int) -> list[str]:
-    """Return the words and stems that occur in several toxic examples, and in fewer clean ones."""
-    words = examples.select("toxic", F.array_distinct(F.split("folded", " ")).alias("words"))
-
-    def stems(length: int) -> Column:
-        return F.transform("words", lambda word: F.substring(word, 1, length))
-
-    distinct_stems = F.array_distinct(F.concat(*map(stems, _STEM_LENGTHS)))
-    stemmed = words.select("toxic", F.explode(distinct_stems).alias("stem")).where(F.length("stem") >= _STEM_LENGTHS[0])
-    uses = words.select("toxic", F.explode("words").alias("term"))
-    uses = uses.union(stemmed.select("toxic", F.concat("stem", F.lit(STEM_MARK))))
-    counts = uses.groupBy("term").agg(F.expr("count_if(toxic) AS n_toxic"), F.expr("count_if(NOT toxic) AS n_clean"))
-    telling = counts.where("n_toxic >= 2 AND n_toxic > 2 * n_clean AND term != ''")
-    return [row.term for row in telling.orderBy(F.expr("n_clean - n_toxic"), "term").take(max_terms)]
+    """Return the words and stems that several toxic examples hold, and far more densely than clean ones do."""
+    worded = examples.select("toxic", F.xxhash64("folded").alias("example"), F.split("folded", " ").alias("words"))
+    shared_out = worded.withColumn("share", 1 / (SHORT_TEXT_WORDS + F.size("words")))
+    totals = dict(shared_out.groupBy("toxic").agg(F.sum(F.col("share") * F.size("words"))).collect())
+    toxic, share = F.col("toxic"), F.col("share")
+    surplus = F.when(toxic, share / totals.get(True, 1)).otherwise(-_LEAST_LIFT * share / totals.get(False, 1))
+    uses = shared_out.select(
+        F.explode("words").alias("term"),
+        toxic.cast("long").alias("n_toxic"),
+        surplus.alias("surplus"),
+        *(F.when(toxic, F.col("example")).alias(name) for name in ("first", "last")),
+    )
+
+    def per_term(rows: DataFrame) -> DataFrame:
+        sums = (F.sum(name).alias(name) for name in ("n_toxic", "surplus"))
+        return rows.groupBy("term").agg(*sums, F.min("first").alias("first"), F.max("last").alias("last"))
+
+    stems = (F.when(F.length("term") >= n, F.concat(F.left("term", F.lit(n)), F.lit(STEM_MARK))) for n in _STEM_LENGTHS)
+    terms = per_term(per_term(uses).withColumn("term", F.explode(F.array("term", *stems))).where("term != ''"))
+    telling = terms.where("first != last AND n_toxic >= 3 AND surplus > 0")
+    return [row.term for row in telling.orderBy(F.desc("n_toxic"), "term").take(max_terms)]
 
 
 def _fit_weights(evidence: pa.Table, n_terms: int) -> np.ndarray:
-    """Return the likeliest weights under the penalty, by expectation-maximisation; NaN for terms never seen."""
+    """Return the likeliest non-negative weights under the penalty, by projected AdaGrad; NaN for terms never seen."""
     matches, offsets = flat_values(evidence["matches"].combine_chunks())
     examples, terms, amounts = owners_of(offsets), matches.field("term").to_numpy(), matches.field("amount").to_numpy()
-    toxic_amounts = amounts * evidence["toxic"].to_numpy()[examples]
-    exposure, weights = np.bincount(terms, amounts, n_terms), np.ones(n_terms)
+    is_toxic, weights, squares = evidence["toxic"].to_numpy(), np.zeros(n_terms), np.full(n_terms, 1e-9)
     for _ in range(_FITTING_STEPS):
-        scores = -np.expm1(-np.bincount(examples, weights[terms] * amounts)).clip(max=-1e-9)
-        weights *= np.bincount(terms, toxic_amounts / scores[examples], n_terms) / (exposure + _WEIGHT_PENALTY)
-    return np.where(exposure > 0, weights, np.nan)
+        errors = _probability(np.bincount(examples, weights[terms] * amounts, len(is_toxic))) - is_toxic
+        slopes = np.bincount(terms, errors[examples] * amounts, n_terms) + _WEIGHT_PENALTY
+        squares += slopes**2 * ((weights > 0) | (slopes < 0))
+        weights = np.maximum(weights - _STEP_SIZE * slopes / np.sqrt(squares), 0)
+    return np.where(np.bincount(terms, minlength=n_terms) > 0, weights, np.nan)
 
 
 def learn_lexicon(

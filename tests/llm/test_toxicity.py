@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import os
 
 import pytest
 
@@ -34,12 +35,13 @@ def test_disguised_terms_match_and_harmless_words_do_not(text, expected):
 
 
 def test_scores_follow_weights_and_length_and_reach_the_end_of_a_long_text(spark):
-    lexicon = Lexicon({"loser": 2.0, "scum": 0.5})
+    lexicon = Lexicon({"loser": 6.0, "scum": 14.0})
     rows = [(1, "loser scum" + " so" * 298), (2, "so " * 89_899 + "loser"), (3, "loser")]
     rows += [(4, ""), (4, ""), (None, None)]
     docs = documents(spark, rows)
     scores = [score for _, score in records(score_toxicity(docs, lexicon))]
-    assert scores == pytest.approx([1 - math.exp(-evidence) for evidence in (0, 2.5 / 2, 2 / 30, 2 / 1.01**0.5, 0, 0)])
+    evidence = [0, 20 / 4, 6 / 900, 6 / 1.01, 0, 0]
+    assert scores == pytest.approx([1 / (1 + math.exp(4 - amount)) for amount in evidence])
     assert surviving(drop_toxic(docs, lexicon), "doc_id") == [(2,), (4,), (4,), (None,)]
 
 
@@ -50,13 +52,15 @@ def test_learning_finds_a_new_stem_and_ignores_what_only_accompanies_it(spark):
     docs = documents(spark, toxic + clean + [(90, "zorg"), (91, None), (None, "zorg")])
     weights = learn_lexicon(docs, spark.createDataFrame(flags, "doc_id long, toxic int").coalesce(1)).weights
     assert weights["zorg*"] > 2
-    assert weights["scum"] == 1
+    assert weights["scum"] == 3
     assert not any(term.startswith(("byst", "jerk")) for term in weights)
 
 
-def test_the_query_is_accurate_on_held_out_labels(spark, medium_dir):
-    held_out = queries.toxicity_scores(spark, medium_dir).where("held_out")
-    labels = spark.read.parquet(f"{medium_dir}/labels.parquet")
+@pytest.mark.parametrize(("scale", "found_per_missed"), [("sf0.01", 3), ("sf0.1", 9)])
+def test_the_query_is_accurate_on_held_out_labels(spark, scale, found_per_missed):
+    data_dir = f"{os.environ['TEST_DATA_DIR']}/{scale}"
+    held_out = queries.toxicity_scores(spark, data_dir).where("held_out")
+    labels = spark.read.parquet(f"{data_dir}/labels.parquet")
     outcomes = records(held_out.join(labels, "doc_id"), "toxic", "predicted")
     assert outcomes.count((0, 1)) <= 0.01 * len(outcomes)
-    assert outcomes.count((1, 1)) >= 3 * outcomes.count((1, 0))
+    assert outcomes.count((1, 1)) >= found_per_missed * outcomes.count((1, 0))
