@@ -117,7 +117,7 @@ def _shingle_lists(texts: pa.Array, shingle_words: int) -> pa.Array:
     return list_array(hashes.view(np.int64), offsets)
 
 
-def _without_loners(docs: DataFrame, members: DataFrame, likeness: Likeness) -> DataFrame:
+def _without_loners(members: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFrame:
     """Take out of crowded buckets the nodes with too many shingles of their own to link to any other member.
 
     A passage that many documents share fills buckets with texts that are not alike, and comparing those would take
@@ -129,8 +129,8 @@ def _without_loners(docs: DataFrame, members: DataFrame, likeness: Likeness) ->
         return members
     shingle_lists = partial(_shingle_lists, shingle_words=likeness.shingle_words)
     shingles = text_function(docs.sparkSession, lambda: shingle_lists, "array<long>", _SLICE_BYTES)
-    texts = _texts_of(docs, settle(crowd.select("key", "node").distinct()))
-    uses = texts.select("node", F.explode(shingles("payload")).alias("shingle"))
+    in_crowd = texts.join(per_document(crowd.select("node")), "node", "left_semi")
+    uses = in_crowd.select("node", F.explode(shingles("payload")).alias("shingle"))
     holders = uses.groupBy("shingle").agg(F.count("*").alias("n_holders"), F.min("node").alias("node"))
     own = holders.where("n_holders = 1").groupBy("node").agg(F.count("*").alias("n_own"))
 
@@ -145,16 +145,17 @@ def _link_nodes(docs: DataFrame, nodes: DataFrame, likeness: Likeness) -> DataFr
     bucketed = _bucket_members(nodes, likeness).groupBy("node")
     buckets = F.collect_list(F.struct("group", "size")).alias("buckets")
     suspects = settle(nodes.join(bucketed.agg(buckets, F.sum("encounters").alias("centrality")), "node"))
-    members = suspects.select(F.inline("buckets"), "node", "key", "n_shingles", "centrality")
-    members = _without_loners(docs, members, likeness).select("group", "node", "centrality", F.lit(1).alias("weight"))
+    texts = _texts_of(docs, suspects)
+
+    members = suspects.select(F.inline("buckets"), "node", "n_shingles", "centrality")
+    members = _without_loners(members, texts, likeness).select("group", "node", "centrality", F.lit(1).alias("weight"))
     sketches = suspects.select("node", F.col("sketch").alias("payload"))
     likely = span_groups(members, sketches, partial(_estimate_test, likeness=likeness), likeness.block_size)
 
     weight = (1 + F.col("n_shingles") / _SHINGLES_PER_SEAT).alias("weight")
     related = connected_components(likely).join(suspects, "node")
-    members = settle(related.select(F.col("component").alias("group"), "node", "centrality", weight, "key"))
-    texts = _texts_of(docs, members)
-    confirmed = span_groups(members.drop("key"), texts, partial(_exact_test, likeness=likeness), likeness.block_size)
+    members = related.select(F.col("component").alias("group"), "node", "centrality", weight)
+    confirmed = span_groups(members, texts, partial(_exact_test, likeness=likeness), likeness.block_size)
     return connected_components(confirmed)
 
 
