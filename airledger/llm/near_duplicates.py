@@ -128,7 +128,7 @@ def _without_loners(members: DataFrame, texts: DataFrame, likeness: Likeness) ->
     if crowd.isEmpty():
         return members
     shingle_lists = partial(_shingle_lists, shingle_words=likeness.shingle_words)
-    shingles = text_function(docs.sparkSession, lambda: shingle_lists, "array<long>", _SLICE_BYTES)
+    shingles = text_function(texts.sparkSession, lambda: shingle_lists, "array<long>", _SLICE_BYTES)
     in_crowd = texts.join(per_document(crowd.select("node")), "node", "left_semi")
     uses = in_crowd.select("node", F.explode(shingles("payload")).alias("shingle"))
     holders = uses.groupBy("shingle").agg(F.count("*").alias("n_holders"), F.min("node").alias("node"))
