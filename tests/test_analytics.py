@@ -83,9 +83,15 @@ def test_only_well_covered_days_are_judged_and_ozone_by_its_worst_eight_hours(se
     ]
 
 
-def test_the_outlook_starts_with_the_next_hour(series_of):
-    peaks = series_of(hours_of([9, 2, 3, 4, 9]), hours_of([9, 1, 1, 3, 9], "S2")).withColumn("kommune", F.lit("K"))
-    assert records(health.outlook(peaks, utc("2026-03-25 00:59"), hours=3)) == [("K", 3, 4, hour(3), 2, hour(2), 2)]
+def test_the_outlook_starts_with_the_next_hour(spark):
+    values = {"S1": [9, 2, 3, 4, 9], "S2": [9, 1, 1, 3, 9]}
+    rows = [
+        reading(value, at=hour(n).isoformat(), station_eoi=code, kommune="K")
+        for code in values
+        for n, value in enumerate(values[code])
+    ]
+    ahead = health.outlook(bronze_frame(spark, rows), utc("2026-03-25 00:59"), hours=3)
+    assert records(ahead) == [("K", 3, 4, hour(3), 2, hour(2), 2)]
 
 
 def test_unchanged_runs_do_not_count_as_reversals(spark):
