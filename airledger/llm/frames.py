@@ -20,9 +20,12 @@ _SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enab
 
 
 def row_key(docs: DataFrame) -> Column:
-    """Return a join key that is never null, and tells documents apart even where ids are missing or reused."""
+    """Return a join key that is never null, and tells documents apart even where ids are missing or reused.
+
+    It has exactly the type of a stored key. Otherwise a join would cast it, and later steps shuffle by it again.
+    """
     number = F.coalesce(docs["doc_id"].cast("long"), F.lit(-1))
-    return F.struct(number.alias("high"), F.xxhash64(docs["text"]).alias("low"))
+    return F.struct(number.alias("high"), F.xxhash64(docs["text"]).alias("low")).cast(ROW_KEY_TYPE)
 
 
 def per_document(facts: DataFrame) -> DataFrame:

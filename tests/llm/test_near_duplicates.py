@@ -78,6 +78,7 @@ def test_one_row_of_each_group_stays_whatever_the_ids(spark):
     rows = [(None, text), (7, edited(text, [0])), (5, text), (5, text), (5, other), (None, third), (None, third)]
     kept = drop_near_duplicates(documents(spark, [*rows, (8, None), (9, None), (10, "")]))
     expected = [*sorted([(5, text), (5, other)]), (8, None), (9, None), (10, ""), (None, third)]
+    assert kept._jdf.queryExecution().executedPlan().toString().count("Exchange") == 2
     assert surviving(kept, "doc_id", "text") == expected
 
 
