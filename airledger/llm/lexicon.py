@@ -40,6 +40,8 @@ _WORD_WITHOUT_LETTERS = re.compile(r"[0-9$@](?<![\w$@].)[0-9$@]*+(?!\w)")
 STEM_MARK = "*"
 # Up to about this many words, a text's length hardly softens a match.
 SHORT_TEXT_WORDS = 100
+# With 1, only the density of matches would count, and padding could hide a toxic passage too easily.
+_LENGTH_POWER = 0.75
 
 
 class Lexicon(NamedTuple):
@@ -73,7 +75,7 @@ class Folder(dict):
 
 def length_factor(n_words: int) -> float:
     """Return how much a match counts in a text of this length."""
-    return SHORT_TEXT_WORDS / (SHORT_TEXT_WORDS + n_words)
+    return (1 + n_words / SHORT_TEXT_WORDS) ** -_LENGTH_POWER
 
 
 class Matcher:

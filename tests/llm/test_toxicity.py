@@ -40,7 +40,7 @@ def test_scores_follow_weights_and_length_and_reach_the_end_of_a_long_text(spark
     rows += [(4, ""), (4, ""), (None, None)]
     docs = documents(spark, rows)
     scores = [score for _, score in records(score_toxicity(docs, lexicon))]
-    evidence = [0, 20 / 4, 6 / 900, 6 / 1.01, 0, 0]
+    evidence = [0, 20 / 4**0.75, 6 / 900**0.75, 6 / 1.01**0.75, 0, 0]
     assert scores == pytest.approx([1 / (1 + math.exp(4 - amount)) for amount in evidence])
     assert surviving(drop_toxic(docs, lexicon), "doc_id") == [(2,), (4,), (4,), (None,)]
 
