@@ -6,7 +6,6 @@ from collections.abc import Iterable
 from datetime import date, datetime, timedelta
 
 import pytest
-from pyspark.sql import functions as F
 
 from airledger.analytics import daily, health, revisions, selections, series
 from airledger.domain import OZONE, TOTAL_DUST
