@@ -1,9 +1,8 @@
-"""Finding benchmark items in documents, with SimHash windows sized by the items.
+"""Finding benchmark items in documents, with SimHash windows at every word.
 
-An item's window is as long as the shortest quote of it that counts, less the stride at which documents are cut
-into windows of that size. So such a quote holds a window with exactly the item's fingerprint, and an edited one
-holds windows with close fingerprints. All fingerprints within the Hamming radius are retrieved, and each is then
-verified on weighted shingles.
+Edits can leave a quote no unchanged run longer than a shingle, so that is the length of a window. Each shingle that
+a document shares with an item then has exactly the item's fingerprint, and no quote is missed wherever its edits
+lie. All fingerprints within the Hamming radius are retrieved, and then verified on weighted shingles.
 
 The search shuffles no document. The benchmark travels to them in parts of bounded size, one scan for each.
 """
@@ -11,6 +10,7 @@ The search shuffles no document. The benchmark travels to them in parts of bound
 from __future__ import annotations
 
 import math
+from collections import Counter
 from collections.abc import Callable, Iterator
 from functools import partial, reduce
 from itertools import pairwise
@@ -23,7 +23,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from airledger.llm.arrays import ranges, scramble
+from airledger.llm.arrays import ranges, run_heads
 from airledger.llm.frames import row_key, settle, text_function
 from airledger.llm.simhash import HammingIndex, WindowHasher, entries_per_fingerprint
 from airledger.llm.words import Words, shingle_hashes, split_words
@@ -32,14 +32,18 @@ from airledger.sources.scratch import materialize
 
 _SEPARATORS = bytes(byte for byte in range(128) if not chr(byte).isalnum())
 _WORDS_AT_ONCE = 1 << 14
+# Weights times this are whole numbers, whose running sums are exact.
+_WEIGHT_SCALE = 2.0**100
 _MATCH = pa.struct({"item_id": pa.int64(), "similarity": pa.float64(), "first_word": pa.int64()})
 
 
 class QuoteSearch(NamedTuple):
     """What counts as a quote of an item, and how it is searched.
 
-    A quote holds `threshold` of the weight of the item's shingles of `shingle_words` words. One scan's index has
-    about `index_entries` entries: some 800 items of 40 words at a `radius` of 8 bits, and ten times that at 5.
+    A quote holds `threshold` of the weight of the item's shingles of `shingle_words` words. To allow for inserted
+    words, it may be longer than the item by 1 - `threshold` of its words at each end. One scan's index has about
+    `index_entries` entries: some 460 items of 40 words at a `radius` of 8 bits, and ten times that at 5. Neither of
+    these two settings changes the result.
     """
 
     shingle_words: int = 5
@@ -52,91 +56,78 @@ def _words(texts: pa.Array) -> Words:
     return split_words(pc.utf8_lower(texts), _SEPARATORS)
 
 
-def _stride(size: int) -> int:
-    return max(size // 3, 1)
-
-
-def _window_size(n_words: int, search: QuoteSearch) -> int:
-    """Return the largest of a ladder of sizes of which every shortest quote of an item holds a whole window."""
-    overlap = search.shingle_words - 1
-    shortest, size = math.ceil(search.threshold * (n_words - overlap)) + overlap, 1
-    while (larger := max(size * 3 // 2, size + 1)) + _stride(larger) - 1 <= shortest:
-        size = larger
-    return size
-
-
-def _fingerprints(hasher: WindowHasher, starts: np.ndarray, size: int) -> np.ndarray:
-    """Mask fingerprints by their window size, which keeps their distances and lets all sizes share one index."""
-    return hasher.fingerprints(starts, size) ^ scramble(np.array([size], dtype=np.uint64))
-
-
 class _QuoteFinder:
     """Matches texts against one part of the benchmark."""
 
     def __init__(self, items: Broadcast, search: QuoteSearch) -> None:
         self._search, self._items = search, items.value.to_pylist()
-        self._sizes = sorted({item["window"] for item in self._items})
-        words = _words(items.value["text"].combine_chunks())
-        hasher = WindowHasher(words.hashes, words.lengths, max(self._sizes, default=1))
-        fingerprints, self._origins = [np.zeros(0, dtype=np.uint64)], []
-        for number, item in enumerate(self._items):
-            places = np.arange(item["n_words"] - item["window"] + 1)
-            fingerprints.append(_fingerprints(hasher, words.offsets[number] + places, item["window"]))
-            self._origins += [(number, place) for place in places.tolist()]
-        self._index = HammingIndex(np.concatenate(fingerprints), search.radius)
-
-    def _candidates(self, words: Words) -> Iterator[tuple[int, int, int]]:
-        """Yield text, item and the word at which the item would begin, for each pair of close windows."""
-        windows = {}
-        for size in self._sizes:
-            counts = np.maximum((np.diff(words.offsets) - size) // _stride(size) + 1, 0)
-            windows[size] = ranges(words.offsets[:-1], counts, _stride(size))
-        longest = max(self._sizes, default=1)
+        words, size = _words(items.value["text"].combine_chunks()), search.shingle_words
+        shingles, starts, self._weights = shingle_hashes(words.hashes, size).view(np.int64), [], []
+        for item, (low, high) in zip(self._items, pairwise(words.offsets)):
+            distinct, places = np.unique(shingles[low : high - size + 1], return_index=True)
+            weights = {shingle: int(weight * _WEIGHT_SCALE) for shingle, weight in item.pop("shingles")}
+            item["weight"] = float(sum(weights.values()))
+            starts += (low + places).tolist()
+            self._weights += map(weights.get, distinct.tolist())
+        starts = np.array(starts, dtype=np.int64)
+        self._shingles, self._owners = shingles[starts], words.offsets.searchsorted(starts, "right") - 1
+        fingerprints = WindowHasher(words.hashes, words.lengths, size).fingerprints(starts, size)
+        self._index = HammingIndex(fingerprints, search.radius)
+
+    def _shared_shingles(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
+        """Return the first word and the stored window of each shingle that a text shares with an item, by word."""
+        size, pairs = self._search.shingle_words, [np.zeros(0, dtype=np.int64)]
+        all_starts = ranges(words.offsets[:-1], np.maximum(np.diff(words.offsets) - size + 1, 0))
         for low in range(0, len(words.hashes), _WORDS_AT_ONCE):
-            block = slice(low, low + _WORDS_AT_ONCE + longest)
-            hasher = WindowHasher(words.hashes[block], words.lengths[block], longest)
-            for size, all_starts in windows.items():
-                starts = all_starts[slice(*all_starts.searchsorted([low, low + _WORDS_AT_ONCE]))]
-                asking, stored = self._index.search(_fingerprints(hasher, starts - low, size))
-                texts = words.offsets.searchsorted(starts[asking], "right") - 1
-                for text, start, window in zip(texts.tolist(), starts[asking].tolist(), stored.tolist()):
-                    number, place = self._origins[window]
-                    yield text, number, start - place
-
-    def _verify(self, item: dict, text_words: np.ndarray, start: int) -> tuple[float, int]:
-        """Return the share of an item's shingle weight near a place, and the word at which its first shingle is.
-
-        The slack allows for inserted words.
-        """
+            block = slice(low, low + _WORDS_AT_ONCE + size)
+            hasher = WindowHasher(words.hashes[block], words.lengths[block], size)
+            starts = all_starts[slice(*all_starts.searchsorted([low, low + _WORDS_AT_ONCE]))] - low
+            asking, stored = self._index.search(hasher.fingerprints(starts, size))
+            shingles = shingle_hashes(words.hashes[block], size).view(np.int64)
+            is_shared = shingles[starts[asking]] == self._shingles[stored]
+            pairs.append(np.unique((low + starts[asking[is_shared]]) << 32 | stored[is_shared]))
+        return np.divmod(np.concatenate(pairs), 1 << 32)
+
+    def _verify(self, item: dict, starts: list[int], stored: list[int]) -> tuple[float, int]:
+        """Return the largest share of an item's weight within the length of a quote, and where it first begins."""
         slack = math.ceil((1 - self._search.threshold) * item["n_words"])
-        low, weights = max(start - slack, 0), dict(item["shingles"])
-        nearby = shingle_hashes(text_words[low : start + item["n_words"] + slack], self._search.shingle_words)
-        nearby = nearby.view(np.int64).tolist()
-        found = [shingle for shingle in nearby if shingle in weights]
-        share = math.fsum(map(weights.get, set(found))) / math.fsum(weights.values())
-        return share, low + nearby.index(found[0]) if found else low
+        reach = item["n_words"] + 2 * slack - self._search.shingle_words
+        held, weight, first, best, first_word = Counter(), 0, 0, 0, 0
+        for start, window in zip(starts, stored):
+            weight += 0 if held[window] else self._weights[window]
+            held[window] += 1
+            while starts[first] < start - reach or held[stored[first]] > 1:
+                held[stored[first]] -= 1
+                weight -= 0 if held[stored[first]] else self._weights[stored[first]]
+                first += 1
+            if weight > best:
+                best, first_word = weight, starts[first]
+        return best / item["weight"], first_word
 
     def __call__(self, texts: pa.Array) -> pa.Array:
-        words, best = _words(texts), [{} for _ in range(len(texts))]
-        for text, number, start in sorted(set(self._candidates(words))):
-            item, (low, high) = self._items[number], words.offsets[text : text + 2].tolist()
-            similarity, first_word = self._verify(item, words.hashes[low:high], start - low)
-            if similarity >= self._search.threshold and similarity > best[text].get(number, (None, 0))[1]:
-                best[text][number] = (item["item_id"], similarity, first_word)
-        return pa.array([list(matches.values()) for matches in best], pa.list_(_MATCH))
+        words, matches = _words(texts), [[] for _ in range(len(texts))]
+        starts, stored = self._shared_shingles(words)
+        pairs = (words.offsets.searchsorted(starts, "right") - 1) << 32 | self._owners[stored]
+        order = np.argsort(pairs, kind="stable")
+        for shared in np.split(order, np.flatnonzero(run_heads(pairs[order])))[1:]:
+            text, number = divmod(int(pairs[shared[0]]), 1 << 32)
+            item, places = self._items[number], starts[shared] - words.offsets[text]
+            similarity, first_word = self._verify(item, places.tolist(), stored[shared].tolist())
+            if similarity >= self._search.threshold:
+                matches[text].append((item["item_id"], similarity, first_word))
+        return pa.array(matches, pa.list_(_MATCH))
 
 
 def _describe_items(texts: pa.Array, search: QuoteSearch) -> pa.Array:
     words = _words(texts)
     shingles = (shingle_hashes(words.hashes[low:high], search.shingle_words) for low, high in pairwise(words.offsets))
-    n_words = np.diff(words.offsets)
-    sizes = {"n_words": n_words, "window": [_window_size(n, search) for n in n_words]}
-    return pa.record_batch({**sizes, "hashes": [np.unique(one).view(np.int64) for one in shingles]}).to_struct_array()
+    hashes = [np.unique(one).view(np.int64) for one in shingles]
+    return pa.record_batch({"n_words": np.diff(words.offsets), "hashes": hashes}).to_struct_array()
 
 
 def _weigh_items(benchmark: DataFrame, search: QuoteSearch) -> DataFrame:
     """Return the distinct items that have shingles. A shingle weighs one over the number of items that hold it."""
-    result_type = "n_words long, window long, hashes array<long>"
+    result_type = "n_words long, hashes array<long>"
     describe_items = partial(_describe_items, search=search)
     describe = text_function(benchmark.sparkSession, lambda: describe_items, result_type, slice_bytes=1 << 20)
     distinct = benchmark.select(F.col("item_id").cast("long"), "text").distinct()
@@ -152,7 +143,7 @@ def _weigh_items(benchmark: DataFrame, search: QuoteSearch) -> DataFrame:
 def _finders(benchmark: DataFrame, search: QuoteSearch) -> Iterator[Callable[[str], Column]]:
     """Yield for each part of the benchmark, and at least once, a column function that lists a text's matches."""
     spark, items = benchmark.sparkSession, _weigh_items(benchmark, search)
-    n_windows = items.agg(F.sum(F.col("n_words") - F.col("window") + 1)).first()[0] or 1
+    n_windows = items.agg(F.sum(F.size("shingles"))).first()[0] or 1
     n_parts = math.ceil(n_windows * entries_per_fingerprint(search.radius) / search.index_entries)
     for number in range(n_parts):
         part = spark.sparkContext.broadcast(items.where(F.pmod(F.xxhash64("item"), F.lit(n_parts)) == number).toArrow())

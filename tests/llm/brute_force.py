@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import re
 import string
 from collections import Counter, defaultdict
@@ -38,6 +39,22 @@ def near_duplicates(texts: Mapping[int, str | None]) -> list[tuple]:
     return sorted((doc, len(sets[doc]), min(components[doc]), doc == min(components[doc])) for doc in texts)
 
 
+def quotes(texts: Mapping[int, str], items: Mapping[int, str]) -> list[tuple]:
+    """Return document, item and similarity, by weighing the item's shingles in every stretch of a quote's length."""
+    wanted = {item: set(windows_of(words_of(text), 5)) for item, text in items.items()}
+    n_holders, found = Counter(shingle for shingles in wanted.values() for shingle in shingles), []
+    for doc, text in texts.items():
+        shingles = windows_of(words_of(text), 5)
+        for item, own in wanted.items():
+            if not own.isdisjoint(shingles):
+                n_words = len(words_of(items[item]))
+                length = n_words + 2 * math.ceil(n_words / 4) - 4
+                stretches = (own.intersection(shingles[start : start + length]) for start in range(len(shingles)))
+                total, *weights = (math.fsum(1 / n_holders[one] for one in held) for held in (own, *stretches))
+                found.append((doc, item, max(weights) / total))
+    return sorted(row for row in found if row[2] >= 0.75)
+
+
 def repeated_spans(texts: Sequence[str | None], size: int) -> list[tuple[list[dict], bytes]]:
     """Return per text its repeated spans and the bytes outside them, by counting every window."""
     contents = [(text or "").encode() for text in texts]

@@ -8,6 +8,7 @@ import pytest
 from airledger.llm import queries
 from airledger.llm.decontamination import QuoteSearch, drop_contaminated, find_quotes
 from airledger.llm.simhash import HammingIndex, WindowHasher
+from tests.llm import brute_force
 from tests.llm.samples import documents, edited, given_texts, prose, surviving, with_clashing_columns
 from tests.support import records
 
@@ -59,6 +60,28 @@ def test_whole_shortened_and_edited_quotes_are_found_and_scraps_are_not(spark):
     assert by_kind["half"] == by_kind["shuffled"] == []
 
 
+def test_every_quote_that_reaches_the_threshold_is_found_wherever_its_edits_lie(spark):
+    items, quotes = {n: prose(f"item{n}", n) for n in range(24, 84)}, []
+    for n, item in items.items():
+        words, middle = item.split(), n // 2
+        for width in (1, 2, 3, 5):
+            quotes.append(edited(item, range(middle, middle + width)))
+            quotes.append(" ".join(words[:middle] + words[middle + width :]))
+            quotes.append(" ".join([*words[:middle], prose(width, width * n // 10), *words[middle:]]))
+        quotes += [edited(item, range(step, n - 5, step)) for step in (12, 16, 20)]
+        quotes.append(" ".join(word for start in range(0, n, 9) for word in words[start : start + 12]))
+    for n in range(100, 160):
+        items[n] = f"{prose('preamble', 40)} {prose(n, 6)}"
+        quotes.append(" ".join(items[n].split()[-10:]))
+    texts = {doc: f"{prose(doc + 1000, doc % 17)} {quote} {prose(-doc, doc % 5)}" for doc, quote in enumerate(quotes)}
+
+    found = find_quotes(documents(spark, texts.items()), benchmark(spark, items.items()))
+    found, expected = records(found, "doc_id", "item_id", "similarity"), brute_force.quotes(texts, items)
+    assert len(texts) / 2 < len(expected) < len(texts)
+    assert len(found) == len(expected)
+    assert found == expected
+
+
 def test_odd_rows_stay_and_a_preamble_that_items_share_is_no_quote(spark):
     preamble = prose("preamble", 40)
     items = [(n, f"{preamble} {prose(n, 8)}") for n in range(10)] + [(None, "é b c d e"), (20, None), (21, "yes")]
