@@ -3,23 +3,29 @@
 The tags and words of a host's pages are concatenated, and a suffix array finds the long runs that several distinct
 pages share. Blocks covered by such runs are the site's template and go. Of the unique runs, those go that the
 markup itself sets apart from the article, such as reader comments, which no repetition can reveal.
+
+A large host is sorted in parts, but judged as a whole. A run that is common on the host is common in one of its
+parts, so the parts first name their common runs. Then every part counts those, even if it has them on one page
+only, and the sums decide.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from itertools import compress
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+import xxhash
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from airledger.llm.arrays import fold_windows, offsets_of, owners_of, run_heads
-from airledger.llm.frames import use_small_batches
+from airledger.llm.arrays import fold_windows, offsets_of, owners_of, ranges, run_heads
+from airledger.llm.frames import settle, use_small_batches
 from airledger.llm.html_blocks import ARTICLE, UNDECLARED, Block, read_blocks
-from airledger.llm.words import split_words
+from airledger.llm.words import shingle_hashes, split_words
 from airledger.sources.scratch import materialize
 
 _HOST = r"^(?:[^:/?#]+:)?//(?:[^/?#]*@)?([^/?#:]*)"
@@ -33,7 +39,7 @@ class TemplateSearch(NamedTuple):
     template if those are two or more, and `page_share` of the pages compared. Articles quote each other, so within
     a declared article it takes `article_pages` pages and `article_share` of them.
 
-    A host with more than `shard_bytes` of HTML is split evenly into parts, each of which shows the same template.
+    A host with more than `shard_bytes` of HTML is split evenly into parts, which does not change the result.
     """
 
     min_tokens: int = 8
@@ -43,6 +49,11 @@ class TemplateSearch(NamedTuple):
     article_share: float = 0.9
     shard_bytes: int = 2 << 20
 
+    @property
+    def least_share(self) -> float:
+        """A run on a smaller share of a host's pages is judged like one that is on a single page."""
+        return min(self.page_share, self.article_share)
+
 
 def suffix_array(tokens: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
     """Sort the suffixes of numbered tokens by their first `depth` tokens, then by place, by prefix doubling.
@@ -61,23 +72,36 @@ def suffix_array(tokens: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray
     return placed & 0xFFFFFFFF, run_heads(placed >> 32)
 
 
-def _pages_per_token(tokens: np.ndarray, page_offsets: np.ndarray, min_tokens: int) -> np.ndarray:
-    """Return for each token the most pages that share a run of `min_tokens` tokens around it."""
-    suffixes, is_new = suffix_array(tokens, min_tokens)
+def _count_runs(hashes: np.ndarray, page_offsets: np.ndarray, min_tokens: int) -> pa.Table:
+    """Return the hash of each distinct `run` of `min_tokens` tokens, and the `n_pages` that hold it."""
+    suffixes, is_new = suffix_array(pa.array(hashes).dictionary_encode().indices.to_numpy(), min_tokens)
     pages = owners_of(page_offsets)[suffixes]
     is_within_page = suffixes + min_tokens <= page_offsets[1:][pages]
     runs, pages = np.cumsum(is_new)[is_within_page], pages[is_within_page]
-    n_pages = np.ones(len(tokens) + min_tokens - 1, dtype=np.int32)
-    n_pages[suffixes[is_within_page] + min_tokens - 1] = np.bincount(runs[run_heads(runs) | run_heads(pages)])[runs]
+    heads = run_heads(runs)
+    names = shingle_hashes(hashes, min_tokens).view(np.int64)[suffixes[is_within_page][heads]]
+    return pa.table({"run": names, "n_pages": np.bincount(runs[heads | run_heads(pages)])[runs[heads]]})
+
+
+def _pages_per_token(hashes: np.ndarray, page_offsets: np.ndarray, counts: pa.Table, min_tokens: int) -> np.ndarray:
+    """Return for each token the most pages that share a run of `min_tokens` tokens around it."""
+    starts = ranges(page_offsets[:-1], np.maximum(np.diff(page_offsets) - min_tokens + 1, 0))
+    shared = counts.filter(pc.greater(counts["n_pages"], 1))
+    rows = pc.index_in(shingle_hashes(hashes, min_tokens).view(np.int64)[starts], shared["run"].combine_chunks())
+    n_pages = np.ones(len(hashes) + min_tokens - 1, dtype=np.int32)
+    n_pages[starts + min_tokens - 1] = shared["n_pages"].combine_chunks().take(rows).fill_null(1).to_numpy()
     return fold_windows(n_pages, min_tokens, np.maximum)
 
 
-def _pages_per_block(pages: Sequence[Sequence[Block]], search: TemplateSearch) -> list[np.ndarray]:
-    """Return per page on how many of the pages each of its blocks is."""
+def _pages_per_block(
+    pages: Sequence[Sequence[Block]], counts: pa.Table | None, search: TemplateSearch
+) -> list[np.ndarray]:
+    """Return per page on how many pages each of its blocks is, by the host's `counts` or else among these pages."""
     stream = split_words(pa.array([part for page in pages for block in page for part in block[:2]], pa.string()))
     first_blocks = offsets_of(np.array([len(page) for page in pages]))
-    tokens = pa.array(stream.hashes).dictionary_encode().indices.to_numpy()
-    n_pages = _pages_per_token(tokens, stream.offsets[2 * first_blocks], search.min_tokens)
+    page_offsets = stream.offsets[2 * first_blocks]
+    counts = _count_runs(stream.hashes, page_offsets, search.min_tokens) if counts is None else counts
+    n_pages = _pages_per_token(stream.hashes, page_offsets, counts, search.min_tokens)
     ascending = np.sort(owners_of(stream.offsets) << 32 | n_pages) & 0xFFFFFFFF
     n_covered = np.ceil(search.coverage * np.diff(stream.offsets)[1::2]).astype(np.int64)
     return np.split(ascending[stream.offsets[2::2] - n_covered], first_blocks[1:-1])
@@ -97,11 +121,91 @@ def _extract(blocks: Sequence[Block], spread: Sequence[int], n_compared: int, se
     return "\n\n".join(kept), len(blocks) - sum(is_unique), sum(is_unique) - len(kept)
 
 
-def _extract_shard(shard: pa.Table, search: TemplateSearch) -> pa.Table:
+def _read_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Return the tags and words of a task's distinct pages. Pages with equal content get the same part."""
+    seen = set()
+    for batch in batches:
+        rows = []
+        for page in batch.to_pylist():
+            blocks = read_blocks(page["html"] or "")
+            digest = xxhash.xxh3_128_digest(repr((page["host"], blocks)).encode())
+            if digest not in seen:
+                seen.add(digest)
+                tokens = " ".join(part for block in blocks for part in block[:2])
+                part = int.from_bytes(digest) % page["n_parts"]
+                rows.append({"host": page["host"], "part": part, "digest": digest, "tokens": tokens})
+        if rows:
+            yield pa.RecordBatch.from_pylist(rows)
+
+
+def _count_shard(shard: pa.Table, search: TemplateSearch) -> tuple[pa.Table, int]:
+    """Return the counted runs of a part's distinct pages, and the number of those."""
+    stream = split_words(shard["tokens"].take(pc.index_in(shard["digest"].unique(), shard["digest"])).combine_chunks())
+    return _count_runs(stream.hashes, stream.offsets, search.min_tokens), len(stream.offsets) - 1
+
+
+def _name_runs(shard: pa.Table, search: TemplateSearch) -> pa.Table:
+    """Return a part's common runs. A row without a run has all its pages, and the most that hold an unnamed run."""
+    counts, n_pages = _count_shard(shard, search)
+    n_unnamed = int(search.least_share / 2 * n_pages)
+    total = pa.table({"n_pages": [n_pages], "n_unnamed": [n_unnamed]})
+    return pa.concat_tables([counts.filter(pc.greater(counts["n_pages"], n_unnamed)), total], promote_options="default")
+
+
+def _count_named_runs(shard: pa.Table, named: pa.Table, search: TemplateSearch) -> pa.Table:
+    counts, _ = _count_shard(shard, search)
+    return counts.filter(pc.is_in(counts["run"], named["runs"].combine_chunks().flatten()))
+
+
+def _for_each_part(per_host: DataFrame, split_hosts: DataFrame) -> GroupedData:
+    """Repeat a host's row for each of its parts. The host gets a name of its own, to tell it from the pages' one."""
+    part = F.explode(F.sequence(F.lit(0), F.col("n_parts") - 1)).alias("part")
+    facts = per_host.drop("host").columns
+    return per_host.join(split_hosts, "host").select(F.col("host").alias("site"), part, *facts).groupBy("site", "part")
+
+
+def _count_over_hosts(hosted: DataFrame, split_hosts: DataFrame, search: TemplateSearch) -> DataFrame:
+    """Return per split host its `n_compared` distinct pages, and the exact `counts` of the runs that can matter.
+
+    Those are on `least_share` of the pages, so their number is bounded by the size of a page and not of the host.
+    """
+    large = hosted.join(split_hosts, "host").select("host", "html", "n_parts")
+    parts = large.mapInArrow(_read_tokens, "host string, part long, digest binary, tokens string")
+    parts = parts.groupBy("host", "part")
+
+    def with_host(key: tuple, counts: pa.Table) -> pa.Table:
+        return counts.add_column(0, "host", pa.repeat(key[0], len(counts)))
+
+    schema = "host string, run long, n_pages long"
+    named = parts.applyInArrow(
+        lambda key, shard: with_host(key, _name_runs(shard, search)), f"{schema}, n_unnamed long"
+    )
+    n_pages = F.sum("n_pages").alias("n_pages")
+    # Both counts are one query, whose branches are alike up to the sums, so that the tokens are shuffled only once.
+    sums = named.where("host IS NOT NULL").groupBy("host", "run").agg(n_pages, F.sum("n_unnamed").alias("n_unnamed"))
+    totals = sums.where("n_unnamed IS NOT NULL").selectExpr("host", "n_pages AS n_compared", "n_unnamed")
+    can_matter = F.col("n_pages") + F.col("n_unnamed") >= F.greatest(search.least_share * F.col("n_compared"), F.lit(2))
+    likely = sums.where("n_unnamed IS NULL").drop("n_unnamed").join(totals, "host").where(can_matter)
+    wanted = likely.groupBy("host").agg(F.collect_list("run").alias("runs"))
+
+    counted = parts.cogroup(_for_each_part(wanted, split_hosts)).applyInArrow(
+        lambda key, shard, runs: with_host(key, _count_named_runs(shard, runs, search)), schema
+    )
+    exact = counted.groupBy("host", "run").agg(n_pages)
+    per_host = exact.groupBy("host").agg(F.collect_list(F.struct("run", "n_pages")).alias("counts"))
+    return settle(totals.drop("n_unnamed").join(per_host, "host", "left"))
+
+
+def _extract_shard(shard: pa.Table, host: pa.Table, search: TemplateSearch) -> pa.Table:
+    """Return the results of a part's pages. `host` has a row of host-wide counts, unless the part is the whole host."""
+    if not len(shard):
+        return pa.table({})
     numbers: dict[tuple[Block, ...], int] = {}
     rows = [numbers.setdefault(read_blocks(html or ""), len(numbers)) for html in shard["html"].to_pylist()]
-    spreads = _pages_per_block(list(numbers), search)
-    results = [_extract(blocks, spread.tolist(), len(numbers), search) for blocks, spread in zip(numbers, spreads)]
+    n_compared = host["n_compared"][0].as_py() if len(host) else len(numbers)
+    runs = pa.Table.from_struct_array(host["counts"].combine_chunks().flatten()) if len(host) else None
+    spreads = _pages_per_block(list(numbers), runs, search)
+    results = [_extract(blocks, spread.tolist(), n_compared, search) for blocks, spread in zip(numbers, spreads)]
     texts, n_repeated, n_declared = (pa.array(column).take(rows) for column in zip(*results))
     counts = {"n_repeated_blocks": n_repeated, "n_declared_blocks": n_declared}
     return pa.table({"page_id": shard["page_id"], "url": shard["url"], "text": texts, **counts})
@@ -120,9 +224,11 @@ def extract_main_text(pages: DataFrame, search: TemplateSearch = TemplateSearch(
     size = F.octet_length(F.concat_ws("", "url", "html")) + 100
     parts = hosted.groupBy("host").agg(F.ceil(F.sum(size) / search.shard_bytes).alias("n_parts"))
     part = F.pmod(F.xxhash64("page_id", "url", "html"), F.coalesce("n_parts", F.lit(1)))
-    sharded = hosted.join(materialize(parts.where("n_parts > 1")), "host", "left").withColumn("part", part)
+    split_hosts = materialize(parts.where("n_parts > 1"))
+    sharded = hosted.join(split_hosts, "host", "left").withColumn("part", part).groupBy("host", "part")
+    counts = _for_each_part(_count_over_hosts(hosted, split_hosts, search), split_hosts)
 
     schema = f"page_id {pages.schema['page_id'].dataType.simpleString()}, url string, {_RESULT_FIELDS}"
-    extracted = sharded.groupBy("host", "part").applyInArrow(lambda shard: _extract_shard(shard, search), schema)
+    extracted = sharded.cogroup(counts).applyInArrow(lambda shard, host: _extract_shard(shard, host, search), schema)
     n_chars = F.length("text").cast("long").alias("n_chars")
     return extracted.select("page_id", "url", "text", n_chars, "n_repeated_blocks", "n_declared_blocks")

@@ -62,6 +62,21 @@ def test_repetition_alone_reveals_the_template_of_each_host_also_when_it_is_spli
     assert found[-1][2] == f"{welcome}\n\n{legal}"
 
 
+@pytest.mark.parametrize("shard_bytes", [300, 5_000, 60_000, 2 << 20])
+def test_a_host_is_judged_as_a_whole_however_it_is_split(spark, shard_bytes):
+    plea, banner, quote = prose("plea", 15), prose("banner", 20), prose("quote", 20)
+    # Of 200 distinct pages, the banner is on just enough to be template, and the quote on one too few.
+    own = {n: [prose(n, 60), *[quote] * (n < 9)] for n in range(200)}
+    cases = [("plain", unmarked_page(*own[n], *[banner] * (n >= 190)), own[n], int(n >= 190)) for n in own]
+    cases += [("plain", f"<!-- copy {n} -->{unmarked_page(*own[0])}", own[0], 0) for n in range(30)]
+    cases += [("news", f"<article>{unmarked_page(*own[n], plea)}</article>", own[n], 1) for n in range(12)]
+    cases += [("unique", unmarked_page(*own[n]), own[n], 0) for n in range(20, 24)] + [("blank", None, [], 0)] * 5
+    rows = [(n, f"//{host}.example/{n}", body) for n, (host, body, *_) in enumerate(cases)]
+    found = extract_main_text(pages(spark, rows), TemplateSearch(shard_bytes=shard_bytes))
+    expected = [(n, "\n\n".join(kept), n_repeated) for n, (*_, kept, n_repeated) in enumerate(cases)]
+    assert records(found, "page_id", "text", "n_repeated_blocks") == expected
+
+
 def test_an_article_loses_only_what_nearly_all_articles_hold(spark):
     plea, quote = prose("plea", 15), prose("quote", 20)
     articles = [[prose(n, 30), *[quote] * (n < 5)] for n in range(10)]
