@@ -11,6 +11,8 @@ A *window* is a run of `min_bytes` bytes within one text. Equal windows have to
 4. A group too large for a shard goes through the same steps with anchors that cover more of the window. The last
    anchors cover all of it, so every group is split in the end.
 
+Repeats of `min_words` words that are shorter than a window are counted directly, as identical passages.
+
 Hashes only decide where bytes go and which passages are identical (128 bits).
 """
 
@@ -18,6 +20,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import partial
+from itertools import pairwise
 from typing import NamedTuple
 from urllib.parse import urlparse
 
@@ -41,7 +44,8 @@ from airledger.llm.arrays import (
 )
 from airledger.llm.frames import ROW_KEY_TYPE, own_columns, per_document, row_key, settle, use_small_batches
 from airledger.llm.induced_sort import MAX_SHARED, Workspace, sort_suffixes
-from airledger.operators.skew import look_up
+from airledger.llm.words import WHITE_SPACE
+from airledger.operators.skew import look_up, sort_merged
 from airledger.sources import files
 from airledger.sources.scratch import scratch_path
 
@@ -57,12 +61,15 @@ class RepeatSearch(NamedTuple):
 
     `spill_dir` must be mounted on the executors. It defaults to the session's shared folder if that is a mounted
     one; otherwise the shards, whose size is bounded, are sorted in memory.
+
+    With `min_words`, a repeat of that many words between ASCII white space counts too, however few its bytes.
     """
 
     min_bytes: int = 400
     shard_bytes: int = 4 << 20
     spill_dir: str | None = None
     memory_bytes: int = 8 << 20
+    min_words: int | None = None
 
 
 def _anchor_changes(data: np.ndarray, window: int, reach: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -214,6 +221,68 @@ def _covered_spans(texts: DataFrame, search: RepeatSearch, reach: int) -> DataFr
     return placed.selectExpr("key", "offset + start AS start", "offset + end AS end")
 
 
+def _find_phrases(batches: Iterator[pa.RecordBatch], n_words: int, window: int) -> Iterator[pa.RecordBatch]:
+    """Return the phrases that are shorter than a window, with the bytes `before` and `after` up to the next words.
+
+    A phrase has `n_words` words, but only one byte of its first and last, so every string of as many words holds one.
+    """
+    marks = bytes(byte not in WHITE_SPACE for byte in range(256))
+    for batch in batches:
+        data, offsets = flat_bytes(batch["content"])
+        content = data.tobytes()
+        inside = np.frombuffer(content.translate(marks), bool)
+        continues = np.concatenate([[False], inside[1:] & inside[:-1], [False]])
+        continues[offsets] = False
+        firsts, lasts = np.flatnonzero(inside & ~continues[:-1]), np.flatnonzero(inside & ~continues[1:])
+        all_ends = firsts[n_words - 1 :] + 1
+        short = np.flatnonzero(all_ends - lasts[: len(all_ends)] < window)
+        short = short[all_ends[short] <= offsets[offsets.searchsorted(lasts[short], "right")]]
+        gap_starts, gap_ends = np.append(0, lasts + 1), np.append(firsts, len(data))
+        for words in np.array_split(short, 1 + len(short) // 10_000):
+            starts, ends = lasts[words], all_ends[words]
+            texts = offsets.searchsorted(starts, "right") - 1
+            lows = np.maximum.reduce([gap_starts[words], offsets[texts], ends - window])
+            highs = np.minimum.reduce([gap_ends[words + n_words], offsets[texts + 1], starts + window])
+            before, phrases, after = (
+                [content[low:high] for low, high in zip(left.tolist(), right.tolist())]
+                for left, right in pairwise((lows, starts, ends, highs))
+            )
+            yield pa.record_batch(
+                {
+                    "key": batch["key"].take(texts),
+                    "start": starts - offsets[texts],
+                    "end": ends - offsets[texts],
+                    "digest": pa.array(map(xxhash.xxh3_128_digest, phrases), pa.binary()),
+                    "before": pa.array(before, pa.binary()),
+                    "after": pa.array(after, pa.binary()),
+                }
+            )
+
+
+def _repeated(rows: DataFrame, keys: list[str]) -> DataFrame:
+    return look_up(sort_merged(rows), rows.groupBy(*keys).count().where("count > 1").drop("count"), keys)
+
+
+def _phrase_spans(texts: DataFrame, search: RepeatSearch) -> DataFrame:
+    """Return `key`, `start` and `end` of spans that cover repeated phrases, and what repeats with them on each side."""
+    find = partial(_find_phrases, n_words=search.min_words, window=search.min_bytes)
+    schema = f"key {ROW_KEY_TYPE}, start long, end long, digest binary, before binary, after binary"
+    phrases = settle(_repeated(settle(texts.mapInArrow(find, schema)), ["digest"]))
+    step = F.col("step")
+    margin = F.when(step < 0, F.substring("before", step, -step)).otherwise(F.substring("after", 1, step))
+    widened = phrases.withColumn("step", F.explode(F.sequence(-F.length("before"), F.length("after"))))
+    start, end = F.col("start") + F.least(step, F.lit(0)), F.col("end") + F.greatest(step, F.lit(0))
+    shared = _repeated(widened.withColumn("margin", margin), ["digest", "step", "margin"])
+    # Phrases that start this close to each other overlap, and make one span.
+    neighbours = shared.groupBy("key", F.floor(F.col("start") / search.min_words))
+    return settle(neighbours.agg(F.min(start).alias("start"), F.max(end).alias("end")).select("key", "start", "end"))
+
+
+def _unnested(spans: Column) -> Column:
+    """Give sorted spans their ends in sorted order. They cover the same bytes, but none lies within another."""
+    return F.zip_with(spans, F.sort_array(spans["end"]), lambda span, end: span.withField("end", end))
+
+
 def _merged(spans: Column) -> Column:
     """Merge sorted spans that overlap or touch. None lies within another, so their ends are sorted too."""
     opening = F.filter(spans, lambda span, i: (i == 0) | (span["start"] > F.get(spans, i - 1)["end"]))
@@ -233,12 +302,18 @@ def _with_spans(docs: DataFrame, search: RepeatSearch) -> tuple[DataFrame, Colum
     """Return the documents joined with their maximal repeated spans, and that column, which is null without any."""
     if not 2 <= search.min_bytes <= MAX_SHARED:
         raise ValueError(f"min_bytes must lie between 2 and {MAX_SHARED}.")
+    if search.min_words is not None and search.min_words < 2:
+        raise ValueError("min_words must be at least 2.")
     use_small_batches(docs.sparkSession)
     search = search._replace(spill_dir=search.spill_dir or _mounted_scratch(docs.sparkSession))
     texts = docs.select(row_key(docs).alias("key"), docs["text"].cast("binary").alias("content"))
     long_enough = texts.where(F.length("content") >= search.min_bytes)
     covered = _covered_spans(long_enough, search, reach=min(256, search.min_bytes * 2 // 3))
+    if search.min_words:
+        covered = covered.unionByName(_phrase_spans(texts, search))
     gathered = covered.groupBy("key").agg(F.sort_array(F.collect_set(F.struct("start", "end"))).alias("spans"))
+    if search.min_words:
+        gathered = gathered.withColumn("spans", _unnested(F.col("spans")))
     found = per_document(settle(gathered).select("key", _merged(F.col("spans")).alias("spans")))
     return docs.join(found, row_key(docs) == found["key"], "left"), found["spans"]
 
@@ -264,7 +339,8 @@ def find_repeats(docs: DataFrame, search: RepeatSearch = RepeatSearch()) -> Data
     """Return per row `doc_id`, `n_bytes`, the `spans` of its UTF-8 bytes that repeat, and the `kept_bytes` around them.
 
     A byte repeats if it lies in a string of `min_bytes` bytes that also starts elsewhere, in any text including its
-    own. Every occurrence counts, the first too. Spans are maximal, sorted, and end before their `end`.
+    own, or in such a string of `min_words` words. Every occurrence counts, the first too. Spans are maximal, sorted,
+    and end before their `end`.
 
     A null text is empty. Rows with null or equal ids are separate documents, so a repeated row repeats in full.
     Columns other than `doc_id` and `text` are ignored, and an empty table gives no rows.

@@ -23,8 +23,9 @@ from airledger.session import build_session
 from airledger.sources.inputs import read_input
 from airledger.sources.scratch import materialize
 
-# A repeat of over fifty words should go even if its words are short.
 SHORTEST_REPEAT_BYTES = 256
+# A repeat of over fifty words should go even if its words are short.
+SHORTEST_REPEAT_WORDS = 51
 
 
 def without_toxic_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -39,7 +40,7 @@ def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 
 def without_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut out long passages that occur more than once, and drop the documents that consist of nothing else."""
-    return remove_repeats(docs, RepeatSearch(min_bytes=SHORTEST_REPEAT_BYTES))
+    return remove_repeats(docs, RepeatSearch(min_bytes=SHORTEST_REPEAT_BYTES, min_words=SHORTEST_REPEAT_WORDS))
 
 
 def without_benchmark_quotes(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -55,13 +55,20 @@ def quotes(texts: Mapping[int, str], items: Mapping[int, str]) -> list[tuple]:
     return sorted(row for row in found if row[2] >= 0.75)
 
 
-def repeated_spans(texts: Sequence[str | None], size: int) -> list[tuple[list[dict], bytes]]:
-    """Return per text its repeated spans and the bytes outside them, by counting every window."""
+def repeated_spans(texts: Sequence[str | None], size: int, n_words: int = 0) -> list[tuple[list[dict], bytes]]:
+    """Return per text its repeated spans and the bytes outside them, by counting every window and phrase."""
     contents = [(text or "").encode() for text in texts]
     counts = Counter(data[start : start + size] for data in contents for start in range(len(data) - size + 1))
+    lengths = range(size if n_words else 0)
+    shorter = Counter(data[at : at + n] for data in contents for n in lengths for at in range(len(data) - n + 1))
+    phrases = [phrase for phrase, count in shorter.items() if count > 1 and len(phrase.split()) >= n_words]
     results = []
     for data in contents:
         marks = bytearray(len(data))
+        for phrase in phrases:
+            for start in range(len(data)):
+                if data.startswith(phrase, start):
+                    marks[start : start + len(phrase)] = b"x" * len(phrase)
         for start in range(len(data) - size + 1):
             if counts[data[start : start + size]] > 1:
                 marks[start : start + size] = b"x" * size

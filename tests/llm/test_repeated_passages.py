@@ -58,6 +58,16 @@ def test_repeats_are_exact_when_groups_overflow_and_arrays_go_to_disk(spark):
     assert [row[1:] for row in found] == brute_force.repeated_spans(texts, 400)
 
 
+def test_repeats_of_enough_words_or_enough_bytes_are_those_of_brute_force(spark):
+    rng, parts = random.Random(1), ["a ", "b ", "c\n", "ab", "é ", "  ", "lengthy "]
+    phrases = ["".join(rng.choices(parts, k=rng.randint(1, 9))) for _ in range(100)]
+    texts = [None, "", "x " * 40, *("".join(rng.choices(phrases, k=n % 8)) for n in range(70))]
+    found = find_repeats(documents(spark, enumerate(texts)), RepeatSearch(min_bytes=22, min_words=6))
+    expected = brute_force.repeated_spans(texts, 22, n_words=6)
+    assert expected != brute_force.repeated_spans(texts, 22)
+    assert [row[1:] for row in records(found, "doc_id", "spans", "kept_bytes")] == expected
+
+
 def test_removal_keeps_whole_characters_and_all_other_rows(spark):
     passage, twice = prose(1, 90), prose(2, 90)
     rows = [(1, f"a é{passage}é b"), (None, f"c è{passage}è d"), (1, "same id")]
