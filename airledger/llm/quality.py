@@ -1,9 +1,9 @@
 """Quality rules whose limits come from the corpus, per language and source. Only Spark expressions are used.
 
-What is a normal word length or share of symbols differs between languages and sources, so no limit is fixed. Each
-ratio's distribution is kept in a quantile sketch of logarithmic buckets (Masson et al., "DDSketch"), and a document
-fails if it lies far outside its group's quartiles. A sketch is a table of counts: sketches of different batches or
-groups merge by addition, and no result depends on the order or partitioning of the rows.
+What is a normal word length or share of symbols differs between languages and sources, so each has its own limits.
+Each ratio's distribution is kept in a quantile sketch of logarithmic buckets (Masson et al., "DDSketch"), and a
+document fails if it lies far outside its group's quartiles. A sketch is a table of counts: sketches of different
+batches or groups merge by addition, and no result depends on the order or partitioning of the rows.
 """
 
 from __future__ import annotations
@@ -30,26 +30,32 @@ _SYMBOL = r"[#*$%&|<>]"
 _WINDOW_WORDS = 3
 _BUCKET_RATIO = (1 + RELATIVE_ERROR) / (1 - RELATIVE_ERROR)
 _NEARLY_ZERO = 1e-6
+_TAIL_LEVEL = 0.99
+# The sketch of what a count of one amounts to per word.
+_UNIT = "unit"
 
 
 class Rule(NamedTuple):
     """A count per word that may lie `tolerance` spreads beyond its quartiles.
 
-    The spread is the distance between the quartiles, but at least `least_spread`, since most ratios are zero in
-    most documents.
+    The spread is the distance between the quartiles, but at least `least_spread`, and at least what one occurrence,
+    which counts `step`, makes in the group's shorter documents. Where the lower quartile is zero, the quartiles say
+    little, and the spread also reaches from the upper one to the 99th percentile. That is taken among the documents
+    within the limit so far, so that junk cannot raise its own limit.
     """
 
     count: str
-    least_spread: float
+    least_spread: float = 0.0
     has_lower_limit: bool = False
     tolerance: float = 4.0
+    step: int = 1
 
 
 RULES = {
     "word_length": Rule("word_chars", 0.4, has_lower_limit=True),
-    "symbols": Rule("n_symbols", 0.02),
-    "repeated_lines": Rule("n_dup_lines", 0.008),
-    "repeated_words": Rule("n_repeat_words", 0.08),
+    "symbols": Rule("n_symbols"),
+    "repeated_lines": Rule("n_dup_lines"),
+    "repeated_words": Rule("n_repeat_words", step=2 * _WINDOW_WORDS),
 }
 
 
@@ -121,10 +127,11 @@ def _ratio(rule: Rule) -> Column:
 def sketch_quality(measured: DataFrame) -> DataFrame:
     """Return the sketches of measured documents: a count `n` per `lang`, `source`, `rule` and `bucket`."""
 
-    def bucket(rule: Rule) -> Column:
-        return F.ceil(F.log(F.greatest(_ratio(rule), F.lit(_NEARLY_ZERO))) / math.log(_BUCKET_RATIO))
+    def bucket(ratio: Column) -> Column:
+        return F.ceil(F.log(F.greatest(ratio, F.lit(_NEARLY_ZERO))) / math.log(_BUCKET_RATIO))
 
-    cells = (F.struct(F.lit(name).alias("rule"), bucket(rule).alias("bucket")) for name, rule in RULES.items())
+    ratios = {name: _ratio(rule) for name, rule in RULES.items()} | {_UNIT: F.try_divide(F.lit(1), "n_words")}
+    cells = (F.struct(F.lit(name).alias("rule"), bucket(ratio).alias("bucket")) for name, ratio in ratios.items())
     counted = measured.where("NOT base_failed").select(*GROUP, F.inline(F.array(*cells)), F.lit(1).alias("n"))
     return merge_sketches(counted)
 
@@ -134,17 +141,25 @@ def merge_sketches(sketches: DataFrame, keys: Sequence[str] = GROUP) -> DataFram
     return sketches.groupBy(*keys, "rule", "bucket").agg(F.sum("n").alias("n"))
 
 
-def sketch_quartiles(sketches: DataFrame, keys: Sequence[str] = GROUP) -> DataFrame:
-    """Return `n_docs` and the quartiles `low` and `high` per `keys` and rule, right to within `RELATIVE_ERROR`."""
+def _quantile(level: float, total: str) -> Column:
+    return F.min(F.when(F.col("n_so_far") >= level * F.col(total), F.col("value")))
+
+
+def _with_quartiles(sketches: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Return the merged buckets with their `value` and running count, and their sketch's size and quartiles."""
     sketch = Window.partitionBy(*keys, "rule")
-    share = F.sum("n").over(sketch.orderBy("bucket")) / F.sum("n").over(sketch)
+    ranks = {
+        "value": 2 * F.pow(F.lit(_BUCKET_RATIO), "bucket") / (_BUCKET_RATIO + 1),
+        "n_so_far": F.sum("n").over(sketch.orderBy("bucket")),
+        "n_docs": F.sum("n").over(sketch),
+    }
+    quartiles = {"low": _quantile(0.25, "n_docs").over(sketch), "high": _quantile(0.75, "n_docs").over(sketch)}
+    return merge_sketches(sketches, keys).withColumns(ranks).withColumns(quartiles)
 
-    def quantile(level: float) -> Column:
-        bucket = F.min(F.when(F.col("share") >= level, F.col("bucket")))
-        return 2 * F.pow(F.lit(_BUCKET_RATIO), bucket) / (_BUCKET_RATIO + 1)
 
-    per_rule = merge_sketches(sketches, keys).withColumn("share", share).groupBy(*keys, "rule")
-    return per_rule.agg(F.sum("n").alias("n_docs"), quantile(0.25).alias("low"), quantile(0.75).alias("high"))
+def sketch_quartiles(sketches: DataFrame, keys: Sequence[str] = GROUP) -> DataFrame:
+    """Return `n_docs` and the quartiles `low` and `high` per `keys` and rule, right to within `RELATIVE_ERROR`."""
+    return _with_quartiles(sketches, keys).select(*keys, "rule", "n_docs", "low", "high").distinct()
 
 
 def _scope(keys: Sequence[str]) -> Column:
@@ -152,15 +167,28 @@ def _scope(keys: Sequence[str]) -> Column:
     return F.to_json(F.array(*(F.col(key).cast("string") for key in keys)))
 
 
+def _setting(field: str) -> Column:
+    """Return a setting of the rule that a row of a sketch belongs to."""
+    return F.coalesce(*(F.when(F.col("rule") == name, getattr(rule, field)) for name, rule in RULES.items()))
+
+
 def _quartile_table(sketches: DataFrame, keys: Sequence[str], min_docs: int) -> DataFrame:
-    """Return for each large enough group one `quartiles` struct, with a field per rule."""
-    per_rule = (F.max(F.when(F.col("rule") == name, F.struct("low", "high"))).alias(name) for name in RULES)
-    trusted = sketch_quartiles(sketches, keys).where(F.col("n_docs") >= min_docs)
-    return trusted.groupBy(*keys).agg(F.struct(*per_rule).alias("quartiles"))
+    """Return for each large enough group one `quartiles` struct, with a field per rule that has its spread too."""
+    low, high, spread = F.col("low"), F.col("high"), F.col("spread")
+    unit = F.max(F.when(F.col("rule") == _UNIT, high)).over(Window.partitionBy(*keys))
+    trusted = _with_quartiles(sketches, keys).where(F.col("n_docs") >= min_docs)
+    trusted = trusted.withColumn("spread", F.greatest(high - low, _setting("least_spread"), _setting("step") * unit))
+    is_usual = F.col("value") <= high + _setting("tolerance") * spread
+    n_usual = F.sum(F.when(is_usual, F.col("n"))).over(Window.partitionBy(*keys, "rule"))
+    per_sketch = trusted.withColumn("n_usual", n_usual).groupBy(*keys, "rule", low, high, spread)
+    tailed = per_sketch.agg(_quantile(_TAIL_LEVEL, "n_usual").alias("tail"))
+    widened = F.greatest(spread, F.when(low < _NEARLY_ZERO * _BUCKET_RATIO, F.col("tail") - high)).alias("spread")
+    per_rule = (F.max(F.when(F.col("rule") == name, F.struct(low, high, widened))).alias(name) for name in RULES)
+    return tailed.groupBy(*keys).agg(F.struct(*per_rule).alias("quartiles"))
 
 
 def _breaks(rule: Rule, quartiles: Column) -> Column:
-    margin = rule.tolerance * F.greatest(quartiles["high"] - quartiles["low"], F.lit(rule.least_spread))
+    margin = rule.tolerance * quartiles["spread"]
     is_high = _ratio(rule) > quartiles["high"] + margin
     return is_high | (_ratio(rule) < quartiles["low"] - margin) if rule.has_lower_limit else is_high
 

@@ -56,6 +56,18 @@ def test_the_same_text_passes_where_it_is_usual_and_small_groups_borrow_limits(s
     assert kept == [(doc,) for doc, *_ in usual] + [(1001,), (1003,)]
 
 
+def test_limits_of_mostly_zero_ratios_follow_the_tail_of_each_group_but_not_its_junk(spark):
+    def repeating(seed: int, percent: int) -> str:
+        refrain = prose("refrain", percent)
+        return f"{refrain} {prose(seed, 200 - 2 * percent)} {refrain}"
+
+    tails = {"news": 0, "songs": 10, "spam": 45}
+    rows = [(n, repeating(n, tail * (n < 10)), "en", source) for source, tail in tails.items() for n in range(100)]
+    rows += [(100 + percent, repeating(0, percent), "en", source) for source in tails for percent in (3, 30, 35)]
+    failed = records(quality.judge_quality(documents(spark, rows)).where("NOT kept"), "source", "doc_id")
+    assert failed == [("news", 130), ("news", 135), *(("spam", doc) for doc in (*range(10), 130, 135))]
+
+
 def test_the_query_agrees_with_its_statement_and_with_the_labels(spark, medium_dir):
     verdicts = queries.quality_verdicts(spark, medium_dir)
     assert_same_rows(verdicts.drop("kept", "failed_rules"), expected_rows(medium_dir, sql.QUALITY_COUNTS))
