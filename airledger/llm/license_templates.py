@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from importlib.resources import files
 from typing import NamedTuple
 
 PERMISSIVE, COPYLEFT, RESTRICTED = "permissive", "copyleft", "restricted"
@@ -60,7 +62,7 @@ _CREATIVE_COMMONS = (
     ("BY-SA", "Attribution-ShareAlike", COPYLEFT),
 )
 
-TEMPLATES = (
+_NOTICES = (
     *(Template(name, category, text) for name, (category, *texts) in _WORDING.items() for text in texts),
     *(
         Template(f"{short}-{float(version)}", COPYLEFT, f"GNU {full}{between} version {version}")
@@ -74,3 +76,15 @@ TEMPLATES = (
         for name in (f"CC {conditions}", f"Creative Commons {full}")
     ),
 )
+
+
+def _full_texts() -> Iterator[Template]:
+    """Yield the standard headers and the texts, without appendices, from files named LICENCE or LICENCE_variant."""
+    categories = {notice.license: notice.category for notice in _NOTICES}
+    for file in sorted((files("airledger.llm") / "license_texts").iterdir(), key=lambda file: file.name):
+        if file.name.endswith(".txt"):
+            name = file.name.removesuffix(".txt").partition("_")[0]
+            yield Template(name, categories[name], " ".join(file.read_text(encoding="utf-8").split()))
+
+
+TEMPLATES = (*_NOTICES, *_full_texts())

@@ -8,11 +8,12 @@ template's shingles around that place then decides. The corpus is read once and
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator, Sequence
+import re
+from collections.abc import Callable, Iterator, Sequence
 from functools import reduce
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from airledger.llm.frames import row_key
@@ -21,6 +22,9 @@ from airledger.operators.projection import with_columns_once
 
 # A scan broadcasts the bands of at most this many characters of templates, or of a single longer one.
 _TEMPLATE_CHARS_PER_SCAN = 100_000
+# Every collision verifies the whole template, and one is enough. So a long template is indexed by this many times
+# `n_bands` hashes from all over its text, which leaves its chance to be missed far below that of a short notice.
+_HASHES_PER_BAND = 12
 
 
 class Banding(NamedTuple):
@@ -81,8 +85,10 @@ def _scan(texts: DataFrame, templates: DataFrame, banding: Banding, threshold: f
     """Return a row with a `match` for each band collision that verification confirms."""
     first_place = F.min("place").alias("template_place")
     index = _with_bands(templates, banding, stride=1).groupBy("band", "template").agg(first_place)
+    rank = F.row_number().over(Window.partitionBy("template").orderBy(F.xxhash64("band")))
+    index = index.withColumn("rank", rank).where(F.col("rank") <= _HASHES_PER_BAND * banding.n_bands).drop("rank")
     wanted = templates.select(
-        *("template", "license", "category"),
+        *("template", "license", "category", "mentions"),
         F.size("shingles").alias("length"),
         F.array_distinct("shingles").alias("wanted"),
     )
@@ -99,28 +105,53 @@ def _scan(texts: DataFrame, templates: DataFrame, banding: Banding, threshold: f
 
     containment = (F.size("found") / F.size("wanted")).alias("containment")
     first_word = (low + F.array_position("nearby", F.get("found", 0)) - 1).alias("first_word")
-    match = F.struct(containment, "length", (-first_word).alias("earliness"), first_word, "license", "category")
+    # A statement that lacks part of its template ends sooner, and must not reach into the one that follows it.
+    end = (first_word + F.round(containment * F.col("length"))).alias("end")
+    about = ("license", "category", "mentions")
+    match = F.struct(containment, "length", (-first_word).alias("earliness"), first_word, end, *about)
     return compared.where(containment >= threshold).select("key", "doc_id", "license", match.alias("match"))
 
 
+def _mentions(templates: Sequence[Template]) -> Iterator[list[str]]:
+    """Yield for each template the other licences of which its own wording holds a template."""
+    spelled = [" ".join(["", *re.findall(r"[^\W_]+", template.text.lower()), ""]) for template in templates]
+    for template, text in zip(templates, spelled):
+        yield sorted({other.license for other, part in zip(templates, spelled) if part in text} - {template.license})
+
+
 def _template_tables(spark: SparkSession, templates: Sequence[Template]) -> Iterator[DataFrame]:
     parts, size = [[]], 0
-    for number, template in enumerate(templates):
+    for number, (template, mentions) in enumerate(zip(templates, _mentions(templates))):
         if parts[-1] and size + len(template.text) > _TEMPLATE_CHARS_PER_SCAN:
             parts, size = [*parts, []], 0
-        parts[-1].append(F.struct(*map(F.lit, (number, *template))))
+        parts[-1].append(F.struct(*map(F.lit, (number, *template, mentions))))
         size += len(template.text)
-    rows_type = "array<struct<template: int, license: string, category: string, text: string>>"
+    rows_type = "array<struct<template: int, license: string, category: string, text: string, mentions: array<string>>>"
     for part in parts:
         yield spark.range(1, numPartitions=1).select(F.inline(F.array(*part).cast(rows_type)))
 
 
 def _is_outdone(match: Column, other: Column) -> Column:
-    """Return whether another match explains the same words better, as the right version of a licence does."""
-    overlaps = (other["first_word"] < match["first_word"] + match["length"]) & (
-        match["first_word"] < other["first_word"] + other["length"]
-    )
-    return overlaps & (other["containment"] > match["containment"])
+    """Return whether another match explains the same words better, as the right version of a licence does.
+
+    A full text also explains the licences that it mentions. It gives way to a notice only if that is its heading
+    and names a licence of the same category.
+    """
+    overlaps = (other["first_word"] < match["end"]) & (match["first_word"] < other["end"])
+    is_heading = (other["first_word"] <= match["first_word"]) & (other["category"] == match["category"])
+    lead = other["containment"] - match["containment"]
+    is_better = F.when(4 * other["length"] > match["length"], lead > 0).otherwise(is_heading & (lead >= 0))
+    is_mention = F.array_contains(other["mentions"], match["license"]) & (other["first_word"] < match["first_word"])
+    return (other["license"] != match["license"]) & overlaps & (is_better | is_mention)
+
+
+def _is_restated(match: Column, other: Column) -> Column:
+    return (other["license"] == match["license"]) & (other > match)
+
+
+def _without(per_document: DataFrame, loses_to: Callable[[Column, Column], Column]) -> DataFrame:
+    standing = F.filter("matches", lambda match: ~F.exists("matches", lambda other: loses_to(match, other)))
+    return with_columns_once(per_document, {"standing": standing}).select("doc_id", F.col("standing").alias("matches"))
 
 
 def scan_licenses(
@@ -130,7 +161,7 @@ def scan_licenses(
 
     `containment` is the share of a template's shingles that stand together in the text, and reaches `threshold`.
     Of several statements of one licence the best is reported, then the longest, then the first. A match that
-    overlaps a better one is left out.
+    overlaps a better one is left out, and so is a licence that another one's text only mentions.
 
     Texts and templates that are null or shorter than a shingle match nothing. Rows with the same id and text count
     once; other rows that share an id, or have none, are separate. Other columns are ignored, and an empty table
@@ -140,8 +171,8 @@ def scan_licenses(
     tables = _template_tables(docs.sparkSession, templates)
     scans = (_scan(texts, _with_shingles(table, banding), banding, threshold) for table in tables)
     matches = reduce(DataFrame.union, scans)
-    best = matches.groupBy("key", "doc_id", "license").agg(F.max("match").alias("match"))
+    # A text that mentions other licences is needed to explain them, even if a notice of its own licence is better.
+    best = matches.groupBy("key", "doc_id", "license", "match.mentions").agg(F.max("match").alias("match"))
     per_document = best.groupBy("key", "doc_id").agg(F.collect_list("match").alias("matches"))
-    standing = F.filter("matches", lambda match: ~F.exists("matches", lambda other: _is_outdone(match, other)))
-    stated = per_document.select("doc_id", F.inline(standing))
+    stated = _without(_without(per_document, _is_outdone), _is_restated).select("doc_id", F.inline("matches"))
     return stated.select("doc_id", "license", "category", "containment", "first_word")

@@ -37,6 +37,25 @@ def test_containment_is_exact_and_scattered_words_are_no_statement(spark, bandin
     ]
 
 
+def test_a_licence_text_is_recognised_without_its_opening_or_appendix(spark):
+    mit = """to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to
+    permit persons to whom the Software is furnished to do so, subject to the following conditions: The above copyright
+    notice and this permission notice shall be included in all copies or substantial portions of the Software. THE
+    SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT NOT LIMITED TO THE
+    WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT. IN NO EVENT SHALL THE AUTHORS
+    OR COPYRIGHT HOLDERS BE LIABLE FOR ANY CLAIM, DAMAGES OR OTHER LIABILITY, WHETHER IN AN ACTION OF CONTRACT, TORT OR
+    OTHERWISE, ARISING FROM, OUT OF OR IN CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER DEALINGS IN THE SOFTWARE."""
+    # The reworded opening and the shortened texts are made up for the test.
+    reworded = f"Anyone may deal in the Software without restriction, including without limitation the rights {mit}"
+    longest = {one.license: one.text for one in sorted(TEMPLATES, key=lambda one: len(one.text))}
+    names = ["Apache-2.0", "BSD", "GPL-2.0", "GPL-3.0", "ISC", "LGPL-2.1", "Unlicense"]
+    texts = [" ".join(longest[name].split()[12:]) for name in names] + [reworded, f"{reworded} All rights reserved."]
+    texts += [edited(longest["LGPL-2.1"], [500]), longest["GPL-3.0"].replace("GNU GENERAL", "GNU AFFERO GENERAL")]
+    found = records(scan_licenses(documents(spark, enumerate(texts))), "doc_id", "license")
+    others = [(7, "MIT"), (8, "All-Rights-Reserved"), (8, "MIT"), (9, "LGPL-2.1"), (10, "AGPL-3.0")]
+    assert found == [*enumerate(names), *others]
+
+
 def test_the_shortest_notice_is_retrieved_as_often_as_the_bands_promise(spark):
     texts = [f"{prose(n, 5 + n % 3)} all rights reserved {prose(-n, 5)}" for n in range(3000)]
     assert scan_licenses(documents(spark, enumerate(texts))).count() >= 3000 * (1 - Banding().miss_rate)
