@@ -14,8 +14,10 @@ from pyspark.sql import functions as F
 from airledger.domain import LOAD_TIME, SORT_KEY
 from airledger.functions.instants import parse_instant, utc_date
 from airledger.layers import silver
+from airledger.layers.bundles import bundle_spread, bundled
+from airledger.layers.names import BUNDLE
 from airledger.operators.rules import failing_rows, rule_counts
-from airledger.operators.skew import measure_spread
+from airledger.operators.skew import Spread
 from airledger.plans.bronze import write_portion
 from airledger.session import run_together
 from airledger.sources.partitions import Partitions
@@ -25,7 +27,7 @@ from airledger.sources.table import Table
 _VALIDITY = ("valid_from", "valid_to")
 
 # The date adds nothing to the key, but leading with it leaves the rows sorted as the partitioned write needs them.
-_DATED_KEY = (TARGET_DATE, *SORT_KEY)
+_DATED_KEY = (TARGET_DATE, *SORT_KEY, BUNDLE)
 
 
 def with_target_date(readings: DataFrame) -> DataFrame:
@@ -39,36 +41,42 @@ def merge_current(table: Table, bronze: DataFrame, derived: Mapping[str, Column]
     `derived` are the columns to store beside each winning row; by default its parsed times and its hash.
     """
     derived = silver.key_columns() if derived is None else derived
+    changes = with_target_date(silver.accepted_readings(bronze))
+    dates, is_even = bundle_spread(changes, TARGET_DATE)
 
     def combine(readings: DataFrame) -> DataFrame:
-        return silver.newest_readings(readings, _DATED_KEY).withColumns(derived)
+        return silver.newest_readings(bundled(readings, is_even), _DATED_KEY).drop(BUNDLE).withColumns(derived)
 
-    changes = with_target_date(silver.accepted_readings(bronze))
-    dates = table.partitions_of(changes)
     table.merge(changes, dates, combine, list(derived))
     return dates
 
 
-def _ready_to_chain(accepted: DataFrame, order: Sequence[str] = silver.BY_LOAD) -> tuple[DataFrame, Partitions]:
-    """Return dated rows that can safely be chained into a history, and the target dates that they touch.
+def _ready_to_chain(accepted: DataFrame, order: Sequence[str] = silver.BY_LOAD) -> tuple[DataFrame, Spread]:
+    """Return dated rows that can safely be chained into a history, and how they are spread over dates and tasks.
 
     Chaining brings all rows of a key into one task, and drops surplus copies there. If that would overload a
     task, the copies are first dropped where they lie, at the price of a second shuffle.
     """
     dated = with_target_date(accepted)
-    dates, is_even = measure_spread(dated, TARGET_DATE, SORT_KEY)
-    return (dated if is_even else silver.reading_versions(dated, order)), dates
+    spread = bundle_spread(dated, TARGET_DATE)
+    return (dated if spread.is_even else silver.reading_versions(dated, order)), spread
+
+
+def _chained(versions: DataFrame, is_even: bool, order: Sequence[str] = silver.BY_LOAD) -> DataFrame:
+    return silver.chain_readings(bundled(versions, is_even), _DATED_KEY, order).drop(BUNDLE)
 
 
-def merge_history(table: Table, bronze: DataFrame, derived: Mapping[str, Column] | None = None) -> Partitions:
+def merge_history(
+    table: Table, bronze: DataFrame, derived: Mapping[str, Column] | None = None, portion: str | None = None
+) -> Partitions:
     """Merge raw rows into a history table, closing or splitting versions, and return the dates they touch."""
     derived = silver.key_columns() if derived is None else derived
+    changes, (dates, is_even) = _ready_to_chain(silver.accepted_readings(bronze))
 
     def combine(versions: DataFrame) -> DataFrame:
-        return silver.chain_readings(versions, _DATED_KEY).withColumns(derived)
+        return _chained(versions, is_even).withColumns(derived)
 
-    changes, dates = _ready_to_chain(silver.accepted_readings(bronze))
-    table.merge(changes, dates, combine, [*derived, *_VALIDITY])
+    table.merge(changes, dates, combine, [*derived, *_VALIDITY], portion)
     return dates
 
 
@@ -77,17 +85,17 @@ def _publish_open_versions(store: Store, dates: Partitions | None) -> None:
     store.current.replace(store.history.read(dates).where(F.col("valid_to").isNull()).drop(*_VALIDITY), dates)
 
 
-def merge_silver(store: Store, bronze: DataFrame) -> Partitions:
+def merge_silver(store: Store, bronze: DataFrame, portion: str | None = None) -> Partitions:
     """Merge raw rows into both silver tables, and return the target dates that they touch."""
-    dates = merge_history(store.history, bronze)
+    dates = merge_history(store.history, bronze, portion=portion)
     _publish_open_versions(store, dates if store.current.exists() else None)
     return dates
 
 
 def rebuild_silver(store: Store, bronze: DataFrame) -> None:
     """Replace both silver tables with what follows from the given raw rows alone."""
-    versions, dates = _ready_to_chain(silver.accepted_readings(bronze))
-    history = store.history.gathered(silver.chain_readings(versions, _DATED_KEY), dates)
+    versions, (dates, is_even) = _ready_to_chain(silver.accepted_readings(bronze))
+    history = store.history.gathered(_chained(versions, is_even), dates)
     store.history.replace(history.withColumns(silver.key_columns()))
     _publish_open_versions(store, None)
 
@@ -96,8 +104,8 @@ def backfill_history_by_run(store: Store, bronze: DataFrame) -> Table:
     """Replace a history of values ordered by polling run, which keeps apart runs that were loaded together or late."""
     table = store.table("silver", "history_by_run")
     timed = silver.with_run_time(silver.accepted_readings(silver.values_only(bronze))).drop("ingested_at_utc")
-    versions, dates = _ready_to_chain(timed, silver.BY_RUN)
-    table.replace(table.gathered(silver.chain_readings(versions, _DATED_KEY, silver.BY_RUN).drop("run_ts"), dates))
+    versions, (dates, is_even) = _ready_to_chain(timed, silver.BY_RUN)
+    table.replace(table.gathered(_chained(versions, is_even, silver.BY_RUN).drop("run_ts"), dates))
     return table
 
 

@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 
 from airledger.domain import LOAD_TIME, READING_KEY
 from airledger.functions.columns import exact_column
+from airledger.layers.bundles import bundled
+from airledger.layers.names import BUNDLE
 from airledger.layers.silver import VALUE_COLUMNS, in_silver_order
 from airledger.layers.snapshot import SNAPSHOT_CLOCK
 from airledger.sources.inputs import BRONZE_READINGS, FORECAST_RESPONSES, STATIONS, read_input, stream_input
@@ -63,14 +65,15 @@ def silver_fanout_restart(spark: SparkSession, data_dir: str) -> DataFrame:
 
     current = store.current.read().select(*READING_KEY, LOAD_TIME, "value_double")
     versions = store.history.read().select(*READING_KEY, "valid_from", F.col("valid_to").isNull().alias("is_open"))
-    both = current.unionByName(versions, allowMissingColumns=True)
-    return both.groupBy(*READING_KEY).agg(
+    both = bundled(current.unionByName(versions, allowMissingColumns=True))
+    per_key = both.groupBy(*READING_KEY, BUNDLE).agg(
         F.max(LOAD_TIME).alias(LOAD_TIME),
         F.max("value_double").alias("value_double"),
         F.count("valid_from").alias("n_versions"),
         F.min("valid_from").alias("first_valid_from"),
         F.count_if("is_open").alias("n_open"),
     )
+    return per_key.drop(BUNDLE)
 
 
 def stream_response_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
