@@ -69,3 +69,9 @@ def test_a_portion_is_merged_again_after_its_dates_were_replaced(spark, store):
     rebuild_silver(store, bronze_frame(spark, [reading(1)]))
     merge_silver(store, portion, "first")
     assert records(store.history.read(), "value_double") == [(1.0,), (2.0,)]
+
+
+def test_the_history_keeps_a_stations_day_in_one_file(wide_store):
+    for rows in (ONE_DAY[::2], ONE_DAY):
+        merge_history(wide_store.history, bronze_frame(wide_store.spark, rows))
+    assert_stations_are_in_one_piece(wide_store.history.read())
