@@ -16,6 +16,7 @@ from airledger.session import run_together
 from airledger.sources.inputs import file_stream
 from airledger.sources.landing import stream_landed_lines
 from airledger.sources.scratch import staged
+from airledger.sources.sizing import fit_tasks_to_readings
 from airledger.sources.store import PORTION, Store
 from airledger.sources.table import Table
 from airledger.streaming.runner import drain
@@ -74,7 +75,8 @@ def _load_portion(store: Store, parsed: DataFrame, portion: str) -> None:
 
 
 def stream_bronze(store: Store, files_per_portion: int | None = None) -> DataFrame:
-    """Return the bronze table as a stream, with the columns that it has now."""
+    """Return the bronze table as a stream, with the columns that it has now. The session's tasks are sized for it."""
+    fit_tasks_to_readings(store.spark, store.bronze.path)
     schema = StructType([field for field in store.bronze.schema() if field.name != PORTION])
     reader = file_stream(store.spark, files_per_portion).schema(schema)
     return reader.parquet(store.bronze.path, recursiveFileLookup=True)

@@ -58,8 +58,8 @@ def _archived_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return landing.with_file_landing_time(read_input(spark, data_dir, inputs.LANDING_LINES))
 
 
-def _land_archive(store: Store, data_dir: str) -> None:
-    for delivery in landing.restore_deliveries(store, _archived_lines(store.spark, data_dir)):
+def _land_archive(store: Store, data_dir: str, compression: str | None = None) -> None:
+    for delivery in landing.restore_deliveries(store, _archived_lines(store.spark, data_dir), compression):
         delivery.land(store)
 
 
@@ -220,7 +220,7 @@ def triggered_update(spark: SparkSession, data_dir: str, as_of: datetime = CLOCK
     store = Store.in_scratch(spark)
     import_readings(store, read_bronze(spark, data_dir))
     rebuild_store(store, as_of)
-    _land_archive(store, data_dir)
+    _land_archive(store, data_dir, compression="gzip")
     update_store(store, as_of, bronze.LANDING_TIME)
     return gold.latest_table(store).read()
 

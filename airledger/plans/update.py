@@ -40,7 +40,7 @@ def update_store(
 
 def _apply_portion(store: Store, bronze: DataFrame, portion: str) -> None:
     def merge_and_refresh() -> None:
-        dates = merge_silver(store, bronze)
+        dates = merge_silver(store, bronze, portion)
         refresh_dated_gold(store, dates)
         log.info("Portion %s changed %d target dates.", portion, len(dates))
 

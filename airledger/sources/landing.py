@@ -131,10 +131,11 @@ class Delivery:
         files.move(store.spark, self.staged_path, target)
 
 
-def restore_deliveries(store: Store, lines: DataFrame) -> list[Delivery]:
+def restore_deliveries(store: Store, lines: DataFrame, compression: str | None = None) -> list[Delivery]:
     """Turn an archive of landed lines (`file_path`, `landed_at`, `line`) back into files, oldest first.
 
     Nothing is shuffled: a file becomes a folder with a part from every task that read some of its lines.
+    With a `compression` such as gzip the parts are packed, and a load unpacks them as it reads.
     """
     spark = store.spark
     staging = files.OwnFolder(spark, store.staging).path
@@ -144,7 +145,7 @@ def restore_deliveries(store: Store, lines: DataFrame) -> list[Delivery]:
         F.unix_micros("landed_at").alias("landed_micros"),
         F.substring_index("file_path", "/", -1).alias("file"),
     )
-    placed.write.mode("append").partitionBy("run", "landed_micros", "file").text(staging)
+    placed.write.mode("append").partitionBy("run", "landed_micros", "file").text(staging, compression=compression)
     return sorted(
         Delivery(int(partition_value(moment)), partition_value(run), f"{staging}/{run}/{moment}")
         for run in files.list_names(spark, staging)

@@ -75,3 +75,16 @@ def test_the_history_keeps_a_stations_day_in_one_file(wide_store):
     for rows in (ONE_DAY[::2], ONE_DAY):
         merge_history(wide_store.history, bronze_frame(wide_store.spark, rows))
     assert_stations_are_in_one_piece(wide_store.history.read())
+
+
+def test_an_archive_that_is_restored_packed_loads_whole(spark, store):
+    lines = spark.range(3).select(
+        F.lit("2026/03/25/050000/readings.jsonl").alias("file_path"),
+        F.timestamp_seconds(F.lit(0)).alias("landed_at"),
+        F.to_json(F.struct(F.concat(F.lit("Å"), "id").alias("station_eoi"))).alias("line"),
+    )
+    for delivery in landing.restore_deliveries(store, lines, "gzip"):
+        delivery.land(store)
+    load_landed_files(store)
+    assert {path.suffix for path in data_files(store.landing)} == {".gz"}
+    assert records(store.bronze.read(), "station_eoi") == [("Å0",), ("Å1",), ("Å2",)]
