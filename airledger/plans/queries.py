@@ -9,15 +9,16 @@ from datetime import date, datetime
 from functools import reduce
 from itertools import pairwise
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from airledger.domain import LOAD_TIME, READING_KEY
-from airledger.functions.columns import same_values
+from airledger.domain import LOAD_TIME, READING_KEY, SORT_KEY
 from airledger.functions.instants import utc_date
 from airledger.functions.numbers import parse_number
 from airledger.layers import bronze, dashboard, silver
+from airledger.layers.bundles import bundled, bundled_if_even
 from airledger.layers.gold import FLAT_WITHIN
+from airledger.layers.names import BUNDLE
 from airledger.layers.responses import judge_responses, rejected_responses
 from airledger.layers.snapshot import (
     CLOCK_AFTER_LANDING,
@@ -137,11 +138,11 @@ def silver_late_merge(spark: SparkSession, data_dir: str, late_date: date = LATE
     for delivery in (readings.where(~is_late), readings.where(is_late), readings.where(is_late)):
         merge_silver(store, delivery)
 
-    version = [*READING_KEY, LOAD_TIME]
-    history, current = store.history.read(), store.current.read().select(*version)
-    kept = [history[name] for name in (*READING_KEY, "valid_from", "valid_to", "value_double")]
-    matched = history.join(current, same_values(history, current, version), "left")
-    return matched.select(*kept, current[LOAD_TIME].isNotNull().alias("is_current"))
+    history = store.history.read().select(*READING_KEY, "valid_from", "valid_to", "value_double")
+    current = store.current.read().select(*READING_KEY, F.col(LOAD_TIME).alias("valid_from"))
+    both = bundled(history.unionByName(current.withColumn("from_current", F.lit(True)), allowMissingColumns=True))
+    n_current = F.count("from_current").over(Window.partitionBy(*SORT_KEY, "valid_from", BUNDLE))
+    return both.withColumn("is_current", n_current > 0).where("from_current IS NULL").drop("from_current", BUNDLE)
 
 
 def history_backfill_by_run(spark: SparkSession, data_dir: str) -> DataFrame:

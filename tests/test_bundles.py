@@ -42,6 +42,10 @@ def assert_stations_are_in_one_piece(rows, piece=F.input_file_name) -> None:
     assert len({place for _, place in placed}) > 1
 
 
+def n_shuffles(rows) -> int:
+    return rows._jdf.queryExecution().executedPlan().toString().count("Exchange")
+
+
 def test_bundling_changes_no_row(spark):
     texts = [None, "", "soon", "2026-03-25T10:00:00Z"]
     rows = [reading(1, at=start, time_to=end, station_eoi=code) for start in texts for end in texts for code in texts]
@@ -88,3 +92,13 @@ def test_an_archive_that_is_restored_packed_loads_whole(spark, store):
     load_landed_files(store)
     assert {path.suffix for path in data_files(store.landing)} == {".gz"}
     assert records(store.bronze.read(), "station_eoi") == [("Å0",), ("Å1",), ("Å2",)]
+
+
+def test_a_late_merge_marks_current_versions_in_one_shuffle(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    rows = [reading(day, f"2026-03-{day} 05:00", station_eoi=None) for day in (28, 29, 30)]
+    bronze_frame(session, rows).write.parquet(f"{tmp_path}/bronze_readings.parquet")
+    history = queries.silver_late_merge(session, str(tmp_path))
+    assert n_shuffles(history) == 1
+    assert records(history, "value_double", "is_current") == [(28.0, False), (29.0, False), (30.0, True)]
