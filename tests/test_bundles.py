@@ -102,3 +102,8 @@ def test_a_late_merge_marks_current_versions_in_one_shuffle(spark, tmp_path):
     history = queries.silver_late_merge(session, str(tmp_path))
     assert n_shuffles(history) == 1
     assert records(history, "value_double", "is_current") == [(28.0, False), (29.0, False), (30.0, True)]
+
+
+def test_distinct_readings_keep_a_stations_day_in_one_file(wide_store):
+    table = readings.maintain_distinct_readings(wide_store, one_day_stream(wide_store))
+    assert_stations_are_in_one_piece(table.read())
