@@ -80,13 +80,20 @@ def forecast_changes(history: DataFrame, by: Sequence[str] = (), intervals: Inte
 
 
 def located_hourly_peaks(current: DataFrame, intervals: IntervalRule = AT_MOST_AN_HOUR) -> DataFrame:
-    """Return the peak per hour, station description and variable, for readings that have both coordinates."""
+    """Return the peak per hour, station description and variable, for readings that have both coordinates.
+
+    A series' day is shuffled and returned in one piece. It compresses far better so, and a later step that sums it up
+    or picks its newest rows does that before its own shuffle. Current readings hold no copies that could swell it.
+    """
     located = current.withColumns({name: F.col(name).try_cast("double") for name in ("latitude", "longitude")})
     return (
         located.where(intervals.holds() & F.col("latitude").isNotNull() & F.col("longitude").isNotNull())
         .withColumn("hour_ts", hour_start("time_from_ts"))
-        .groupBy("hour_ts", "station_eoi", "station_name", "latitude", "longitude", "variable", "kommune")
+        .withColumn("date", utc_date("hour_ts"))
+        .repartition(*SERIES_KEY, "date")
+        .groupBy("date", "hour_ts", "station_eoi", "station_name", "latitude", "longitude", "variable", "kommune")
         .agg(F.max("value_double").alias("value"))
+        .drop("date")
     )
 
 

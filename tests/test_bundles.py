@@ -107,3 +107,8 @@ def test_a_late_merge_marks_current_versions_in_one_shuffle(spark, tmp_path):
 def test_distinct_readings_keep_a_stations_day_in_one_file(wide_store):
     table = readings.maintain_distinct_readings(wide_store, one_day_stream(wide_store))
     assert_stations_are_in_one_piece(table.read())
+
+
+def test_hourly_peaks_keep_a_series_day_in_one_task(wide_store):
+    current = silver.current_readings(bronze_frame(wide_store.spark, ONE_DAY))
+    assert_stations_are_in_one_piece(gold.located_hourly_peaks(current), F.spark_partition_id)
