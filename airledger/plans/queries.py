@@ -26,7 +26,6 @@ from airledger.layers.snapshot import (
     LATE_LOAD_DATE,
     MAIN_MUNICIPALITY,
     SNAPSHOT_CLOCK,
-    read_current,
     read_current_values,
 )
 from airledger.layers.stations import flat_stations, with_registration
@@ -74,6 +73,12 @@ def _store_with(definition: gold.DatedTable, source_rows: DataFrame) -> Store:
     return store
 
 
+def _store_with_located_peaks(spark: SparkSession, data_dir: str) -> Store:
+    readings = bundled_if_even(silver.accepted_readings(read_bronze(spark, data_dir)))
+    current = silver.newest_readings(readings, [*SORT_KEY, BUNDLE]).drop(BUNDLE)
+    return _store_with(gold.GEO_HOURLY, silver.with_interval(current))
+
+
 def station_registry_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply the fetched station lists to the registry, and return the registry as stored."""
     store = _store_with_registry(spark, data_dir)
@@ -177,14 +182,14 @@ def forecast_changes_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def geo_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store and return the hourly peak per station and variable, with coordinates."""
-    return gold.GEO_HOURLY.read(_store_with(gold.GEO_HOURLY, read_current(spark, data_dir)))
+    return gold.GEO_HOURLY.read(_store_with_located_peaks(spark, data_dir))
 
 
 def geo_latest_with_trend(
     spark: SparkSession, data_dir: str, as_of: datetime = SNAPSHOT_CLOCK, flat_within: float = FLAT_WITHIN
 ) -> DataFrame:
     """Store and return each station's latest value per variable, and whether it is rising."""
-    store = _store_with(gold.GEO_HOURLY, read_current(spark, data_dir))
+    store = _store_with_located_peaks(spark, data_dir)
     gold.refresh_latest(store, as_of, flat_within)
     return gold.latest_table(store).read()
 
