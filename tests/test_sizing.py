@@ -25,6 +25,7 @@ def bronze_path(spark, awkward_dir, monkeypatch) -> str:
         "dashboard_municipality_facet",
         "dashboard_variable_facet",
         "geo_hourly",
+        "map_cell_summary",
     ],
 )
 def test_many_readings_are_split_over_tasks_with_the_same_result(spark, awkward_dir, bronze_path, name):
