@@ -27,6 +27,7 @@ def bronze_path(spark, awkward_dir, monkeypatch) -> str:
         "geo_hourly",
         "map_cell_summary",
         "municipality_rollup",
+        "gold_incremental_refresh",
     ],
 )
 def test_many_readings_are_split_over_tasks_with_the_same_result(spark, awkward_dir, bronze_path, name):
