@@ -14,6 +14,8 @@ from airledger.domain import INDEX, LOAD_TIME, SORT_KEY
 from airledger.functions.instants import epoch_hour, from_epoch_hour, hour_start
 from airledger.functions.numbers import DECREASING, INCREASING, finite_or_null
 from airledger.layers import silver
+from airledger.layers.bundles import bundled_if_even
+from airledger.layers.names import BUNDLE
 from airledger.operators.skew import look_up
 from airledger.operators.versions import valid_at
 from airledger.sources.scratch import materialize
@@ -60,10 +62,12 @@ def history_within_own_hour(bronze: DataFrame) -> DataFrame:
     Of the loads before the hour that a reading is about only the last can be seen in that hour, and of those
     after it none. The others are dropped before the versions are chained.
     """
-    readings = silver.with_interval(silver.accepted_readings(bronze))
+    readings = silver.with_interval(bundled_if_even(silver.accepted_readings(bronze)))
     in_time = readings.where(silver.AT_MOST_AN_HOUR.holds() & (epoch_hour(LOAD_TIME) <= epoch_hour("time_from_ts")))
     first_seen = in_time.withColumn("seen_from", F.greatest(LOAD_TIME, hour_start("time_from_ts")))
-    return silver.chain_readings(silver.newest_readings(first_seen, [*SORT_KEY, "seen_from"]).drop("seen_from"))
+    key = [*SORT_KEY, BUNDLE]
+    versions = silver.newest_readings(first_seen, [*key, "seen_from"]).drop("seen_from")
+    return silver.chain_readings(versions, key).drop(BUNDLE)
 
 
 def _versions_seen_within_their_hour(history: DataFrame) -> DataFrame:

@@ -118,3 +118,9 @@ def test_the_current_table_keeps_a_stations_day_in_one_file(wide_store):
     for rows in (ONE_DAY[::2], ONE_DAY):
         merge_current(wide_store.current, bronze_frame(wide_store.spark, rows))
     assert_stations_are_in_one_piece(wide_store.current.read())
+
+
+def test_the_history_for_selections_takes_one_shuffle(spark):
+    history = history_within_own_hour(bronze_frame(spark, [reading(n, f"2026-03-25 {n:02d}:30") for n in range(8, 12)]))
+    assert n_shuffles(history) == 1
+    assert records(history, "value_double") == [(9.0,), (10.0,)]
