@@ -124,3 +124,8 @@ def test_the_history_for_selections_takes_one_shuffle(spark):
     history = history_within_own_hour(bronze_frame(spark, [reading(n, f"2026-03-25 {n:02d}:30") for n in range(8, 12)]))
     assert n_shuffles(history) == 1
     assert records(history, "value_double") == [(9.0,), (10.0,)]
+
+
+def test_a_rebuild_keeps_a_stations_day_in_one_file(wide_store):
+    rebuild_silver(wide_store, bronze_frame(wide_store.spark, ONE_DAY))
+    assert_stations_are_in_one_piece(wide_store.history.read())
