@@ -32,6 +32,7 @@ def bronze_path(spark, awkward_dir, monkeypatch) -> str:
         "geo_latest_with_trend",
         "selection_point_in_time",
         "forecast_changes_hourly",
+        "gold_daily_avg",
     ],
 )
 def test_many_readings_are_split_over_tasks_with_the_same_result(spark, awkward_dir, bronze_path, name):
