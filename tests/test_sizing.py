@@ -33,6 +33,7 @@ def bronze_path(spark, awkward_dir, monkeypatch) -> str:
         "selection_point_in_time",
         "forecast_changes_hourly",
         "gold_daily_avg",
+        "gold_hourly",
     ],
 )
 def test_many_readings_are_split_over_tasks_with_the_same_result(spark, awkward_dir, bronze_path, name):
