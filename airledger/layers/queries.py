@@ -57,4 +57,4 @@ def dashboard_variable_facet(spark: SparkSession, data_dir: str, kommune: str |
 
 def dashboard_municipality_facet(spark: SparkSession, data_dir: str, variable: str = INDEX) -> DataFrame:
     """List the municipality filter's choices, with their number of stations for the chosen variable."""
-    return dashboard.municipality_facet(read_latest_values(spark, data_dir), variable)
+    return dashboard.municipality_facet(read_latest_values(spark, data_dir, in_bundles=True), variable)

@@ -75,7 +75,7 @@ def station_metadata_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stale_series(spark: SparkSession, data_dir: str, as_of: datetime = SNAPSHOT_CLOCK) -> DataFrame:
     """Find map points that show an old or empty value, since the latest values have no age limit."""
-    latest = read_latest_values(spark, data_dir, as_of)
+    latest = read_latest_values(spark, data_dir, as_of, in_bundles=True)
     return stations.stale_points(latest, read_input(spark, data_dir, STATIONS), as_of)
 
 

@@ -2,13 +2,22 @@
 
 from __future__ import annotations
 
+from unittest.mock import patch
+
 import pytest
+from pyspark.sql import functions as F
 
 from airledger.cli import named_queries
-from airledger.sources import files, sizing
+from airledger.layers import silver
+from airledger.sources import files, inputs, sizing
 from tests.support import assert_same_rows, expected_rows
+from tests.test_physical_plans import plan_of
 from tests.test_sql_agreement import STATEMENTS
 
+OVER_ALL_READINGS = [
+    "dashboard_municipality_facet",
+]
+
 
 @pytest.fixture
 def bronze_path(spark, awkward_dir, monkeypatch) -> str:
@@ -59,3 +68,33 @@ def test_few_readings_change_no_setting(spark, awkward_dir):
     settings = dict(session.conf.getAll)
     sizing.fit_tasks_to_readings(session, f"{awkward_dir}/bronze_readings.parquet")
     assert dict(session.conf.getAll) == settings
+
+
+def largest_task(rows) -> int:
+    return rows.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0]
+
+
+@pytest.fixture
+def large_row_group(spark, bronze_path, monkeypatch):
+    """Readings whose only row group counts as three times too many rows for one task."""
+    readings = spark.read.parquet(bronze_path)
+    monkeypatch.setattr(sizing, "TASK_ROWS", readings.count() // 3)
+    return readings
+
+
+def test_a_large_row_group_is_read_whole_in_small_tasks(spark, awkward_dir, large_row_group):
+    readings = inputs.read_bronze(spark.newSession(), awkward_dir)
+    assert largest_task(readings) <= sizing.TASK_ROWS
+    assert_same_rows(readings, large_row_group)
+
+
+@pytest.mark.parametrize("name", OVER_ALL_READINGS)
+def test_scan_tasks_are_small_and_do_not_sort(spark, awkward_dir, large_row_group, name):
+    with (
+        patch.object(silver, "accepted_readings", wraps=silver.accepted_readings) as accept,
+        patch.object(silver, "latest_rows", wraps=silver.latest_rows) as pick,
+    ):
+        result = named_queries()[name](spark.newSession(), awkward_dir)
+    assert largest_task(accept.call_args_list[0].args[0]) <= sizing.TASK_ROWS
+    assert "Sort " not in plan_of(silver.latest_rows(*pick.call_args_list[0].args)).rpartition("Exchange")[2]
+    assert_same_rows(result, expected_rows(awkward_dir, *STATEMENTS[name]))
