@@ -52,7 +52,7 @@ def dashboard_top_stations(
 
 def dashboard_variable_facet(spark: SparkSession, data_dir: str, kommune: str | None = MAIN_MUNICIPALITY) -> DataFrame:
     """List the variable filter's choices, with their number of stations in the chosen municipality."""
-    return dashboard.variable_facet(read_latest_values(spark, data_dir), kommune)
+    return dashboard.variable_facet(read_latest_values(spark, data_dir, in_bundles=True), kommune)
 
 
 def dashboard_municipality_facet(spark: SparkSession, data_dir: str, variable: str = INDEX) -> DataFrame:
