@@ -171,7 +171,7 @@ def spatial_gap_fill(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def map_cell_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Aggregate the map's points into grid cells at three zoom levels."""
-    return maps.cell_summary(read_latest_values(spark, data_dir))
+    return maps.cell_summary(read_latest_values(spark, data_dir, in_bundles=True))
 
 
 def map_surface(spark: SparkSession, data_dir: str) -> DataFrame:

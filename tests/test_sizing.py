@@ -17,6 +17,7 @@ from tests.test_sql_agreement import STATEMENTS
 OVER_ALL_READINGS = [
     "dashboard_municipality_facet",
     "dashboard_variable_facet",
+    "map_cell_summary",
 ]
 
 
