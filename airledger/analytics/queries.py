@@ -109,7 +109,7 @@ def exceedance_skill(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def municipality_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Return daily figures at station, municipality and network level in one table."""
-    return daily.drill_down(gold.located_hourly_peaks(read_current(spark, data_dir)))
+    return daily.drill_down(gold.located_hourly_peaks(read_current(spark, data_dir, in_bundles=True)))
 
 
 def daily_station_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
