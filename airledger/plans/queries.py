@@ -45,6 +45,7 @@ from airledger.sources import inputs, landing
 from airledger.sources.inputs import read_bronze, read_input
 from airledger.sources.registry import read_registry, write_registry
 from airledger.sources.scratch import materialize
+from airledger.sources.sizing import fit_tasks_to_readings
 from airledger.sources.store import PORTION, Store
 
 
@@ -202,7 +203,9 @@ def gold_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
     lines = bronze.with_load_time(bronze.parse_lines(_archived_lines(spark, data_dir)), bronze.LANDING_TIME)
     import_readings(store, bronze.bronze_rows(lines))
-    touched = merge_current(store.current, store.bronze.read().drop(PORTION))
+    landed = store.bronze.read().drop(PORTION)
+    fit_tasks_to_readings(spark, store.bronze.path, landed.count())
+    touched = merge_current(store.current, landed)
     gold.DAILY_AVERAGES.refresh(store, store.current, touched)
     refreshed = F.col("date").cast("string").isin([day for day in touched if day])
     return gold.DAILY_AVERAGES.read(store).withColumn("refreshed", refreshed)

@@ -19,6 +19,7 @@ OVER_ALL_READINGS = [
     "dashboard_variable_facet",
     "map_cell_summary",
     "municipality_rollup",
+    "gold_incremental_refresh",
 ]
 
 
@@ -101,3 +102,23 @@ def test_scan_tasks_are_small_and_do_not_sort(spark, awkward_dir, large_row_grou
     assert largest_task(accept.call_args_list[0].args[0]) <= sizing.TASK_ROWS
     assert "Sort " not in plan_of(silver.latest_rows(*pick.call_args_list[0].args)).rpartition("Exchange")[2]
     assert_same_rows(result, expected_rows(awkward_dir, *STATEMENTS[name]))
+
+
+def test_readings_that_compress_well_are_split_by_their_number(spark, tmp_path, monkeypatch):
+    session, path = spark.newSession(), f"{tmp_path}/bronze_readings.parquet"
+    session.conf.set("spark.sql.files.minPartitionNum", 1)
+    session.range(12_000, numPartitions=12).selectExpr("'AQI' AS variable").write.parquet(path)
+    monkeypatch.setattr(sizing, "TASK_BYTES", files.total_bytes(spark, path) // 2)
+    monkeypatch.setattr(sizing, "TASK_ROWS", 1000)
+    readings = inputs.read_bronze(session, str(tmp_path))
+    assert (readings.count(), largest_task(readings)) == (12_000, 1000)
+    assert all(path in file for file in readings.inputFiles())
+    assert session.conf.get("spark.sql.shuffle.partitions") == "24"
+
+
+def test_a_large_delivery_to_a_small_store_gets_more_tasks(spark, awkward_dir, monkeypatch):
+    session, name = spark.newSession(), "gold_incremental_refresh"
+    session.conf.set("spark.sql.shuffle.partitions", 1)
+    monkeypatch.setattr(sizing, "TASK_ROWS", inputs.read_input(spark, awkward_dir, inputs.LANDING_LINES).count() // 4)
+    assert_same_rows(named_queries()[name](session, awkward_dir), expected_rows(awkward_dir, *STATEMENTS[name]))
+    assert int(session.conf.get("spark.sql.shuffle.partitions")) >= 4
