@@ -130,7 +130,7 @@ def municipality_outlook(spark: SparkSession, data_dir: str, as_of: datetime = S
 def dashboard_selection_answers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer every recorded dashboard selection from the latest values."""
     choices = read_input(spark, data_dir, DASHBOARD_SELECTIONS)
-    return selections.answer_selections(choices, read_latest_values(spark, data_dir))
+    return selections.answer_selections(choices, read_latest_values(spark, data_dir, in_bundles=True))
 
 
 def selection_point_in_time(spark: SparkSession, data_dir: str) -> DataFrame:
