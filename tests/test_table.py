@@ -110,3 +110,11 @@ def test_a_cluster_without_a_checkpoint_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+
+
+def test_a_large_task_writes_files_that_small_tasks_can_read(spark, table, monkeypatch):
+    monkeypatch.setattr("airledger.sources.partitions.MAX_FILE_ROWS", 4)
+    values = [("a", version, 1) for version in range(10)]
+    table.replace(rows(spark, *values))
+    assert records(table.read().groupBy(F.input_file_name()).count(), "count") == [(2,), (4,), (4,)]
+    assert records(table.read()) == values
