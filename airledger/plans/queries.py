@@ -176,7 +176,7 @@ def gold_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def forecast_changes_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store and return how the network-wide peak forecast changed from load to load."""
-    versions = silver.with_interval(silver.value_versions(read_bronze(spark, data_dir)))
+    versions = silver.with_interval(silver.value_versions(read_bronze(spark, data_dir), in_bundles=True))
     opened = versions.withColumnRenamed(LOAD_TIME, "valid_from")
     return gold.FORECAST_CHANGES.read(_store_with(gold.FORECAST_CHANGES, opened))
 
