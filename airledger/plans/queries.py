@@ -164,7 +164,8 @@ def gold_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def gold_daily_avg(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store and return each variable's network-wide mean per day."""
-    return gold.DAILY_AVERAGES.read(_store_with(gold.DAILY_AVERAGES, read_current_values(spark, data_dir)))
+    current = read_current_values(spark, data_dir, in_bundles=True)
+    return gold.DAILY_AVERAGES.read(_store_with(gold.DAILY_AVERAGES, current))
 
 
 def gold_kpis(spark: SparkSession, data_dir: str) -> DataFrame:

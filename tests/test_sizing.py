@@ -23,6 +23,7 @@ OVER_ALL_READINGS = [
     "dashboard_selection_answers",
     "geo_latest_with_trend",
     "forecast_changes_hourly",
+    "gold_daily_avg",
 ]
 
 
