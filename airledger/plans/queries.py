@@ -159,7 +159,7 @@ def history_backfill_by_run(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def gold_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store and return each variable's network-wide peak per hour."""
-    return gold.HOURLY.read(_store_with(gold.HOURLY, read_current_values(spark, data_dir)))
+    return gold.HOURLY.read(_store_with(gold.HOURLY, read_current_values(spark, data_dir, in_bundles=True)))
 
 
 def gold_daily_avg(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -170,7 +170,7 @@ def gold_daily_avg(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def gold_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store and return the hourly table with the required variables that each hour lacks."""
-    store = _store_with(gold.HOURLY, read_current_values(spark, data_dir))
+    store = _store_with(gold.HOURLY, read_current_values(spark, data_dir, in_bundles=True))
     gold.KPIS.refresh(store, gold.HOURLY.table(store))
     return gold.KPIS.read(store)
 

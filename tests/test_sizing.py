@@ -24,6 +24,8 @@ OVER_ALL_READINGS = [
     "geo_latest_with_trend",
     "forecast_changes_hourly",
     "gold_daily_avg",
+    "gold_hourly",
+    "gold_kpis",
 ]
 
 
