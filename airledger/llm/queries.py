@@ -19,6 +19,8 @@ from airledger.llm.toxicity import THRESHOLD, learn_lexicon, score_toxicity
 from airledger.sources.inputs import read_input
 from airledger.sources.scratch import scratch_path
 
+LONG_PASSAGE_WORDS = 51
+
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group of near duplicates, and whether it is the one that stays."""
@@ -38,13 +40,19 @@ def token_file_index(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_passage_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much of each document lies in long passages that occur more than once, and a digest of the rest."""
-    return find_repeats(read_documents(spark, data_dir)).select(
+    """How much of each document lies in long passages that occur more than once, and a digest of the rest.
+
+    Only repeats of 400 bytes are removed. `n_repeated_words` counts the words in repeats of over fifty words, however
+    few their bytes, and `has_repeats` marks the documents with a repeat of either kind.
+    """
+    return find_repeats(read_documents(spark, data_dir), run_words=LONG_PASSAGE_WORDS).select(
         "doc_id",
         "n_bytes",
         (F.col("n_bytes") - F.length("kept_bytes")).alias("n_removed"),
         F.size("spans").cast("long").alias("n_spans"),
         F.sha2("kept_bytes", 256).alias("kept_sha256"),
+        "n_repeated_words",
+        ((F.size("spans") > 0) | (F.col("n_repeated_words") > 0)).alias("has_repeats"),
     )
 
 

@@ -14,11 +14,14 @@ A *window* is a run of `min_bytes` bytes within one text. Equal windows have to
 Repeats of `min_words` words that are shorter than a window are counted directly, as identical passages.
 
 Hashes only decide where bytes go and which passages are identical (128 bits).
+
+Repeated words are counted by the same four steps, with words in the place of bytes. Nothing is cut on their account,
+and a shard compares their windows by 64-bit hashes.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
 from itertools import pairwise
 from typing import NamedTuple
@@ -44,14 +47,14 @@ from airledger.llm.arrays import (
 )
 from airledger.llm.frames import ROW_KEY_TYPE, own_columns, per_document, row_key, settle, use_small_batches
 from airledger.llm.induced_sort import MAX_SHARED, Workspace, sort_suffixes
-from airledger.llm.words import WHITE_SPACE
+from airledger.llm.words import WHITE_SPACE, shingle_hashes, split_words
 from airledger.operators.skew import look_up, sort_merged
 from airledger.sources import files
 from airledger.sources.scratch import scratch_path
 
 # An anchor that occurs more often than this is a group of its own, in which most passages are identical.
 _COMMON_ANCHOR = 64
-# Rarer anchors are grouped by the part of a text, of 2 ** _PART_BITS bytes, in which they first occur.
+# Rarer anchors are grouped by the part of a text, of 2 ** _PART_BITS symbols, in which they first occur.
 _PART_BITS = 14
 _HASH_BLOCK = 1 << 14
 
@@ -72,10 +75,29 @@ class RepeatSearch(NamedTuple):
     min_words: int | None = None
 
 
+class _Windows(NamedTuple):
+    """How many symbols make a window, their type, how texts `split` into them, and how to `mark` equal windows."""
+
+    size: int
+    dtype: np.dtype
+    split: Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]
+    mark: Callable[[np.ndarray, np.ndarray, np.ndarray, int, Workspace], None]
+
+
+def _word_symbols(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    words = split_words(texts)
+    return words.hashes, words.offsets
+
+
+def _stored_symbols(passages: pa.Array, dtype: np.dtype) -> tuple[np.ndarray, np.ndarray]:
+    data, offsets = flat_bytes(passages)
+    return data.view(dtype), offsets // dtype.itemsize
+
+
 def _anchor_changes(data: np.ndarray, window: int, reach: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Return the windows at which the anchor changes, those anchors, and per window whether its anchor came again."""
     n_windows, width = len(data) - window + 1, window - reach + 1
-    source, covered = (loads_at_every_byte(data, "<u8"), 8) if width >= 8 else (data, 1)
+    source, covered = (loads_at_every_byte(data, "<u8"), 8) if width >= 8 and data.itemsize == 1 else (data, 1)
     changes, anchors, recurs = [], [], np.zeros(len(data) + 1, dtype=bool)
     for first in range(0, n_windows, _HASH_BLOCK):
         start, stop = max(first - 1, 0), min(first + _HASH_BLOCK, n_windows)
@@ -89,15 +111,18 @@ def _anchor_changes(data: np.ndarray, window: int, reach: int) -> tuple[np.ndarr
     return np.concatenate(changes), np.concatenate(anchors).view(np.int64), recurs
 
 
-def _find_stretches(batches: Iterator[pa.RecordBatch], window: int, reach: int) -> Iterator[pa.RecordBatch]:
+def _find_stretches(batches: Iterator[pa.RecordBatch], windows: _Windows, reach: int) -> Iterator[pa.RecordBatch]:
     """Cut the windows of texts that have any into stretches of at most `reach` that share an anchor.
 
     A stretch that holds its anchor more than once may repeat within itself, and so counts as two occurrences.
     """
+    window = windows.size
     for batch in batches:
-        data, offsets = flat_bytes(batch["content"])
+        data, offsets = windows.split(batch["content"])
+        if len(data) < window:
+            continue
         changes, anchors, recurs = _anchor_changes(data, window, reach)
-        limits = offsets[1:] - window + 1
+        limits = np.maximum(offsets[1:] - window + 1, offsets[:-1])
         cuts = np.unique(np.concatenate([changes, offsets[:-1], limits]))
         cuts = np.append(ranges(cuts[:-1], -(-np.diff(cuts) // reach), reach), cuts[-1])
         texts = np.searchsorted(offsets, cuts, "right") - 1
@@ -114,10 +139,10 @@ def _find_stretches(batches: Iterator[pa.RecordBatch], window: int, reach: int)
         )
 
 
-def _shared_stretches(texts: DataFrame, window: int, reach: int) -> DataFrame:
+def _shared_stretches(texts: DataFrame, windows: _Windows, reach: int) -> DataFrame:
     """Return per text the sorted stretches whose anchor occurs more than once, each with its group."""
     schema = f"key {ROW_KEY_TYPE}, anchor long, start int, n_windows int, n_occurrences int"
-    stretches = settle(texts.mapInArrow(partial(_find_stretches, window=window, reach=reach), schema))
+    stretches = settle(texts.mapInArrow(partial(_find_stretches, windows=windows, reach=reach), schema))
     part = F.xxhash64("key", F.shiftright("start", _PART_BITS))
     anchors = stretches.groupBy("anchor").agg(F.sum("n_occurrences").alias("n"), F.min(part).alias("part"))
     is_common = F.col("n") > _COMMON_ANCHOR
@@ -127,15 +152,15 @@ def _shared_stretches(texts: DataFrame, window: int, reach: int) -> DataFrame:
     return shared.groupBy("key").agg(F.sort_array(F.collect_set(stretch)).alias("stretches"))
 
 
-def _cut_passages(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
+def _cut_passages(batches: Iterator[pa.RecordBatch], windows: _Windows) -> Iterator[pa.RecordBatch]:
     """Join adjoining stretches of one group into passages, and cut those out of their texts."""
     for batch in batches:
-        data, offsets = flat_bytes(batch["content"])
+        data, offsets = windows.split(batch["content"])
         stretches, stretch_offsets = flat_values(batch["stretches"])
         starts, counts, groups, is_common = (field.to_numpy(zero_copy_only=False) for field in stretches.flatten())
         texts, ends = owners_of(stretch_offsets), starts + counts
         heads = np.flatnonzero(run_heads(texts) | run_heads(groups) | is_common | (starts != np.roll(ends, 1)))
-        lengths = np.add.reduceat(counts, heads) + window - 1
+        lengths = np.add.reduceat(counts, heads) + windows.size - 1
         firsts = offsets[texts[heads]] + starts[heads]
         for rows in np.array_split(np.arange(len(heads)), 1 + len(heads) // 10_000):
             contents = [data[first : first + n].tobytes() for first, n in zip(firsts[rows], lengths[rows])]
@@ -146,7 +171,7 @@ def _cut_passages(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa
                     "offset": starts[heads[rows]],
                     "group": groups[heads[rows]],
                     "digest": pa.StructArray.from_arrays([digests[::2], digests[1::2]], ["high", "low"]),
-                    "n_bytes": lengths[rows],
+                    "n_bytes": lengths[rows] * data.itemsize,
                     "content": pa.array(contents, pa.binary()),
                 }
             )
@@ -164,9 +189,16 @@ def _mark_repeats(text: np.ndarray, is_window: np.ndarray, marks: np.ndarray, wi
         last_run, last_position = runs[-1], positions[-1]
 
 
-def _search_shard(batches: Iterator[pa.RecordBatch], window: int, space: Workspace) -> Iterator[pa.RecordBatch]:
+def _mark_equal_hashes(words: np.ndarray, is_window: np.ndarray, marks: np.ndarray, window: int, _: Workspace) -> None:
+    """Mark each window of words that has the hash of another."""
+    positions = np.flatnonzero(is_window)
+    _, kinds, counts = np.unique(shingle_hashes(words, window)[positions], return_inverse=True, return_counts=True)
+    marks[positions[counts[kinds] > 1]] = True
+
+
+def _search_shard(batches: Iterator[pa.RecordBatch], windows: _Windows, space: Workspace) -> Iterator[pa.RecordBatch]:
     """Return the spans of a shard's passages that repeated windows cover."""
-    headers = []
+    window, headers = windows.size, []
 
     def contents() -> Iterator[np.ndarray]:
         for batch in batches:
@@ -177,12 +209,12 @@ def _search_shard(batches: Iterator[pa.RecordBatch], window: int, space: Workspa
     if not headers:
         return
     passages = pa.concat_batches(headers)
-    offsets = offsets_of(passages["n_bytes"].to_numpy())
+    text, offsets = text.view(windows.dtype), offsets_of(passages["n_bytes"].to_numpy()) // windows.dtype.itemsize
     is_window, marks = space.filled(len(text), False, bool), space.filled(len(text) + 1, False, bool)
     for start, end, n_copies in zip(offsets, offsets[1:] - window + 1, passages["n_copies"].to_numpy()):
         is_window[start:end] = True
         marks[start:end] = n_copies > 1
-    _mark_repeats(text, is_window, marks, window, space)
+    windows.mark(text, is_window, marks, window, space)
 
     edges = [
         block.start + np.flatnonzero(np.diff(marks[block], prepend=marks[block.start - 1]))
@@ -194,12 +226,12 @@ def _search_shard(batches: Iterator[pa.RecordBatch], window: int, space: Workspa
     yield pa.record_batch({"key": passages["key"].take(owners), **spans})
 
 
-def _covered_spans(texts: DataFrame, search: RepeatSearch, reach: int) -> DataFrame:
+def _covered_spans(texts: DataFrame, search: RepeatSearch, windows: _Windows, reach: int | None = None) -> DataFrame:
     """Return `key`, `start` and `end` of spans, which may overlap, that cover the repeated windows of `texts`."""
-    window = search.min_bytes
+    reach = reach or min(256, windows.size * 2 // 3)
     schema = f"key {ROW_KEY_TYPE}, offset int, group long, digest {ROW_KEY_TYPE}, n_bytes long, content binary"
-    wanted = texts.join(per_document(settle(_shared_stretches(texts, window, reach))), "key")
-    passages = settle(wanted.mapInArrow(partial(_cut_passages, window=window), schema))
+    wanted = texts.join(per_document(settle(_shared_stretches(texts, windows, reach))), "key")
+    passages = settle(wanted.mapInArrow(partial(_cut_passages, windows=windows), schema))
 
     alike = passages.groupBy("group", F.col("digest").alias("key"), "n_bytes")
     distinct = alike.agg(F.count("*").alias("n_copies"), F.first("content").alias("content"))
@@ -210,12 +242,13 @@ def _covered_spans(texts: DataFrame, search: RepeatSearch, reach: int) -> DataFr
 
     fitting = distinct.join(overfull, "group", "left_anti") if must_split else distinct
     n_shards = max(-(-total // search.shard_bytes), texts.sparkSession.sparkContext.defaultParallelism)
-    search_shard = partial(_search_shard, window=window, space=Workspace(search.spill_dir, search.memory_bytes))
+    search_shard = partial(_search_shard, windows=windows, space=Workspace(search.spill_dir, search.memory_bytes))
     spans = fitting.repartition(n_shards, "group").mapInArrow(search_shard, f"key {ROW_KEY_TYPE}, start long, end long")
     if must_split:
         once_or_twice = F.explode(F.array_repeat("content", F.least("n_copies", F.lit(2)).cast("int")))
         crowded = distinct.join(overfull, "group", "left_semi").select("key", once_or_twice.alias("content"))
-        spans = spans.unionByName(_covered_spans(settle(crowded.repartition("key")), search, -(-reach // 16)))
+        stored = windows._replace(split=partial(_stored_symbols, dtype=windows.dtype))
+        spans = spans.unionByName(_covered_spans(settle(crowded.repartition("key")), search, stored, -(-reach // 16)))
 
     placed = passages.join(settle(spans.withColumnRenamed("key", "digest")), "digest")
     return placed.selectExpr("key", "offset + start AS start", "offset + end AS end")
@@ -298,6 +331,19 @@ def _mounted_scratch(spark: SparkSession) -> str | None:
     return location.path
 
 
+def _keyed_texts(docs: DataFrame) -> DataFrame:
+    return docs.select(row_key(docs).alias("key"), docs["text"].cast("binary").alias("content"))
+
+
+def _repeated_words(docs: DataFrame, search: RepeatSearch, run_words: int) -> DataFrame:
+    """Return `key` and `n_words`, the words in repeated runs of `run_words`, for the documents that have any."""
+    windows = _Windows(run_words, np.dtype(np.uint64), _word_symbols, _mark_equal_hashes)
+    covered = _covered_spans(_keyed_texts(docs), search, windows)
+    gathered = covered.groupBy("key").agg(F.sort_array(F.collect_set(F.struct("start", "end"))).alias("spans"))
+    n_words = F.aggregate(_merged(F.col("spans")), F.lit(0).cast("long"), lambda n, run: n + run["end"] - run["start"])
+    return settle(gathered.select("key", n_words.alias("n_words")))
+
+
 def _with_spans(docs: DataFrame, search: RepeatSearch) -> tuple[DataFrame, Column]:
     """Return the documents joined with their maximal repeated spans, and that column, which is null without any."""
     if not 2 <= search.min_bytes <= MAX_SHARED:
@@ -306,9 +352,10 @@ def _with_spans(docs: DataFrame, search: RepeatSearch) -> tuple[DataFrame, Colum
         raise ValueError("min_words must be at least 2.")
     use_small_batches(docs.sparkSession)
     search = search._replace(spill_dir=search.spill_dir or _mounted_scratch(docs.sparkSession))
-    texts = docs.select(row_key(docs).alias("key"), docs["text"].cast("binary").alias("content"))
+    texts = _keyed_texts(docs)
     long_enough = texts.where(F.length("content") >= search.min_bytes)
-    covered = _covered_spans(long_enough, search, reach=min(256, search.min_bytes * 2 // 3))
+    windows = _Windows(search.min_bytes, np.dtype(np.uint8), flat_bytes, _mark_repeats)
+    covered = _covered_spans(long_enough, search, windows)
     if search.min_words:
         covered = covered.unionByName(_phrase_spans(texts, search))
     gathered = covered.groupBy("key").agg(F.sort_array(F.collect_set(F.struct("start", "end"))).alias("spans"))
@@ -335,24 +382,34 @@ def _without(content: Column, spans: Column, as_text: bool) -> Column:
     return F.coalesce(F.arrow_udf(cut, "string" if as_text else "binary")(touched, spans), content)
 
 
-def find_repeats(docs: DataFrame, search: RepeatSearch = RepeatSearch()) -> DataFrame:
+def find_repeats(docs: DataFrame, search: RepeatSearch = RepeatSearch(), run_words: int | None = None) -> DataFrame:
     """Return per row `doc_id`, `n_bytes`, the `spans` of its UTF-8 bytes that repeat, and the `kept_bytes` around them.
 
     A byte repeats if it lies in a string of `min_bytes` bytes that also starts elsewhere, in any text including its
     own, or in such a string of `min_words` words. Every occurrence counts, the first too. Spans are maximal, sorted,
     and end before their `end`.
 
+    With `run_words`, a last column `n_repeated_words` counts the words in runs of that many that also start elsewhere,
+    whether they are cut or not. Words lie between ASCII white space, and are compared with A to Z in lower case.
+
     A null text is empty. Rows with null or equal ids are separate documents, so a repeated row repeats in full.
     Columns other than `doc_id` and `text` are ignored, and an empty table gives no rows.
     """
+    if run_words is not None and run_words < 2:
+        raise ValueError("run_words must be at least 2.")
     joined, spans = _with_spans(docs, search)
     content = F.coalesce(docs["text"], F.lit("")).cast("binary")
-    return joined.select(
+    columns = [
         docs["doc_id"],
         F.length(content).cast("long").alias("n_bytes"),
         F.coalesce(spans, F.array()).alias("spans"),
         _without(content, spans, as_text=False).alias("kept_bytes"),
-    )
+    ]
+    if run_words:
+        counts = per_document(_repeated_words(docs, search, run_words))
+        joined = joined.join(counts, row_key(docs) == counts["key"], "left")
+        columns.append(F.coalesce(counts["n_words"], F.lit(0)).alias("n_repeated_words"))
+    return joined.select(*columns)
 
 
 def remove_repeats(docs: DataFrame, search: RepeatSearch = RepeatSearch()) -> DataFrame:

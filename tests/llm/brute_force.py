@@ -77,6 +77,13 @@ def repeated_spans(texts: Sequence[str | None], size: int, n_words: int = 0) ->
     return results
 
 
+def repeated_words(texts: Sequence[str | None], size: int) -> list[int]:
+    """Return per text how many of its words lie in a run of `size` that occurs twice, by counting every run."""
+    runs = [windows_of(words_of((text or "").translate(_ASCII_LOWER)), size) for text in texts]
+    counts = Counter(run for own in runs for run in own)
+    return [len({at + step for at, run in enumerate(own) if counts[run] > 1 for step in range(size)}) for own in runs]
+
+
 def quality_counts(text: str | None) -> tuple[int, ...]:
     words, lines = words_of(text), [line for line in (text or "").split("\n") if words_of(line)]
     windows = windows_of(words, 3)

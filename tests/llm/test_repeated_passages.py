@@ -9,6 +9,7 @@ import tracemalloc
 from itertools import pairwise
 
 import numpy as np
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -68,6 +69,38 @@ def test_repeats_of_enough_words_or_enough_bytes_are_those_of_brute_force(spark)
     assert [row[1:] for row in records(found, "doc_id", "spans", "kept_bytes")] == expected
 
 
+@pytest.mark.parametrize("size", [2, 51])
+def test_repeated_words_are_those_of_brute_force_when_groups_overflow(spark, size):
+    rng, passage, long = random.Random(2), prose("passage", 75), prose("long", 20_000)
+    crowd = [f"{prose(n, 40)} {passage[rng.randrange(200) :]} {prose(-n, 30)}" for n in range(1, 60)]
+    respelt = [prose("respelt", 51), prose("respelt", 51).upper().replace(" ", "\r\n")]
+    periodic = ["a " * 51, "b " * 52, "x y " * 27, "語 " * 9_000, prose("loop", 9) * 20]
+    few_words = [None, "", " " * 500, "w" * 500, passage[:200], passage[200:]]
+    texts = [*few_words, *crowd, *respelt, *periodic, long, edited(long, range(0, 20_000, 52)), *few_words]
+
+    search = RepeatSearch(shard_bytes=20_000, memory_bytes=1024)
+    found = find_repeats(documents(spark, enumerate(texts)), search, run_words=size)
+    assert records(found, "doc_id", "n_repeated_words") == list(enumerate(brute_force.repeated_words(texts, size)))
+
+
+def test_the_report_shows_a_repeat_of_over_fifty_words_that_is_too_short_to_cut(spark, tmp_path):
+    enough, too_few = (" ".join(f"{letter}{n}" for n in range(count)) for letter, count in (("a", 51), ("b", 50)))
+    texts = [f"one {enough} two", f"three {enough} four", f"five {too_few} six", f"seven {too_few} eight", "z" * 401]
+    rows = [*enumerate(texts), (5, None), (6, "c " * 51), (6, "c " * 51)]
+    documents(spark, rows).write.parquet(str(tmp_path / "documents.parquet"))
+    report = queries.repeated_passage_report(spark, str(tmp_path))
+    assert records(report, "doc_id", "n_removed", "n_repeated_words", "has_repeats") == [
+        (0, 0, 51, True),
+        (1, 0, 51, True),
+        (2, 0, 0, False),
+        (3, 0, 0, False),
+        (4, 401, 0, True),
+        (5, 0, 0, False),
+        (6, 0, 51, True),
+        (6, 0, 51, True),
+    ]
+
+
 def test_removal_keeps_whole_characters_and_all_other_rows(spark):
     passage, twice = prose(1, 90), prose(2, 90)
     rows = [(1, f"a é{passage}é b"), (None, f"c è{passage}è d"), (1, "same id")]
@@ -87,4 +120,6 @@ def test_the_report_agrees_with_brute_force(spark, small_dir):
         (doc, len(text.encode()), len(text.encode()) - len(kept), len(spans), hashlib.sha256(kept).hexdigest())
         for (doc, text), (spans, kept) in zip(texts.items(), brute_force.repeated_spans(list(texts.values()), 400))
     ]
+    n_words = brute_force.repeated_words(list(texts.values()), 51)
+    expected = [(*row, n, row[2] > 0 or n > 0) for row, n in zip(expected, n_words)]
     assert records(queries.repeated_passage_report(spark, small_dir)) == expected
